@@ -1,0 +1,120 @@
+"""Parquet tables that change by rewriting only the partitions that a change touches."""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tilth.sources import files
+from tilth.sources.schemas import Schema, ddl
+from tilth.workspace import materialise
+
+# A partition holds at most this many sites, so a growing network gets more partitions, never
+# larger ones.
+SITES_PER_BLOCK = 4096
+BY_SITE_BLOCK = {"site_block": f"floor(site_id / {SITES_PER_BLOCK})"}
+
+_PUBLISHING = "publishing"
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A Parquet table for one writer at a time.
+
+    ``partitions`` maps each partition column to a SQL expression over ``schema`` that gives a
+    whole number and never null.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: Schema
+    partitions: Mapping[str, str]
+
+    def exists(self) -> bool:
+        """Whether anything was written to the table yet."""
+        return files.exists(self.spark, self.path)
+
+    def read(self, where: str = "true") -> DataFrame:
+        """The stored rows. A condition on partition columns skips the other partitions' files."""
+        layout = ddl({**dict.fromkeys(self.partitions, "bigint"), **self.schema})
+        stored = self.spark.read.schema(layout).parquet(*([self.path] if self.exists() else []))
+        return stored.where(where).selectExpr(*self.schema)
+
+    def read_around(self, rows: DataFrame, *partition_columns: str) -> DataFrame:
+        """The partitions into which ``rows`` fall, by all partition columns or the named ones."""
+        names = partition_columns or tuple(self.partitions)
+        return self._read_folders(self._folders(rows, names), names)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self.recover()
+        self._write(rows, "static")
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions into which ``rows`` fall. They must not be read from this table."""
+        self.recover()
+        self._write(rows, "dynamic")
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the partitions that ``changes`` touch with ``combine(their rows, changes)``.
+
+        The new content is saved beside the table before any partition is replaced, so a run that
+        dies halfway loses no rows: the next write, or ``recover``, finishes the replacement.
+        """
+        self.recover()
+        if not self.exists():
+            self._write(combine(self.read("false"), changes), "dynamic")
+            return
+        changes = materialise(changes)
+        touched = self._folders(changes, self.partitions)
+        if not touched:
+            return
+        merged = combine(self._read_folders(touched, self.partitions), changes)
+        self._conform(merged).write.mode("overwrite").parquet(self._pending_path)
+        files.write_text(self.spark, self._state_path, _PUBLISHING)
+        self.recover()
+        for folder in touched - self._folders(self._pending(), self.partitions):
+            self.read("false").drop(*self.partitions).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store ``rows`` in place of all stored rows with the same, non-null, keys."""
+        self.merge(rows, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
+
+    def recover(self) -> None:
+        """Finish a merge whose new content is saved but not yet, or only partly, in the table."""
+        if files.read_text(self.spark, self._state_path) == _PUBLISHING:
+            self._write(self._pending(), "dynamic")
+            files.write_text(self.spark, self._state_path, "published")
+
+    @property
+    def _pending_path(self) -> str:
+        return f"{self.path}.merge/rows"
+
+    @property
+    def _state_path(self) -> str:
+        return f"{self.path}.merge/state"
+
+    def _pending(self) -> DataFrame:
+        return self.spark.read.schema(ddl(self.schema)).parquet(self._pending_path)
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items()])
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        placed = self._conform(rows).withColumns({name: F.expr(value) for name, value in self.partitions.items()})
+        writer = placed.hint("rebalance", *self.partitions).write.partitionBy(*self.partitions)
+        writer.option("partitionOverwriteMode", overwrite_mode).mode("overwrite").parquet(self.path)
+
+    def _folders(self, rows: DataFrame, names: Sequence[str]) -> set[str]:
+        """One name per partition, which is less than Spark's own listing of the table's files."""
+        values = rows.selectExpr(*[f"{self.partitions[name]} AS {name}" for name in names]).distinct()
+        return {row[0] for row in values.selectExpr(_folder_name(names)).collect()}
+
+    def _read_folders(self, folders: set[str], names: Sequence[str]) -> DataFrame:
+        listed = ", ".join(f"'{folder}'" for folder in sorted(folders))
+        return self.read(f"{_folder_name(names)} IN ({listed})" if folders else "false")
+
+
+def _folder_name(names: Sequence[str]) -> str:
+    return " || '/' || ".join(f"'{name}=' || CAST({name} AS string)" for name in names)
