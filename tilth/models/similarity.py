@@ -68,7 +68,7 @@ def _find_centres(profiles: DataFrame, zones: int) -> list[list[float]]:
     spread = profiles.agg(F.sum(add_up(F.col(score) ** 2 for score in SCORES))).first()[0]
     attempts = []
     for start in range(MAX_STARTS):
-        model = KMeans(k=zones, seed=start, initSteps=2 + start, maxIter=300, tol=1e-3).fit(vectors)
+        model = KMeans(k=zones, seed=start, initSteps=2 + start, maxIter=300, tol=1e-6).fit(vectors)
         unused = zones - sum(size > 0 for size in model.summary.clusterSizes)
         attempts.append((unused, model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]))
         if not unused and model.summary.trainingCost <= GOOD_ENOUGH * spread:

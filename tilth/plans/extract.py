@@ -1,6 +1,7 @@
 """The extract job: landed responses go to the year archive and to staging, each exactly once."""
 
 import logging
+import uuid
 from collections import Counter
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -19,22 +20,72 @@ from tilth.workspace import new_folder, run_together, scratch_table
 log = logging.getLogger(__name__)
 
 WRITES = ("archive", "hourly", "daily", "quarantine")
-_CLAIMED = "claimed"
+
+
+class Ledger:
+    """The lasting record of which responses each batch has claimed, and which of its writes are done.
+
+    A batch is named by its number and a random suffix, so that two ledgers that feed the same
+    staging never mistake each other's batches for their own.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def batches(self) -> list[str]:
+        """All batches so far, oldest first."""
+        return files.list_names(self.spark, f"{self.folder}/progress")
+
+    def claim(self, responses: DataFrame) -> str | None:
+        """Open a batch for the responses that none has claimed yet, if there are any. Reads no bodies.
+
+        The first batch is opened even without responses, because it creates the tables.
+        """
+        number = len(self.batches()) + 1
+        batch, new = f"{number:09d}-{uuid.uuid4().hex}", responses.select("response_id")
+        if number > 1:
+            # A claim with this number is left from a run that stopped before it could open its batch.
+            earlier = self._read(f"{self.folder}/claims").where(F.col("number") < number)
+            new = new.join(earlier, "response_id", "left_anti")
+        new.write.mode("overwrite").parquet(self._claim_path(batch))
+        if number > 1 and self.claimed_by(batch).isEmpty():
+            return None
+        self.note(batch, "claimed")
+        return batch
+
+    def claimed_by(self, batch: str) -> DataFrame:
+        """The ids of a batch's responses."""
+        return self._read(self._claim_path(batch))
+
+    def note(self, batch: str, event: str) -> None:
+        """Record that a step of a batch is complete."""
+        files.write_text(self.spark, f"{self.folder}/progress/{batch}/{event}")
+
+    def writes_due(self, batch: str) -> list[str]:
+        """The writes of a batch that are not known to be complete."""
+        done = files.list_names(self.spark, f"{self.folder}/progress/{batch}")
+        return [name for name in WRITES if name not in done]
+
+    def _claim_path(self, batch: str) -> str:
+        return f"{self.folder}/claims/number={batch.partition('-')[0]}"
+
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema("response_id bigint").parquet(path)
 
 
 class Extract:
-    """Loads responses in numbered batches and keeps a ledger of them under ``folder``.
+    """Loads responses in batches. The archive, quarantine, ledger and, by default, staging lie under ``folder``.
 
-    A batch first claims the ids of its responses and then notes each of its ``WRITES`` as it
-    completes. Every write can be repeated safely, so a run that stops anywhere is finished by the
-    next one, and a response that is offered again is passed over.
+    Each of a batch's ``WRITES`` can be repeated safely and is noted in the ledger when complete. So
+    a run that stops anywhere is finished by the next, and a response offered again is passed over.
     """
 
     def __init__(self, spark: SparkSession, folder: str, staging: Staging | None = None):
         self.spark = spark
         self.archive = YearArchive(spark, f"{folder}/archive")
         self.staging = staging or ParquetStaging(spark, f"{folder}/staging")
-        self._ledger = f"{folder}/ledger"
+        self.ledger = Ledger(spark, f"{folder}/ledger")
         self._quarantine = f"{folder}/quarantine"
 
     def run(self, responses: DataFrame, writes: Sequence[str] = WRITES) -> Counter:
@@ -43,13 +94,14 @@ class Extract:
         Raises if a write fails. Any of ``WRITES`` that is left out stays due, as it would after a
         failure, and the next run begins with it.
         """
-        outcomes = Counter()
-        last = self._last_batch()
-        if last and (due := self._writes_due(last)):
-            outcomes += self._load(last, self._claimed(responses, last, check=True), due)
-        if self._claim(responses, last + 1):
+        outcomes, earlier = Counter(), self.ledger.batches()
+        if earlier and (due := self.ledger.writes_due(earlier[-1])):
+            if not self.ledger.claimed_by(earlier[-1]).join(responses, "response_id", "left_anti").isEmpty():
+                raise ValueError(f"batch {earlier[-1]} is unfinished, and some of its responses are no longer offered")
+            outcomes += self._load(earlier[-1], self._of_batch(responses, earlier[-1]), due)
+        if batch := self.ledger.claim(responses):
             # The first batch claims everything, and is the largest: spare its bodies the join.
-            outcomes += self._load(last + 1, self._claimed(responses, last + 1) if last else responses, writes)
+            outcomes += self._load(batch, self._of_batch(responses, batch) if earlier else responses, writes)
         skipped = {outcome: count for outcome, count in sorted(outcomes.items()) if outcome != USABLE}
         level = logging.WARNING if skipped else logging.INFO
         log.log(level, "loaded %d responses, skipped %d %s", outcomes[USABLE], sum(skipped.values()), skipped)
@@ -59,57 +111,24 @@ class Extract:
         """The responses that could not be loaded, unchanged, with their ``outcome`` and ``batch``."""
         return self.spark.read.parquet(self._quarantine)
 
-    def _load(self, batch: int, responses: DataFrame, writes: Sequence[str]) -> Counter:
+    def _of_batch(self, responses: DataFrame, batch: str) -> DataFrame:
+        return responses.join(self.ledger.claimed_by(batch), "response_id", "left_semi")
+
+    def _load(self, batch: str, responses: DataFrame, writes: Sequence[str]) -> Counter:
         with scratch_table(validate(responses)) as validated:
             steps = [partial(self._write, name, validated, batch) for name in writes]
             counts, *_ = run_together(self.spark, validated.groupBy("outcome").count().collect, *steps)
         return Counter(dict(counts))
 
-    def _write(self, name: str, validated: DataFrame, batch: int) -> None:
+    def _write(self, name: str, validated: DataFrame, batch: str) -> None:
         if name == "archive":
             self.archive.store(validated)
         elif name == "quarantine":
-            rejected_responses(validated).write.mode("overwrite").parquet(f"{self._quarantine}/batch={batch:09d}")
+            rejected_responses(validated).write.mode("overwrite").parquet(f"{self._quarantine}/batch={batch}")
         else:
             section = {HOURLY.name: HOURLY, DAILY.name: DAILY}[name]
             self.staging.append(section.table, unpack(validated, section, "year"), batch)
-        self._note(batch, name)
-
-    def _claim(self, responses: DataFrame, batch: int) -> bool:
-        """Record the responses of a new batch, reading no bodies; false if there is nothing to do.
-
-        The first batch goes ahead even without responses, because it creates the tables.
-        """
-        new = responses.select("response_id")
-        if batch > 1:
-            new = new.join(self._claims(f"{self._ledger}/claims").where(f"batch < {batch}"), "response_id", "left_anti")
-        new.write.mode("overwrite").parquet(self._claim_path(batch))
-        if batch > 1 and self._claims(self._claim_path(batch)).isEmpty():
-            return False
-        self._note(batch, _CLAIMED)
-        return True
-
-    def _claimed(self, responses: DataFrame, batch: int, check: bool = False) -> DataFrame:
-        claim = self._claims(self._claim_path(batch))
-        if check and not claim.join(responses, "response_id", "left_anti").isEmpty():
-            raise ValueError(f"batch {batch} is unfinished, and some of its responses are no longer on offer")
-        return responses.join(claim, "response_id", "left_semi")
-
-    def _claims(self, path: str) -> DataFrame:
-        return self.spark.read.schema("response_id bigint").parquet(path)
-
-    def _claim_path(self, batch: int) -> str:
-        return f"{self._ledger}/claims/batch={batch:09d}"
-
-    def _note(self, batch: int, event: str) -> None:
-        files.write_text(self.spark, f"{self._ledger}/progress/{batch:09d}/{event}")
-
-    def _last_batch(self) -> int:
-        return max(map(int, files.list_names(self.spark, f"{self._ledger}/progress")), default=0)
-
-    def _writes_due(self, batch: int) -> list[str]:
-        done = files.list_names(self.spark, f"{self._ledger}/progress/{batch:09d}")
-        return [name for name in WRITES if name not in done]
+        self.ledger.note(batch, name)
 
 
 def staged_totals(hourly: DataFrame, daily: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def run_daily(
 def adopt_staging(spark: SparkSession, data_dir: str, staging: Staging) -> None:
     """Start ``staging`` as a copy of a data folder's two staging tables, which stay untouched."""
     copies = [
-        partial(staging.append, section.table, read_table(spark, data_dir, section.table), batch=0)
+        partial(staging.append, section.table, read_table(spark, data_dir, section.table), batch="adopted")
         for section in SECTIONS
     ]
     run_together(spark, *copies)

@@ -87,13 +87,13 @@ def staging_database_append(
     first_load_at: datetime = datetime(2025, 6, 1),
 ) -> DataFrame:
     """Append both staging tables to a database in two loads; return totals of what it then holds."""
-    database = database or DatabaseStaging.from_session(spark)
+    database = database or DatabaseStaging.from_session(spark, embedded_fallback=True)
     early = earlier_than("ingested_at", first_load_at)
 
     def load(table: str) -> None:
         rows = read_table(spark, data_dir, table)
-        database.append(table, rows.where(early), batch=1)
-        database.append(table, rows.where(~early), batch=2)
+        database.append(table, rows.where(early), batch="first")
+        database.append(table, rows.where(~early), batch="second")
 
     run_together(spark, *[partial(load, table) for table in CONTROL_VARIABLES])
     return staging_totals(database)

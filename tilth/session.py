@@ -31,3 +31,8 @@ def build_session(name: str = "tilth", settings: Mapping[str, str] | None = None
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings whose names start with ``prefix``, without it."""
+    return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}

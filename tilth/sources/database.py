@@ -2,49 +2,144 @@
 
 import itertools
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.workspace import is_local
+from tilth.session import settings_under
+from tilth.sources.staging import conform
+from tilth.workspace import is_local, new_folder
 
 SETTINGS_PREFIX = "spark.tilth.jdbc."
+MAX_WRITES = 3
 
 
 @dataclass(frozen=True)
 class DatabaseStaging:
     """Keyless, append-only tables. ``properties`` hold credentials and other connection settings.
 
-    ``connections`` is how many the database is asked to serve at a time for one table.
+    A write uses at most ``connections`` at a time. A scan is cut into about as many slices by site
+    and time of ingestion, or, for the table of a single site, by the ``years`` of its time text.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = 4
+    years: Sequence[int] = ()
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "DatabaseStaging":
+    def from_session(cls, spark: SparkSession, embedded_fallback: bool = False, **options) -> "DatabaseStaging":
         """The database at ``spark.tilth.jdbc.url``, with the other ``spark.tilth.jdbc.*`` settings.
 
-        A local session that names none gets an embedded one, which only its own process can see.
+        For trials, a local session that names none may fall back to a new embedded database, which
+        only its own process can see.
         """
-        settings = {
-            key.removeprefix(SETTINGS_PREFIX): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(SETTINGS_PREFIX)
-        }
+        settings = settings_under(spark, SETTINGS_PREFIX)
         if "url" in settings:
-            return cls(spark, settings.pop("url"), settings)
-        if not is_local(spark):
+            return cls(spark, settings.pop("url"), settings, **options)
+        if not (embedded_fallback and is_local(spark)):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
-        return cls(spark, f"jdbc:derby:memory:staging_{uuid.uuid4().hex};create=true")
+        return cls(spark, f"jdbc:derby:{new_folder(spark, 'database').removeprefix('file:')};create=true", **options)
 
-    def append(self, table: str, rows: DataFrame, batch: int) -> None:
-        rows.write.options(numPartitions=self.connections, batchsize=5000).jdbc(
-            self.url, f'"{table}"', "append", dict(self.properties)
-        )
+    def append(self, table: str, rows: DataFrame, batch: str) -> None:
+        """Add a named batch of rows whole and once, creating the table on first write.
+
+        Spark's tasks commit one by one, and commit again if they are retried. So they fill a table
+        of their own, which one transaction then adds to staging together with the batch's name.
+        """
+        batches = f"{table}_batches"
+        if not self._exists(batches):
+            self._execute(f'CREATE TABLE {_quoted(batches)} ("batch" VARCHAR(200) PRIMARY KEY)')
+        if not self._scan(f'(SELECT * FROM {_quoted(batches)} WHERE "batch" = {_text(batch)}) noted').isEmpty():
+            return
+        if self._exists(table):
+            rows = conform(rows, self._scan(_quoted(table)))
+        else:
+            self._write(table, rows.limit(0), "error")
+        incoming, columns = f"incoming_{uuid.uuid4().hex}", ", ".join(map(_quoted, rows.columns))
+        try:
+            self._fill(incoming, rows)
+            self._execute(
+                f"INSERT INTO {_quoted(batches)} VALUES ({_text(batch)})",
+                f"INSERT INTO {_quoted(table)} ({columns}) SELECT {columns} FROM {_quoted(incoming)}",
+            )
+        finally:
+            if self._exists(incoming):
+                self._execute(f"DROP TABLE {_quoted(incoming)}")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.option("preferTimestampNTZ", True).jdbc(self.url, f'"{table}"', properties=dict(self.properties))
+        """All rows of a table, scanned in slices side by side; raises if there is no such table."""
+        cuts = [_ranges("time", [_text(f"{year:04d}") for year in sorted(self.years)[1:]])]
+        columns = self._scan(_quoted(table)).columns
+        # Cutting by time of ingestion as well spreads a site that is fetched again and again.
+        for column, literal in (("site_id", str), ("ingested_at", lambda moment: f"{{ts '{moment:%Y-%m-%d %H:%M:%S}'}}")):
+            if column in columns:
+                cuts.append(_ranges(column, [literal(value) for value in self._boundaries(table, column)]))
+        return self._scan(_quoted(table), [" AND ".join(parts) for parts in itertools.product(*cuts)])
+
+    def _boundaries(self, table: str, column: str) -> list:
+        extremes = f'MIN({_quoted(column)}) AS "low", MAX({_quoted(column)}) AS "high"'
+        low, high = self._scan(f"(SELECT {extremes} FROM {_quoted(table)}) extremes").first()
+        parts = round(self.connections**0.5)
+        return [] if low is None else [low + (high - low) * part // parts for part in range(1, parts)]
+
+    def _fill(self, table: str, rows: DataFrame) -> None:
+        expected = rows.count()
+        for _ in range(MAX_WRITES):
+            self._write(table, rows, "overwrite")
+            if self._scan(f'(SELECT COUNT(*) AS "stored" FROM {_quoted(table)}) counted').first()[0] == expected:
+                return
+        raise RuntimeError(f"{MAX_WRITES} writes in a row left another number of rows than {expected}")
+
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+        rows.write.option("numPartitions", self.connections).jdbc(self.url, _quoted(table), mode, dict(self.properties))
+
+    def _scan(self, source: str, slices: list[str] | None = None) -> DataFrame:
+        reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=10_000)
+        return reader.jdbc(self.url, source, predicates=slices, properties=dict(self.properties))
+
+    def _exists(self, table: str) -> bool:
+        with self._transaction() as connection:
+            return connection.getMetaData().getTables(None, connection.getSchema(), table, None).next()
+
+    def _execute(self, *statements: str) -> None:
+        with self._transaction() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+
+    @contextmanager
+    def _transaction(self) -> Iterator:
+        """A connection opened the way Spark's own tasks open theirs, with the same jars and settings."""
+        sql = self.spark._jvm.org.apache.spark.sql
+        settings = self.spark._jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": "none"})
+        options = sql.execution.datasources.jdbc.JDBCOptions(settings)
+        connection = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
+
+def _ranges(column: str, boundaries: Sequence[str]) -> list[str]:
+    """Conditions of which every row, null or not, meets exactly one."""
+    if not boundaries:
+        return ["1 = 1"]
+    name = _quoted(column)
+    between = [f"{name} >= {low} AND {name} < {high}" for low, high in itertools.pairwise(boundaries)]
+    return [f"({name} IS NULL OR {name} < {boundaries[0]})", *between, f"{name} >= {boundaries[-1]}"]
+
+
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"

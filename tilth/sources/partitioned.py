@@ -46,15 +46,10 @@ class PartitionedTable:
         names = partition_columns or tuple(self.partitions)
         return self._read_folders(self._folders(rows, names), names)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self.recover()
-        self._write(rows, "static")
-
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions into which ``rows`` fall. They must not be read from this table."""
         self.recover()
-        self._write(rows, "dynamic")
+        self._write(rows)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``changes`` touch with ``combine(their rows, changes)``.
@@ -64,7 +59,7 @@ class PartitionedTable:
         """
         self.recover()
         if not self.exists():
-            self._write(combine(self.read("false"), changes), "dynamic")
+            self._write(combine(self.read("false"), changes))
             return
         changes = materialise(changes)
         touched = self._folders(changes, self.partitions)
@@ -84,7 +79,7 @@ class PartitionedTable:
     def recover(self) -> None:
         """Finish a merge whose new content is saved but not yet, or only partly, in the table."""
         if files.read_text(self.spark, self._state_path) == _PUBLISHING:
-            self._write(self._pending(), "dynamic")
+            self._write(self._pending())
             files.write_text(self.spark, self._state_path, "published")
 
     @property
@@ -101,10 +96,10 @@ class PartitionedTable:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items()])
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _write(self, rows: DataFrame) -> None:
         placed = self._conform(rows).withColumns({name: F.expr(value) for name, value in self.partitions.items()})
         writer = placed.hint("rebalance", *self.partitions).write.partitionBy(*self.partitions)
-        writer.option("partitionOverwriteMode", overwrite_mode).mode("overwrite").parquet(self.path)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
     def _folders(self, rows: DataFrame, names: Sequence[str]) -> set[str]:
         """One name per partition, which is less than Spark's own listing of the table's files."""

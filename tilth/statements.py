@@ -5,10 +5,11 @@ from string import Template
 
 
 def load_statement(name: str) -> str:
-    """The text of a statement such as ``climate/heat_waves``.
+    """The complete text of a statement such as ``climate/heat_waves``."""
+    return expand(files("tilth").joinpath(f"{name}.sql").read_text(encoding="utf-8"))
 
-    ``$readings`` and the like stand for the shared subqueries of that name in ``operators``.
-    """
-    template = Template(files("tilth").joinpath(f"{name}.sql").read_text(encoding="utf-8"))
-    shared = {part: f"({load_statement(f'operators/{part}')})" for part in template.get_identifiers()}
-    return template.substitute(shared)
+
+def expand(statement: str) -> str:
+    """Put the shared subqueries of ``operators`` in place of ``$readings``, ``$days`` and the like."""
+    template = Template(statement)
+    return template.substitute({part: f"({load_statement(f'operators/{part}')})" for part in template.get_identifiers()})
