@@ -38,4 +38,4 @@ def correlate_features(days: DataFrame, features: Sequence[str] = FEATURES, min_
 
 def variable_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations between each site's daily temperature, humidity, wind, rain and sun."""
-    return correlate_features(read_days(spark, data_dir))
+    return correlate_features(read_days(spark, data_dir, *FEATURES))

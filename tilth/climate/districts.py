@@ -55,9 +55,9 @@ def build_district_series(days: DataFrame, sites: DataFrame) -> DataFrame:
 
 def district_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree days, heat stress and rain by district and month, with subtotals up to the network."""
-    return roll_up_districts(read_days(spark, data_dir), read_sites(spark, data_dir))
+    return roll_up_districts(read_days(spark, data_dir, "temperature_2m", "precipitation"), read_sites(spark, data_dir))
 
 
 def district_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily temperature per district that does not jump when sites enter or leave the record."""
-    return build_district_series(read_days(spark, data_dir), read_sites(spark, data_dir))
+    return build_district_series(read_days(spark, data_dir, "temperature_2m"), read_sites(spark, data_dir))

@@ -46,12 +46,12 @@ def standardise_precipitation(readings: DataFrame, min_hours: int = 48, min_year
 
 def driest_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sites with the driest growing season in each year."""
-    return rank_dry_seasons(read_readings(spark, data_dir), read_sites(spark, data_dir))
+    return rank_dry_seasons(read_readings(spark, data_dir, "precipitation"), read_sites(spark, data_dir))
 
 
 def standardised_precipitation_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly drought index on the same scale at every site."""
-    return standardise_precipitation(read_readings(spark, data_dir))
+    return standardise_precipitation(read_readings(spark, data_dir, "precipitation"))
 
 
 def _rain_rates(readings: DataFrame, min_hours: int, *period: Column) -> DataFrame:

@@ -68,7 +68,7 @@ def homogenise(days: DataFrame, sites: DataFrame, test: ShiftTest = ShiftTest())
 
 def record_homogenisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily temperature in °C, with lasting shifts against its district taken out."""
-    days = summarise_days(latest_readings(in_usual_units(read_hourly(spark, data_dir))))
+    days = summarise_days(latest_readings(in_usual_units(read_hourly(spark, data_dir)), "temperature_2m"))
     return homogenise(days, read_sites(spark, data_dir))
 
 

@@ -80,8 +80,8 @@ def palmer_index(
 
 def palmer_drought_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The self-calibrating Palmer index per site and month: -4 is extreme drought, +4 extremely wet."""
-    days = summarise_days(latest_readings(in_usual_units(read_hourly(spark, data_dir))))
-    return palmer_index(days, read_sites(spark, data_dir))
+    readings = latest_readings(in_usual_units(read_hourly(spark, data_dir)), "temperature_2m", "precipitation")
+    return palmer_index(summarise_days(readings), read_sites(spark, data_dir))
 
 
 def _summarise_months(days: DataFrame, sites: DataFrame, min_days: int, min_own_months: int) -> DataFrame:

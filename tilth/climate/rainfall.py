@@ -74,14 +74,14 @@ def measure_extremes(days: DataFrame, very_wet_percent: int = 95) -> DataFrame:
 
 def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's hourly precipitation cut into separate events."""
-    return find_rain_events(read_readings(spark, data_dir))
+    return find_rain_events(read_readings(spark, data_dir, "precipitation"))
 
 
 def rolling_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's precipitation over the last 7, 30 and 90 days, and the time since it rained."""
-    return track_rainfall(read_days(spark, data_dir))
+    return track_rainfall(read_days(spark, data_dir, "precipitation"))
 
 
 def rainfall_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's yearly heavy-rain indices."""
-    return measure_extremes(read_days(spark, data_dir))
+    return measure_extremes(read_days(spark, data_dir, "precipitation"))

@@ -87,14 +87,14 @@ def find_heat_waves(days: DataFrame, threshold: float = HEAT_THRESHOLD, min_days
 
 def monthly_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's temperature lay from its site's normal."""
-    return compare_months(read_days(spark, data_dir))
+    return compare_months(read_days(spark, data_dir, "temperature_2m"))
 
 
 def temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's warming per year, robust against seasons, gaps and outliers."""
-    return estimate_trend(read_days(spark, data_dir))
+    return estimate_trend(read_days(spark, data_dir, "temperature_2m"))
 
 
 def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of at least three heat-stress days at each site."""
-    return find_heat_waves(read_days(spark, data_dir))
+    return find_heat_waves(read_days(spark, data_dir, "temperature_2m"))

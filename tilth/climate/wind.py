@@ -69,7 +69,7 @@ def fit_weibull(readings: DataFrame, min_hours: int = 30) -> DataFrame:
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's wind frequency and speed by compass sector."""
-    return count_sectors(_read_wind(spark, data_dir))
+    return count_sectors(_read_wind(spark, data_dir, "wind_direction_10m"))
 
 
 def wind_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +77,10 @@ def wind_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_weibull(_read_wind(spark, data_dir))
 
 
-def _read_wind(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_wind(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
     # Other units are blanked, not filtered, so that they still supersede an older copy.
     hourly = read_hourly(spark, data_dir).withColumn("wind_speed_10m", stated_in("wind_speed_10m", "km/h"))
-    return latest_readings(hourly)
+    return latest_readings(hourly, "wind_speed_10m", *further)
 
 
 def _moments(shape: Column) -> Column:

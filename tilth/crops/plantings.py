@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.crops.seasons import exposure_totals
+from tilth.crops.seasons import EXPOSURE_VARIABLES, exposure_totals
 from tilth.functions.agronomy import mid_temperature
 from tilth.functions.clock import day_block
 from tilth.functions.numbers import floor_at_zero, settled
@@ -67,9 +67,9 @@ def date_maturity(plantings: DataFrame, crops: DataFrame, days: DataFrame, horiz
 
 def planting_weather_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather that each planting met between sowing and harvest."""
-    return sum_exposure(read_plantings(spark, data_dir), read_crops(spark, data_dir), read_days(spark, data_dir))
+    return sum_exposure(read_plantings(spark, data_dir), read_crops(spark, data_dir), read_days(spark, data_dir, *EXPOSURE_VARIABLES))
 
 
 def crop_maturity_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each planting had gathered the degree days that its crop needs."""
-    return date_maturity(read_plantings(spark, data_dir), read_crops(spark, data_dir), read_days(spark, data_dir))
+    return date_maturity(read_plantings(spark, data_dir), read_crops(spark, data_dir), read_days(spark, data_dir, "temperature_2m"))

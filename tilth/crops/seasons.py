@@ -20,6 +20,7 @@ from tilth.operators.sites import with_known
 from tilth.sources.tables import read_crops, read_sites
 
 CHILL_RANGE = (0.0, 7.2)
+EXPOSURE_VARIABLES = ("temperature_2m", "precipitation", "sunshine_duration")
 
 
 def accumulate_degree_days(
@@ -145,24 +146,24 @@ def summarise_crop_seasons(days: DataFrame, crops: DataFrame) -> DataFrame:
 
 def season_gdd_accumulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growing degree days added up through each season, against the year before."""
-    return accumulate_degree_days(read_days(spark, data_dir))
+    return accumulate_degree_days(read_days(spark, data_dir, "temperature_2m"))
 
 
 def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry spells of five days or more in the growing season, and what ended them."""
-    return find_dry_spells(read_days(spark, data_dir))
+    return find_dry_spells(read_days(spark, data_dir, "precipitation"))
 
 
 def rainy_season_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start of dependable sowing rain for each site and year."""
-    return date_rain_onset(read_days(spark, data_dir))
+    return date_rain_onset(read_days(spark, data_dir, "precipitation"))
 
 
 def frost_and_chill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's frost dates and chill hours per cold season, in either hemisphere."""
-    return count_frost_and_chill(read_readings(spark, data_dir), read_sites(spark, data_dir))
+    return count_frost_and_chill(read_readings(spark, data_dir, "temperature_2m"), read_sites(spark, data_dir))
 
 
 def crop_season_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each crop would have met at each site in each of its seasons."""
-    return summarise_crop_seasons(read_days(spark, data_dir), read_crops(spark, data_dir))
+    return summarise_crop_seasons(read_days(spark, data_dir, *EXPOSURE_VARIABLES), read_crops(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.agronomy import extraterrestrial_radiation, hargreaves_demand, radiation_demand
 from tilth.functions.units import MJ_PER_WATT_HOUR
-from tilth.operators.readings import read_days
+from tilth.operators.readings import RADIATION, read_days
 from tilth.operators.recurrence import carry_state
 from tilth.operators.sites import with_known
 from tilth.sources.tables import read_sites
@@ -44,14 +44,14 @@ def balance_soil_water(days: DataFrame, capacity_mm: float = 100.0, ample_mm: fl
 
 def reference_evapotranspiration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily water demand from temperature and latitude, and what precipitation leaves of it."""
-    days = with_water_demand(read_days(spark, data_dir), read_sites(spark, data_dir))
+    days = with_water_demand(read_days(spark, data_dir, "temperature_2m", "precipitation"), read_sites(spark, data_dir))
     deficit = F.col("et0_mm") - F.col("precipitation")
     return days.select("site_id", "date", "extraterrestrial_mj", "et0_mm", deficit.alias("deficit_mm"))
 
 
 def soil_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily store of soil water, a drought measure that rests on rain and evaporation."""
-    return balance_soil_water(read_days(spark, data_dir))
+    return balance_soil_water(read_days(spark, data_dir, "temperature_2m", "precipitation", *RADIATION))
 
 
 def _next_day(yesterday: tuple | None, rain: float, demand: float, capacity: float, ample: float) -> tuple:

@@ -21,7 +21,12 @@ _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 def parse_time(text: ColumnLike) -> Column:
     """The time that ``text`` states; null for any other shape and for impossible times."""
     text = as_column(text)
-    return F.when(text.rlike(_TIME_SHAPE), text.try_cast("timestamp_ntz"))
+    # The pattern costs more than the cast, so full hours, which are nearly all rows, skip it: with
+    # the separators in these places the cast takes nothing but digits between them.
+    full_hour = (
+        (F.octet_length(text) == 16) & text.endswith(":00") & (F.instr(text, "-") == 5) & (F.instr(text, "T") == 11)
+    )
+    return F.when(full_hour | text.rlike(_TIME_SHAPE), text.try_cast("timestamp_ntz"))
 
 
 def parse_day(text: ColumnLike) -> Column:

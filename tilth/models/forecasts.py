@@ -14,6 +14,7 @@ from tilth.operators.readings import read_readings, summarise_days
 from tilth.operators.sequences import calendar_window
 from tilth.workspace import materialise
 
+VARIABLES = ("precipitation", "relative_humidity_2m", "cloud_cover", "pressure_msl", *RADIATION)
 EVENING_HOUR = 18
 RECENT_DAYS = 14
 STANDARD_PRESSURE_HPA = 1013.25
@@ -86,9 +87,9 @@ def forecast_rain(readings: DataFrame, train_before: date = TRAIN_BEFORE) -> Sco
 
 def next_day_solar_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's solar energy from 1970 on, forecast a day ahead by a model of the years before."""
-    return forecast_solar(read_readings(spark, data_dir)).predictions
+    return forecast_solar(read_readings(spark, data_dir, *VARIABLES)).predictions
 
 
 def next_day_rain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's chance of a wet day from 1970 on, forecast a day ahead by a model of the years before."""
-    return forecast_rain(read_readings(spark, data_dir)).predictions
+    return forecast_rain(read_readings(spark, data_dir, *VARIABLES)).predictions

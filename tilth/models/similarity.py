@@ -54,12 +54,12 @@ def group_into_zones(readings: DataFrame, zones: int = 5) -> DataFrame:
 
 def climate_analogue_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's five closest matches in recorded climate, to carry crop experience between them."""
-    return find_analogues(read_readings(spark, data_dir))
+    return find_analogues(read_readings(spark, data_dir, *PROFILE))
 
 
 def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites grouped into five agro-climatic zones by their recorded weather."""
-    return group_into_zones(read_readings(spark, data_dir))
+    return group_into_zones(read_readings(spark, data_dir, *PROFILE))
 
 
 def _find_centres(profiles: DataFrame, zones: int) -> list[list[float]]:

@@ -45,4 +45,4 @@ def impute_soil_temperature(readings: DataFrame, train_before: date = TRAIN_BEFO
 
 def soil_temperature_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of soil temperature for every reading, from the weather above ground alone."""
-    return impute_soil_temperature(read_readings(spark, data_dir)).predictions
+    return impute_soil_temperature(read_readings(spark, data_dir, "temperature_2m", "soil_temperature_6cm")).predictions

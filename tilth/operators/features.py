@@ -21,6 +21,10 @@ from tilth.functions.agronomy import (
 from tilth.functions.numbers import min_max_index, settled, variation
 from tilth.operators.projection import with_series_statistics
 
+# The hourly variables behind the monthly and seasonal totals, and those behind the whole daily table.
+TOTALLED_VARIABLES = ("temperature_2m", "precipitation", "sunshine_duration", "direct_radiation", "diffuse_radiation")
+FEATURE_VARIABLES = (*TOTALLED_VARIABLES, "relative_humidity_2m", "wind_speed_10m", "soil_temperature_6cm")
+
 # The columns of the daily table, and those that the monthly and seasonal tables add up.
 DAILY_COLUMNS = (
     "date",

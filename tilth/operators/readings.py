@@ -1,12 +1,12 @@
 """From staged rows to readings, and from readings to days.
 
 Staging is append-only, so an hour that was fetched again is there again. A *reading* is the copy
-of a site's hour that was ingested last. Everything here is a two-phase aggregate: copies collapse
-before they are shuffled, and afterwards a site has at most one row per time however often it was
-fetched. Later steps rely on that when they treat a site's days as bounded by the calendar.
+of a site's hour that was ingested last. Copies collapse in a partial aggregate before they are
+shuffled, and afterwards a site has at most one row per time however often it was fetched. Later
+steps rely on that when they treat a site's days as bounded by the calendar.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from tilth.sources.tables import read_hourly
 
 BY_SITE = ("site_id",)
 READING_KEY = ("site_id", "time")
+RADIATION = ("direct_radiation", "diffuse_radiation")
 
 # The columns of a day summary: aggregate function and the variables whose sum it is taken over.
 DAY_AGGREGATES = {
@@ -33,8 +34,8 @@ DAY_AGGREGATES = {
     "sunshine_duration": ("sum", "sunshine_duration"),
     "direct_radiation": ("sum", "direct_radiation"),
     "diffuse_radiation": ("sum", "diffuse_radiation"),
-    "radiation": ("sum", "direct_radiation", "diffuse_radiation"),
-    "radiation_hours": ("count", "direct_radiation", "diffuse_radiation"),
+    "radiation": ("sum", *RADIATION),
+    "radiation_hours": ("count", *RADIATION),
     "soil_temperature_6cm": ("avg", "soil_temperature_6cm"),
     "wind_speed_10m": ("avg", "wind_speed_10m"),
 }
@@ -58,29 +59,58 @@ def in_usual_units(hourly: DataFrame) -> DataFrame:
     return converted.drop(*[f"{name}_unit" for name in CONVERSIONS])
 
 
-def latest(*columns: str) -> list[Column]:
-    """Aggregates that take these columns, nulls included, from the row ingested last.
+def latest(*columns: str) -> dict[str, str]:
+    """SQL aggregates that take these columns, nulls included, from the row ingested last.
 
     Copies with the same ``ingested_at`` are identical, so picking column by column yields one
     whole row, and keeps the aggregate's buffer fixed in width and therefore hashed, not sorted.
     """
-    return [F.expr(f"max_by({name}, ingested_at) AS {name}") for name in columns]
+    return {name: f"max_by({name}, ingested_at)" for name in columns}
 
 
-def latest_readings(hourly: DataFrame) -> DataFrame:
-    """One row per site and valid time: the variables of the latest copy, and how many ``copies``.
+def aggregate_copies(rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
+    """One row per site and time of ``timed_rows``, with its ``date`` and the named SQL aggregate calls.
 
-    Spark computes and reads only the variables that later steps use.
+    The result is that of grouping by site and time. But that would shuffle a row per hour and
+    scatter a day's hours over the cluster, to be shuffled in full again for any daily figure. So a
+    group spans several consecutive hours, each in a slot of an array: a whole day for one
+    aggregate, half a day for two, and so on. The hours come out side by side, and the next
+    aggregate combines them before its own shuffle.
     """
-    variables = [name for name in HOURLY_VARIABLES if name in hourly.columns]
+    slots = range(DAY_HOURS // len(aggregates))
+    if len(slots) <= 1:
+        plain = [F.expr(call).alias(name) for name, call in aggregates.items()]
+        return rows.groupBy(*READING_KEY).agg(*plain).withColumn("date", F.to_date("time"))
+
+    def per_slot(call: str) -> Column:
+        return F.expr("array({})".format(", ".join(f"{call} FILTER (WHERE slot = {slot})" for slot in slots)))
+
+    offset = F.col("slot").cast("interval hour")
     return (
-        timed_rows(hourly)
-        .groupBy(*READING_KEY)
-        .agg(*latest(*variables), F.max("ingested_at").alias("ingested_at"), F.count("*").alias("copies"))
-        .withColumn("date", F.to_date("time"))
+        rows.withColumn("slot", F.hour("time") % len(slots))
+        .groupBy("site_id", (F.col("time") - offset).alias("start"))
+        .agg(
+            F.expr("bit_or(shiftleft(1, slot))").alias("occupied"),
+            *[per_slot(call).alias(name) for name, call in aggregates.items()],
+        )
+        .select("*", F.to_date("start").alias("date"))
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots[-1]))))
+        .where(F.getbit("occupied", "slot") == 1)
+        .select(
+            "site_id",
+            (F.col("start") + offset).alias("time"),
+            *[F.get(name, "slot").alias(name) for name in aggregates],
+            "date",
+        )
     )
 
 
+def latest_readings(hourly: DataFrame, *variables: str) -> DataFrame:
+    """One row per site and valid time, with the named variables, or all, of the latest copy."""
+    variables = variables or [name for name in HOURLY_VARIABLES if name in hourly.columns]
+    return aggregate_copies(timed_rows(hourly.select(*READING_KEY, "ingested_at", *variables)), latest(*variables))
+
+
 def dated_rows(daily: DataFrame) -> DataFrame:
     """The rows of daily staging whose day is valid, with that ``date``."""
     return evaluate_once(daily, date=parse_day("time")).where(F.col("date").isNotNull())
@@ -89,7 +119,8 @@ def dated_rows(daily: DataFrame) -> DataFrame:
 def latest_sun_times(daily: DataFrame) -> DataFrame:
     """One row per site and date: ``sunrise``, ``sunset`` and ``daylight_duration`` as last loaded."""
     parsed = dated_rows(daily).withColumns({name: parse_time(name) for name in ("sunrise", "sunset")})
-    return parsed.groupBy("site_id", "date").agg(*latest("sunrise", "sunset", "daylight_duration"))
+    picks = [F.expr(call).alias(name) for name, call in latest("sunrise", "sunset", "daylight_duration").items()]
+    return parsed.groupBy("site_id", "date").agg(*picks)
 
 
 def summarise_days(rows: DataFrame, keys: Sequence[str] = BY_SITE, **further: Column) -> DataFrame:
@@ -129,11 +160,11 @@ def radiation() -> Column:
     return F.col("direct_radiation") + F.col("diffuse_radiation")
 
 
-def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings of a data folder."""
-    return latest_readings(read_hourly(spark, data_dir))
+def read_readings(spark: SparkSession, data_dir: str, *variables: str) -> DataFrame:
+    """The readings of a data folder, with the named variables or all. Units are taken as they are."""
+    return latest_readings(read_hourly(spark, data_dir), *variables)
 
 
-def read_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day summaries of a data folder's readings."""
-    return summarise_days(read_readings(spark, data_dir))
+def read_days(spark: SparkSession, data_dir: str, *variables: str) -> DataFrame:
+    """The day summaries of a data folder's readings of the named variables, or of all."""
+    return summarise_days(read_readings(spark, data_dir, *variables))

@@ -5,11 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.operators.readings import READING_KEY, read_readings, timed_rows
+from tilth.operators.readings import READING_KEY, aggregate_copies, latest, timed_rows
 from tilth.sources.partitioned import BY_SITE_BLOCK, PartitionedTable
 from tilth.sources.responses import unpack, validate
 from tilth.sources.schemas import HOURLY, HOURLY_VARIABLES
-from tilth.sources.tables import read_responses
+from tilth.sources.tables import read_hourly, read_responses
 from tilth.workspace import new_folder
 
 
@@ -69,6 +69,12 @@ class CurrentReadings:
         )
 
 
+def staged_readings(hourly: DataFrame, variables: Iterable[str] = HOURLY_VARIABLES) -> DataFrame:
+    """One reading per site and valid time in staging, with its ``ingested_at`` and number of ``copies``."""
+    provenance = {"ingested_at": "max(ingested_at)", "copies": "count(*)"}
+    return aggregate_copies(timed_rows(hourly), {**latest(*variables), **provenance})
+
+
 def response_readings(responses: DataFrame) -> DataFrame:
     """One reading per site and valid time in the usable responses: that of the one fetched last."""
     return (
@@ -82,7 +88,7 @@ def response_readings(responses: DataFrame) -> DataFrame:
 def staging_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store staging without repeats and merge the responses in; return each reading and its fate."""
     current = CurrentReadings(spark, f"{folder or new_folder(spark, 'upsert')}/readings")
-    current.merge(read_readings(spark, data_dir), batch=0)
+    current.merge(staged_readings(read_hourly(spark, data_dir)), batch=0)
     current.merge(response_readings(read_responses(spark, data_dir)), batch=1)
     return current.actions(batch=1)
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.operators.features import DEFAULT_SETTINGS, FeatureSettings, crop_features, with_indices
-from tilth.operators.readings import BY_SITE, latest_readings, summarise_days
-from tilth.plans.current import CurrentReadings
+from tilth.operators.readings import BY_SITE, summarise_days
+from tilth.plans.current import CurrentReadings, staged_readings
 from tilth.sources import files
 from tilth.sources.partitioned import BY_SITE_BLOCK, PartitionedTable
 from tilth.sources.tables import earlier_than, later_than, read_hourly
@@ -60,7 +60,7 @@ class IncrementalDailyTable:
         if marks:
             unread = unread.where(later_than("ingested_at", marks[-1]))
         (mark,), offered = run_together(
-            self.spark, unread.agg(F.max("ingested_at")).first, partial(materialise, latest_readings(unread))
+            self.spark, unread.agg(F.max("ingested_at")).first, partial(materialise, staged_readings(unread, _VARIABLES))
         )
         if mark is not None:
             self.readings.merge(offered, number)

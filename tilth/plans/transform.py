@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tilth.functions.clock import DAY_HOURS, days_in_month
 from tilth.operators.features import (
     DEFAULT_SETTINGS,
+    FEATURE_VARIABLES,
+    TOTALLED_VARIABLES,
     FeatureSettings,
     daily_table,
     day_features,
@@ -23,17 +25,7 @@ from tilth.sources.warehouse import Warehouse
 from tilth.workspace import materialise, new_folder, run_together
 
 TABLES = ("daily", "monthly", "seasonal")
-INPUT_COLUMNS = (
-    "time",
-    "temperature_2m",
-    "relative_humidity_2m",
-    "precipitation",
-    "wind_speed_10m",
-    "soil_temperature_6cm",
-    "sunshine_duration",
-    "direct_radiation",
-    "diffuse_radiation",
-)
+INPUT_COLUMNS = ("time", *FEATURE_VARIABLES)
 
 
 def run_transform(
@@ -51,7 +43,7 @@ def run_transform(
     state of it, and none is touched if it cannot be read.
     """
     check_schema(hourly, "hourly_data", INPUT_COLUMNS)
-    rows = latest_readings(hourly) if latest_only else typed_rows(hourly)
+    rows = latest_readings(hourly, *FEATURE_VARIABLES) if latest_only else typed_rows(hourly)
     features = materialise(day_features(summarise_days(rows, keys), settings))
     builders = {
         "daily": daily_table,
@@ -100,20 +92,20 @@ def transform_seasonal_table(spark: SparkSession, data_dir: str, folder: str | N
 
 def site_daily_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish and return each site's daily features, without repeats and scaled to its own history."""
-    features = day_features(read_days(spark, data_dir))
+    features = day_features(read_days(spark, data_dir, *FEATURE_VARIABLES))
     return _warehouse(spark, folder).publish("site_daily", daily_table(features, BY_SITE))
 
 
 def site_monthly_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish and return each site's monthly totals, without repeats, and the share of hours on record."""
-    features = day_features(read_days(spark, data_dir))
+    features = day_features(read_days(spark, data_dir, *TOTALLED_VARIABLES))
     coverage = F.sum("row_count") / (DAY_HOURS * F.max(days_in_month("date")))
     return _warehouse(spark, folder).publish("site_monthly", monthly_table(features, BY_SITE, coverage=coverage))
 
 
 def site_seasonal_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish and return each site's season totals, without repeats, and its own rain indices."""
-    features = day_features(read_days(spark, data_dir))
+    features = day_features(read_days(spark, data_dir, *TOTALLED_VARIABLES))
     return _warehouse(spark, folder).publish("site_seasonal", seasonal_table(features, BY_SITE))
 
 

@@ -17,6 +17,7 @@ PLAUSIBILITY_RULES = {
     "rain_above_precipitation": ("rain", "> precipitation"),
     "dew_above_temperature": ("dew_point_2m", "> temperature_2m"),
 }
+CHECKED_VARIABLES = ("temperature_2m", *[variable for variable, _ in PLAUSIBILITY_RULES.values()])
 
 
 def find_implausible(readings: DataFrame) -> DataFrame:
@@ -56,9 +57,9 @@ def find_temperature_faults(readings: DataFrame, spike_degrees: float = 8.0, stu
 
 def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that are physically impossible or contradict themselves."""
-    return find_implausible(read_readings(spark, data_dir))
+    return find_implausible(read_readings(spark, data_dir, *CHECKED_VARIABLES))
 
 
 def temperature_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spikes and stuck values in hourly temperature, which distort extremes and degree days."""
-    return find_temperature_faults(read_readings(spark, data_dir))
+    return find_temperature_faults(read_readings(spark, data_dir, "temperature_2m"))

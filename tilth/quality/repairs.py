@@ -76,7 +76,7 @@ def unit_harmonised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's hourly temperature with holes of up to six hours interpolated."""
-    return fill_gaps(read_readings(spark, data_dir))
+    return fill_gaps(read_readings(spark, data_dir, "temperature_2m"))
 
 
 def reading_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tilth.functions.geo import AXES, EARTH_RADIUS_KM, cartesian
 from tilth.functions.numbers import add_up, floor_at_zero
 from tilth.functions.units import WATT_HOURS_PER_KWH
 from tilth.operators.neighbours import join_within
-from tilth.operators.readings import complete_solar_days, read_days
+from tilth.operators.readings import RADIATION, complete_solar_days, read_days
 from tilth.operators.sites import located
 from tilth.sources.tables import read_sites
 from tilth.workspace import materialise
@@ -101,7 +101,7 @@ def fit_variogram(stations: DataFrame, radius_km: float) -> Variogram:
 
 def solar_resource_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly solar energy on a quarter-degree grid around the sites, with each cell's uncertainty."""
-    return map_solar_energy(read_days(spark, data_dir), read_sites(spark, data_dir))
+    return map_solar_energy(read_days(spark, data_dir, *RADIATION), read_sites(spark, data_dir))
 
 
 def _with_cells_in_reach(stations: DataFrame, step: float, radius_km: float) -> DataFrame:

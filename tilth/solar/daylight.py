@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tilth.functions.clock import DAY_HOURS
 from tilth.functions.numbers import correlation, ratio_if_positive, varies
 from tilth.functions.units import MJ_PER_WATT_HOUR
-from tilth.operators.readings import latest_sun_times, radiation, read_readings, summarise_days
+from tilth.operators.readings import RADIATION, latest_sun_times, radiation, read_readings, summarise_days
 from tilth.sources.tables import read_daily
 
 _DAY = ["site_id", "date"]
@@ -72,14 +72,14 @@ def fit_radiation_to_sunshine(readings: DataFrame, sun_times: DataFrame, min_day
 
 def day_night_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's temperatures split at sunrise and sunset, with a check on the daylight flag."""
-    return split_day_and_night(read_readings(spark, data_dir), latest_sun_times(read_daily(spark, data_dir)))
+    return split_day_and_night(read_readings(spark, data_dir, "temperature_2m", "is_day"), latest_sun_times(read_daily(spark, data_dir)))
 
 
 def sunshine_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sunshine against its daylight, and its solar energy in MJ/m²."""
-    return relate_sunshine(read_readings(spark, data_dir), latest_sun_times(read_daily(spark, data_dir)))
+    return relate_sunshine(read_readings(spark, data_dir, "sunshine_duration", *RADIATION), latest_sun_times(read_daily(spark, data_dir)))
 
 
 def sunshine_radiation_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A line per site and month by which sunshine records can stand in for radiation."""
-    return fit_radiation_to_sunshine(read_readings(spark, data_dir), latest_sun_times(read_daily(spark, data_dir)))
+    return fit_radiation_to_sunshine(read_readings(spark, data_dir, "sunshine_duration", *RADIATION), latest_sun_times(read_daily(spark, data_dir)))

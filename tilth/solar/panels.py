@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tilth.functions.clock import HOUR_SECONDS
 from tilth.functions.numbers import floor_at_zero, ratio_if_positive, settled
 from tilth.functions.units import WATT_HOURS_PER_KWH
-from tilth.operators.readings import radiation, read_readings
+from tilth.operators.readings import RADIATION, radiation, read_readings
 from tilth.operators.sites import with_known
 from tilth.sources.tables import read_sites
 
@@ -77,12 +77,12 @@ def compare_tilts(readings: DataFrame, sites: DataFrame, tilts: Sequence[int] =
 
 def solar_panel_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly energy of a level one-kilowatt array at each site, after heat loss."""
-    return estimate_yield(read_readings(spark, data_dir))
+    return estimate_yield(read_readings(spark, data_dir, "temperature_2m", *RADIATION))
 
 
 def panel_tilt_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sunlight that panels would catch at each site at tilts from 0 to 60 degrees."""
-    return compare_tilts(read_readings(spark, data_dir), read_sites(spark, data_dir))
+    return compare_tilts(read_readings(spark, data_dir, *RADIATION), read_sites(spark, data_dir))
 
 
 def _sun_direction() -> dict[str, Column]:

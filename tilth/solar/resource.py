@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.numbers import settled
 from tilth.functions.units import WATT_HOURS_PER_KWH
-from tilth.operators.readings import READING_KEY, complete_solar_days, radiation, read_days, read_readings
+from tilth.operators.readings import RADIATION, READING_KEY, complete_solar_days, radiation, read_days, read_readings
 from tilth.operators.sequences import with_adjacent_hours
 from tilth.operators.sites import with_known
 from tilth.sources.tables import read_sites
@@ -89,19 +89,19 @@ def estimate_exceedance(days: DataFrame, sites: DataFrame) -> DataFrame:
 
 def diurnal_solar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's typical radiation for every hour of the day in every calendar month."""
-    return profile_hours(read_readings(spark, data_dir))
+    return profile_hours(read_readings(spark, data_dir, *RADIATION))
 
 
 def typical_solar_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year to take each month from when assembling a site's typical solar year."""
-    return choose_typical_months(read_days(spark, data_dir))
+    return choose_typical_months(read_days(spark, data_dir, *RADIATION))
 
 
 def district_solar_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's radiation by UTC hour and how fast it changes, for planning a solar fleet."""
-    return measure_ramps(read_readings(spark, data_dir), read_sites(spark, data_dir))
+    return measure_ramps(read_readings(spark, data_dir, *RADIATION), read_sites(spark, data_dir))
 
 
 def approx_solar_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated P50, P75 and P90 of daily solar energy for each district and month."""
-    return estimate_exceedance(read_days(spark, data_dir), read_sites(spark, data_dir))
+    return estimate_exceedance(read_days(spark, data_dir, *RADIATION), read_sites(spark, data_dir))

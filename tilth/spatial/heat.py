@@ -66,7 +66,7 @@ def link_heat_events(
 
 def regional_heat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat-stress days joined across neighbouring sites and consecutive dates into events."""
-    return link_heat_events(read_days(spark, data_dir), read_sites(spark, data_dir))
+    return link_heat_events(read_days(spark, data_dir, "temperature_2m"), read_sites(spark, data_dir))
 
 
 def _in_cubes(sites: DataFrame, reach: float) -> DataFrame:

@@ -104,13 +104,13 @@ def nearest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily temperature checked against the sites within 50 km."""
-    return check_against_neighbours(read_days(spark, data_dir), read_sites(spark, data_dir))
+    return check_against_neighbours(read_days(spark, data_dir, "temperature_2m"), read_sites(spark, data_dir))
 
 
 def field_rainfall_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The precipitation on each planted field, estimated from the sites within 30 km."""
     plantings, sites = read_plantings(spark, data_dir), read_sites(spark, data_dir)
-    return interpolate_field_rain(plantings, sites, read_days(spark, data_dir))
+    return interpolate_field_rain(plantings, sites, read_days(spark, data_dir, "precipitation"))
 
 
 def _positions(sites: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,8 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.operators.readings import latest_readings
-from tilth.plans.current import CurrentReadings
+from tilth.plans.current import CurrentReadings, staged_readings
 from tilth.plans.extract import Extract
 from tilth.sources.responses import ROW_ORIGIN
 from tilth.sources.schemas import HOURLY
@@ -42,7 +41,7 @@ class LatestReadings(LiveTable):
         return self.source(HOURLY.table)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        self.current.merge(latest_readings(changes), batch)
+        self.current.merge(staged_readings(changes), batch)
 
     def read(self) -> DataFrame:
         return self.current.read().drop("date")
