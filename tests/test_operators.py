@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.building import dates, from_arrow
 from tests.comparing import assert_same_rows, rows_of
+from tilth.functions.clock import second_number
 from tilth.operators import neighbours
 from tilth.operators.components import connected_components
 from tilth.operators.levels import fit_levels
@@ -40,8 +41,12 @@ def test_runs_do_not_depend_on_where_blocks_are_cut(spark, block_days):
         if row[1] - before[1] > timedelta(hours=2) or row[2] != before[2]:
             runs.append([])
         runs[-1].append(row)
-    found = find_runs(table(spark, "key time label size", rows), ["key"], "time", {"size": F.sum}, 2, ["label"], block_days)
-    assert_same_rows(found, [(1, run[0][2], run[0][1], run[-1][1], len(run), sum(row[3] for row in run)) for run in runs])
+    timed = table(spark, "key time label size", rows).withColumn("second", second_number("time"))
+    found = find_runs(timed, ["key"], 2, {"size": F.sum}, ["label"], block_days)
+    assert_same_rows(
+        found.select("key", "label", "start_time", "end_time", "length", "size"),
+        [(1, run[0][2], run[0][1], run[-1][1], len(run), sum(row[3] for row in run)) for run in runs],
+    )
 
 
 def test_each_period_meets_exactly_its_own_days(spark):

@@ -5,10 +5,10 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.building import LOADED, document, frame, hour, readings_of, response
+from tests.building import LOADED, document, frame, hour, response
 from tests.comparing import assert_same_rows, rows_of
 from tests.plans import scanned_files
-from tilth.plans.current import CurrentReadings, response_readings
+from tilth.plans.current import CurrentReadings, response_readings, staged_readings
 from tilth.plans.refresh import IncrementalDailyTable
 from tilth.plans.staging import archive_typed, latest_copies
 from tilth.sources import files
@@ -50,18 +50,22 @@ def test_a_merge_that_dies_while_swapping_a_partition_loses_nothing(spark, tmp_p
     assert_same_rows(table.read(), [(1, "a"), (2, "new"), (3, "later"), (11, "c"), (-5, "d")])
 
 
+def rain_readings(spark, rows: list[dict]):
+    return staged_readings(frame(spark, "hourly_data", rows), ["rain"])
+
+
 def test_a_replayed_batch_changes_neither_readings_nor_counts(spark, tmp_path):
     current = CurrentReadings(spark, f"{tmp_path}/readings", ["rain"])
-    current.merge(readings_of(spark, [hour(1, "1969-01-01T00:00", rain=1.0)]), batch=0)
+    current.merge(rain_readings(spark, [hour(1, "1969-01-01T00:00", rain=1.0)]), batch=0)
     for _ in range(2):
-        current.merge(readings_of(spark, [hour(1, "1969-01-01T00:00", LATER)] * 2), batch=1)
+        current.merge(rain_readings(spark, [hour(1, "1969-01-01T00:00", LATER)] * 2), batch=1)
         assert_same_rows(current.read().select("rain", "ingested_at", "copies"), [(None, LATER, 3)])
 
 
 def test_merging_the_same_responses_again_changes_no_reading(spark, tmp_path):
     current = CurrentReadings(spark, f"{tmp_path}/readings", ["rain"])
     times = ["1970-07-01T00:00", "1970-07-01T01:00", "1970-07-01T02:00"]
-    current.merge(readings_of(spark, [hour(1, times[0], rain=0.0), hour(1, times[1], LATER, rain=0.0)]), batch=0)
+    current.merge(rain_readings(spark, [hour(1, times[0], rain=0.0), hour(1, times[1], LATER, rain=0.0)]), batch=0)
     landed = [response(number, document(times, rain=[number] * 3), fetched_at=LATER) for number in (1, 2)]
     for batch, actions in ((1, ["updated", "stale", "inserted"]), (2, ["stale"] * 3)):
         current.merge(response_readings(frame(spark, "archive_responses", landed)), batch)

@@ -4,29 +4,32 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.agronomy import WET_DAY_MM
-from tilth.functions.clock import HOUR_SECONDS, second_number
+from tilth.functions.clock import HOUR_SECONDS, time_at
 from tilth.functions.numbers import settled
-from tilth.operators.readings import READING_KEY, day_totals, read_days, read_readings
+from tilth.operators.readings import BY_SITE, day_totals, read_days, read_readings
 from tilth.operators.sequences import calendar_window, find_runs
 
 
 def find_rain_events(readings: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     """Group each site's wet hours into events, with their depth, peak and the pause before."""
-    rain = F.col("precipitation")
-    # The least of these is the wettest hour, and among equals the earliest.
-    peak = F.struct((-rain).alias("negated_mm"), "time")
-    wet = readings.where(rain > 0).select(*READING_KEY, rain.alias("total_mm"), peak.alias("peak"))
-    events = find_runs(wet, ["site_id"], "time", {"total_mm": F.sum, "peak": F.min}, max_gap_hours)
-    previous_end = F.lag("end_time").over(Window.partitionBy("site_id").orderBy("start_time"))
+    wet = readings.where("precipitation > 0").selectExpr(
+        "site_id",
+        "second",
+        "precipitation AS total_mm",
+        # The greatest of these is the wettest hour, and among equals the earliest.
+        "struct(precipitation AS mm, -second AS earliness) AS peak",
+    )
+    events = find_runs(wet, BY_SITE, max_gap_hours, {"total_mm": F.sum, "peak": F.max})
+    previous_end = F.lag("end").over(Window.partitionBy("site_id").orderBy("start"))
     return events.select(
         "site_id",
         "start_time",
         "end_time",
         F.col("length").alias("wet_hours"),
         "total_mm",
-        (-F.col("peak.negated_mm")).alias("peak_mm"),
-        F.col("peak.time").alias("peak_time"),
-        F.floor((second_number("start_time") - second_number(previous_end)) / HOUR_SECONDS).alias("pause_hours"),
+        F.col("peak.mm").alias("peak_mm"),
+        time_at(-F.col("peak.earliness")).alias("peak_time"),
+        F.floor((F.col("start") - previous_end) / HOUR_SECONDS).alias("pause_hours"),
     )
 
 

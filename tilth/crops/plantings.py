@@ -44,7 +44,7 @@ def date_maturity(plantings: DataFrame, crops: DataFrame, days: DataFrame, horiz
         .groupBy("site_id", "stretch")
         .agg(F.sort_array(F.collect_list(F.struct("date", "temperature"))).alias("days"))
     )
-    sown = with_crop(plantings.dropna(subset="sown_on"), crops).withColumn("stretch", day_block("sown_on", horizon_days))
+    sown = plantings.dropna(subset="sown_on").withColumn("stretch", day_block("sown_on", horizon_days))
 
     def progress(maturity_date: Column, accumulated: Column, counted: Column) -> Column:
         return F.struct(
@@ -61,15 +61,17 @@ def date_maturity(plantings: DataFrame, crops: DataFrame, days: DataFrame, horiz
 
     at_sowing = progress(F.lit(None).cast("date"), F.lit(0.0), F.lit(0).cast("bigint"))
     outcome = F.coalesce(F.aggregate("days", at_sowing, grow), at_sowing)
-    matched = sown.join(stretches, ["site_id", "stretch"], "left")
+    matched = with_crop(sown, crops).join(stretches, ["site_id", "stretch"], "left")
     return evaluate_once(matched, outcome=outcome).select("planting_id", "outcome.*")
 
 
 def planting_weather_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather that each planting met between sowing and harvest."""
-    return sum_exposure(read_plantings(spark, data_dir), read_crops(spark, data_dir), read_days(spark, data_dir, *EXPOSURE_VARIABLES))
+    days = read_days(spark, data_dir, *EXPOSURE_VARIABLES)
+    return sum_exposure(read_plantings(spark, data_dir), read_crops(spark, data_dir), days)
 
 
 def crop_maturity_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each planting had gathered the degree days that its crop needs."""
-    return date_maturity(read_plantings(spark, data_dir), read_crops(spark, data_dir), read_days(spark, data_dir, "temperature_2m"))
+    days = read_days(spark, data_dir, "temperature_2m")
+    return date_maturity(read_plantings(spark, data_dir), read_crops(spark, data_dir), days)

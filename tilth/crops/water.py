@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.agronomy import extraterrestrial_radiation, hargreaves_demand, radiation_demand
 from tilth.functions.units import MJ_PER_WATT_HOUR
-from tilth.operators.readings import RADIATION, read_days
+from tilth.operators.readings import RADIATION_PARTS, read_days
 from tilth.operators.recurrence import carry_state
 from tilth.operators.sites import with_known
 from tilth.sources.tables import read_sites
@@ -51,7 +51,7 @@ def reference_evapotranspiration(spark: SparkSession, data_dir: str) -> DataFram
 
 def soil_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily store of soil water, a drought measure that rests on rain and evaporation."""
-    return balance_soil_water(read_days(spark, data_dir, "temperature_2m", "precipitation", *RADIATION))
+    return balance_soil_water(read_days(spark, data_dir, "temperature_2m", "precipitation", *RADIATION_PARTS))
 
 
 def _next_day(yesterday: tuple | None, rain: float, demand: float, capacity: float, ample: float) -> tuple:

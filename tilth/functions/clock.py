@@ -1,7 +1,9 @@
 """Wall-clock times.
 
-Readings carry their site's clock without a zone. They stay ``timestamp_ntz`` throughout, so the
-session's time zone and its daylight saving rules never move a reading.
+Readings carry their site's clock without a zone. Results hold them as ``timestamp_ntz``, so the
+session's time zone and its daylight saving rules never move a reading. On the way there they are
+whole *seconds* from 1970-01-01T00:00, because arithmetic on timestamps costs more than all the rest
+of an hourly aggregate.
 """
 
 from pyspark.sql import Column
@@ -11,6 +13,7 @@ from tilth.functions import ColumnLike, as_column
 
 HOUR_SECONDS = 3600
 DAY_HOURS = 24
+DAY_SECONDS = DAY_HOURS * HOUR_SECONDS
 
 # Staged times are written exactly as yyyy-MM-dd'T'HH:mm, staged days as yyyy-MM-dd.
 _TIME_SHAPE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d\z"
@@ -18,26 +21,20 @@ _DAY_SHAPE = r"\A\d{4}-\d\d-\d\d\z"
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def parse_time(text: ColumnLike) -> Column:
-    """The time that ``text`` states; null for any other shape and for impossible times."""
-    text = as_column(text)
+def parse_time(column: str) -> Column:
+    """The time that a text column states; null for any other shape and for impossible times."""
     # The pattern costs more than the cast, so full hours, which are nearly all rows, skip it: with
     # the separators in these places the cast takes nothing but digits between them.
     full_hour = (
-        (F.octet_length(text) == 16) & text.endswith(":00") & (F.instr(text, "-") == 5) & (F.instr(text, "T") == 11)
+        f"octet_length({column}) = 16 AND endswith({column}, ':00')"
+        f" AND instr({column}, '-') = 5 AND instr({column}, 'T') = 11"
     )
-    return F.when(full_hour | text.rlike(_TIME_SHAPE), text.try_cast("timestamp_ntz"))
+    return F.expr(f"IF({full_hour} OR {column} RLIKE r'{_TIME_SHAPE}', try_cast({column} AS timestamp_ntz), NULL)")
 
 
-def parse_day(text: ColumnLike) -> Column:
-    """The date that ``text`` states; null for any other shape and for impossible dates."""
-    text = as_column(text)
-    return F.when(text.rlike(_DAY_SHAPE), text.try_cast("date"))
-
-
-def hours(count: int) -> Column:
-    """An interval of whole hours."""
-    return F.expr(f"INTERVAL {int(count)} HOURS")
+def parse_day(column: str) -> Column:
+    """The date that a text column states; null for any other shape and for impossible dates."""
+    return F.expr(f"IF({column} RLIKE r'{_DAY_SHAPE}', try_cast({column} AS date), NULL)")
 
 
 def second_number(time: ColumnLike) -> Column:
@@ -45,14 +42,24 @@ def second_number(time: ColumnLike) -> Column:
     return (as_column(time) - F.expr(_EPOCH)).cast("long")
 
 
-def hour_start(hour_number: ColumnLike) -> Column:
-    """The start of the clock hour that lies so many hours after 1970-01-01T00:00."""
-    return F.expr(_EPOCH) + as_column(hour_number).cast("interval hour")
+def time_at(second: ColumnLike = "second") -> Column:
+    """The time that lies so many seconds after 1970-01-01T00:00."""
+    return F.expr(_EPOCH) + as_column(second).cast("interval second")
+
+
+def date_at(second: str = "second") -> Column:
+    """The date that holds a second."""
+    return F.expr(f"date_from_unix_date(int(floor({second} / {DAY_SECONDS})))")
+
+
+def hour_at(second: str = "second") -> Column:
+    """The hour of the day, from 0 to 23, that holds a second."""
+    return F.expr(f"int(pmod({second}, {DAY_SECONDS}) DIV {HOUR_SECONDS})")
 
 
-def day_block(time: ColumnLike, days: int) -> Column:
-    """The number of the stretch of ``days`` calendar days that holds a time or date."""
-    return F.floor(F.unix_date(as_column(time).cast("date")) / days)
+def day_block(date: ColumnLike, days: int) -> Column:
+    """The number of the stretch of ``days`` calendar days that holds a date."""
+    return F.floor(F.unix_date(date) / days)
 
 
 def month_number(date: ColumnLike) -> Column:

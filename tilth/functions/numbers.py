@@ -13,10 +13,9 @@ DECIMALS = 6
 _NUMBER_SHAPE = r"\A *[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 
-def parse_number(text: ColumnLike) -> Column:
-    """The number in ``text``, spaces aside; null for empty text, decimal commas and words."""
-    text = as_column(text)
-    return F.when(text.rlike(_NUMBER_SHAPE), text.try_cast("double"))
+def parse_number(column: str) -> Column:
+    """The number in a text column, spaces aside; null for empty text, decimal commas and words."""
+    return F.expr(f"IF({column} RLIKE r'{_NUMBER_SHAPE}', try_cast({column} AS double), NULL)")
 
 
 def settled(value: ColumnLike, decimals: int = DECIMALS) -> Column:

@@ -67,7 +67,9 @@ def fit(training: DataFrame, features: Sequence[str], label: str, probability: b
     return 1 / (1 + F.exp(-score)) if probability else score
 
 
-def score(predictions: DataFrame, held_out: DataFrame, metric: str, actual: str, predicted: str, baseline: Column) -> Scored:
+def score(
+    predictions: DataFrame, held_out: DataFrame, metric: str, actual: str, predicted: str, baseline: Column
+) -> Scored:
     """Measure and log the error on those ``held_out`` rows that have an ``actual`` value."""
     measure = METRICS[metric]
     error, baseline_error = held_out.agg(

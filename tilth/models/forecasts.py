@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.agronomy import WET_DAY_MM
-from tilth.functions.clock import DAY_HOURS
+from tilth.functions.clock import DAY_HOURS, hour_at
 from tilth.functions.numbers import floor_at_zero, settled
 from tilth.functions.units import WATT_HOURS_PER_KWH
 from tilth.models.fitting import TRAIN_BEFORE, Scored, fit, score
@@ -14,7 +14,7 @@ from tilth.operators.readings import read_readings, summarise_days
 from tilth.operators.sequences import calendar_window
 from tilth.workspace import materialise
 
-VARIABLES = ("precipitation", "relative_humidity_2m", "cloud_cover", "pressure_msl", *RADIATION)
+VARIABLES = ("precipitation", "relative_humidity_2m", "cloud_cover", "pressure_msl", "radiation")
 EVENING_HOUR = 18
 RECENT_DAYS = 14
 STANDARD_PRESSURE_HPA = 1013.25
@@ -27,7 +27,7 @@ def forecast_examples(readings: DataFrame) -> DataFrame:
     """For each site-day: its ``energy_kwh`` and whether it was ``wet``, and what the day before knew."""
 
     def trend(variable: str) -> Column:
-        return F.avg(F.when(F.hour("time") >= EVENING_HOUR, F.col(variable))) - F.avg(variable)
+        return F.avg(F.when(hour_at() >= EVENING_HOUR, F.col(variable))) - F.avg(variable)
 
     days = summarise_days(
         readings,

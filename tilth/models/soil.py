@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.clock import DAY_HOURS, HOUR_SECONDS, second_number
+from tilth.functions.clock import DAY_HOURS, HOUR_SECONDS, date_at, hour_at, time_at
 from tilth.models.fitting import TRAIN_BEFORE, Scored, fit, score
-from tilth.operators.readings import READING_KEY, read_readings
+from tilth.operators.readings import read_readings
 from tilth.operators.sequences import in_overlapping_blocks
 from tilth.workspace import materialise
 
@@ -21,28 +21,29 @@ def impute_soil_temperature(readings: DataFrame, train_before: date = TRAIN_BEFO
     Soil follows the air late and with a smaller swing, so the inputs are the air's temperature now,
     its means over the hours before, and the time of day.
     """
-    air = readings.select(*READING_KEY, "temperature_2m", F.col("soil_temperature_6cm").alias("observed"))
+    air = readings.selectExpr("site_id", "second", "temperature_2m", "soil_temperature_6cm AS observed")
     in_order = Window.partitionBy("site_id", "block").orderBy("second")
     recent = {
         f"mean_{hours}h": F.avg("temperature_2m").over(in_order.rangeBetween((1 - hours) * HOUR_SECONDS, 0))
         for hours in MEMORY_HOURS
     }
-    angle = F.hour("time") * (2 * math.pi / DAY_HOURS)
+    angle = hour_at() * (2 * math.pi / DAY_HOURS)
     time_of_day = {"hour_sine": F.sin(angle), "hour_cosine": F.cos(angle)}
     examples = materialise(
         in_overlapping_blocks(air.dropna(subset="temperature_2m"), hours_back=max(MEMORY_HOURS))
-        .withColumn("second", second_number("time"))
         .withColumns(recent)
         .where("at_home")
-        .drop("block", "at_home", "second")
+        .drop("block", "at_home")
     ).withColumns(time_of_day)
-    early = F.to_date("time") < train_before
+    early = date_at() < train_before
     model = fit(examples.where(early).dropna(subset="observed"), ["temperature_2m", *recent, *time_of_day], "observed")
     estimated = examples.withColumn("estimate", model)
-    estimates = estimated.select(*READING_KEY, "observed", "estimate")
-    return score(estimates, estimated.where(~early), "mean absolute error", "observed", "estimate", F.col("temperature_2m"))
+    estimates = estimated.select("site_id", time_at().alias("time"), "observed", "estimate")
+    held_out = estimated.where(~early)
+    return score(estimates, held_out, "mean absolute error", "observed", "estimate", F.col("temperature_2m"))
 
 
 def soil_temperature_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of soil temperature for every reading, from the weather above ground alone."""
-    return impute_soil_temperature(read_readings(spark, data_dir, "temperature_2m", "soil_temperature_6cm")).predictions
+    readings = read_readings(spark, data_dir, "temperature_2m", "soil_temperature_6cm")
+    return impute_soil_temperature(readings).predictions

@@ -13,7 +13,7 @@ from tilth.functions.numbers import floor_at_zero, ratio_if_positive
 from tilth.functions.units import WATT_HOURS_PER_KWH
 from tilth.models.fitting import TRAIN_BEFORE, Scored, fit, score
 from tilth.operators.lookups import join_lookup
-from tilth.operators.readings import RADIATION, read_days
+from tilth.operators.readings import read_days
 from tilth.operators.sequences import join_periods
 from tilth.sources.tables import read_crops, read_plantings
 from tilth.workspace import materialise
@@ -54,7 +54,9 @@ def describe_plantings(plantings: DataFrame, crops: DataFrame, days: DataFrame)
     )
 
 
-def predict_yields(plantings: DataFrame, crops: DataFrame, days: DataFrame, train_before: date = TRAIN_BEFORE) -> Scored:
+def predict_yields(
+    plantings: DataFrame, crops: DataFrame, days: DataFrame, train_before: date = TRAIN_BEFORE
+) -> Scored:
     """Predict the yield of plantings sown from ``train_before`` on. The baseline is the crop's mean yield.
 
     The model learns the factor by which the weather raises or lowers that mean, from all crops
@@ -81,5 +83,5 @@ def predict_yields(plantings: DataFrame, crops: DataFrame, days: DataFrame, trai
 
 def crop_yield_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yield of each planting from 1970 on, predicted by a model of the plantings before."""
-    plantings, crops = read_plantings(spark, data_dir), read_crops(spark, data_dir)
-    return predict_yields(plantings, crops, read_days(spark, data_dir, "temperature_2m", "precipitation", *RADIATION)).predictions
+    days = read_days(spark, data_dir, "temperature_2m", "precipitation", "radiation")
+    return predict_yields(read_plantings(spark, data_dir), read_crops(spark, data_dir), days).predictions

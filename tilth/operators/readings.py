@@ -4,6 +4,9 @@ Staging is append-only, so an hour that was fetched again is there again. A *rea
 of a site's hour that was ingested last. Copies collapse in a partial aggregate before they are
 shuffled, and afterwards a site has at most one row per time however often it was fetched. Later
 steps rely on that when they treat a site's days as bounded by the calendar.
+
+Typed rows and readings tell their moment as ``second``, ``time`` and ``date``. Spark computes only
+those that a job uses.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,18 +14,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.functions.clock import DAY_HOURS, parse_day, parse_time
+from tilth.functions.clock import DAY_HOURS, HOUR_SECONDS, date_at, parse_day, parse_time, second_number, time_at
 from tilth.functions.numbers import parse_number, settled
 from tilth.functions.units import CONVERSIONS, in_usual_unit
 from tilth.operators.projection import evaluate_once
 from tilth.sources.schemas import HOURLY_VARIABLES
-from tilth.sources.tables import read_hourly
+from tilth.sources.tables import read_daily, read_hourly
 
 BY_SITE = ("site_id",)
 READING_KEY = ("site_id", "time")
-RADIATION = ("direct_radiation", "diffuse_radiation")
+DAY_KEY = ["site_id", "date"]
+# The sum of these two, null if either is, can be asked for as the variable "radiation".
+RADIATION_PARTS = ("direct_radiation", "diffuse_radiation")
 
-# The columns of a day summary: aggregate function and the variables whose sum it is taken over.
+# The columns of a day summary, each with its aggregate function and variable.
 DAY_AGGREGATES = {
     "temperature_2m": ("avg", "temperature_2m"),
     "max_temperature": ("max", "temperature_2m"),
@@ -34,23 +39,26 @@ DAY_AGGREGATES = {
     "sunshine_duration": ("sum", "sunshine_duration"),
     "direct_radiation": ("sum", "direct_radiation"),
     "diffuse_radiation": ("sum", "diffuse_radiation"),
-    "radiation": ("sum", *RADIATION),
-    "radiation_hours": ("count", *RADIATION),
+    "radiation": ("sum", "radiation"),
+    "radiation_hours": ("count", "radiation"),
     "soil_temperature_6cm": ("avg", "soil_temperature_6cm"),
     "wind_speed_10m": ("avg", "wind_speed_10m"),
 }
 
+# With more aggregates per group than this, updating them costs more than the smaller shuffle saves.
+MAX_SLOTS = 16
+
 
 def typed_rows(hourly: DataFrame) -> DataFrame:
-    """Staged rows with numbers and ``time`` parsed, and their ``date``. Bad text becomes null."""
+    """Staged rows with their time and their numbers parsed. Bad text becomes null."""
     texts = [name for name, kind in hourly.dtypes if name in HOURLY_VARIABLES and kind == "string"]
-    parsed = {name: parse_number(name) for name in texts}
-    return evaluate_once(hourly, time=parse_time("time")).withColumns({**parsed, "date": F.to_date("time")})
+    parsed = evaluate_once(hourly, second=second_number(parse_time("time")))
+    return parsed.withColumns({**{name: parse_number(name) for name in texts}, **_calendar()})
 
 
 def timed_rows(hourly: DataFrame) -> DataFrame:
     """The typed rows whose time is valid, repeats included."""
-    return typed_rows(hourly).where(F.col("time").isNotNull())
+    return typed_rows(hourly).where("second IS NOT NULL")
 
 
 def in_usual_units(hourly: DataFrame) -> DataFrame:
@@ -59,105 +67,98 @@ def in_usual_units(hourly: DataFrame) -> DataFrame:
     return converted.drop(*[f"{name}_unit" for name in CONVERSIONS])
 
 
-def latest(*columns: str) -> dict[str, str]:
-    """SQL aggregates that take these columns, nulls included, from the row ingested last.
+def latest(*variables: str) -> dict[str, str]:
+    """SQL aggregates that take these variables, nulls included, from the row ingested last.
 
     Copies with the same ``ingested_at`` are identical, so picking column by column yields one
     whole row, and keeps the aggregate's buffer fixed in width and therefore hashed, not sorted.
     """
-    return {name: f"max_by({name}, ingested_at)" for name in columns}
+    return {name: f"max_by({_value_of(name)}, ingested_at)" for name in variables}
 
 
 def aggregate_copies(rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
-    """One row per site and time of ``timed_rows``, with its ``date`` and the named SQL aggregate calls.
+    """One row per site and time of ``timed_rows``, with the named SQL aggregate calls.
 
     The result is that of grouping by site and time. But that would shuffle a row per hour and
     scatter a day's hours over the cluster, to be shuffled in full again for any daily figure. So a
-    group spans several consecutive hours, each in a slot of an array: a whole day for one
-    aggregate, half a day for two, and so on. The hours come out side by side, and the next
-    aggregate combines them before its own shuffle.
+    group spans up to half a day, each hour in a slot of an array. The hours come out side by side,
+    and the next aggregate combines them before its own shuffle.
     """
-    slots = range(DAY_HOURS // len(aggregates))
-    if len(slots) <= 1:
-        plain = [F.expr(call).alias(name) for name, call in aggregates.items()]
-        return rows.groupBy(*READING_KEY).agg(*plain).withColumn("date", F.to_date("time"))
+    span = max((hours for hours in range(1, MAX_SLOTS // len(aggregates) + 1) if DAY_HOURS % hours == 0), default=1)
+    if span == 1:
+        plain = [F.expr(f"{call} AS {name}") for name, call in aggregates.items()]
+        return rows.groupBy("site_id", "second").agg(*plain).withColumns(_calendar())
 
-    def per_slot(call: str) -> Column:
-        return F.expr("array({})".format(", ".join(f"{call} FILTER (WHERE slot = {slot})" for slot in slots)))
+    def per_slot(name: str) -> Column:
+        slots = ", ".join(f"{aggregates[name]} FILTER (WHERE slot = {slot})" for slot in range(span))
+        return F.expr(f"array({slots}) AS {name}")
 
-    offset = F.col("slot").cast("interval hour")
+    unpacked = [f"get({name}, slot) AS {name}" for name in aggregates]
     return (
-        rows.withColumn("slot", F.hour("time") % len(slots))
-        .groupBy("site_id", (F.col("time") - offset).alias("start"))
-        .agg(
-            F.expr("bit_or(shiftleft(1, slot))").alias("occupied"),
-            *[per_slot(call).alias(name) for name, call in aggregates.items()],
-        )
-        .select("*", F.to_date("start").alias("date"))
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots[-1]))))
-        .where(F.getbit("occupied", "slot") == 1)
-        .select(
-            "site_id",
-            (F.col("start") + offset).alias("time"),
-            *[F.get(name, "slot").alias(name) for name in aggregates],
-            "date",
-        )
+        rows.selectExpr("*", f"int(pmod(second, {span * HOUR_SECONDS}) DIV {HOUR_SECONDS}) AS slot")
+        .groupBy("site_id", F.expr(f"second - slot * {HOUR_SECONDS} AS start"))
+        .agg(F.expr("bit_or(shiftleft(1, slot)) AS occupied"), *map(per_slot, aggregates))
+        .selectExpr("*", f"explode(sequence(0, {span - 1})) AS slot")
+        .where("getbit(occupied, slot) = 1")
+        .selectExpr("site_id", f"start + slot * {HOUR_SECONDS} AS second", *unpacked)
+        .withColumns(_calendar())
     )
 
 
 def latest_readings(hourly: DataFrame, *variables: str) -> DataFrame:
     """One row per site and valid time, with the named variables, or all, of the latest copy."""
-    variables = variables or [name for name in HOURLY_VARIABLES if name in hourly.columns]
-    return aggregate_copies(timed_rows(hourly.select(*READING_KEY, "ingested_at", *variables)), latest(*variables))
+    variables = variables or [*HOURLY_VARIABLES, "radiation"]
+    needed = {*variables, *(RADIATION_PARTS if "radiation" in variables else ())}
+    staged = hourly.selectExpr(*READING_KEY, "ingested_at", *[name for name in hourly.columns if name in needed])
+    return aggregate_copies(timed_rows(staged), latest(*variables))
 
 
 def dated_rows(daily: DataFrame) -> DataFrame:
     """The rows of daily staging whose day is valid, with that ``date``."""
-    return evaluate_once(daily, date=parse_day("time")).where(F.col("date").isNotNull())
+    return evaluate_once(daily, date=parse_day("time")).where("date IS NOT NULL")
 
 
 def latest_sun_times(daily: DataFrame) -> DataFrame:
     """One row per site and date: ``sunrise``, ``sunset`` and ``daylight_duration`` as last loaded."""
     parsed = dated_rows(daily).withColumns({name: parse_time(name) for name in ("sunrise", "sunset")})
-    picks = [F.expr(call).alias(name) for name, call in latest("sunrise", "sunset", "daylight_duration").items()]
-    return parsed.groupBy("site_id", "date").agg(*picks)
+    picks = [F.expr(f"{call} AS {name}") for name, call in latest("sunrise", "sunset", "daylight_duration").items()]
+    return parsed.groupBy(DAY_KEY).agg(*picks)
 
 
 def summarise_days(rows: DataFrame, keys: Sequence[str] = BY_SITE, **further: Column) -> DataFrame:
     """One row per series and date, in the readings' own units.
 
-    Holds ``row_count``, those of ``DAY_AGGREGATES`` whose variables the rows have, and any
+    Holds ``row_count``, those of ``DAY_AGGREGATES`` whose variable the rows have, and any
     ``further`` aggregates.
     """
     present = set(rows.columns)
     usual = [
-        F.expr(f"{function}({' + '.join(variables)}) AS {name}")
-        for name, (function, *variables) in DAY_AGGREGATES.items()
-        if present.issuperset(variables)
+        F.expr(f"{function}({variable}) AS {name}")
+        for name, (function, variable) in DAY_AGGREGATES.items()
+        if variable in present
     ]
     extra = [value.alias(name) for name, value in further.items()]
-    return rows.groupBy(*keys, "date").agg(F.count("*").alias("row_count"), *usual, *extra)
+    return rows.groupBy(*keys, "date").agg(F.expr("count(*) AS row_count"), *usual, *extra)
 
 
 def day_temperatures(days: DataFrame) -> DataFrame:
     """The site-days that have a mean ``temperature``."""
-    return days.select("site_id", "date", F.col("temperature_2m").alias("temperature")).dropna(subset="temperature")
+    return days.where("temperature_2m IS NOT NULL").selectExpr(*DAY_KEY, "temperature_2m AS temperature")
 
 
 def day_totals(days: DataFrame) -> DataFrame:
     """The site-days that have precipitation values, with their ``total_mm``."""
-    measured = days.where(F.col("precipitation").isNotNull())
-    return measured.select("site_id", "date", settled("precipitation").alias("total_mm"))
+    return days.where("precipitation IS NOT NULL").select(*DAY_KEY, settled("precipitation").alias("total_mm"))
 
 
 def complete_solar_days(days: DataFrame) -> DataFrame:
-    """The site-days with direct and diffuse radiation for all 24 hours."""
-    return days.where(F.col("radiation_hours") == DAY_HOURS)
+    """The site-days with radiation for all 24 hours."""
+    return days.where(f"radiation_hours = {DAY_HOURS}")
 
 
-def radiation() -> Column:
-    """A reading's direct plus diffuse radiation in W/m²; null if either is."""
-    return F.col("direct_radiation") + F.col("diffuse_radiation")
+def with_radiation(readings: DataFrame) -> DataFrame:
+    """Add ``radiation`` to readings that have its two parts."""
+    return readings.withColumn("radiation", F.expr(_value_of("radiation")))
 
 
 def read_readings(spark: SparkSession, data_dir: str, *variables: str) -> DataFrame:
@@ -168,3 +169,16 @@ def read_readings(spark: SparkSession, data_dir: str, *variables: str) -> DataFr
 def read_days(spark: SparkSession, data_dir: str, *variables: str) -> DataFrame:
     """The day summaries of a data folder's readings of the named variables, or of all."""
     return summarise_days(read_readings(spark, data_dir, *variables))
+
+
+def read_sun_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest sunrise, sunset and length of daylight of each site and date in a data folder."""
+    return latest_sun_times(read_daily(spark, data_dir))
+
+
+def _value_of(variable: str) -> str:
+    return " + ".join(RADIATION_PARTS) if variable == "radiation" else variable
+
+
+def _calendar() -> dict[str, Column]:
+    return {"time": time_at(), "date": date_at()}

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.clock import day_block, hours
+from tilth.functions.clock import DAY_SECONDS, HOUR_SECONDS, day_block, time_at
 
 BLOCK_DAYS = 64
 
@@ -15,30 +15,29 @@ def in_overlapping_blocks(
 ) -> DataFrame:
     """Give each row its ``block``, and copy it to the blocks whose rows look at it across the edge.
 
-    A window partitioned by site and block then sees as far back and ahead in ``time`` as was asked
-    for. Afterwards keep the rows that are ``at_home``: each input row is that exactly once.
+    A window partitioned by site and block then sees as far back and ahead from ``second`` as was
+    asked for. Afterwards keep the rows that are ``at_home``: each input row is that exactly once.
     """
-    time = F.col("time")
-    blocks = F.sequence(
-        day_block(time - hours(hours_ahead), block_days), day_block(time + hours(hours_back), block_days)
-    )
-    placed = rows.withColumn("block", F.explode(blocks))
-    return placed.withColumn("at_home", F.col("block") == day_block(time, block_days))
+    first, own, last = (_block(block_days, shift) for shift in (-hours_ahead, 0, hours_back))
+    placed = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
+    return placed.selectExpr("*", f"block = {own} AS at_home")
 
 
 def with_adjacent_hours(readings: DataFrame, value: str) -> DataFrame:
-    """Add the site's ``value`` exactly an hour earlier and later, as ``before`` and ``after``."""
-    # Readings a whole number of hours apart share their minute, so in this window the one an hour
-    # away is the adjacent row even if a site also has readings in between.
-    chain = Window.partitionBy("site_id", "block", F.minute("time")).orderBy("time")
+    """Add the site's ``value`` exactly an hour earlier and later, as ``before`` and ``after``.
+
+    Readings a whole number of hours apart share how far they lie ``past_hour``. Among those, the
+    one an hour away is the adjacent row even if a site also has readings in between.
+    """
 
-    def neighbour(step: int) -> Column:
-        adjacent = F.lead("time", step).over(chain) == F.col("time") + hours(step)
-        return F.when(adjacent, F.lead(value, step).over(chain))
+    def neighbour(look: str) -> Column:
+        chain = "OVER (PARTITION BY site_id, block, past_hour ORDER BY second)"
+        return F.expr(f"IF(abs({look}(second) {chain} - second) = {HOUR_SECONDS}, {look}({value}) {chain}, NULL)")
 
     return (
         in_overlapping_blocks(readings, hours_back=1, hours_ahead=1)
-        .withColumns({"before": neighbour(-1), "after": neighbour(1)})
+        .selectExpr("*", f"pmod(second, {HOUR_SECONDS}) AS past_hour")
+        .withColumns({"before": neighbour("lag"), "after": neighbour("lead")})
         .where("at_home")
         .drop("block", "at_home")
     )
@@ -47,45 +46,38 @@ def with_adjacent_hours(readings: DataFrame, value: str) -> DataFrame:
 def find_runs(
     rows: DataFrame,
     keys: Sequence[str],
-    time: str,
+    max_gap_hours: int,
     measures: Mapping[str, Callable[[str], Column]] | None = None,
-    max_gap_hours: int | None = None,
     constant: Sequence[str] = (),
     block_days: int = BLOCK_DAYS,
 ) -> DataFrame:
-    """Cut each key's rows, whose times must be distinct, into maximal runs.
+    """Cut each key's rows, whose ``second`` must be distinct, into maximal runs.
 
     A run goes on while the next row is at most ``max_gap_hours`` later and equal in the
-    ``constant`` columns. Returns the keys, the constant columns, ``start_time``, ``end_time``,
-    ``length`` and the ``measures``: columns with an aggregate, such as sum or max, that can be
-    applied to its own results.
+    ``constant`` columns. Returns the keys, the constant columns, ``start`` and ``end`` in seconds,
+    ``length``, the ``measures``, and ``start_time`` and ``end_time``. A measure is a column with an
+    aggregate, such as sum or max, that can be applied to its own results.
 
     Runs are found within blocks first; only one row per piece meets the key's other blocks.
     """
-    merges = {"start_time": F.min, "end_time": F.max, "length": F.sum, **(measures or {})}
+    merges = {"start": F.min, "end": F.max, "length": F.sum, **(measures or {})}
+    totals = [merge(name).alias(name) for name, merge in merges.items()]
 
     def join_up(pieces: DataFrame, scope: Sequence[str]) -> DataFrame:
-        in_order = Window.partitionBy(*scope).orderBy("start_time")
-        continues = F.lit(True)
-        if max_gap_hours is not None:
-            continues &= F.col("start_time") <= F.lag("end_time").over(in_order) + hours(max_gap_hours)
-        for name in constant:
-            continues &= F.col(name).eqNullSafe(F.lag(name).over(in_order))
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        in_order = f"PARTITION BY {', '.join(scope)} ORDER BY start"
+        continues = [f"start <= lag(`end`) OVER ({in_order}) + {max_gap_hours * HOUR_SECONDS}"]
+        continues += [f"{name} <=> lag({name}) OVER ({in_order})" for name in constant]
         return (
-            pieces.withColumn("opens", F.when(continues, 0).otherwise(1))
-            .withColumn("run", F.sum("opens").over(so_far))
-            .groupBy(*scope, "run")
-            .agg(
-                *[F.first(name).alias(name) for name in constant],
-                *[merge(name).alias(name) for name, merge in merges.items()],
-            )
+            pieces.selectExpr("*", f"IF({' AND '.join(continues)}, 0, 1) AS opens")
+            .selectExpr("*", f"sum(opens) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS run")
+            .groupBy(*scope, "run", *constant)
+            .agg(*totals)
+            .drop("run")
         )
 
-    singles = rows.withColumns(
-        {"start_time": F.col(time), "end_time": F.col(time), "length": F.lit(1), "block": day_block(time, block_days)}
-    )
-    return join_up(join_up(singles, [*keys, "block"]), keys).drop("run")
+    singles = rows.selectExpr("*", "second AS start", "second AS `end`", "1 AS length", f"{_block(block_days)} AS block")
+    runs = join_up(join_up(singles, [*keys, "block"]), keys)
+    return runs.withColumns({"start_time": time_at("start"), "end_time": time_at("end")})
 
 
 def consecutive_days(*keys: str) -> Column:
@@ -122,12 +114,8 @@ def with_next_event(probes: DataFrame, events: DataFrame, keys: Sequence[str], t
     event on its own day takes the first one of the following days.
     """
     keys = list(keys)
-    timeline = (
-        probes.unionByName(
-            events.select(*keys, time).distinct().withColumn("event", F.col(time)), allowMissingColumns=True
-        )
-        .withColumn("day", F.to_date(time))
-    )
+    events = events.select(*keys, time).distinct().withColumn("event", F.col(time))
+    timeline = probes.unionByName(events, allowMissingColumns=True).withColumn("day", F.to_date(time))
     later_days = Window.partitionBy(*keys).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     following = (
         timeline.groupBy(*keys, "day")
@@ -141,3 +129,8 @@ def with_next_event(probes: DataFrame, events: DataFrame, keys: Sequence[str], t
         .join(following, [*keys, "day"])
         .select(*probes.columns, F.coalesce("on_same_day", "on_later_day").alias("next_event"))
     )
+
+
+def _block(days: int, shift_hours: int = 0) -> str:
+    """SQL for the number of the block that holds ``second``, or the moment so many hours after it."""
+    return f"floor((second + {shift_hours * HOUR_SECONDS}) / {days * DAY_SECONDS})"

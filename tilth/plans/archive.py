@@ -1,14 +1,16 @@
 """The per-year archive: for each site and year, the rows of the latest usable response."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.sources import files
 from tilth.sources.partitioned import BY_SITE_BLOCK, PartitionedTable
 from tilth.sources.responses import ROW_ORIGIN, unpack, usable_responses, validate
-from tilth.sources.schemas import HOURLY, SECTIONS, Section
+from tilth.sources.schemas import SECTIONS, Section
 from tilth.sources.tables import earlier_than, read_responses
 from tilth.workspace import materialise, new_folder, run_together, scratch_table
 
@@ -18,16 +20,19 @@ _PARTITIONS = {"archive_year": r"IF(year RLIKE '\\A[0-9]{4}\\z', CAST(year AS in
 
 
 class YearArchive:
-    """An hourly and a daily Parquet table under ``folder``, partitioned by year and block of sites."""
+    """A Parquet table for each of ``sections`` under ``folder``, partitioned by year and block of sites.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Beside the tables lies an index of the responses that were archived. It is added to only when
+    all sections are written, so a run that stopped halfway is done again and a complete one is not.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, sections: Sequence[Section] = SECTIONS):
         self.spark = spark
-        self.tables = {
-            section: PartitionedTable(
-                spark, f"{folder}/{section.name}", {**section.staging_schema, **ROW_ORIGIN, "year": "string"}, _PARTITIONS
-            )
-            for section in SECTIONS
-        }
+        self.tables = {}
+        for section in sections:
+            schema = {**section.staging_schema, **ROW_ORIGIN, "year": "string"}
+            self.tables[section] = PartitionedTable(spark, f"{folder}/{section.name}", schema, _PARTITIONS)
+        self._index = f"{folder}/index"
 
     def read(self, section: Section, year: int | None = None) -> DataFrame:
         """A section's rows: all of them, or one year's without opening the other years' files."""
@@ -41,8 +46,11 @@ class YearArchive:
         """
         usable = usable_responses(validated)
         winners = materialise(self._winners(usable))
+        if winners.isEmpty():
+            return
         winning = usable.join(winners, "response_id", "left_semi")
-        run_together(self.spark, *[partial(self._replace, section, winners, winning) for section in SECTIONS])
+        run_together(self.spark, *[partial(self._replace, section, winners, winning) for section in self.tables])
+        winners.write.mode("append").parquet(self._index)
 
     def contents(self) -> DataFrame:
         """What is stored for each site, year and section: its response, rows and range of times."""
@@ -50,28 +58,22 @@ class YearArchive:
             self.read(section)
             .groupBy("site_id", "year", F.lit(section.name).alias("section"), "response_id")
             .agg(F.count("*").alias("row_count"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
-            for section in SECTIONS
+            for section in self.tables
         ]
         return reduce(DataFrame.unionByName, summaries)
 
     def _winners(self, usable: DataFrame) -> DataFrame:
-        """The offered responses that nothing, offered or stored, outdates.
-
-        A stored response wins again when it is offered again, so a repeated run completes one
-        that had written only one of the two tables.
-        """
-        hourly = self.tables[HOURLY]
-        hourly.recover()
-        rivals = usable.select("site_id", "year", "fetched_at", "response_id", F.lit(True).alias("offered"))
-        if hourly.exists():
-            # Every stored response has hours, and exactly one of them at position 0.
-            stored = hourly.read_around(rivals).where("position = 0")
-            rivals = rivals.union(stored.select("site_id", "year", "ingested_at", "response_id", F.lit(False)))
+        """The offered responses that are not archived yet and that nothing, offered or archived, outdates."""
+        offered = usable.select("site_id", "year", "fetched_at", "response_id")
+        rivals = offered.withColumn("archived", F.lit(False))
+        if files.exists(self.spark, self._index):
+            archived = self.spark.read.schema(offered.schema).parquet(self._index)
+            rivals = rivals.union(archived.withColumn("archived", F.lit(True)))
         return (
             rivals.groupBy("site_id", "year")
-            .agg(F.max(F.struct("fetched_at", "response_id", "offered")).alias("latest"))
-            .where("latest.offered")
-            .select("site_id", "year", "latest.response_id")
+            .agg(F.max(F.struct("fetched_at", "response_id", "archived")).alias("latest"))
+            .where("NOT latest.archived")
+            .select("site_id", "year", "latest.fetched_at", "latest.response_id")
         )
 
     def _replace(self, section: Section, winners: DataFrame, winning: DataFrame) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.functions.clock import time_at
 from tilth.operators.readings import READING_KEY, aggregate_copies, latest, timed_rows
 from tilth.sources.partitioned import BY_SITE_BLOCK, PartitionedTable
 from tilth.sources.responses import unpack, validate
@@ -79,9 +80,9 @@ def response_readings(responses: DataFrame) -> DataFrame:
     """One reading per site and valid time in the usable responses: that of the one fetched last."""
     return (
         timed_rows(unpack(validate(responses), HOURLY))
-        .groupBy(*READING_KEY)
+        .groupBy("site_id", "second")
         .agg(_last_fetched().alias("winner"), F.count("*").alias("copies"))
-        .select(*READING_KEY, "winner.*", "copies")
+        .select("site_id", time_at().alias("time"), "winner.*", "copies")
     )
 
 

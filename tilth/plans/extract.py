@@ -79,11 +79,15 @@ class Extract:
 
     Each of a batch's ``WRITES`` can be repeated safely and is noted in the ledger when complete. So
     a run that stops anywhere is finished by the next, and a response offered again is passed over.
+    A folder must always be used with the same ``sections``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, staging: Staging | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, staging: Staging | None = None, sections: Sequence[Section] = SECTIONS
+    ):
         self.spark = spark
-        self.archive = YearArchive(spark, f"{folder}/archive")
+        self.sections = {section.name: section for section in sections}
+        self.archive = YearArchive(spark, f"{folder}/archive", sections)
         self.staging = staging or ParquetStaging(spark, f"{folder}/staging")
         self.ledger = Ledger(spark, f"{folder}/ledger")
         self._quarantine = f"{folder}/quarantine"
@@ -125,8 +129,7 @@ class Extract:
             self.archive.store(validated)
         elif name == "quarantine":
             rejected_responses(validated).write.mode("overwrite").parquet(f"{self._quarantine}/batch={batch}")
-        else:
-            section = {HOURLY.name: HOURLY, DAILY.name: DAILY}[name]
+        elif section := self.sections.get(name):
             self.staging.append(section.table, unpack(validated, section, "year"), batch)
         self.ledger.note(batch, name)
 
@@ -152,12 +155,12 @@ def staged_totals(hourly: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def extract_hourly_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Validate, archive and stage the landed responses; return hourly staging as stored."""
+    """Validate the landed responses, archive and stage their hours; return hourly staging as stored."""
     return _extract_and_read(spark, data_dir, folder, HOURLY)
 
 
 def extract_daily_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Validate, archive and stage the landed responses; return daily staging as stored."""
+    """Validate the landed responses, archive and stage their sun times; return daily staging as stored."""
     return _extract_and_read(spark, data_dir, folder, DAILY)
 
 
@@ -171,6 +174,6 @@ def scheduled_run_resume(spark: SparkSession, data_dir: str, folder: str | None
 
 
 def _extract_and_read(spark: SparkSession, data_dir: str, folder: str | None, section: Section) -> DataFrame:
-    extract = Extract(spark, folder or new_folder(spark, "extract"))
+    extract = Extract(spark, f"{folder or new_folder(spark, 'extract')}/{section.name}", sections=[section])
     extract.run(read_responses(spark, data_dir))
     return extract.staging.read(section.table).select(*section.staging_schema)

@@ -39,7 +39,7 @@ def archive_typed(hourly: DataFrame, folder: str) -> DataFrame:
     Rows whose time cannot be read go, unchanged, to ``folder/quarantine``. Nothing is shuffled: a
     load covers one year, so an input split has few years to write.
     """
-    typed = timed_rows(check_schema(hourly, HOURLY.table)).withColumn("year", F.year("date"))
+    typed = timed_rows(check_schema(hourly, HOURLY.table)).drop("second").withColumn("year", F.year("date"))
     untimed = hourly.where(parse_time("time").isNull())
     archive = typed.write.partitionBy("year").option("partitionOverwriteMode", "static").mode("overwrite")
     run_together(

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.clock import DAY_HOURS, hour_start
-from tilth.operators.readings import dated_rows, timed_rows
+from tilth.functions.clock import DAY_HOURS, HOUR_SECONDS, hour_at, time_at
+from tilth.operators.readings import DAY_KEY, dated_rows, timed_rows
 from tilth.operators.sites import with_district
 from tilth.sources.tables import read_daily, read_hourly, read_sites
 
@@ -17,7 +17,7 @@ def hours_present(hourly: DataFrame) -> DataFrame:
 
     Repeats and the hours of a day collapse before the shuffle, which moves one number per day.
     """
-    return timed_rows(hourly).groupBy("site_id", "date").agg(F.expr("bit_or(shiftleft(1, hour(time))) AS hour_bits"))
+    return timed_rows(hourly).groupBy(DAY_KEY).agg(_hour_bits())
 
 
 def list_wanted_years(sites: DataFrame, hourly: DataFrame) -> DataFrame:
@@ -67,8 +67,8 @@ def find_gaps(sites: DataFrame, hourly: DataFrame) -> DataFrame:
         .where("missing_from < present_from")
         .select(
             "site_id",
-            hour_start("missing_from").alias("gap_start"),
-            hour_start(F.col("present_from") - 1).alias("gap_end"),
+            time_at(F.col("missing_from") * HOUR_SECONDS).alias("gap_start"),
+            time_at((F.col("present_from") - 1) * HOUR_SECONDS).alias("gap_end"),
             (F.col("present_from") - F.col("missing_from")).alias("missing_hours"),
         )
     )
@@ -76,14 +76,13 @@ def find_gaps(sites: DataFrame, hourly: DataFrame) -> DataFrame:
 
 def reconcile_staging(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """The site-days that the two staging tables hold from different numbers of loads."""
-    day = ["site_id", "date"]
     # Times with the same minute differ in their hour, so each minute has its own set of hour bits.
     hourly_loads = (
         timed_rows(hourly)
-        .groupBy(*day, F.col("ingested_at").alias("hourly_load"), F.minute("time").alias("minute"))
-        .agg(F.expr("bit_or(shiftleft(1, hour(time))) AS hour_bits"))
+        .groupBy(*DAY_KEY, F.col("ingested_at").alias("hourly_load"), F.expr("pmod(second DIV 60, 60) AS minute"))
+        .agg(_hour_bits())
     )
-    daily_loads = dated_rows(daily).select(*day, F.col("ingested_at").alias("daily_load"))
+    daily_loads = dated_rows(daily).select(*DAY_KEY, F.col("ingested_at").alias("daily_load"))
     facets = ["hourly_load", "daily_load", "minute"]
     problem = (
         F.when(F.col("hourly_loads") == 0, "no_hourly")
@@ -92,16 +91,16 @@ def reconcile_staging(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     )
     return (
         hourly_loads.unionByName(daily_loads, allowMissingColumns=True)
-        .groupingSets([[*day, facet] for facet in facets], *day, *facets)
+        .groupingSets([[*DAY_KEY, facet] for facet in facets], *DAY_KEY, *facets)
         .agg(F.bit_or("hour_bits").alias("hour_bits"))
-        .groupBy(day)
+        .groupBy(DAY_KEY)
         .agg(
             F.count("hourly_load").alias("hourly_loads"),
             F.count("daily_load").alias("daily_loads"),
             F.sum(F.when(F.col("minute").isNotNull(), F.bit_count("hour_bits")).otherwise(0)).alias("hourly_times"),
         )
         .where("hourly_loads != daily_loads")
-        .select(*day, problem.alias("problem"), "hourly_loads", "daily_loads", "hourly_times")
+        .select(*DAY_KEY, problem.alias("problem"), "hourly_loads", "daily_loads", "hourly_times")
     )
 
 
@@ -111,7 +110,7 @@ def estimate_distinct_readings(hourly: DataFrame, sites: DataFrame) -> DataFrame
     No site-hour belongs to two sites or two years, so estimates per site and year simply add up,
     and their independent errors shrink in the totals.
     """
-    sketch = F.hll_sketch_agg(F.xxhash64("site_id", "time"), SKETCH_BITS)
+    sketch = F.hll_sketch_agg(F.xxhash64("site_id", "second"), SKETCH_BITS)
     site_years = (
         timed_rows(hourly)
         .groupBy("site_id", F.year("date").alias("year"))
@@ -150,6 +149,10 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_distinct_readings(read_hourly(spark, data_dir), read_sites(spark, data_dir))
 
 
+def _hour_bits() -> Column:
+    return F.bit_or(F.call_function("shiftleft", F.lit(1), hour_at())).alias("hour_bits")
+
+
 def _wanting(sites: DataFrame) -> DataFrame:
     return sites.where("first_year <= last_year")
 

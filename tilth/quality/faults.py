@@ -1,9 +1,8 @@
 """Readings that cannot be right."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tilth.functions.numbers import settled
+from tilth.functions.numbers import DECIMALS
 from tilth.operators.readings import READING_KEY, read_readings
 from tilth.operators.sequences import find_runs, with_adjacent_hours
 
@@ -36,22 +35,24 @@ def find_implausible(readings: DataFrame) -> DataFrame:
 
 def find_temperature_faults(readings: DataFrame, spike_degrees: float = 8.0, stuck_hours: int = 6) -> DataFrame:
     """Single hours that jump away from both neighbours, and long runs of one unchanging value."""
-    value, before, after = F.col("temperature_2m"), F.col("before"), F.col("after")
 
-    def far_above(high: Column, low: Column) -> Column:
+    def far_above(high: str, low: str) -> str:
         # Rounding is slow, and the plain test settles nearly every row.
-        return (high - low > spike_degrees) & (settled(high - low) > spike_degrees)
+        return f"({high} - {low} > {spike_degrees} AND round({high} - {low}, {DECIMALS}) > {spike_degrees})"
 
-    peak, trough = far_above(value, before) & far_above(value, after), far_above(before, value) & far_above(after, value)
-    kind = F.when(peak | trough, "spike").when((value == before) | (value == after), "stuck")
+    value = "temperature_2m"
+    peak = f"{far_above(value, 'before')} AND {far_above(value, 'after')}"
+    trough = f"{far_above('before', value)} AND {far_above('after', value)}"
+    kind = f"CASE WHEN {peak} OR {trough} THEN 'spike' WHEN {value} IN (before, after) THEN 'stuck' END"
     suspects = (
-        with_adjacent_hours(readings.select(*READING_KEY, value).dropna(), "temperature_2m")
-        .select(*READING_KEY, value, kind.alias("kind"), F.minute("time").alias("minute"))
+        with_adjacent_hours(readings.select("site_id", "second", value).dropna(), value)
+        .selectExpr("site_id", "past_hour", "second", value, f"{kind} AS kind")
         .dropna(subset="kind")
     )
-    runs = find_runs(suspects, ["site_id", "minute"], "time", max_gap_hours=1, constant=["kind", "temperature_2m"])
-    return runs.where((F.col("kind") == "spike") | (F.col("length") >= stuck_hours)).select(
-        "site_id", "kind", "start_time", "end_time", F.col("length").alias("readings"), value
+    return (
+        find_runs(suspects, ["site_id", "past_hour"], max_gap_hours=1, constant=["kind", value])
+        .where(f"kind = 'spike' OR length >= {stuck_hours}")
+        .selectExpr("site_id", "kind", "start_time", "end_time", "length AS readings", value)
     )
 
 

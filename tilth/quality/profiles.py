@@ -1,6 +1,7 @@
 """Summaries of what staging holds, repeats and all."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tilth.functions.clock import parse_time
 from tilth.functions.numbers import settled
 from tilth.operators.features import DEFAULT_SETTINGS, FeatureSettings
-from tilth.operators.readings import READING_KEY, timed_rows, typed_rows
+from tilth.operators.readings import aggregate_copies, latest, timed_rows, typed_rows
 from tilth.sources.schemas import HOURLY, HOURLY_VARIABLES
 from tilth.sources.tables import read_hourly
 
@@ -24,6 +25,9 @@ PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 # A KLL sketch of this size misses a rank by more than 0.15% once in a hundred times.
 SKETCH_SIZE = 2000
 SKETCH_MERGERS = 256
+# One aggregate over all variables is too wide for Spark to compile. Staging is columnar, so several
+# narrow scans still read each variable once.
+VARIABLES_PER_SCAN = 5
 
 
 def report_repeats(hourly: DataFrame) -> DataFrame:
@@ -56,48 +60,31 @@ def report_repeats(hourly: DataFrame) -> DataFrame:
 def measure_inflation(hourly: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each site's season totals over all staged rows and over the latest copies, side by side."""
     scales = {"precipitation": 1 / settings.precipitation_divisor, "direct_radiation": settings.radiation_factor}
-    per_time, totals = [], []
+    per_time, totals = {"copies": "count(*)"}, []
     for name, scale in scales.items():
-        for column, value in ((f"staged_{name}", F.sum(name)), (f"clean_{name}", F.max_by(name, "ingested_at"))):
-            per_time.append(value.alias(column))
+        for column, call in ((f"staged_{name}", f"sum({name})"), (f"clean_{name}", latest(name)[name])):
+            per_time[column] = call
             totals.append((F.sum(column) * scale).alias(column))
     clean = F.col("clean_precipitation")
     return (
-        timed_rows(hourly)
-        .where(settings.season.holds("date"))
-        .groupBy(*READING_KEY)
-        .agg(F.count("*").alias("copies"), *per_time)
-        .groupBy("site_id", settings.season.year("time").alias("year"))
+        aggregate_copies(timed_rows(hourly).where(settings.season.holds("date")), per_time)
+        .groupBy("site_id", settings.season.year("date").alias("year"))
         .agg(F.sum("copies").alias("staged_rows"), F.count("*").alias("readings"), *totals)
         .withColumn("inflation", F.when(settled(clean) > 0, F.col("staged_precipitation") / clean))
     )
 
 
 def profile_variables(hourly: DataFrame) -> DataFrame:
-    """Nulls, unreadable text, range and mean of every variable, by year and stated unit.
-
-    Rows are aggregated side by side, per combination of units, and only those few results are
-    turned into one row per variable.
-    """
-    flagged = hourly.selectExpr("*", *[f"{name} IS NULL AS {name}_null" for name in HOURLY_VARIABLES])
-    summaries = [
-        F.expr(
-            f"struct('{name}' AS variable, {name}_unit AS unit, count_if({name}_null) AS nulls,"
-            f" count({name}) AS numbers, double(min({name})) AS low, double(max({name})) AS high,"
-            f" sum(double({name})) AS total)"
-        )
-        for name in HOURLY_VARIABLES
-    ]
+    """Nulls, unreadable text, range and mean of every variable, by year and stated unit."""
+    names = list(HOURLY_VARIABLES)
+    groups = [names[first : first + VARIABLES_PER_SCAN] for first in range(0, len(names), VARIABLES_PER_SCAN)]
     return (
-        typed_rows(flagged)
-        .groupBy(F.year("date").alias("year"), *[HOURLY.unit_columns[name] for name in HOURLY_VARIABLES])
-        .agg(F.count("*").alias("row_count"), F.array(*summaries).alias("summaries"))
-        .select("year", "row_count", F.inline("summaries"))
+        reduce(DataFrame.unionByName, [_profile_together(hourly, group) for group in groups])
         .groupBy("variable", "year", "unit")
         .agg(
             F.sum("row_count").alias("row_count"),
-            F.sum("nulls").alias("null_count"),
-            F.sum(F.col("row_count") - F.col("nulls") - F.col("numbers")).alias("unreadable_count"),
+            F.sum(F.col("row_count") - F.col("stated")).alias("null_count"),
+            F.sum(F.col("stated") - F.col("numbers")).alias("unreadable_count"),
             F.min("low").alias("min_value"),
             F.max("high").alias("max_value"),
             F.try_divide(F.sum("total"), F.sum("numbers")).alias("mean_value"),
@@ -154,3 +141,20 @@ def variable_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_variable_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated yearly distribution of the main hourly variables."""
     return estimate_quantiles(read_hourly(spark, data_dir))
+
+
+def _profile_together(hourly: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Aggregate variables side by side, per combination of units; then give each its own row."""
+    units = [HOURLY.unit_columns[name] for name in variables]
+    staged = hourly.selectExpr("time", *variables, *units, *[f"{name} AS stated_{name}" for name in variables])
+    summaries = ", ".join(
+        f"struct('{name}' AS variable, {unit} AS unit, count(stated_{name}) AS stated, count({name}) AS numbers,"
+        f" double(min({name})) AS low, double(max({name})) AS high, sum(double({name})) AS total)"
+        for name, unit in zip(variables, units)
+    )
+    return (
+        typed_rows(staged)
+        .groupBy(F.year("date").alias("year"), *units)
+        .agg(F.count("*").alias("row_count"), F.expr(f"array({summaries}) AS summaries"))
+        .select("year", "row_count", F.inline("summaries"))
+    )

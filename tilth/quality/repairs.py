@@ -1,14 +1,12 @@
-"""Readings made easier to use: common units, short holes filled, revisions laid out in time."""
-
-from collections.abc import Sequence
+"""Readings made easier to use: in common units, and with short holes filled."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.clock import HOUR_SECONDS, hour_start, second_number
+from tilth.functions.clock import HOUR_SECONDS, time_at
 from tilth.functions.units import in_usual_unit
-from tilth.operators.readings import READING_KEY, read_readings, timed_rows
-from tilth.operators.sequences import find_runs, in_overlapping_blocks
+from tilth.operators.readings import read_readings
+from tilth.operators.sequences import in_overlapping_blocks
 from tilth.sources.tables import read_hourly
 
 HARMONISED_NAMES = {
@@ -16,7 +14,6 @@ HARMONISED_NAMES = {
     "precipitation": "precipitation_mm",
     "wind_speed_10m": "wind_speed_kmh",
 }
-TRACKED_VARIABLES = ("temperature_2m", "precipitation", "sunshine_duration", "direct_radiation", "diffuse_radiation")
 
 
 def harmonise_units(hourly: DataFrame) -> DataFrame:
@@ -30,45 +27,28 @@ def harmonise_units(hourly: DataFrame) -> DataFrame:
 
 def fill_gaps(readings: DataFrame, variable: str = "temperature_2m", max_span_hours: int = 7) -> DataFrame:
     """The known values, and a straight line over the clock hours between two that are close enough."""
-    in_order = Window.partitionBy("site_id", "block").orderBy("time")
-    value, start, end = F.col(variable), F.col("start"), F.col("end")
+    in_order = Window.partitionBy("site_id", "block").orderBy("second")
+    value, start, end = F.col(variable), F.col("second"), F.col("end")
     anchors = (
-        in_overlapping_blocks(readings.select(*READING_KEY, value).dropna(), hours_ahead=max_span_hours)
-        .withColumn("start", second_number("time"))
+        in_overlapping_blocks(readings.select("site_id", start, value).dropna(), hours_ahead=max_span_hours)
         .withColumns({"end": F.lead(start).over(in_order), "end_value": F.lead(value).over(in_order)})
         .where("at_home")
     )
     # The hour that holds the anchor stands for the anchor itself; any later ones are filled.
-    own_hour, hour = F.floor(start / HOUR_SECONDS), F.col("hour")
-    last_hour = F.when(end - start <= max_span_hours * HOUR_SECONDS, F.ceil(end / HOUR_SECONDS) - 1).otherwise(own_hour)
-    filled = hour > own_hour
-    on_line = value + (F.col("end_value") - value) * (hour * HOUR_SECONDS - start) / (end - start)
+    own_hour = F.floor(start / HOUR_SECONDS)
+    close = end - start <= max_span_hours * HOUR_SECONDS
+    last_hour = F.when(close, F.ceil(end / HOUR_SECONDS) - 1).otherwise(own_hour)
+    moment = F.greatest(F.col("hour") * HOUR_SECONDS, start)
+    filled = moment > start
+    on_line = value + (F.col("end_value") - value) * (moment - start) / (end - start)
     return anchors.withColumn("hour", F.explode(F.sequence(own_hour, last_hour))).select(
         "site_id",
-        F.when(filled, hour_start(hour)).otherwise(F.col("time")).alias("time"),
+        time_at(moment).alias("time"),
         F.when(filled, on_line).otherwise(value).alias(variable),
         filled.alias("filled"),
     )
 
 
-def list_versions(hourly: DataFrame, variables: Sequence[str] = TRACKED_VARIABLES) -> DataFrame:
-    """Each successive set of values of a site's hour, and from when to when it was the current one.
-
-    Exact repeats collapse before the first shuffle and unchanged reloads within each day of
-    ingestion, so an hour that is fetched without end stays small.
-    """
-    copies = timed_rows(hourly).select(*READING_KEY, "ingested_at", *variables).distinct()
-    in_order = Window.partitionBy(*READING_KEY).orderBy("start_time")
-    return find_runs(copies, READING_KEY, "ingested_at", constant=variables, block_days=1).select(
-        *READING_KEY,
-        F.row_number().over(in_order).alias("version"),
-        *variables,
-        F.col("length").alias("loads"),
-        F.col("start_time").alias("valid_from"),
-        F.lead("start_time").over(in_order).alias("valid_to"),
-    )
-
-
 def unit_harmonised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature, precipitation and wind speed of every staged row in common units."""
     return harmonise_units(read_hourly(spark, data_dir))
@@ -77,8 +57,3 @@ def unit_harmonised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's hourly temperature with holes of up to six hours interpolated."""
     return fill_gaps(read_readings(spark, data_dir, "temperature_2m"))
-
-
-def reading_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each reading and when it was current, to reproduce earlier results."""
-    return list_versions(read_hourly(spark, data_dir))

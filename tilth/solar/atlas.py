@@ -18,7 +18,7 @@ from tilth.functions.geo import AXES, EARTH_RADIUS_KM, cartesian
 from tilth.functions.numbers import add_up, floor_at_zero
 from tilth.functions.units import WATT_HOURS_PER_KWH
 from tilth.operators.neighbours import join_within
-from tilth.operators.readings import RADIATION, complete_solar_days, read_days
+from tilth.operators.readings import complete_solar_days, read_days
 from tilth.operators.sites import located
 from tilth.sources.tables import read_sites
 from tilth.workspace import materialise
@@ -37,7 +37,9 @@ class Variogram:
     variance_per_km: float
 
 
-def map_solar_energy(days: DataFrame, sites: DataFrame, step_degrees: float = 0.25, radius_km: float = 60.0) -> DataFrame:
+def map_solar_energy(
+    days: DataFrame, sites: DataFrame, step_degrees: float = 0.25, radius_km: float = 60.0
+) -> DataFrame:
     """A calendar month's kWh/m², and its standard error, for each grid cell with sites in reach.
 
     ``latitude`` and ``longitude`` are the cell's centre. The error grows with the distance from the
@@ -93,7 +95,7 @@ def fit_variogram(stations: DataFrame, radius_km: float) -> Variogram:
     couples = join_within(stations, others, AXES, radius_km).where("month = other.month AND distance > 0")
     terms = [F.expr("(1 / dates + 1 / other.dates) / 2"), F.col("distance")]
     observed = F.expr("pow(energy - other.energy, 2) / 2")
-    sums = couples.agg(*[F.coalesce(F.sum(term * factor), F.lit(0.0)) for term in terms for factor in (*terms, observed)])
+    sums = couples.agg(*[F.zeroifnull(F.sum(term * factor)) for term in terms for factor in (*terms, observed)])
     normal = np.reshape(sums.first(), (2, 3))
     day_variance, variance_per_km = np.linalg.lstsq(normal[:, :2], normal[:, 2])[0].tolist()
     return Variogram(max(day_variance, LEAST_DAY_VARIANCE), max(variance_per_km, LEAST_VARIANCE_PER_KM))
@@ -101,7 +103,7 @@ def fit_variogram(stations: DataFrame, radius_km: float) -> Variogram:
 
 def solar_resource_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly solar energy on a quarter-degree grid around the sites, with each cell's uncertainty."""
-    return map_solar_energy(read_days(spark, data_dir, *RADIATION), read_sites(spark, data_dir))
+    return map_solar_energy(read_days(spark, data_dir, "radiation"), read_sites(spark, data_dir))
 
 
 def _with_cells_in_reach(stations: DataFrame, step: float, radius_km: float) -> DataFrame:

@@ -3,22 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.functions.clock import DAY_HOURS
+from tilth.functions.clock import DAY_HOURS, second_number
 from tilth.functions.numbers import correlation, ratio_if_positive, varies
 from tilth.functions.units import MJ_PER_WATT_HOUR
-from tilth.operators.readings import RADIATION, latest_sun_times, radiation, read_readings, summarise_days
-from tilth.sources.tables import read_daily
-
-_DAY = ["site_id", "date"]
+from tilth.operators.readings import (
+    DAY_KEY,
+    RADIATION_PARTS,
+    read_readings,
+    read_sun_times,
+    summarise_days,
+    with_radiation,
+)
 
 
 def split_day_and_night(readings: DataFrame, sun_times: DataFrame) -> DataFrame:
     """Day and night temperatures, and the readings whose ``is_day`` flag says otherwise."""
-    time, temperature = F.col("time"), F.col("temperature_2m")
-    daytime = (F.col("sunrise") <= time) & (time < F.col("sunset"))
+    daylight = sun_times.select(*DAY_KEY, *[second_number(name).alias(name) for name in ("sunrise", "sunset")])
+    daytime, temperature = F.expr("sunrise <= second AND second < sunset"), F.col("temperature_2m")
     return (
-        readings.join(sun_times.dropna(subset=["sunrise", "sunset"]), _DAY)
-        .groupBy(_DAY)
+        readings.join(daylight.dropna(), DAY_KEY)
+        .groupBy(DAY_KEY)
         .agg(
             F.count_if(daytime).alias("day_hours"),
             F.count_if(~daytime).alias("night_hours"),
@@ -31,12 +35,12 @@ def split_day_and_night(readings: DataFrame, sun_times: DataFrame) -> DataFrame:
 
 def relate_sunshine(readings: DataFrame, sun_times: DataFrame) -> DataFrame:
     """Each day's sunshine as a share of its daylight, its solar energy and the diffuse share of that."""
-    scattered = F.sum(F.when(radiation().isNotNull(), F.col("diffuse_radiation")))
+    scattered = F.sum(F.when(F.col("radiation").isNotNull(), F.col("diffuse_radiation")))
     return (
-        summarise_days(readings, scattered=scattered)
-        .join(sun_times, _DAY, "left")
+        summarise_days(with_radiation(readings), scattered=scattered)
+        .join(sun_times, DAY_KEY, "left")
         .select(
-            *_DAY,
+            *DAY_KEY,
             "sunshine_duration",
             "daylight_duration",
             ratio_if_positive("sunshine_duration", "daylight_duration").alias("sunshine_fraction"),
@@ -48,11 +52,11 @@ def relate_sunshine(readings: DataFrame, sun_times: DataFrame) -> DataFrame:
 
 def fit_radiation_to_sunshine(readings: DataFrame, sun_times: DataFrame, min_days: int = 3) -> DataFrame:
     """Per site and calendar month, the least-squares line of daily MJ/m² on the sunshine fraction."""
-    measured = readings.dropna(subset=["direct_radiation", "diffuse_radiation", "sunshine_duration"])
+    measured = readings.dropna(subset=["radiation", "sunshine_duration"])
     points = (
         summarise_days(measured)
         .where(F.col("row_count") == DAY_HOURS)
-        .join(sun_times.where("daylight_duration > 0"), _DAY)
+        .join(sun_times.where("daylight_duration > 0"), DAY_KEY)
         .withColumns(
             {
                 "x": ratio_if_positive("sunshine_duration", "daylight_duration"),
@@ -72,14 +76,17 @@ def fit_radiation_to_sunshine(readings: DataFrame, sun_times: DataFrame, min_day
 
 def day_night_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's temperatures split at sunrise and sunset, with a check on the daylight flag."""
-    return split_day_and_night(read_readings(spark, data_dir, "temperature_2m", "is_day"), latest_sun_times(read_daily(spark, data_dir)))
+    readings = read_readings(spark, data_dir, "temperature_2m", "is_day")
+    return split_day_and_night(readings, read_sun_times(spark, data_dir))
 
 
 def sunshine_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sunshine against its daylight, and its solar energy in MJ/m²."""
-    return relate_sunshine(read_readings(spark, data_dir, "sunshine_duration", *RADIATION), latest_sun_times(read_daily(spark, data_dir)))
+    readings = read_readings(spark, data_dir, "sunshine_duration", *RADIATION_PARTS)
+    return relate_sunshine(readings, read_sun_times(spark, data_dir))
 
 
 def sunshine_radiation_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A line per site and month by which sunshine records can stand in for radiation."""
-    return fit_radiation_to_sunshine(read_readings(spark, data_dir, "sunshine_duration", *RADIATION), latest_sun_times(read_daily(spark, data_dir)))
+    readings = read_readings(spark, data_dir, "sunshine_duration", "radiation")
+    return fit_radiation_to_sunshine(readings, read_sun_times(spark, data_dir))

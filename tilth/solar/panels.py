@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.functions.clock import HOUR_SECONDS
+from tilth.functions.clock import DAY_SECONDS, HOUR_SECONDS
 from tilth.functions.numbers import floor_at_zero, ratio_if_positive, settled
 from tilth.functions.units import WATT_HOURS_PER_KWH
-from tilth.operators.readings import RADIATION, radiation, read_readings
+from tilth.operators.readings import RADIATION_PARTS, read_readings
 from tilth.operators.sites import with_known
 from tilth.sources.tables import read_sites
 
@@ -21,14 +21,18 @@ LOWEST_SUN = 0.1
 
 def estimate_yield(readings: DataFrame, heating: float = 0.03125, loss_per_degree: float = 0.004) -> DataFrame:
     """The monthly energy of a level 1 kW array whose cells warm by ``heating`` °C per W/m²."""
-    light = floor_at_zero(radiation())
+    light = floor_at_zero(F.col("radiation"))
     cell_temperature = F.col("temperature_2m") + heating * light
     irradiation = light / WATT_HOURS_PER_KWH
     energy = floor_at_zero(irradiation * (1 - loss_per_degree * (cell_temperature - RATED_CELL_TEMPERATURE)))
     return (
-        readings.dropna(subset=["direct_radiation", "diffuse_radiation", "temperature_2m"])
+        readings.dropna(subset=["radiation", "temperature_2m"])
         .groupBy("site_id", F.year("date").alias("year"), F.month("date").alias("month"))
-        .agg(F.count("*").alias("hours"), F.sum(irradiation).alias("irradiation_kwh"), F.sum(energy).alias("energy_kwh"))
+        .agg(
+            F.count("*").alias("hours"),
+            F.sum(irradiation).alias("irradiation_kwh"),
+            F.sum(energy).alias("energy_kwh"),
+        )
         .withColumns(
             {
                 "capacity_factor": F.col("energy_kwh") / F.col("hours"),
@@ -44,13 +48,7 @@ def compare_tilts(readings: DataFrame, sites: DataFrame, tilts: Sequence[int] =
     The sun's position is worked out once per reading, and all tilts are summed side by side.
     """
     tilts = sorted(tilts)
-    lit = with_known(
-        readings.dropna(subset=["direct_radiation", "diffuse_radiation"]),
-        sites,
-        "latitude",
-        "longitude",
-        "utc_offset_seconds",
-    )
+    lit = with_known(readings.dropna(subset=RADIATION_PARTS), sites, "latitude", "longitude", "utc_offset_seconds")
 
     def caught(tilt: int) -> Column:
         cosine, sine = math.cos(math.radians(tilt)), math.sin(math.radians(tilt))
@@ -77,19 +75,19 @@ def compare_tilts(readings: DataFrame, sites: DataFrame, tilts: Sequence[int] =
 
 def solar_panel_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly energy of a level one-kilowatt array at each site, after heat loss."""
-    return estimate_yield(read_readings(spark, data_dir, "temperature_2m", *RADIATION))
+    return estimate_yield(read_readings(spark, data_dir, "temperature_2m", "radiation"))
 
 
 def panel_tilt_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sunlight that panels would catch at each site at tilts from 0 to 60 degrees."""
-    return compare_tilts(read_readings(spark, data_dir, *RADIATION), read_sites(spark, data_dir))
+    return compare_tilts(read_readings(spark, data_dir, *RADIATION_PARTS), read_sites(spark, data_dir))
 
 
 def _sun_direction() -> dict[str, Column]:
     """The parts of the unit vector towards the sun that point straight up and towards the equator."""
     latitude = F.radians("latitude")
     declination = F.radians(23.45 * F.sin(F.radians(360 * (284 + F.dayofyear("date")) / 365)))
-    utc_hours = F.hour("time") + F.minute("time") / 60 - F.col("utc_offset_seconds") / HOUR_SECONDS
+    utc_hours = F.expr(f"(pmod(second, {DAY_SECONDS}) - utc_offset_seconds) / {HOUR_SECONDS}")
     hour_angle = F.radians(15 * (utc_hours - 12) + F.col("longitude"))
     along_axis, across_axis = F.sin(declination), F.cos(declination) * F.cos(hour_angle)
     to_south = F.sin(latitude) * across_axis - F.cos(latitude) * along_axis

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tilth.functions.clock import hour_at, time_at
 from tilth.functions.numbers import settled
 from tilth.functions.units import WATT_HOURS_PER_KWH
-from tilth.operators.readings import RADIATION, READING_KEY, complete_solar_days, radiation, read_days, read_readings
+from tilth.operators.readings import RADIATION_PARTS, complete_solar_days, read_days, read_readings, with_radiation
 from tilth.operators.sequences import with_adjacent_hours
 from tilth.operators.sites import with_known
 from tilth.sources.tables import read_sites
@@ -18,14 +19,15 @@ QUANTILE_ACCURACY = 1000
 def profile_hours(readings: DataFrame) -> DataFrame:
     """Each site's radiation by calendar month and clock hour. A group holds 31 hours a year."""
     return (
-        readings.where(radiation().isNotNull())
-        .groupBy("site_id", F.month("date").alias("month"), F.hour("time").alias("hour"))
+        with_radiation(readings)
+        .dropna(subset="radiation")
+        .groupBy("site_id", F.month("date").alias("month"), hour_at().alias("hour"))
         .agg(
             F.count("*").alias("readings"),
             F.avg("direct_radiation").alias("mean_direct"),
             F.avg("diffuse_radiation").alias("mean_diffuse"),
-            F.median(radiation()).alias("median_radiation"),
-            F.max(radiation()).alias("max_radiation"),
+            F.median("radiation").alias("median_radiation"),
+            F.max("radiation").alias("max_radiation"),
         )
     )
 
@@ -58,12 +60,11 @@ def measure_ramps(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
     Ramps are taken site by site, so a site that enters or leaves the record causes none.
     """
-    lit = readings.select(*READING_KEY, radiation().alias("radiation")).dropna()
+    lit = with_adjacent_hours(readings.select("site_id", "second", "radiation").dropna(), "radiation")
     ramp = F.col("radiation") - F.col("before")
-    utc_time = F.col("time") - F.col("utc_offset_seconds").cast("interval second")
     return (
-        with_adjacent_hours(with_known(lit, sites, "district_id", "utc_offset_seconds"), "radiation")
-        .groupBy("district_id", utc_time.alias("utc_time"))
+        with_known(lit, sites, "district_id", "utc_offset_seconds")
+        .groupBy("district_id", F.expr("second - utc_offset_seconds AS utc_time"))
         .agg(
             F.count("*").alias("sites"),
             F.avg("radiation").alias("mean_radiation"),
@@ -71,6 +72,7 @@ def measure_ramps(readings: DataFrame, sites: DataFrame) -> DataFrame:
             F.avg(ramp).alias("mean_ramp"),
             F.max(F.abs(ramp)).alias("max_site_ramp"),
         )
+        .withColumn("utc_time", time_at("utc_time"))
     )
 
 
@@ -89,19 +91,19 @@ def estimate_exceedance(days: DataFrame, sites: DataFrame) -> DataFrame:
 
 def diurnal_solar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's typical radiation for every hour of the day in every calendar month."""
-    return profile_hours(read_readings(spark, data_dir, *RADIATION))
+    return profile_hours(read_readings(spark, data_dir, *RADIATION_PARTS))
 
 
 def typical_solar_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year to take each month from when assembling a site's typical solar year."""
-    return choose_typical_months(read_days(spark, data_dir, *RADIATION))
+    return choose_typical_months(read_days(spark, data_dir, "radiation"))
 
 
 def district_solar_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's radiation by UTC hour and how fast it changes, for planning a solar fleet."""
-    return measure_ramps(read_readings(spark, data_dir, *RADIATION), read_sites(spark, data_dir))
+    return measure_ramps(read_readings(spark, data_dir, "radiation"), read_sites(spark, data_dir))
 
 
 def approx_solar_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated P50, P75 and P90 of daily solar energy for each district and month."""
-    return estimate_exceedance(read_days(spark, data_dir, *RADIATION), read_sites(spark, data_dir))
+    return estimate_exceedance(read_days(spark, data_dir, "radiation"), read_sites(spark, data_dir))

@@ -74,7 +74,7 @@ class PartitionedTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows`` in place of all stored rows with the same, non-null, keys."""
-        self.merge(rows, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
+        self.merge(self._conform(rows), lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
 
     def recover(self) -> None:
         """Finish a merge whose new content is saved but not yet, or only partly, in the table."""

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.functions.clock import DAY_HOURS
+from tilth.functions.clock import DAY_HOURS, hour_at, time_at
 from tilth.operators.readings import dated_rows, timed_rows, typed_rows
 from tilth.operators.sites import with_district
 from tilth.sources.partitioned import BY_SITE_BLOCK, PartitionedTable
@@ -23,7 +23,13 @@ class DayReadiness(LiveTable):
     """
 
     output_mode = "update"
-    schema = {"site_id": "bigint", "date": "date", "hours": "bigint", "has_daily": "boolean", "ready_at": "timestamp_ntz"}
+    schema = {
+        "site_id": "bigint",
+        "date": "date",
+        "hours": "bigint",
+        "has_daily": "boolean",
+        "ready_at": "timestamp_ntz",
+    }
 
     @cached_property
     def days(self) -> PartitionedTable:
@@ -34,9 +40,11 @@ class DayReadiness(LiveTable):
     def changes(self) -> DataFrame:
         # Parts 0 to 23 of a day are its hours, and part 24 is its daily row.
         arrival = ["site_id", "date", "ingested_at"]
-        hourly = timed_rows(self.source(HOURLY.table)).select(*arrival, F.hour("time").alias("part"))
+        hourly = timed_rows(self.source(HOURLY.table)).select(*arrival, hour_at().alias("part"))
         daily = dated_rows(self.source(DAILY.table)).select(*arrival, F.lit(DAY_HOURS).alias("part"))
-        *hours_seen, daily_seen = [F.expr(f"min(ingested_at) FILTER (WHERE part = {part})") for part in range(DAY_HOURS + 1)]
+        *hours_seen, daily_seen = [
+            F.expr(f"min(ingested_at) FILTER (WHERE part = {part})") for part in range(DAY_HOURS + 1)
+        ]
         ready = (F.col("hours") == DAY_HOURS) & F.col("has_daily")
         return (
             hourly.unionByName(daily)
@@ -88,8 +96,8 @@ class LoadMonitor(LiveTable):
                 F.count("*").alias("row_count"),
                 F.count_if(F.col("time").isNull()).alias("invalid_times"),
                 F.count_if(F.col("temperature_2m").isNull()).alias("null_temperatures"),
-                F.min("time").alias("oldest_time"),
-                F.max("time").alias("newest_time"),
+                time_at(F.min("second")).alias("oldest_time"),
+                time_at(F.max("second")).alias("newest_time"),
             )
             .withColumns({"load_date": F.to_date("ingested_at"), "loads": F.lit(1)})
         )
