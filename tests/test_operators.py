@@ -111,7 +111,7 @@ def test_sharing_out_a_crowded_cell_loses_and_doubles_no_match(spark, monkeypatc
     points = crowded_points(2)
     found = join_within(table(spark, "probe a b", points[:80]), table(spark, "target a b", points), "ab", 1.0)
     couples = [(one, other, math.dist(here, there)) for one, *here in points[:80] for other, *there in points]
-    assert_same_rows(found, [couple for couple in couples if couple[2] <= 1.0])
+    assert_same_rows(found.select("probe", "target", "distance"), [couple for couple in couples if couple[2] <= 1.0])
 
 
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tilth.workspace import new_folder, run_together, scratch_table, shared_folder
+from tilth.workspace import materialise, new_folder, run_together, shared_folder
 
 
 def session(master: str, configured: str | None) -> Mock:
@@ -32,12 +32,14 @@ def test_a_local_session_makes_its_own_folder():
     spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
-def test_a_scratch_table_is_gone_after_its_block(spark):
-    with scratch_table(spark.range(3)) as stored:
-        assert stored.count() == 3
-        path = Path(stored.inputFiles()[0].removeprefix("file:"))
-        assert path.exists()
-    assert not path.parent.exists()
+def test_materialised_rows_lie_in_the_shared_folder_and_no_longer_need_their_source(spark, tmp_path):
+    source = str(tmp_path / "source")
+    spark.range(3).write.parquet(source)
+    before = set(Path(shared_folder(spark).removeprefix("file:")).rglob("part-*"))
+    kept = materialise(spark.read.parquet(source))
+    spark.range(0).write.mode("overwrite").parquet(source)
+    assert kept.count() == 3
+    assert set(Path(shared_folder(spark).removeprefix("file:")).rglob("part-*")) - before
 
 
 def test_a_failure_is_raised_after_the_other_actions_have_finished(spark):

@@ -8,6 +8,7 @@ per site than a small one.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,22 +49,33 @@ def homogenise(days: DataFrame, sites: DataFrame, test: ShiftTest = ShiftTest())
     record = materialise(
         with_district(days.dropna(subset="temperature_2m"), sites).select(
             "site_id",
+            "district_id",
             "date",
             F.col("temperature_2m").alias("value"),
             F.when(F.col("temperature_hours") >= test.min_hours, F.col("district_id")).alias("group_id"),
             F.xxhash64("site_id").alias("member_id"),
         )
     )
+    finished = []
     # Every pass cuts a segment in two, and no segment is cut below a least length, so this ends.
     while True:
         fitted = materialise(fit_levels(record.dropna(subset="group_id"), _PENALTY))
         reporting = fitted.groupBy("group_id", "date").agg((F.count("*") - 1).alias("neighbours"))
         shifts = materialise(_find_shifts(fitted.join(reporting, ["group_id", "date"]), test))
+        offsets = fitted.groupBy("member_id").agg(F.max("offset").alias("offset"))
+        # A district without a shift is done, and takes no part in later passes.
+        unsettled = shifts.selectExpr("group_id AS district_id")
+        settled = record.join(unsettled, "district_id", "left_anti")
+        finished.append(settled.join(reporting, ["group_id", "date"], "left").join(offsets, "member_id", "left"))
         if shifts.isEmpty():
-            return _adjust(record.join(reporting, ["group_id", "date"], "left"), fitted)
+            return _adjust(reduce(DataFrame.unionByName, finished))
         after = F.when(F.col("date") >= F.col("shift_date"), F.xxhash64("site_id", "shift_date"))
-        cut = record.join(_clearest(shifts), "member_id", "left").withColumn("member_id", F.coalesce(after, "member_id"))
-        record = materialise(cut.drop("shift_date"))
+        record = materialise(
+            record.join(unsettled, "district_id", "left_semi")
+            .join(_clearest(shifts), "member_id", "left")
+            .withColumn("member_id", F.coalesce(after, "member_id"))
+            .drop("shift_date")
+        )
 
 
 def record_homogenisation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,25 +132,16 @@ def _clearest(shifts: DataFrame) -> DataFrame:
     return shifts.join(strongest, "group_id").where("gain >= strongest / 2").select("member_id", "shift_date")
 
 
-def _adjust(record: DataFrame, fitted: DataFrame) -> DataFrame:
-    offsets = fitted.groupBy("member_id").agg(F.max("offset").alias("offset"))
+def _adjust(record: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("site_id").orderBy("date")
     latest_offset = F.last("offset").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return (
-        record.join(offsets, "member_id", "left")
-        .withColumns(
-            {
-                "adjustment": F.coalesce(latest_offset - F.col("offset"), F.lit(0.0)),
-                "opens": ~F.col("member_id").eqNullSafe(F.lag("member_id").over(in_order)),
-            }
-        )
-        .select(
-            "site_id",
-            "date",
-            F.col("value").alias("temperature"),
-            F.coalesce("neighbours", F.lit(0)).alias("neighbours"),
-            F.count_if("opens").over(in_order).cast("int").alias("segment"),
-            "adjustment",
-            (F.col("value") + F.col("adjustment")).alias("homogenised_temperature"),
-        )
+    opens = ~F.col("member_id").eqNullSafe(F.lag("member_id").over(in_order))
+    return record.withColumns({"adjustment": F.zeroifnull(latest_offset - F.col("offset")), "opens": opens}).select(
+        "site_id",
+        "date",
+        F.col("value").alias("temperature"),
+        F.zeroifnull("neighbours").alias("neighbours"),
+        F.count_if("opens").over(in_order).cast("int").alias("segment"),
+        "adjustment",
+        (F.col("value") + F.col("adjustment")).alias("homogenised_temperature"),
     )

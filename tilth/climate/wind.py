@@ -2,11 +2,12 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.units import stated_in
-from tilth.operators.projection import evaluate_once
 from tilth.operators.readings import latest_readings
 from tilth.sources.tables import read_hourly
 
@@ -35,36 +36,19 @@ def fit_weibull(readings: DataFrame, min_hours: int = 30) -> DataFrame:
     entries for speeds given to one decimal, and never more than the record has hours, so all of
     Newton's steps run on it in one row instead of in one pass over the readings each.
     """
-    speed = F.col("wind_speed_10m")
-    histograms = (
-        readings.where(speed > 0)
-        .groupBy("site_id", speed)
+    fit = F.pandas_udf(_fit_histograms, "shape double, scale double")
+    speed_99 = F.col("scale") * F.pow(F.lit(math.log(100)), 1 / F.col("shape"))
+    return (
+        readings.where("wind_speed_10m > 0")
+        .groupBy("site_id", F.col("wind_speed_10m").alias("speed"))
         .count()
         .groupBy("site_id")
-        .agg(
-            F.sum("count").alias("hours"),
-            F.max(speed).alias("top"),
-            F.sort_array(F.collect_list(F.struct(speed.alias("speed"), "count"))).alias("bins"),
-        )
+        .agg(F.sum("count").alias("hours"), F.sort_array(F.collect_list(F.struct("speed", "count"))).alias("bins"))
         .where((F.col("hours") >= min_hours) & (F.size("bins") > 1))
+        .withColumn("fit", fit("bins.speed", "bins.count"))
+        .select("site_id", "hours", "fit.*")
+        .withColumn("speed_99", speed_99)
     )
-    # Relative to the top speed every logarithm is at most 0, so no power can overflow.
-    relative = F.transform(
-        "bins",
-        lambda entry: F.struct(
-            F.log(entry["speed"] / F.col("top")).alias("log"), (entry["count"] / F.col("hours")).alias("share")
-        ),
-    )
-    shape = F.col("shape")
-    fitted = evaluate_once(
-        histograms,
-        bins=relative,
-        mean_log=_moments(F.lit(0.0))[1],
-        shape=_solve_shape(),
-        scale=F.col("top") * _moments(shape)[0] ** (1 / shape),
-    )
-    speed_99 = F.col("scale") * F.pow(F.lit(math.log(100)), 1 / shape)
-    return fitted.select("site_id", "hours", "shape", "scale", speed_99.alias("speed_99"))
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,39 +67,26 @@ def _read_wind(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
     return latest_readings(hourly, "wind_speed_10m", *further)
 
 
-def _moments(shape: Column) -> Column:
-    """The means of x^shape times 1, ln x and (ln x)² over the histogram, as an array."""
-
-    def add(sums: Column, entry: Column) -> Column:
-        weight = entry["share"] * F.exp(shape * entry["log"])
-        return F.array(sums[0] + weight, sums[1] + weight * entry["log"], sums[2] + weight * entry["log"] * entry["log"])
-
-    return F.aggregate("bins", F.lit([0.0, 0.0, 0.0]), add)
+def _fit_histograms(speeds: pd.Series, counts: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame(map(_shape_and_scale, speeds, counts), columns=["shape", "scale"])
 
 
-def _solve_shape() -> Column:
-    """The root of the likelihood equation, which rises with the shape.
+def _shape_and_scale(speeds: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+    """Solve the likelihood equation, which rises with the shape.
 
     Newton's method, falling back to bisection when a step leaves the interval known to hold the root.
     """
-
-    def state(shape: Column, low: Column, high: Column, done: Column) -> Column:
-        return F.struct(shape.alias("shape"), low.alias("low"), high.alias("high"), done.alias("done"))
-
-    def improve(current: Column, _: Column) -> Column:
-        shape = current["shape"]
-
-        def step(sums: Column) -> Column:
-            tilted_mean = sums[1] / sums[0]
-            excess = tilted_mean - 1 / shape - F.col("mean_log")
-            newton = shape - excess / (sums[2] / sums[0] - tilted_mean * tilted_mean + 1 / (shape * shape))
-            low = F.when(excess < 0, shape).otherwise(current["low"])
-            high = F.when(excess < 0, current["high"]).otherwise(shape)
-            better = F.when(newton.between(low, high), newton).otherwise((low + high) / 2)
-            return state(better, low, high, F.abs(newton - shape) <= 1e-10 * shape)
-
-        return F.when(current["done"], current).otherwise(F.transform(F.array(_moments(shape)), step)[0])
-
-    at_least = -1 / F.col("mean_log")
-    start = state(at_least, at_least, F.lit(math.inf), F.lit(False))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_NEWTON_STEPS)), start, improve)["shape"]
+    # Relative to the top speed every logarithm is at most 0, so no power can overflow.
+    logs, shares = np.log(speeds / speeds.max()), counts / counts.sum()
+    mean_log = shares @ logs
+    shape, low, high = -1 / mean_log, -1 / mean_log, math.inf
+    for _ in range(MAX_NEWTON_STEPS):
+        weights = shares * np.exp(shape * logs)
+        tilted_mean = np.average(logs, weights=weights)
+        excess = tilted_mean - 1 / shape - mean_log
+        newton = shape - excess / (np.average((logs - tilted_mean) ** 2, weights=weights) + shape**-2)
+        if abs(newton - shape) <= 1e-13 * shape:
+            break
+        low, high = (shape, high) if excess < 0 else (low, shape)
+        shape = newton if low <= newton <= high else (low + high) / 2
+    return shape, speeds.max() * (shares @ np.exp(shape * logs)) ** (1 / shape)

@@ -61,7 +61,7 @@ def date_maturity(plantings: DataFrame, crops: DataFrame, days: DataFrame, horiz
 
     at_sowing = progress(F.lit(None).cast("date"), F.lit(0.0), F.lit(0).cast("bigint"))
     outcome = F.coalesce(F.aggregate("days", at_sowing, grow), at_sowing)
-    matched = with_crop(sown, crops).join(stretches, ["site_id", "stretch"], "left")
+    matched = with_crop(sown, crops).join(stretches.hint("merge"), ["site_id", "stretch"], "left")
     return evaluate_once(matched, outcome=outcome).select("planting_id", "outcome.*")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tilth.functions import ColumnLike, as_column
-from tilth.functions.numbers import floor_at_zero, settled
+from tilth.functions.numbers import exceeds, floor_at_zero
 
 BASE_TEMPERATURE = 10.0
 HEAT_THRESHOLD = 35.0
@@ -58,7 +58,7 @@ def degree_days(base: Column | float = BASE_TEMPERATURE) -> Column:
 
 def heat_stressed(threshold: Column | float = HEAT_THRESHOLD) -> Column:
     """Whether a day's mean ``temperature_2m`` exceeds ``threshold``; false without temperatures."""
-    return F.coalesce(settled("temperature_2m") > threshold, F.lit(False))
+    return F.coalesce(exceeds("temperature_2m", threshold), F.lit(False))
 
 
 def extraterrestrial_radiation(latitude: ColumnLike, date: ColumnLike) -> Column:

@@ -23,6 +23,12 @@ def settled(value: ColumnLike, decimals: int = DECIMALS) -> Column:
     return F.round(value, decimals)
 
 
+def exceeds(value: ColumnLike, limit: Column | float) -> Column:
+    """Whether the settled ``value`` lies above ``limit``. Rounding is slow, so a plain test goes first."""
+    value = as_column(value)
+    return (value + 10.0**-DECIMALS > limit) & (settled(value) > limit)
+
+
 def floor_at_zero(value: Column) -> Column:
     """Negative values become 0. Unlike with ``greatest``, null stays null."""
     return F.when(value < 0, 0.0).otherwise(value)

@@ -3,7 +3,7 @@
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.clock import DAY_HOURS, HOUR_SECONDS, date_at, hour_at, time_at
@@ -22,11 +22,7 @@ def impute_soil_temperature(readings: DataFrame, train_before: date = TRAIN_BEFO
     its means over the hours before, and the time of day.
     """
     air = readings.selectExpr("site_id", "second", "temperature_2m", "soil_temperature_6cm AS observed")
-    in_order = Window.partitionBy("site_id", "block").orderBy("second")
-    recent = {
-        f"mean_{hours}h": F.avg("temperature_2m").over(in_order.rangeBetween((1 - hours) * HOUR_SECONDS, 0))
-        for hours in MEMORY_HOURS
-    }
+    recent = {f"mean_{hours}h": _recent_mean("temperature_2m", hours) for hours in MEMORY_HOURS}
     angle = hour_at() * (2 * math.pi / DAY_HOURS)
     time_of_day = {"hour_sine": F.sin(angle), "hour_cosine": F.cos(angle)}
     examples = materialise(
@@ -47,3 +43,11 @@ def soil_temperature_imputation(spark: SparkSession, data_dir: str) -> DataFrame
     """An estimate of soil temperature for every reading, from the weather above ground alone."""
     readings = read_readings(spark, data_dir, "temperature_2m", "soil_temperature_6cm")
     return impute_soil_temperature(readings).predictions
+
+
+def _recent_mean(variable: str, hours: int) -> Column:
+    """A moving mean as the difference of two running totals, which Spark does not add up anew for each row."""
+    in_order = Window.partitionBy("site_id", "block").orderBy("second")
+    now, then = (in_order.rangeBetween(Window.unboundedPreceding, end) for end in (0, -hours * HOUR_SECONDS))
+    total, count = F.sum(variable), F.count(variable)
+    return (total.over(now) - F.zeroifnull(total.over(then))) / (count.over(now) - count.over(then))

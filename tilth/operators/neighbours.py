@@ -17,25 +17,32 @@ TARGETS_PER_TASK = 256
 _RIM = 1 + 1e-9
 
 
-def join_within(probes: DataFrame, targets: DataFrame, axes: Sequence[str], radius: float) -> DataFrame:
-    """Each probe with every target at most ``radius`` away, and their ``distance``.
+def join_within(
+    probes: DataFrame, targets: DataFrame, axes: Sequence[str], radius: float, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Each probe with every target of equal ``keys`` at most ``radius`` away, and their ``distance``.
 
-    The two sides may share no column but the axes, which are dropped. Callers should merge targets
-    that share a position first, and pass a side that is cheap to read twice.
+    The two sides may share no other column but the axes, which are dropped. Probes are copied to
+    the cells that they reach. Targets stay in their own, and are read twice. So all matches of a
+    target have the same ``bucket``, and an aggregate that groups by it too needs no shuffle.
     """
-    side = F.lit(2.0 * radius)
-    cell = _cell_columns(axes)
+    side, cell = F.lit(2.0 * radius), [*_cell_columns(axes), *keys]
     targets = _in_own_cell(targets, axes, side)
     shares = targets.groupBy(cell).agg(F.ceil(F.count("*") / TARGETS_PER_TASK).alias("shares"))
-    own_share = F.pmod(F.xxhash64(*[f"target_{axis}" for axis in axes]), F.col("shares"))
+    own_share = F.pmod(F.xxhash64(*targets.columns), F.col("shares"))
     every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-    probes = _in_cells_reached(probes, axes, side, F.lit(radius)).join(shares, cell).withColumn("share", every_share)
-    targets = targets.join(shares, cell).withColumn("share", own_share)
+
+    def in_buckets(rows: DataFrame, share: Column) -> DataFrame:
+        shared = rows.join(shares, cell).withColumn("share", share)
+        return shared.withColumn("bucket", F.concat_ws(" ", *cell, "share")).drop("shares", "share")
+
+    probes = in_buckets(_in_cells_reached(probes, axes, side, F.lit(radius)), every_share).drop(*cell)
     return (
-        probes.join(targets, [*cell, "shares", "share"])
+        in_buckets(targets, own_share)
+        .join(probes.hint("merge"), "bucket")
         .withColumn("distance", _distance(axes, lambda axis: F.col(f"target_{axis}")))
         .where(F.col("distance") <= radius)
-        .drop(*cell, "shares", "share", *axes, *[f"target_{axis}" for axis in axes])
+        .drop(*axes, *_cell_columns(axes), *[f"target_{axis}" for axis in axes])
     )
 
 

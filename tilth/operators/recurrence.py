@@ -3,16 +3,9 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-import tilth
-
-# The few functions that run in Python workers travel with their task, so the package does not
-# have to be installed on the executors.
-cloudpickle.register_pickle_by_value(tilth)
-
 
 def carry_state(
     rows: DataFrame,

@@ -75,7 +75,8 @@ def find_runs(
             .drop("run")
         )
 
-    singles = rows.selectExpr("*", "second AS start", "second AS `end`", "1 AS length", f"{_block(block_days)} AS block")
+    block = _block(block_days)
+    singles = rows.selectExpr("*", "second AS start", "second AS `end`", "1 AS length", f"{block} AS block")
     runs = join_up(join_up(singles, [*keys, "block"]), keys)
     return runs.withColumns({"start_time": time_at("start"), "end_time": time_at("end")})
 
@@ -96,7 +97,8 @@ def join_periods(
     """Left join each period to its key's ``days`` whose ``date`` lies from ``first`` to ``last``.
 
     The join runs on key and block of days: a busy key spreads over its blocks, and a period meets
-    only the days near its own. A block without days gives one row with a null ``date``.
+    only the days near its own. A block without days gives one row with a null ``date``. The join
+    multiplies rows, so it is always shuffled: a broadcast would leave that to the periods' few splits.
     """
     blocks = F.sequence(day_block(first, block_days), day_block(last, block_days))
     pieces = periods.withColumn("block", F.explode(blocks))
@@ -104,7 +106,7 @@ def join_periods(
     days = days.withColumn("block", day_block("date", block_days)).withColumnsRenamed(day_keys)
     same_place = [F.col(name) == F.col(day_name) for name, day_name in day_keys.items()]
     within = F.col("date").between(F.col(first), F.col(last))
-    return pieces.join(days, [*same_place, within], "left").drop("block", *day_keys.values())
+    return pieces.join(days.hint("merge"), [*same_place, within], "left").drop("block", *day_keys.values())
 
 
 def with_next_event(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tilth.sources.partitioned import BY_SITE_BLOCK, PartitionedTable
 from tilth.sources.responses import ROW_ORIGIN, unpack, usable_responses, validate
 from tilth.sources.schemas import SECTIONS, Section
 from tilth.sources.tables import earlier_than, read_responses
-from tilth.workspace import materialise, new_folder, run_together, scratch_table
+from tilth.workspace import materialise, new_folder, run_together
 
 # A response's year is text from its body. Anything but four digits is filed under year -1, so no
 # body can choose a folder's name.
@@ -42,7 +42,7 @@ class YearArchive:
         """Replace every site's year for which ``validated`` holds the latest response so far.
 
         Runs may come in any order and may be repeated. ``validated`` is read several times, so it
-        should be a stored table.
+        should be materialised.
         """
         usable = usable_responses(validated)
         winners = materialise(self._winners(usable))
@@ -90,7 +90,7 @@ def year_archive_replace(
     """Archive the earlier responses, then the later ones, twice; return what the archive holds."""
     archive = YearArchive(spark, folder or new_folder(spark, "archive"))
     early = earlier_than("fetched_at", first_run_at)
-    with scratch_table(usable_responses(validate(read_responses(spark, data_dir)))) as usable:
-        for run in (early, ~early, ~early):
-            archive.store(usable.where(run))
+    usable = materialise(usable_responses(validate(read_responses(spark, data_dir))))
+    for run in (early, ~early, ~early):
+        archive.store(usable.where(run))
     return archive.contents()

@@ -15,7 +15,7 @@ from tilth.sources.responses import USABLE, rejected_responses, unpack, validate
 from tilth.sources.schemas import DAILY, HOURLY, SECTIONS, Section
 from tilth.sources.staging import ParquetStaging, Staging
 from tilth.sources.tables import read_responses
-from tilth.workspace import new_folder, run_together, scratch_table
+from tilth.workspace import materialise, new_folder, run_together
 
 log = logging.getLogger(__name__)
 
@@ -119,9 +119,9 @@ class Extract:
         return responses.join(self.ledger.claimed_by(batch), "response_id", "left_semi")
 
     def _load(self, batch: str, responses: DataFrame, writes: Sequence[str]) -> Counter:
-        with scratch_table(validate(responses)) as validated:
-            steps = [partial(self._write, name, validated, batch) for name in writes]
-            counts, *_ = run_together(self.spark, validated.groupBy("outcome").count().collect, *steps)
+        validated = materialise(validate(responses))
+        steps = [partial(self._write, name, validated, batch) for name in writes]
+        counts, *_ = run_together(self.spark, validated.groupBy("outcome").count().collect, *steps)
         return Counter(dict(counts))
 
     def _write(self, name: str, validated: DataFrame, batch: str) -> None:

@@ -59,9 +59,8 @@ class IncrementalDailyTable:
         unread = hourly.select("site_id", "time", *_VARIABLES, "ingested_at")
         if marks:
             unread = unread.where(later_than("ingested_at", marks[-1]))
-        (mark,), offered = run_together(
-            self.spark, unread.agg(F.max("ingested_at")).first, partial(materialise, staged_readings(unread, _VARIABLES))
-        )
+        read_latest = partial(materialise, staged_readings(unread, _VARIABLES))
+        (mark,), offered = run_together(self.spark, unread.agg(F.max("ingested_at")).first, read_latest)
         if mark is not None:
             self.readings.merge(offered, number)
             touched = offered.select(_DAY).distinct()

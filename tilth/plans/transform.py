@@ -43,7 +43,8 @@ def run_transform(
     state of it, and none is touched if it cannot be read.
     """
     check_schema(hourly, "hourly_data", INPUT_COLUMNS)
-    rows = latest_readings(hourly, *FEATURE_VARIABLES) if latest_only else typed_rows(hourly)
+    variables = FEATURE_VARIABLES if "daily" in tables else TOTALLED_VARIABLES
+    rows = latest_readings(hourly, *variables) if latest_only else typed_rows(hourly.select(*keys, "time", *variables))
     features = materialise(day_features(summarise_days(rows, keys), settings))
     builders = {
         "daily": daily_table,

@@ -1,10 +1,13 @@
 """Readings that cannot be right."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tilth.functions.numbers import DECIMALS
-from tilth.operators.readings import READING_KEY, read_readings
+from tilth.functions.clock import time_at
+from tilth.functions.numbers import exceeds
+from tilth.operators.readings import aggregate_copies, read_readings, timed_rows
 from tilth.operators.sequences import find_runs, with_adjacent_hours
+from tilth.sources.tables import read_hourly
 
 # For each rule: the variable that is reported, and the condition that breaks the rule.
 PLAUSIBILITY_RULES = {
@@ -16,37 +19,42 @@ PLAUSIBILITY_RULES = {
     "rain_above_precipitation": ("rain", "> precipitation"),
     "dew_above_temperature": ("dew_point_2m", "> temperature_2m"),
 }
-CHECKED_VARIABLES = ("temperature_2m", *[variable for variable, _ in PLAUSIBILITY_RULES.values()])
 
 
-def find_implausible(readings: DataFrame) -> DataFrame:
-    """One row for each reading and rule that it breaks. A null breaks none."""
+def find_implausible(hourly: DataFrame) -> DataFrame:
+    """One row for each reading in staging and rule that it breaks. A null breaks none.
+
+    The search for the latest copies carries only whether a copy is faulty. Values are fetched
+    afterwards, for the faulty ones alone.
+    """
     broken = {rule: f"({variable} {test})" for rule, (variable, test) in PLAUSIBILITY_RULES.items()}
+    faulty, copy = " OR ".join(broken.values()), ["site_id", "second", "ingested_at"]
+    current = aggregate_copies(
+        timed_rows(hourly).selectExpr("*", f"IF({faulty}, ingested_at, NULL) AS faulty_load"),
+        {"ingested_at": "max_by(faulty_load, ingested_at)"},
+    )
     values = [
         f"IF({broken[rule]}, double({variable}), NULL) AS {rule}" for rule, (variable, _) in PLAUSIBILITY_RULES.items()
     ]
     return (
-        readings.where(" OR ".join(broken.values()))
-        .selectExpr(*READING_KEY, *values)
-        .unpivot(list(READING_KEY), list(PLAUSIBILITY_RULES), "rule", "value")
+        timed_rows(hourly.where(faulty))
+        .selectExpr(*copy, *values)
+        .distinct()
+        .join(current.dropna(subset="ingested_at"), copy, "left_semi")
+        .unpivot(["site_id", time_at().alias("time")], list(PLAUSIBILITY_RULES), "rule", "value")
         .dropna(subset="value")
     )
 
 
 def find_temperature_faults(readings: DataFrame, spike_degrees: float = 8.0, stuck_hours: int = 6) -> DataFrame:
     """Single hours that jump away from both neighbours, and long runs of one unchanging value."""
-
-    def far_above(high: str, low: str) -> str:
-        # Rounding is slow, and the plain test settles nearly every row.
-        return f"({high} - {low} > {spike_degrees} AND round({high} - {low}, {DECIMALS}) > {spike_degrees})"
-
     value = "temperature_2m"
-    peak = f"{far_above(value, 'before')} AND {far_above(value, 'after')}"
-    trough = f"{far_above('before', value)} AND {far_above('after', value)}"
-    kind = f"CASE WHEN {peak} OR {trough} THEN 'spike' WHEN {value} IN (before, after) THEN 'stuck' END"
+    up, down = F.col(value) - F.col("before"), F.col(value) - F.col("after")
+    spike = (up * down > 0) & exceeds(F.least(F.abs(up), F.abs(down)), spike_degrees)
+    kind = F.when(spike, "spike").when((up == 0) | (down == 0), "stuck")
     suspects = (
         with_adjacent_hours(readings.select("site_id", "second", value).dropna(), value)
-        .selectExpr("site_id", "past_hour", "second", value, f"{kind} AS kind")
+        .select("site_id", "past_hour", "second", value, kind.alias("kind"))
         .dropna(subset="kind")
     )
     return (
@@ -58,7 +66,7 @@ def find_temperature_faults(readings: DataFrame, spike_degrees: float = 8.0, stu
 
 def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that are physically impossible or contradict themselves."""
-    return find_implausible(read_readings(spark, data_dir, *CHECKED_VARIABLES))
+    return find_implausible(read_hourly(spark, data_dir))
 
 
 def temperature_faults(spark: SparkSession, data_dir: str) -> DataFrame:

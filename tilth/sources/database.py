@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,17 +56,17 @@ class DatabaseStaging:
             self._execute(f'CREATE TABLE {_quoted(batches)} ("batch" VARCHAR(200) PRIMARY KEY)')
         if not self._scan(f'(SELECT * FROM {_quoted(batches)} WHERE "batch" = {_text(batch)}) noted').isEmpty():
             return
+        incoming = f"incoming_{uuid.uuid4().hex}"
         if self._exists(table):
             rows = conform(rows, self._scan(_quoted(table)))
+            columns = ", ".join(map(_quoted, rows.columns))
+            publish = f"INSERT INTO {_quoted(table)} ({columns}) SELECT {columns} FROM {_quoted(incoming)}"
         else:
-            self._write(table, rows.limit(0), "error")
-        incoming, columns = f"incoming_{uuid.uuid4().hex}", ", ".join(map(_quoted, rows.columns))
+            rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+            publish = rename.format(_quoted(incoming), _quoted(table))
         try:
             self._fill(incoming, rows)
-            self._execute(
-                f"INSERT INTO {_quoted(batches)} VALUES ({_text(batch)})",
-                f"INSERT INTO {_quoted(table)} ({columns}) SELECT {columns} FROM {_quoted(incoming)}",
-            )
+            self._execute(f"INSERT INTO {_quoted(batches)} VALUES ({_text(batch)})", publish)
         finally:
             if self._exists(incoming):
                 self._execute(f"DROP TABLE {_quoted(incoming)}")
@@ -73,18 +74,17 @@ class DatabaseStaging:
     def read(self, table: str) -> DataFrame:
         """All rows of a table, scanned in slices side by side; raises if there is no such table."""
         cuts = [_ranges("time", [_text(f"{year:04d}") for year in sorted(self.years)[1:]])]
-        columns = self._scan(_quoted(table)).columns
         # Cutting by time of ingestion as well spreads a site that is fetched again and again.
-        for column, literal in (("site_id", str), ("ingested_at", lambda moment: f"{{ts '{moment:%Y-%m-%d %H:%M:%S}'}}")):
-            if column in columns:
-                cuts.append(_ranges(column, [literal(value) for value in self._boundaries(table, column)]))
+        columns = [name for name in self._scan(_quoted(table)).columns if name in ("site_id", "ingested_at")]
+        if columns:
+            extremes = ", ".join(f'{end}("{name}") AS "{end}_{name}"' for name in columns for end in ("MIN", "MAX"))
+            found = self._scan(f"(SELECT {extremes} FROM {_quoted(table)}) extremes").first()
+            cuts += [_ranges(name, self._boundaries(found[f"MIN_{name}"], found[f"MAX_{name}"])) for name in columns]
         return self._scan(_quoted(table), [" AND ".join(parts) for parts in itertools.product(*cuts)])
 
-    def _boundaries(self, table: str, column: str) -> list:
-        extremes = f'MIN({_quoted(column)}) AS "low", MAX({_quoted(column)}) AS "high"'
-        low, high = self._scan(f"(SELECT {extremes} FROM {_quoted(table)}) extremes").first()
-        parts = round(self.connections**0.5)
-        return [] if low is None else [low + (high - low) * part // parts for part in range(1, parts)]
+    def _boundaries(self, low: int | datetime | None, high: int | datetime | None) -> list[str]:
+        parts = 1 if low is None else round(self.connections**0.5)
+        return [_literal(low + (high - low) * part // parts) for part in range(1, parts)]
 
     def _fill(self, table: str, rows: DataFrame) -> None:
         expected = rows.count()
@@ -112,11 +112,11 @@ class DatabaseStaging:
 
     @contextmanager
     def _transaction(self) -> Iterator:
-        """A connection opened the way Spark's own tasks open theirs, with the same jars and settings."""
-        sql = self.spark._jvm.org.apache.spark.sql
-        settings = self.spark._jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": "none"})
-        options = sql.execution.datasources.jdbc.JDBCOptions(settings)
-        connection = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        """A plain JDBC connection, for which the database's jar must be on ``--driver-class-path``."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
             yield connection
@@ -141,5 +141,9 @@ def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def _literal(value: int | datetime) -> str:
+    return f"{{ts '{value:%Y-%m-%d %H:%M:%S}'}}" if isinstance(value, datetime) else str(value)
+
+
 def _text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"

@@ -7,13 +7,19 @@ any join by distance: a thousand sites on one spot cost one lookup, not a millio
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tilth.functions.clock import day_block
 from tilth.functions.geo import AXES, arc_km, chord_km
 from tilth.functions.numbers import DECIMALS, settled
 from tilth.operators.neighbours import join_within, nearest_neighbours
 from tilth.operators.readings import day_temperatures, day_totals, read_days
-from tilth.operators.sequences import join_periods
-from tilth.operators.sites import located
+from tilth.operators.sites import located, with_known
 from tilth.sources.tables import read_plantings, read_sites
+from tilth.workspace import materialise
+
+# A gauge travels to the fields around it as one row for each stretch of this many days.
+GAUGE_BLOCK_DAYS = 32
+
+_COORDINATES = ["latitude", "longitude"]
 
 
 def find_nearest_sites(sites: DataFrame, count: int = 3, radius_km: float = 50.0) -> DataFrame:
@@ -38,9 +44,11 @@ def check_against_neighbours(
     A position's surroundings, its own sites included, are sorted once per date. A site's median
     without itself then follows from its own rank and the three values around the middle.
     """
-    positions, members = _positions(sites)
-    surroundings = join_within(
-        positions.selectExpr("position_id AS centre_id", *AXES), positions.drop("sites"), AXES, chord_km(radius_km)
+    positions = materialise(_positions(sites))
+    centres = positions.selectExpr("position_id AS centre_id", *AXES)
+    surroundings = join_within(centres, positions.drop("sites"), AXES, chord_km(radius_km))
+    contributions = sites.join(surroundings, _COORDINATES).selectExpr(
+        "site_id", "centre_id", "position_id = centre_id AS at_centre"
     )
     coldest_first = Window.partitionBy("centre_id", "date").orderBy("temperature", "site_id")
     everyone = coldest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -57,10 +65,10 @@ def check_against_neighbours(
     suspect = settled(F.abs(F.col("temperature") - F.col("neighbour_median"))) > max_difference
     return (
         day_temperatures(days)
-        .join(members.join(surroundings, "position_id"), "site_id")
+        .join(contributions.hint("merge"), "site_id")
         .withColumns({"rank": F.row_number().over(coldest_first), "neighbours": F.count("*").over(everyone) - 1})
         .withColumn("neighbour_median", median)
-        .where((F.col("position_id") == F.col("centre_id")) & (neighbours >= min_neighbours))
+        .where(F.col("at_centre") & (neighbours >= min_neighbours))
         .select("site_id", "date", "temperature", "neighbours", "neighbour_median", suspect.alias("suspect"))
     )
 
@@ -68,32 +76,41 @@ def check_against_neighbours(
 def interpolate_field_rain(
     plantings: DataFrame, sites: DataFrame, days: DataFrame, radius_km: float = 30.0
 ) -> DataFrame:
-    """The rain on each field from sowing through harvest, from nearby sites by inverse distance squared."""
-    positions, members = _positions(sites)
+    """The rain on each field from sowing through harvest, from nearby sites by inverse distance squared.
+
+    Fields far outnumber gauges, so the gauges' records are brought to the fields. A row for each
+    field, gauge and day then exists only inside the task that adds it up, and is never shuffled.
+    """
+    reach = chord_km(radius_km)
     fields = located(plantings.where("sown_on <= harvested_on")).select("planting_id", "sown_on", "harvested_on", *AXES)
-    gauges = join_within(fields, positions, AXES, chord_km(radius_km))
-    rain = (
-        day_totals(days)
-        .join(members, "site_id")
-        .groupBy("position_id", "date")
+    blocks = F.sequence(day_block("sown_on", GAUGE_BLOCK_DAYS), day_block("harvested_on", GAUGE_BLOCK_DAYS))
+    records = located(
+        with_known(day_totals(days), sites, *_COORDINATES)
+        .groupBy(*_COORDINATES, "date")
         .agg(F.sum("total_mm").alias("summed_mm"), F.count("*").alias("reporting"))
+        .groupBy(*_COORDINATES, day_block("date", GAUGE_BLOCK_DAYS).alias("block"))
+        .agg(F.collect_list(F.struct("date", "summed_mm", "reporting")).alias("record"))
     )
-    weight = 1 / F.greatest(arc_km("distance"), F.lit(1.0)) ** 2
     estimates = (
-        join_periods(gauges.withColumn("weight", weight), rain, ["position_id"], "sown_on", "harvested_on")
-        .where(F.col("date").isNotNull())
-        .repartition("planting_id")
-        .groupBy("planting_id", "date")
+        join_within(records, fields.withColumn("block", F.explode(blocks)), AXES, reach, keys=["block"])
+        .withColumn("weight", 1 / F.greatest(arc_km("distance"), F.lit(1.0)) ** 2)
+        .select("bucket", "planting_id", "sown_on", "harvested_on", "weight", F.inline("record"))
+        .where("date BETWEEN sown_on AND harvested_on")
+        .groupBy("bucket", "planting_id", "date")
         .agg(F.expr("sum(weight * summed_mm) / sum(weight * reporting) AS estimate"))
-        .groupBy("planting_id")
-        .agg(F.count("*").alias("estimated_days"), F.sum("estimate").alias("precipitation_mm"))
+        .select("planting_id", "estimate")
     )
-    nearby = gauges.groupBy("planting_id").agg(F.sum("sites").alias("nearby_sites"))
+    nearby = join_within(_positions(sites), fields, AXES, reach).select("planting_id", "sites")
     return (
-        fields.select("planting_id")
-        .join(nearby, "planting_id", "left")
-        .join(estimates, "planting_id", "left")
-        .fillna(0, ["nearby_sites", "estimated_days"])
+        fields.selectExpr("planting_id", "0L AS sites")
+        .unionByName(nearby)
+        .unionByName(estimates, allowMissingColumns=True)
+        .groupBy("planting_id")
+        .agg(
+            F.sum("sites").alias("nearby_sites"),
+            F.count("estimate").alias("estimated_days"),
+            F.sum("estimate").alias("precipitation_mm"),
+        )
     )
 
 
@@ -113,11 +130,6 @@ def field_rainfall_interpolation(spark: SparkSession, data_dir: str) -> DataFram
     return interpolate_field_rain(plantings, sites, read_days(spark, data_dir, "precipitation"))
 
 
-def _positions(sites: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct positions with their number of ``sites``, and each site's ``position_id``."""
-    coordinates = ["latitude", "longitude"]
-    positions = located(
-        sites.groupBy(coordinates).agg(F.min("site_id").alias("position_id"), F.count("*").alias("sites"))
-    )
-    members = sites.join(positions, coordinates).select("site_id", "position_id")
-    return positions.drop(*coordinates), members
+def _positions(sites: DataFrame) -> DataFrame:
+    """The distinct positions, each with its number of ``sites`` and their lowest id as ``position_id``."""
+    return located(sites.groupBy(_COORDINATES).agg(F.min("site_id").alias("position_id"), F.count("*").alias("sites")))

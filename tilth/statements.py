@@ -12,4 +12,5 @@ def load_statement(name: str) -> str:
 def expand(statement: str) -> str:
     """Put the shared subqueries of ``operators`` in place of ``$readings``, ``$days`` and the like."""
     template = Template(statement)
-    return template.substitute({part: f"({load_statement(f'operators/{part}')})" for part in template.get_identifiers()})
+    parts = {name: load_statement(f"operators/{name}") for name in template.get_identifiers()}
+    return template.substitute({name: f"({part})" for name, part in parts.items()})
