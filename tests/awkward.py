@@ -34,8 +34,20 @@ STRETCHES = [
     (date(1969, 10, 20), 76),
     (date(1970, 11, 20), 12),
 ]
-BAD_TIMES = [None, "", "n/a", "1969-02-30T01:00", "1969-11-01T24:00", "1969-11-01T01:00\n", " 1969-11-01T01:00",
-             "1969-11-01 01:00", "1969-11-1T01:00", "1969-11-01T01:00:00", "1969-11-01T01:00Z", "1969-11-01"]
+BAD_TIMES = [
+    None,
+    "",
+    "n/a",
+    "1969-02-30T01:00",
+    "1969-11-01T24:00",
+    "1969-11-01T01:00\n",
+    " 1969-11-01T01:00",
+    "1969-11-01 01:00",
+    "1969-11-1T01:00",
+    "1969-11-01T01:00:00",
+    "1969-11-01T01:00Z",
+    "1969-11-01",
+]
 NUMBER_TEXTS = [None, "", "n/a", "21,5", " 21.5 ", "-3", "1e1", ".5", "7d", "18.25"]
 CROPS = [
     {"crop_id": 1, "season_start_month": 6, "season_end_month": 11, "base_temperature": 10.0, "maturity_gdd": 300.0},
@@ -84,14 +96,17 @@ def _hourly_rows(chance: random.Random, site_id: int) -> list[dict]:
         for loaded in sorted({_load_time(chance) for _ in range(chance.choice([1, 1, 1, 2, 4]))}):
             for time in times:
                 values = {} if kind == "blank" else _values(chance, warmth, rainy, patchy=kind == "patchy")
-                rows.append(hour(site_id, time, loaded, **{**values, **({"temperature_2m": warmth} if kind == "stuck" else {})}))
+                if kind == "stuck":
+                    values["temperature_2m"] = warmth
+                rows.append(hour(site_id, time, loaded, **values))
             times = times[: chance.choice([5, 24])]
     return rows + [hour(site_id, time, **_values(chance, 40.0, True, False)) for time in BAD_TIMES]
 
 
 def _values(chance: random.Random, warmth: float, rainy: bool, patchy: bool) -> dict:
+    departure = chance.choices([0.0, 0.1, -0.3, 2.2, 8.0, 8.1, -12.0], [9, 9, 9, 9, 1, 1, 1])[0]
     values = {
-        "temperature_2m": round(warmth + chance.choices([0.0, 0.1, -0.3, 2.2, 8.0, 8.1, -12.0], [9, 9, 9, 9, 1, 1, 1])[0], 1),
+        "temperature_2m": round(warmth + departure, 1),
         "temperature_2m_unit": chance.choices(["°C", "°F", "K"], [30, 1, 1])[0],
         "dew_point_2m": warmth - 1,
         "relative_humidity_2m": chance.randint(-1, 102),
@@ -147,10 +162,10 @@ def _responses(chance: random.Random) -> list[dict]:
 
     def broken() -> str | dict | None:
         whole = sound()
-        return chance.choice(
-            [None, " \n", "null", "{ }", "[]", "<html>", '{"error": true}', json.dumps(whole)[:-9], json.dumps(whole) + "x",
-             {**whole, "daily": []}, {**whole, "hourly_units": None}, document([]), document(["a"], rain=[])]
-        )
+        unrelated = [None, " \n", "null", "{ }", "[]", "<html>", '{"error": true}']
+        damaged = [json.dumps(whole)[:-9], json.dumps(whole) + "x"]
+        lacking = [{**whole, "daily": []}, {**whole, "hourly_units": None}, document([]), document(["a"], rain=[])]
+        return chance.choice(unrelated + damaged + lacking)
 
     rows = []
     for number in range(300):
@@ -181,4 +196,5 @@ def _planting(chance: random.Random, number: int) -> dict:
         "harvested_on": sown + timedelta(days=chance.choice([-1, 0, 20, 90, 400])),
         "yield_t_ha": chance.uniform(0, 9),
     }
-    return {"planting_id": number, **{name: value for name, value in facts.items() if chance.random() > 0.05}}
+    known = {name: value for name, value in facts.items() if chance.random() > 0.05}
+    return {"planting_id": number, "area_ha": [2.5, 0.4, 30.0, 0.0, None][number % 5], **known}

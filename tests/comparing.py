@@ -29,7 +29,8 @@ def select(rest: str, data_dir: str) -> list[tuple]:
 def assert_matches_statement(result: DataFrame, statement: str, data_dir: str) -> int:
     """Check column names, types and rows against the statement; return the number of rows."""
     actual, expected = result.toArrow(), run_statement(statement, data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(_tuples(actual), _tuples(expected))
     return actual.num_rows
 

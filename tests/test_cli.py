@@ -32,13 +32,17 @@ def test_adopt_extract_and_transform_as_separate_steps(spark, tmp_path):
         f"transform --staging {tmp_path}/staging --warehouse {tmp_path} --per-site --latest-only"
         " --precipitation-divisor 1 --table-name seasonal Seasons"
     )
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/Seasons").select("site_id", "GDD", "precipitation"), [(1, 10.0, 5.0)])
+    seasons = spark.read.parquet(f"{tmp_path}/Seasons")
+    assert_same_rows(seasons.select("site_id", "GDD", "precipitation"), [(1, 10.0, 5.0)])
 
 
 def test_daily_run_from_json_files_and_a_job_on_its_staging(spark, tmp_path):
     (tmp_path / "landed" / "site_id=4").mkdir(parents=True)
     (tmp_path / "landed" / "site_id=4" / "1970.json").write_text(json.dumps(BODY))
-    tilth(f"daily --response-files {tmp_path}/landed --folder {tmp_path} --staging {tmp_path}/staging --warehouse {tmp_path}")
+    tilth(
+        f"daily --response-files {tmp_path}/landed --folder {tmp_path}"
+        f" --staging {tmp_path}/staging --warehouse {tmp_path}"
+    )
     assert_same_rows(spark.read.parquet(f"{tmp_path}/monthly"), [("1970", "7", 10.0, 0.5, None, None)])
     job = f"run stream_daily_features --data {tmp_path}/staging --folder {tmp_path}/live --output {tmp_path}/out"
     tilth(job)

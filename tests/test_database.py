@@ -81,6 +81,8 @@ def test_settings_come_from_the_session_and_are_never_shown(spark):
 def test_the_daily_run_works_from_database_to_database(spark, tmp_path, database):
     body = document(["1970-07-01T00:00", "1970-07-01T01:00"], temperature_2m=[10, 30], precipitation=[2, 3])
     warehouse = Warehouse(spark, "published", "jdbc", {"url": database.url})
+    landed = frame(spark, "archive_responses", [response(1, body)])
     for _ in range(2):
-        run_daily(frame(spark, "archive_responses", [response(1, body)]), Extract(spark, str(tmp_path), database), warehouse)
-    assert_same_rows(warehouse.read("seasonal").select("site_id", "year", "GDD", "precipitation"), [(1, "1970", 10.0, 0.5)])
+        run_daily(landed, Extract(spark, str(tmp_path), database), warehouse)
+    seasons = warehouse.read("seasonal").select("site_id", "year", "GDD", "precipitation")
+    assert_same_rows(seasons, [(1, "1970", 10.0, 0.5)])

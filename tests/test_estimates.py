@@ -34,7 +34,9 @@ def test_variable_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
     exact = {
         (name, year): values
         for name in QUANTILE_VARIABLES
-        for year, values in select(f"year(t), list({name}) FROM $staged WHERE year(t) + {name} IS NOT NULL GROUP BY 1", data_dir)
+        for year, values in select(
+            f"year(t), list({name}) FROM $staged WHERE year(t) + {name} IS NOT NULL GROUP BY 1", data_dir
+        )
     }
     estimates = defaultdict(list)
     for name, year, percent, count, estimate in sorted(rows_of(approx_variable_quantiles(spark, data_dir))):
@@ -86,7 +88,8 @@ def test_precipitation_index_follows_the_mean_ranks(spark, data_dir):
         rates = sorted(round(other[3], 9) for other in months if (other[0], other[2]) == (site_id, month))
         rank = np.mean([place for place, other in enumerate(rates, 1) if other == round(rate, 9)])
         probability = float((rank - 0.44) / (len(rates) + 0.12)) if len(rates) >= 3 else None
-        expected.append((site_id, year, month, rate, len(rates), probability, probability and NormalDist().inv_cdf(probability)))
+        score = probability and NormalDist().inv_cdf(probability)
+        expected.append((site_id, year, month, rate, len(rates), probability, score))
     assert any(row[-1] for row in expected)
     assert_same_rows(standardised_precipitation_index(spark, data_dir), expected)
 
@@ -132,6 +135,6 @@ def test_district_series_is_the_least_squares_solution(spark, data_dir):
         calendar, sites = sorted(set(days)), sorted(set(site_ids))
         design = np.hstack([np.equal.outer(days, calendar), np.equal.outer(site_ids, sites)]).astype(float)
         penalty = np.diag([0] * len(calendar) + [1] * len(sites))
-        levels = np.linalg.solve(design.T @ design + penalty, design.T @ temperatures)
-        expected += [(district_id, day, days.count(day), level + 273.15) for day, level in zip(calendar, levels.tolist())]
+        levels = np.linalg.solve(design.T @ design + penalty, design.T @ temperatures).tolist()
+        expected += [(district_id, day, days.count(day), level + 273.15) for day, level in zip(calendar, levels)]
     assert_same_rows(district_temperature_series(spark, data_dir), expected)

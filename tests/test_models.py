@@ -51,7 +51,8 @@ def test_solar_forecast_beats_repeating_the_day_before(readings, sample_dir):
 def test_rain_forecast_beats_the_usual_chance(readings, sample_dir):
     scored = forecast_rain(readings)
     found = rows_of(scored.predictions)
-    examples = consecutive_days("CAST(today.total_mm >= 1 AS INT)", "today.total_mm + eve.total_mm IS NOT NULL", sample_dir)
+    measured = "today.total_mm + eve.total_mm IS NOT NULL"
+    examples = consecutive_days("CAST(today.total_mm >= 1 AS INT)", measured, sample_dir)
     assert_same_rows([row[:3] for row in found], [row for row in examples if row[1].year >= 1970])
     wet, probability = np.array([row[2:] for row in found]).T
     usual = np.mean([row[2] for row in examples if row[1].year < 1970])
@@ -65,8 +66,9 @@ def test_a_forecast_uses_nothing_of_its_own_date_or_later(readings, forecast, co
     honest = forecast(readings).predictions
     cut = honest.groupBy("date").count().orderBy(F.desc("count"), "date").first().date
     weather = ("direct_radiation", "precipitation", "cloud_cover", "pressure_msl", "relative_humidity_2m")
-    altered = readings.withColumns({name: F.col(name) + F.when(F.col("date") >= cut, 40).otherwise(0) for name in weather})
-    until_cut = [rows.where(F.col("date") <= cut).select("site_id", "date", column) for rows in (honest, forecast(altered).predictions)]
+    change = F.when(F.col("date") >= cut, 40).otherwise(0)
+    altered = forecast(readings.withColumns({name: F.col(name) + change for name in weather})).predictions
+    until_cut = [rows.where(F.col("date") <= cut).select("site_id", "date", column) for rows in (honest, altered)]
     assert_same_rows(*until_cut)
 
 
@@ -100,7 +102,8 @@ def test_yield_model_beats_the_crop_mean_and_ignores_later_yields(farm, sample_d
 
 def test_yields_are_predicted_without_weather_harvest_date_or_a_history_of_the_crop(farm):
     plantings, crops, days = farm
-    sparse = plantings.where("crop_id != 1 OR year(sown_on) >= 1970").withColumn("harvested_on", F.lit(None).cast("date"))
+    unharvested = plantings.withColumn("harvested_on", F.lit(None).cast("date"))
+    sparse = unharvested.where("crop_id != 1 OR year(sown_on) >= 1970")
     predicted = [row[2] for row in rows_of(predict_yields(sparse, crops, days.limit(0)).predictions)]
     assert np.isfinite(predicted).all() and min(predicted) >= 0
 
@@ -108,7 +111,8 @@ def test_yields_are_predicted_without_weather_harvest_date_or_a_history_of_the_c
 def test_models_give_finite_values_on_awkward_tables(spark, awkward_dir):
     readings = read_readings(spark, awkward_dir)
     farm = read_plantings(spark, awkward_dir), read_crops(spark, awkward_dir), read_days(spark, awkward_dir)
-    for scored in (forecast_solar(readings), forecast_rain(readings), impute_soil_temperature(readings), predict_yields(*farm)):
+    results = [model(readings) for model in (forecast_solar, forecast_rain, impute_soil_temperature)]
+    for scored in (*results, predict_yields(*farm)):
         predicted = [row[-1] for row in rows_of(scored.predictions)]
         assert predicted and np.isfinite(predicted).all()
 
@@ -159,7 +163,8 @@ def test_zones_are_tight_settled_and_numbered_by_warmth(spark, data_root, scale)
 
 def zones_by_temperature(spark, temperatures: list[float]) -> list[int]:
     constant = {"relative_humidity_2m": 50, "precipitation": 0.1, "direct_radiation": 1.0}
-    rows = [hour(number, date(1969, 1, 1), temperature_2m=value, **constant) for number, value in enumerate(temperatures)]
+    day = date(1969, 1, 1)
+    rows = [hour(number, day, temperature_2m=value, **constant) for number, value in enumerate(temperatures)]
     return [row[-1] for row in sorted(rows_of(group_into_zones(readings_of(spark, rows))))]
 
 

@@ -51,7 +51,8 @@ def test_runs_do_not_depend_on_where_blocks_are_cut(spark, block_days):
 
 def test_each_period_meets_exactly_its_own_days(spark):
     calendar = dates(date(1969, 12, 20), 30)
-    periods = [(number, 1, calendar[first], calendar[last]) for number, (first, last) in enumerate([(0, 29), (11, 12), (5, 5)])]
+    spans = [(0, 29), (11, 12), (5, 5)]
+    periods = [(number, 1, calendar[first], calendar[last]) for number, (first, last) in enumerate(spans)]
     days = [(key, day) for key in (1, 2) for day in calendar[::2]]
     joined = join_periods(table(spark, "id key a b", periods), table(spark, "key date", days), ["key"], "a", "b", 4)
     assert_same_rows(joined.groupBy("id").agg(F.count("date")), [(0, 15), (1, 1), (2, 0)])
@@ -59,9 +60,12 @@ def test_each_period_meets_exactly_its_own_days(spark):
 
 def test_next_event_is_found_within_the_day_and_beyond(spark):
     chance = random.Random(2)
-    probes, events = ([(chance.randint(0, 3), START + timedelta(hours=chance.randint(0, 200))) for _ in range(60)] for _ in "ab")
+    moments = [(chance.randint(0, 3), START + timedelta(hours=chance.randint(0, 200))) for _ in range(120)]
+    probes, events = moments[:60], moments[60:]
     found = with_next_event(table(spark, "key time", probes), table(spark, "key time", events), ["key"], "time")
-    expected = [(key, time, min((at for of, at in events if of == key and at >= time), default=None)) for key, time in probes]
+    expected = [
+        (key, time, min((at for of, at in events if of == key and at >= time), default=None)) for key, time in probes
+    ]
     assert_same_rows(found, expected)
 
 
@@ -97,8 +101,10 @@ def test_nearest_neighbours_are_exact(spark, settings, dimensions, max_distance)
     expected = []
     for number, *position in points:
         others = sorted((round(math.dist(position, there), 13), other) for other, *there in points if other != number)
-        expected += [(number, place, other, far) for place, (far, other) in enumerate(others[:4], 1) if far <= max_distance]
-    assert_same_rows(nearest_neighbours(table(spark, f"id {' '.join(axes)}", points), "id", axes, 4, max_distance), expected)
+        nearest = enumerate(others[:4], 1)
+        expected += [(number, place, other, far) for place, (far, other) in nearest if far <= max_distance]
+    found = nearest_neighbours(table(spark, f"id {' '.join(axes)}", points), "id", axes, 4, max_distance)
+    assert_same_rows(found, expected)
 
 
 def test_fewer_points_than_asked_for_are_all_neighbours(spark):
@@ -117,8 +123,8 @@ def test_sharing_out_a_crowded_cell_loses_and_doubles_no_match(spark, monkeypatc
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     chain = random.Random(3).sample(range(300), 300)
     links = [*itertools.pairwise(chain), *[(2000, leaf) for leaf in range(1000, 1100)], (501, 500), (500, 501), (7, 7)]
-    expected = [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in [*range(1001, 1100), 2000]] + [(501, 500)]
-    assert_same_rows(connected_components(table(spark, "a b", links), "a", "b"), expected)
+    expected = [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in [*range(1001, 1100), 2000]]
+    assert_same_rows(connected_components(table(spark, "a b", links), "a", "b"), [*expected, (501, 500)])
 
 
 @pytest.mark.parametrize("max_cells", [10**6, 30])
@@ -127,7 +133,9 @@ def test_levels_are_the_least_squares_solution_by_either_solver(spark, max_cells
     spans = {1: [(0, 5), (3, 9), (8, 10), (0, 10), (12, 14)], 2: [(0, 4)], 3: [(0, 14), (0, 14), (0, 14)]}
     rows, expected = [], []
     for group, members in spans.items():
-        seen = [(member, day, chance.gauss(20 + member, 2)) for member, span in enumerate(members) for day in range(*span)]
+        seen = [
+            (member, day, chance.gauss(20 + member, 2)) for member, span in enumerate(members) for day in range(*span)
+        ]
         design = np.zeros((len(seen) + len(members), len(members) + len(calendar)))
         for index, (member, day, _) in enumerate(seen):
             design[index, [member, len(members) + day]] = 1
@@ -143,4 +151,5 @@ def test_levels_are_the_least_squares_solution_by_either_solver(spark, max_cells
 def test_a_lookup_joins_alike_whether_broadcast_or_salted(spark, max_broadcast_rows):
     rows, lookup = table(spark, "key id", [(number % 3, number) for number in range(9)]), [(0, 10), (0, 11), (1, 12)]
     joined = join_lookup(rows, table(spark, "key value", lookup), "key", "id", max_broadcast_rows)
-    assert_same_rows(joined, [(key, number, value) for number in range(9) for key, value in lookup if key == number % 3])
+    expected = [(key, number, value) for number in range(9) for key, value in lookup if key == number % 3]
+    assert_same_rows(joined, expected)

@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import date, datetime
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -24,7 +24,8 @@ def climate(site_id: int, mm_per_hour: float, years=range(1931, 1971)) -> list[d
             season = math.sin(month * math.pi / 6)
             rain = mm_per_hour * wetness * (1 + season / 2) * chance.gammavariate(6, 1 / 6)
             for clock, temperature in ((5, 12 + 5 * season), (14, 24 + 5 * season)):
-                rows.append(hour(site_id, datetime(year, month, 15, clock), temperature_2m=temperature, precipitation=rain))
+                time = datetime(year, month, 15, clock)
+                rows.append(hour(site_id, time, temperature_2m=temperature, precipitation=rain))
     return rows
 
 

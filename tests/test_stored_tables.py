@@ -20,7 +20,8 @@ LATER = LOADED + timedelta(days=1)
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = PartitionedTable(spark, f"{tmp_path}/table", {"id": "bigint", "text": "string"}, {"tens": "floor(id / 10)"})
+    schema = {"id": "bigint", "text": "string"}
+    stored = PartitionedTable(spark, f"{tmp_path}/table", schema, {"tens": "floor(id / 10)"})
     stored.upsert(entries(spark, (1, "a"), (2, "b"), (11, "c"), (-5, "d")), ["id"])
     return stored
 

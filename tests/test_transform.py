@@ -1,6 +1,6 @@
 """The warehouse tables, against figures worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -122,8 +122,11 @@ def test_repeated_rows_double_the_sums_unless_only_the_latest_count(publish, lat
 
 def test_settings_change_units_base_and_season(publish):
     settings = FeatureSettings(5.0, radiation_factor=0.0036, precipitation_divisor=1.0, season=Season(12, 7))
-    seasonal = publish(HOURS, settings=settings).read("seasonal").select("year", "GDD", "precipitation", "direct_radiation")
-    assert_same_rows(seasonal, [("1966", 30.0, 3.0, 2.16), ("1967", 17.0, 10.0, 1.8)])
+    seasonal = publish(HOURS, settings=settings).read("seasonal")
+    assert_same_rows(
+        seasonal.select("year", "GDD", "precipitation", "direct_radiation"),
+        [("1966", 30.0, 3.0, 2.16), ("1967", 17.0, 10.0, 1.8)],
+    )
 
 
 def test_a_run_leaves_nothing_of_the_one_before(publish):

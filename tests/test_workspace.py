@@ -9,8 +9,11 @@ from tilth.workspace import materialise, new_folder, run_together, shared_folder
 
 
 def session(master: str, configured: str | None) -> Mock:
-    return Mock(**{"conf.get.return_value": configured, "sparkContext.master": master,
-                   "sparkContext.getCheckpointDir.return_value": None})
+    spark = Mock()
+    spark.conf.get.return_value = configured
+    spark.sparkContext.master = master
+    spark.sparkContext.getCheckpointDir.return_value = None
+    return spark
 
 
 def test_the_configured_folder_is_used():

@@ -57,6 +57,11 @@ def hour_at(second: str = "second") -> Column:
     return F.expr(f"int(pmod({second}, {DAY_SECONDS}) DIV {HOUR_SECONDS})")
 
 
+def hour_bits(second: str = "second") -> Column:
+    """Aggregate: the hours of the day that occur in a group, as the bits of one number."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1), hour_at(second)))
+
+
 def day_block(date: ColumnLike, days: int) -> Column:
     """The number of the stretch of ``days`` calendar days that holds a date."""
     return F.floor(F.unix_date(date) / days)

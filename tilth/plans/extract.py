@@ -116,7 +116,10 @@ class Extract:
         return self.spark.read.parquet(self._quarantine)
 
     def _of_batch(self, responses: DataFrame, batch: str) -> DataFrame:
-        return responses.join(self.ledger.claimed_by(batch), "response_id", "left_semi")
+        """The responses of a batch. Their range of ids reaches the scan, which then skips old bodies."""
+        claimed = self.ledger.claimed_by(batch)
+        lowest, highest = claimed.agg(F.min("response_id"), F.max("response_id")).first()
+        return responses.where(F.col("response_id").between(lowest, highest)).join(claimed, "response_id", "left_semi")
 
     def _load(self, batch: str, responses: DataFrame, writes: Sequence[str]) -> Counter:
         validated = materialise(validate(responses))

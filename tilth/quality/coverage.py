@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.clock import DAY_HOURS, HOUR_SECONDS, hour_at, time_at
+from tilth.functions.clock import DAY_HOURS, HOUR_SECONDS, hour_bits, time_at
 from tilth.operators.readings import DAY_KEY, dated_rows, timed_rows
 from tilth.operators.sites import with_district
 from tilth.sources.tables import read_daily, read_hourly, read_sites
@@ -17,7 +17,7 @@ def hours_present(hourly: DataFrame) -> DataFrame:
 
     Repeats and the hours of a day collapse before the shuffle, which moves one number per day.
     """
-    return timed_rows(hourly).groupBy(DAY_KEY).agg(_hour_bits())
+    return timed_rows(hourly).groupBy(DAY_KEY).agg(hour_bits().alias("hour_bits"))
 
 
 def list_wanted_years(sites: DataFrame, hourly: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def reconcile_staging(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     hourly_loads = (
         timed_rows(hourly)
         .groupBy(*DAY_KEY, F.col("ingested_at").alias("hourly_load"), F.expr("pmod(second DIV 60, 60) AS minute"))
-        .agg(_hour_bits())
+        .agg(hour_bits().alias("hour_bits"))
     )
     daily_loads = dated_rows(daily).select(*DAY_KEY, F.col("ingested_at").alias("daily_load"))
     facets = ["hourly_load", "daily_load", "minute"]
@@ -149,10 +149,6 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_distinct_readings(read_hourly(spark, data_dir), read_sites(spark, data_dir))
 
 
-def _hour_bits() -> Column:
-    return F.bit_or(F.call_function("shiftleft", F.lit(1), hour_at())).alias("hour_bits")
-
-
 def _wanting(sites: DataFrame) -> DataFrame:
     return sites.where("first_year <= last_year")
 

@@ -1,11 +1,13 @@
 """Readings made easier to use: in common units, and with short holes filled."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.clock import HOUR_SECONDS, time_at
+from tilth.functions.numbers import floor_at_zero
 from tilth.functions.units import in_usual_unit
-from tilth.operators.readings import read_readings
+from tilth.operators.features import DEFAULT_SETTINGS, FeatureSettings
+from tilth.operators.readings import DAY_KEY, aggregate_copies, latest, read_readings, timed_rows
 from tilth.operators.sequences import in_overlapping_blocks
 from tilth.sources.tables import read_hourly
 
@@ -25,6 +27,37 @@ def harmonise_units(hourly: DataFrame) -> DataFrame:
     return hourly.select("site_id", "time", "ingested_at", *converted, unknown.alias("unknown_unit"))
 
 
+def measure_unit_mixups(hourly: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The site-months whose degree days or precipitation change when stated units are heeded.
+
+    The warehouse tables take every value as it is stated. Once converted, a value in an unknown
+    unit counts as missing.
+    """
+    variables = {"temperature_2m": "celsius", "precipitation": "mm"}
+    both = timed_rows(hourly).withColumns({usual: in_usual_unit(name) for name, usual in variables.items()})
+    affected = " OR ".join(f"{name} IS DISTINCT FROM {usual}" for name, usual in variables.items())
+
+    def degree_days_of(temperature: str) -> Column:
+        return floor_at_zero((F.max(temperature) + F.min(temperature)) / 2 - settings.base_temperature)
+
+    daily = {
+        "readings": F.count("*"),
+        "affected_readings": F.count_if(F.expr(affected)),
+        "stated_gdd": degree_days_of("temperature_2m"),
+        "converted_gdd": degree_days_of("celsius"),
+        "stated_precipitation": F.sum("precipitation") / settings.precipitation_divisor,
+        "converted_precipitation": F.sum("mm") / settings.precipitation_divisor,
+    }
+    return (
+        aggregate_copies(both, latest(*variables, *variables.values()))
+        .groupBy(DAY_KEY)
+        .agg(*[value.alias(name) for name, value in daily.items()])
+        .groupBy("site_id", F.year("date").alias("year"), F.month("date").alias("month"))
+        .agg(*[F.sum(name).alias(name) for name in daily])
+        .where("affected_readings > 0")
+    )
+
+
 def fill_gaps(readings: DataFrame, variable: str = "temperature_2m", max_span_hours: int = 7) -> DataFrame:
     """The known values, and a straight line over the clock hours between two that are close enough."""
     in_order = Window.partitionBy("site_id", "block").orderBy("second")
@@ -54,6 +87,11 @@ def unit_harmonised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return harmonise_units(read_hourly(spark, data_dir))
 
 
+def unit_mixup_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far loads in °F, inches or no unit distort each site's monthly degree days and rain."""
+    return measure_unit_mixups(read_hourly(spark, data_dir))
+
+
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's hourly temperature with holes of up to six hours interpolated."""
     return fill_gaps(read_readings(spark, data_dir, "temperature_2m"))

@@ -41,15 +41,10 @@ def check_against_neighbours(
 ) -> DataFrame:
     """Each site's daily temperature beside the median of all other sites within the radius.
 
-    A position's surroundings, its own sites included, are sorted once per date. A site's median
+    A neighbourhood, with the sites at its centre included, is sorted once per date. A site's median
     without itself then follows from its own rank and the three values around the middle.
     """
-    positions = materialise(_positions(sites))
-    centres = positions.selectExpr("position_id AS centre_id", *AXES)
-    surroundings = join_within(centres, positions.drop("sites"), AXES, chord_km(radius_km))
-    contributions = sites.join(surroundings, _COORDINATES).selectExpr(
-        "site_id", "centre_id", "position_id = centre_id AS at_centre"
-    )
+    members = sites.join(_neighbourhoods(sites, radius_km), _COORDINATES).select("site_id", "centre_id", "at_centre")
     coldest_first = Window.partitionBy("centre_id", "date").orderBy("temperature", "site_id")
     everyone = coldest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rank, neighbours = F.col("rank"), F.col("neighbours")
@@ -65,7 +60,7 @@ def check_against_neighbours(
     suspect = settled(F.abs(F.col("temperature") - F.col("neighbour_median"))) > max_difference
     return (
         day_temperatures(days)
-        .join(contributions.hint("merge"), "site_id")
+        .join(members.hint("merge"), "site_id")
         .withColumns({"rank": F.row_number().over(coldest_first), "neighbours": F.count("*").over(everyone) - 1})
         .withColumn("neighbour_median", median)
         .where(F.col("at_centre") & (neighbours >= min_neighbours))
@@ -130,6 +125,27 @@ def field_rainfall_interpolation(spark: SparkSession, data_dir: str) -> DataFram
     return interpolate_field_rain(plantings, sites, read_days(spark, data_dir, "precipitation"))
 
 
+def _neighbourhoods(sites: DataFrame, radius_km: float) -> DataFrame:
+    """The positions of each distinct neighbourhood, and whether they are ``at_centre`` of it.
+
+    Positions that have exactly the same positions within reach, as those of a tight crowd do, are
+    all at the centre of a single neighbourhood. They are told by a 128-bit fingerprint of that set.
+    """
+    positions, reach = materialise(_positions(sites).drop("sites")), chord_km(radius_km)
+    centres = positions.selectExpr("struct(*) AS centre", *AXES)
+    fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(half), "position_id")) for half in range(2)])
+    marked = materialise(
+        join_within(positions, centres, AXES, reach)
+        .groupBy("bucket", "centre")
+        .agg(fingerprint.alias("fingerprint"))
+        .select("centre.*", "fingerprint")
+    )
+    chosen = marked.groupBy(F.col("fingerprint").alias("central")).agg(
+        F.min("position_id").alias("centre_id"), *[F.min_by(axis, "position_id").alias(axis) for axis in AXES]
+    )
+    return join_within(chosen, marked, AXES, reach).withColumn("at_centre", F.expr("fingerprint = central"))
+
+
 def _positions(sites: DataFrame) -> DataFrame:
     """The distinct positions, each with its number of ``sites`` and their lowest id as ``position_id``."""
     return located(sites.groupBy(_COORDINATES).agg(F.min("site_id").alias("position_id"), F.count("*").alias("sites")))
