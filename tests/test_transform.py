@@ -129,6 +129,13 @@ def test_settings_change_units_base_and_season(publish):
     )
 
 
+@pytest.mark.parametrize("usual_units, expected", [(False, (58.0, 0.1)), (True, (10.0, 2.54))])
+def test_stated_units_are_heeded_only_on_request(publish, usual_units, expected):
+    stated = {"temperature_2m": 68.0, "temperature_2m_unit": "°F", "precipitation": 1.0, "precipitation_unit": "inch"}
+    warehouse = publish([hour(1, "1967-07-01T00:00", **stated)], settings=FeatureSettings(usual_units=usual_units))
+    assert_same_rows(warehouse.read("monthly").select("GDD", "precipitation"), [expected])
+
+
 def test_a_run_leaves_nothing_of_the_one_before(publish):
     publish(HOURS)
     warehouse = publish(HOURS[3:5])

@@ -92,6 +92,7 @@ def _publishing(spark: SparkSession, options: argparse.Namespace) -> dict:
             options.radiation_factor,
             options.precipitation_divisor,
             Season(*options.season),
+            options.usual_units,
         ),
     }
 
@@ -147,6 +148,7 @@ def _transform_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--table-name", nargs=2, action="append", default=[], metavar=("TABLE", "NAME"))
     parser.add_argument("--per-site", action="store_true", help="one series per site instead of one in all")
     parser.add_argument("--latest-only", action="store_true", help="count only the latest copy of each hour")
+    parser.add_argument("--usual-units", action="store_true", help="convert to °C, mm and km/h by the unit columns")
     for name in ("base_temperature", "heat_threshold", "radiation_factor", "precipitation_divisor"):
         default = getattr(DEFAULT_SETTINGS, name)
         parser.add_argument(f"--{name.replace('_', '-')}", type=float, default=default, help=f"default {default}")

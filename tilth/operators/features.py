@@ -57,7 +57,8 @@ class FeatureSettings:
 
     The default radiation factor is the one that turns a day's *mean* W/m² into MJ/m², but the
     tables apply it to the day's *sum*, which gives 24 times the energy. Set 0.0036 for MJ/m².
-    The default precipitation divisor gives centimetres.
+    The default precipitation divisor gives centimetres. Staged values are taken as stated, unless
+    ``usual_units`` asks to convert temperature, precipitation and wind speed by their unit columns.
     """
 
     base_temperature: float = BASE_TEMPERATURE
@@ -65,6 +66,7 @@ class FeatureSettings:
     radiation_factor: float = 0.0864
     precipitation_divisor: float = 10.0
     season: Season = GROWING_SEASON
+    usual_units: bool = False
 
 
 DEFAULT_SETTINGS = FeatureSettings()

@@ -18,7 +18,7 @@ from tilth.operators.features import (
     monthly_table,
     seasonal_table,
 )
-from tilth.operators.readings import BY_SITE, latest_readings, read_days, summarise_days, typed_rows
+from tilth.operators.readings import BY_SITE, in_usual_units, latest_readings, read_days, summarise_days, typed_rows
 from tilth.sources.schemas import check_schema
 from tilth.sources.tables import earlier_than, read_hourly
 from tilth.sources.warehouse import Warehouse
@@ -43,6 +43,7 @@ def run_transform(
     state of it, and none is touched if it cannot be read.
     """
     check_schema(hourly, "hourly_data", INPUT_COLUMNS)
+    hourly = in_usual_units(hourly) if settings.usual_units else hourly
     variables = FEATURE_VARIABLES if "daily" in tables else TOTALLED_VARIABLES
     rows = latest_readings(hourly, *variables) if latest_only else typed_rows(hourly.select(*keys, "time", *variables))
     features = materialise(day_features(summarise_days(rows, keys), settings))
