@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, to show that no result depends on the session's zone.

@@ -12,3 +12,15 @@ def scanned_files(rows: DataFrame) -> int:
     """How many files are opened for a plain scan."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+
+
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """How many rows each shuffle of a plan moves. Adaptive execution must be off."""
+    rows.collect()
+    counts, pending = [], [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+    return counts

@@ -65,7 +65,7 @@ def test_rain_forecast_beats_the_usual_chance(readings, sample_dir):
 def test_a_forecast_uses_nothing_of_its_own_date_or_later(readings, forecast, column):
     honest = forecast(readings).predictions
     cut = honest.groupBy("date").count().orderBy(F.desc("count"), "date").first().date
-    weather = ("direct_radiation", "precipitation", "cloud_cover", "pressure_msl", "relative_humidity_2m")
+    weather = ("radiation", "direct_radiation", "precipitation", "cloud_cover", "pressure_msl", "relative_humidity_2m")
     change = F.when(F.col("date") >= cut, 40).otherwise(0)
     altered = forecast(readings.withColumns({name: F.col(name) + change for name in weather})).predictions
     until_cut = [rows.where(F.col("date") <= cut).select("site_id", "date", column) for rows in (honest, altered)]

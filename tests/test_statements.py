@@ -1,8 +1,11 @@
 """Every job that has a SQL statement must return exactly what the statement says."""
 
+import re
+
 import pytest
 
 from tests.comparing import assert_matches_statement
+from tests.plans import physical_plan
 from tilth.catalogue import find_jobs
 
 JOBS = find_jobs()
@@ -17,8 +20,9 @@ def test_job_matches_its_statement(spark, request, name, tables):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
+def test_job_joins_only_on_keys_and_copes_with_empty_tables(spark, empty_dir, name):
     result = JOBS[name].run(spark, empty_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin", physical_plan(result))
     if name in STATED:
         assert_matches_statement(result, JOBS[name].statement, empty_dir)
     else:

@@ -35,7 +35,7 @@ class ShiftTest:
 
     min_hours: int = 22
     min_neighbours: int = 2
-    min_days: int = 14
+    min_days: int = 7
     min_degrees: float = 0.5
     min_score: float = 6.5
 

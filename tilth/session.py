@@ -5,6 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 PREFERRED_SETTINGS = {
+    # A staged row takes about 11 bytes in Parquet, so splits of the usual size would hold too many.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
     # One site can own a large share of a join's rows; split it even at the price of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # No load is ever too late, so stream state never expires and belongs on disk.

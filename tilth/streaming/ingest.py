@@ -38,7 +38,7 @@ class LatestReadings(LiveTable):
         return CurrentReadings(self.spark, f"{self.folder}/readings")
 
     def changes(self) -> DataFrame:
-        return self.source(HOURLY.table)
+        return self.source(HOURLY.table).drop(*HOURLY.unit_columns.values())
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         self.current.merge(staged_readings(changes), batch)
