@@ -58,12 +58,11 @@ def palmer_index(
     step = partial(_water_step, capacity=capacity_mm)
     flows = materialise(carry_state(months, "site_id", "position", step, ["precipitation_mm", "demand_mm"], _FLOWS))
     anomalies = materialise(_with_z_index(flows).drop(*_FLOWS))
-    first_pass = materialise(_track_spells(anomalies.join(_duration_factors(anomalies), _POOL)))
-    backwards = _track_spells(_rescaled(first_pass)).withColumn("position", -F.col("position"))
-    settled = carry_state(
-        backwards, "site_id", "position", _settle_step, ["wet", "dry", "provisional", "verdict"], ["pdsi", "side"]
-    )
-    return settled.select(
+    trial = _severity(anomalies.join(_duration_factors(anomalies), _POOL))
+    index = _severity(_stretched(trial, "z_index").drop("pdsi"))
+    # Stretched Z can end a spell months sooner or later, so the percentiles jump, and stretching it
+    # again need not settle. What is left is taken out of the index itself.
+    return _stretched(index, "pdsi").select(
         "site_id",
         "year",
         "month",
@@ -158,21 +157,31 @@ def _duration_factors(anomalies: DataFrame) -> DataFrame:
     return extremes.groupBy(_POOL).agg(*factors)
 
 
-def _track_spells(anomalies: DataFrame) -> DataFrame:
+def _severity(anomalies: DataFrame) -> DataFrame:
+    """Add ``pdsi``: spells are tracked forwards in time, and undecided months then settled backwards."""
     inputs = ["z_index", "wet_slope", "wet_intercept", "dry_slope", "dry_intercept"]
-    return carry_state(anomalies, "site_id", "position", _spell_step, inputs, _SPELLS)
+    tracked = carry_state(anomalies, "site_id", "position", _spell_step, inputs, _SPELLS)
+    settled = carry_state(
+        tracked.withColumn("countdown", -F.col("position")),
+        "site_id",
+        "countdown",
+        _settle_step,
+        ["wet", "dry", "provisional", "verdict"],
+        ["pdsi", "side"],
+    )
+    return materialise(settled.select(*anomalies.columns, "pdsi"))
 
 
-def _rescaled(tracked: DataFrame) -> DataFrame:
-    """Stretch wet and dry Z so that each pool's outer percentiles fall on the extremes of the scale.
+def _stretched(index: DataFrame, column: str) -> DataFrame:
+    """Stretch a column's wet and dry side by what would put the pool's outer percentiles of ``pdsi`` at ±4.
 
     A pool that never had a spell of a kind has nothing to stretch on that side.
     """
-    tails = F.percentile_approx("provisional", [EXTREME_SHARE, 1 - EXTREME_SHARE])
-    reach = F.when(F.col("z_index") < 0, -F.col("tails")[0]).otherwise(F.col("tails")[1])
+    tails = F.percentile_approx("pdsi", [EXTREME_SHARE, 1 - EXTREME_SHARE])
+    reach = F.when(F.col(column) < 0, -F.col("tails")[0]).otherwise(F.col("tails")[1])
     stretch = F.when(reach >= ESTABLISHED, EXTREME / reach).otherwise(1.0)
-    scaled = tracked.join(tracked.groupBy(_POOL).agg(tails.alias("tails")), _POOL)
-    return scaled.withColumn("z_index", stretch * F.col("z_index")).drop("tails", *_SPELLS)
+    scaled = index.join(index.groupBy(_POOL).agg(tails.alias("tails")), _POOL)
+    return scaled.withColumn(column, stretch * F.col(column)).drop("tails")
 
 
 def _water_step(last: tuple | None, rain: float, demand: float, capacity: float) -> tuple:
