@@ -177,7 +177,8 @@ def _stretched(index: DataFrame, column: str) -> DataFrame:
 
     A pool that never had a spell of a kind has nothing to stretch on that side.
     """
-    tails = F.percentile_approx("pdsi", [EXTREME_SHARE, 1 - EXTREME_SHARE])
+    # Spark keeps a count for each distinct value, so rounding bounds that list in a pool of any size.
+    tails = F.percentile(F.round("pdsi", 2), [EXTREME_SHARE, 1 - EXTREME_SHARE])
     reach = F.when(F.col(column) < 0, -F.col("tails")[0]).otherwise(F.col("tails")[1])
     stretch = F.when(reach >= ESTABLISHED, EXTREME / reach).otherwise(1.0)
     scaled = index.join(index.groupBy(_POOL).agg(tails.alias("tails")), _POOL)
