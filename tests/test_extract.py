@@ -1,6 +1,7 @@
 """The extract and its archive: every response once, whatever fails and however often it is offered."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -113,6 +114,18 @@ def test_a_refetched_year_replaces_only_itself_even_with_fewer_rows(spark, tmp_p
     assert scanned_files(archive.read(HOURLY, 1971)) == len(other_year) == 1
 
 
+def test_an_archive_run_that_wrote_one_section_is_completed_and_then_not_repeated(spark, tmp_path, monkeypatch):
+    archive, offered = YearArchive(spark, str(tmp_path)), validate(landed(spark, answer(1)))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setitem(archive.tables, DAILY, Mock(**{"merge.side_effect": OSError("power cut")}))
+        archive.store(offered)
+    archive.store(offered)
+    assert [archived(archive, section) for section in (HOURLY, DAILY)] == [[(1, "1970", 1, 2)], [(1, "1970", 1, 1)]]
+    stored = sorted(tmp_path.rglob("*"))
+    archive.store(offered)
+    assert sorted(tmp_path.rglob("*")) == stored
+
+
 def test_a_winner_without_daily_rows_clears_those_of_the_loser(spark, tmp_path):
     archive = YearArchive(spark, str(tmp_path))
     for rows in (answer(1), answer(2, days=[]), answer(1)):

@@ -7,6 +7,7 @@ import pytest
 from tests.building import hour, land
 from tests.plans import physical_plan, shuffled_rows
 from tilth.climate.temperature import heat_waves
+from tilth.crops.seasons import dry_spells
 from tilth.operators.readings import read_days
 from tilth.plans.staging import latest_copies
 from tilth.quality.repairs import unit_harmonised_readings
@@ -26,6 +27,11 @@ def test_times_are_parsed_once_and_days_are_hashed_not_sorted(spark, sample_dir)
     assert "Sort" not in plan and "Python" not in plan
 
 
+def test_a_season_is_cut_out_before_the_first_shuffle(spark, sample_dir):
+    before_any_shuffle = physical_plan(dry_spells(spark, sample_dir)).rpartition("Exchange")[2]
+    assert re.search(r"Filter .*month\(", before_any_shuffle)
+
+
 def test_converting_units_shuffles_nothing(spark, sample_dir):
     assert "Exchange" not in physical_plan(unit_harmonised_readings(spark, sample_dir))
 

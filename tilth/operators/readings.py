@@ -98,10 +98,12 @@ def aggregate_copies(rows: DataFrame, aggregates: Mapping[str, str]) -> DataFram
         rows.selectExpr("*", f"int(pmod(second, {span * HOUR_SECONDS}) DIV {HOUR_SECONDS}) AS slot")
         .groupBy("site_id", F.expr(f"second - slot * {HOUR_SECONDS} AS start"))
         .agg(F.expr("bit_or(shiftleft(1, slot)) AS occupied"), *map(per_slot, aggregates))
+        # Taken from the grouping key, the date lets a later filter on it move ahead of the shuffle.
+        .withColumn("date", date_at("start"))
         .selectExpr("*", f"explode(sequence(0, {span - 1})) AS slot")
         .where("getbit(occupied, slot) = 1")
-        .selectExpr("site_id", f"start + slot * {HOUR_SECONDS} AS second", *unpacked)
-        .withColumns(_calendar())
+        .selectExpr("site_id", f"start + slot * {HOUR_SECONDS} AS second", "date", *unpacked)
+        .withColumn("time", time_at())
     )
 
 

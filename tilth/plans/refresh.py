@@ -33,7 +33,9 @@ class IncrementalDailyTable:
     """Degree days, precipitation and drought index per site and date, kept under ``folder``.
 
     The current readings are stored beside the days, so a refresh reads only the new rows of
-    staging and the stored partitions that they touch.
+    staging and the stored partitions that they touch. New rows are those with a later
+    ``ingested_at`` than any read before. Where loads can be backdated, use a stream instead, which
+    goes by files.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: FeatureSettings = DEFAULT_SETTINGS):

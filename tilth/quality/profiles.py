@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.functions.clock import parse_time
+from tilth.functions.clock import time_at
 from tilth.functions.numbers import settled
 from tilth.operators.features import DEFAULT_SETTINGS, FeatureSettings
-from tilth.operators.readings import aggregate_copies, latest, timed_rows, typed_rows
+from tilth.operators.readings import READING_KEY, aggregate_copies, latest, timed_rows, typed_rows
 from tilth.sources.schemas import HOURLY, HOURLY_VARIABLES
 from tilth.sources.tables import read_hourly
 
@@ -35,26 +35,30 @@ def report_repeats(hourly: DataFrame) -> DataFrame:
     # Copies are compared by a 64-bit fingerprint, so 16 bytes per time are shuffled instead of two
     # whole rows. The hash skips nulls, hence the flags.
     fingerprint = F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in HOURLY_VARIABLES)})")
-    valid, copies = F.col("time").isNotNull(), F.col("copies")
+    staged = timed_rows(hourly.select(*READING_KEY, fingerprint.alias("fingerprint")))
+    counts = {
+        "distinct_times": "count(*)",
+        "repeated_times": "count_if(copies > 1)",
+        "surplus_rows": "sum(copies - 1)",
+        "conflicting_times": "count_if(low != high)",
+    }
     times = (
-        hourly.select("site_id", parse_time("time").alias("time"), fingerprint.alias("fingerprint"))
-        .groupBy("site_id", "time")
-        .agg(F.count("*").alias("copies"), (F.min("fingerprint") != F.max("fingerprint")).alias("conflicting"))
+        aggregate_copies(staged, {"copies": "count(*)", "low": "min(fingerprint)", "high": "max(fingerprint)"})
         .groupBy("site_id")
         .agg(
-            F.sum(F.when(valid, 0).otherwise(copies)).alias("invalid_time_rows"),
-            F.count("time").alias("distinct_times"),
-            F.count_if(valid & (copies > 1)).alias("repeated_times"),
-            F.sum(F.when(valid, copies - 1).otherwise(0)).alias("surplus_rows"),
-            F.count_if(valid & F.col("conflicting")).alias("conflicting_times"),
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
+            *[F.expr(call).alias(name) for name, call in counts.items()],
+            time_at(F.min("second")).alias("first_time"),
+            time_at(F.max("second")).alias("last_time"),
         )
     )
-    loads = hourly.groupBy("site_id").agg(
-        F.count("*").alias("staged_rows"), F.count_distinct("ingested_at").alias("loads")
+    invalid = "staged_rows - distinct_times - surplus_rows AS invalid_time_rows"
+    return (
+        hourly.groupBy("site_id")
+        .agg(F.count("*").alias("staged_rows"), F.count_distinct("ingested_at").alias("loads"))
+        .join(times, "site_id", "left")
+        .fillna(0, list(counts))
+        .selectExpr("site_id", "staged_rows", "loads", invalid, *counts, "first_time", "last_time")
     )
-    return loads.join(times, "site_id")
 
 
 def measure_inflation(hourly: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -91,8 +91,8 @@ def pool_stations(days: DataFrame, sites: DataFrame, cube_km: float) -> DataFram
 
 def fit_variogram(stations: DataFrame, radius_km: float) -> Variogram:
     """Least squares on the half squared differences between stations within the radius."""
-    others = stations.select(F.struct("month", "energy", "dates").alias("other"), *AXES)
-    couples = join_within(stations, others, AXES, radius_km).where("month = other.month AND distance > 0")
+    others = stations.select("month", F.struct("energy", "dates").alias("other"), *AXES)
+    couples = join_within(stations, others, AXES, radius_km, keys=["month"]).where("distance > 0")
     terms = [F.expr("(1 / dates + 1 / other.dates) / 2"), F.col("distance")]
     observed = F.expr("pow(energy - other.energy, 2) / 2")
     sums = couples.agg(*[F.zeroifnull(F.sum(term * factor)) for term in terms for factor in (*terms, observed)])
