@@ -29,8 +29,10 @@ def correlate_features(days: DataFrame, features: Sequence[str] = FEATURES, min_
         for a, b in combinations(sorted(features), 2)
     ]
     defined = (F.count("a") >= min_days) & varies("a") & varies("b")
+    # A site's days are brought together first, so that each is shuffled once and not once per couple.
     return (
-        days.select("site_id", F.inline(F.array(*couples)))
+        days.repartition("site_id")
+        .select("site_id", F.inline(F.array(*couples)))
         .groupBy("site_id", "variable_a", "variable_b")
         .agg(F.count("a").alias("days"), F.when(defined, correlation("a", "b")).alias("correlation"))
     )

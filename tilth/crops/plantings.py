@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tilth.crops.seasons import EXPOSURE_VARIABLES, exposure_totals
 from tilth.functions.agronomy import mid_temperature
 from tilth.functions.clock import day_block
-from tilth.functions.numbers import floor_at_zero, settled
+from tilth.functions.numbers import settled
 from tilth.operators.lookups import join_lookup
 from tilth.operators.projection import evaluate_once
 from tilth.operators.readings import read_days
@@ -46,23 +46,28 @@ def date_maturity(plantings: DataFrame, crops: DataFrame, days: DataFrame, horiz
     )
     sown = plantings.dropna(subset="sown_on").withColumn("stretch", day_block("sown_on", horizon_days))
 
-    def progress(maturity_date: Column, accumulated: Column, counted: Column) -> Column:
-        return F.struct(
-            maturity_date.alias("maturity_date"), accumulated.alias("accumulated_gdd"), counted.alias("counted_days")
-        )
-
-    def grow(so_far: Column, day: Column) -> Column:
-        counts = so_far["maturity_date"].isNull() & F.datediff(day["date"], "sown_on").between(0, horizon_days - 1)
-        total = so_far["accumulated_gdd"] + floor_at_zero(day["temperature"] - F.col("base_temperature"))
-        # Rounding is slow, so it waits until the sum is nearly there.
-        mature = (total + 1 >= F.col("maturity_gdd")) & (settled(total) >= F.col("maturity_gdd"))
-        grown = progress(F.when(mature, day["date"]), total, so_far["counted_days"] + 1)
-        return F.when(counts, grown).otherwise(so_far)
-
-    at_sowing = progress(F.lit(None).cast("date"), F.lit(0.0), F.lit(0).cast("bigint"))
-    outcome = F.coalesce(F.aggregate("days", at_sowing, grow), at_sowing)
-    matched = with_crop(sown, crops).join(stretches.hint("merge"), ["site_id", "stretch"], "left")
-    return evaluate_once(matched, outcome=outcome).select("planting_id", "outcome.*")
+    def progress(total: Column, counted: Column) -> Column:
+        return F.struct(total.alias("accumulated_gdd"), counted.alias("counted_days"))
+
+    def mature(so_far: Column) -> Column:
+        total, needed = so_far["accumulated_gdd"], F.col("maturity_gdd")
+        # Rounding is slow, so it is left to sums that are very close.
+        reached = F.when(F.abs(total - needed) < 1, settled(total)).otherwise(total) >= needed
+        return reached & (so_far["counted_days"] > 0)
+
+    def grow(so_far: Column, temperature: Column) -> Column:
+        gain = F.greatest(temperature - F.col("base_temperature"), F.lit(0.0))
+        grown = progress(so_far["accumulated_gdd"] + gain, so_far["counted_days"] + 1)
+        return F.when(mature(so_far), so_far).otherwise(grown)
+
+    at_sowing, outcome = progress(F.lit(0.0), F.lit(0).cast("bigint")), F.col("outcome")
+    followed = evaluate_once(
+        with_crop(sown, crops).join(stretches.hint("merge"), ["site_id", "stretch"], "left"),
+        days=F.filter("days", lambda day: F.datediff(day["date"], "sown_on").between(0, horizon_days - 1)),
+        outcome=F.coalesce(F.aggregate("days.temperature", at_sowing, grow), at_sowing),
+    )
+    last_counted = F.get("days.date", (outcome["counted_days"] - 1).cast("int"))
+    return followed.select("planting_id", F.when(mature(outcome), last_counted).alias("maturity_date"), "outcome.*")
 
 
 def planting_weather_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,8 +137,10 @@ def summarise_crop_seasons(days: DataFrame, crops: DataFrame) -> DataFrame:
     first, last = F.col("season_start_month"), F.col("season_end_month")
     months = F.transform(F.sequence(first, first + F.pmod(last - first, F.lit(12))), lambda month: (month - 1) % 12 + 1)
     crop_months = crops.drop("crop_name").withColumn("month", F.explode(months))
+    # A site's days are brought together first, so that each is shuffled once and not once per crop.
+    days = days.repartition("site_id").withColumn("month", F.month("date"))
     return (
-        join_lookup(days.withColumn("month", F.month("date")), crop_months, "month", spread_by="site_id")
+        join_lookup(days, crop_months, "month", spread_by="site_id")
         .groupBy("site_id", "crop_id", season_year("date", first).alias("season_year"))
         .agg(F.count("*").alias("days"), *exposure_totals())
     )

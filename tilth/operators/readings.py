@@ -46,7 +46,7 @@ DAY_AGGREGATES = {
 }
 
 # With more aggregates per group than this, updating them costs more than the smaller shuffle saves.
-MAX_SLOTS = 16
+MAX_SLOTS = 20
 
 
 def typed_rows(hourly: DataFrame) -> DataFrame:

@@ -165,7 +165,9 @@ def _present_stretches(days: DataFrame) -> DataFrame:
     """Each day's runs of set bits, as hour numbers from ``present_from`` to before ``present_until``."""
 
     def set_bits(bits: Column) -> Column:
-        return F.filter(F.sequence(F.lit(0), F.lit(DAY_HOURS)), lambda hour: F.getbit(bits, hour) == 1)
+        searched = F.filter(F.sequence(F.lit(0), F.lit(DAY_HOURS)), lambda hour: F.getbit(bits, hour) == 1)
+        # Nearly every day has a single run, whose one bit needs no search.
+        return F.when(F.bit_count(bits) == 1, F.array(F.bit_count(bits - 1))).otherwise(searched)
 
     now, before = F.col("hour_bits"), F.shiftleft("hour_bits", 1)
     rises, falls = now.bitwiseAND(F.bitwise_not(before)), before.bitwiseAND(F.bitwise_not(now))

@@ -20,8 +20,9 @@ def split_day_and_night(readings: DataFrame, sun_times: DataFrame) -> DataFrame:
     """Day and night temperatures, and the readings whose ``is_day`` flag says otherwise."""
     daylight = sun_times.select(*DAY_KEY, *[second_number(name).alias(name) for name in ("sunrise", "sunset")])
     daytime, temperature = F.expr("sunrise <= second AND second < sunset"), F.col("temperature_2m")
+    # Spark's estimate misses that readings are unpacked from arrays, and would have them broadcast.
     return (
-        readings.join(daylight.dropna(), DAY_KEY)
+        readings.join(daylight.dropna().hint("shuffle_hash"), DAY_KEY)
         .groupBy(DAY_KEY)
         .agg(
             F.count_if(daytime).alias("day_hours"),
