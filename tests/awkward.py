@@ -2,7 +2,7 @@
 
 Sites lie at a pole, across longitude 180 and on top of each other. Records cross New Year 1970,
 a leap day and a night on which some zones skip an hour. Some readings fall between the full hours,
-and a third of all hourly rows are copies of a single one.
+a few at the ends of the calendar, and a third of all hourly rows are copies of a single one.
 """
 
 import json
@@ -48,6 +48,7 @@ BAD_TIMES = [
     "1969-11-01T01:00Z",
     "1969-11-01",
 ]
+OUTERMOST = [(-(2**63), "0001-01-01T00:00"), (1, "1582-10-10T12:00"), (2**63 - 1, "9999-12-31T23:00")]
 NUMBER_TEXTS = [None, "", "n/a", "21,5", " 21.5 ", "-3", "1e1", ".5", "7d", "18.25"]
 CROPS = [
     {"crop_id": 1, "season_start_month": 6, "season_end_month": 11, "base_temperature": 10.0, "maturity_gdd": 300.0},
@@ -62,6 +63,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     staged = [entry["site_id"] for entry in SITES if entry["site_id"] != UNFETCHED] + [UNLISTED]
     hourly = [row for site_id in staged for row in _hourly_rows(chance, site_id)]
     hourly += [hour(98, time, temperature_2m=50.0) for time in BAD_TIMES]
+    hourly += [hour(site_id, time, **_values(chance, 38.0, True, False)) for site_id, time in OUTERMOST]
     hourly += [hourly[0]] * (len(hourly) // 2)
     chance.shuffle(hourly)
     return {

@@ -94,6 +94,12 @@ def test_unpacking_keeps_types_positions_and_units(spark):
     )
 
 
+def test_whole_numbers_keep_all_their_digits(spark):
+    bodies = [document(["a", "b"], cloud_cover=[2**53 + 1, other], rain=[0.1, 1e-7]) for other in (80, 80.0)]
+    found = unpack(validated(spark, *bodies), HOURLY).select("cloud_cover", "rain")
+    assert sorted(rows_of(found)) == sorted([(2**53 + 1, 0.1), (80, 1e-7)] * 2)
+
+
 def test_a_daily_section_needs_neither_times_nor_rows(spark):
     responses = validated(spark, {**SOUND, "daily": {"sunset": ["a", "b"]}}, {**SOUND, "daily": {}})
     assert_same_rows(unpack(responses, DAILY).select("time", "sunset"), [(None, "a"), (None, "b")])

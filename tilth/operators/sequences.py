@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.clock import DAY_SECONDS, HOUR_SECONDS, day_block, time_at
+from tilth.functions.clock import DAY_SECONDS, HOUR_SECONDS, day_block, second_number, time_at
 
 BLOCK_DAYS = 64
 
@@ -112,25 +112,30 @@ def join_periods(
 def with_next_event(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Add ``next_event``: the earliest ``time`` among the key's events that is not before the probe's.
 
-    Probes and events are sorted together one day at a time, never paired. A probe without a later
-    event on its own day takes the first one of the following days.
+    The distinct times of probes and events are sorted together one hour at a time, never paired. A
+    time without a later event in its own hour takes the first one of the following hours.
     """
-    keys = list(keys)
-    events = events.select(*keys, time).distinct().withColumn("event", F.col(time))
-    timeline = probes.unionByName(events, allowMissingColumns=True).withColumn("day", F.to_date(time))
-    later_days = Window.partitionBy(*keys).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    moment = [*keys, time]
+    timeline = (
+        probes.select(moment)
+        .unionByName(events.select(*moment, F.col(time).alias("event")), allowMissingColumns=True)
+        .groupBy(moment)
+        .agg(F.min("event").alias("event"))
+        .withColumn("hour", F.floor(second_number(time) / HOUR_SECONDS))
+    )
+    later_hours = Window.partitionBy(*keys).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     following = (
-        timeline.groupBy(*keys, "day")
+        timeline.groupBy(*keys, "hour")
         .agg(F.min("event").alias("event"))
-        .select(*keys, "day", F.min("event").over(later_days).alias("on_later_day"))
+        .select(*keys, "hour", F.min("event").over(later_hours).alias("in_later_hour"))
     )
-    rest_of_day = Window.partitionBy(*keys, "day").orderBy(F.desc(time))
-    return (
-        timeline.withColumn("on_same_day", F.min("event").over(rest_of_day))
-        .where(F.col("event").isNull())
-        .join(following, [*keys, "day"])
-        .select(*probes.columns, F.coalesce("on_same_day", "on_later_day").alias("next_event"))
+    rest_of_hour = Window.partitionBy(*keys, "hour").orderBy(F.desc(time))
+    next_events = (
+        timeline.withColumn("in_same_hour", F.min("event").over(rest_of_hour))
+        .join(following, [*keys, "hour"])
+        .select(*moment, F.coalesce("in_same_hour", "in_later_hour").alias("next_event"))
     )
+    return probes.join(next_events, moment).select(*probes.columns, "next_event")
 
 
 def _block(days: int, shift_hours: int = 0) -> str:
