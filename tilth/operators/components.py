@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilth.operators.lookups import join_spread
 from tilth.workspace import materialise
 
 
@@ -22,7 +23,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
 def _gather_larger(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the least of itself and its neighbours."""
     least = edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))
-    hooked = edges.withColumnRenamed("root", "via").join(least, "via", "left")
+    hooked = join_spread(edges.withColumnRenamed("root", "via"), least, ["via"], "node", "left")
     return hooked.select("node", F.coalesce("least", "via").alias("root"))
 
 

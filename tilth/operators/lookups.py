@@ -1,10 +1,13 @@
-"""Joins of a large table with a list of parameters on a key that has only a few values."""
+"""Joins and group totals on keys of which a single value may hold a large share of all rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
 SALTS = 256
+SHARES = 1024
 
 
 def join_lookup(
@@ -20,3 +23,35 @@ def join_lookup(
     salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(repeated, [key, "salt"]).drop("salt")
+
+
+def join_spread(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join of two large tables that cuts every key of ``rows`` into up to ``SHARES`` shares.
+
+    A row of ``table`` is repeated only for the shares that occur, so a rare key costs no copies.
+    ``rows`` is read twice, the first time for its keys alone.
+    """
+    shared = _with_share(rows, spread_by)
+    wanted = shared.select(*keys, "key_share").distinct().join(table, list(keys))
+    return shared.join(wanted, [*keys, "key_share"], how).drop("key_share")
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[Callable[..., Column], Column | str]
+) -> DataFrame:
+    """Add totals of its group to each row, as a window would, without bringing a group into one task.
+
+    Each total is a pair such as ``(F.sum, "weight")`` whose function can be applied again to its own
+    partial results. Keys must not be null. ``rows`` is read twice.
+    """
+    shared = _with_share(rows, spread_by)
+    parts = shared.groupBy(*keys, "key_share").agg(*(total(of).alias(name) for name, (total, of) in totals.items()))
+    group = Window.partitionBy(*keys)
+    whole = parts.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})
+    return shared.join(whole, [*keys, "key_share"]).drop("key_share")
+
+
+def _with_share(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("key_share", F.pmod(F.xxhash64(spread_by), F.lit(SHARES)).cast("int"))

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +40,16 @@ def build_session(name: str = "tilth", settings: Mapping[str, str] | None = None
 def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     """The session's settings whose names start with ``prefix``, without it."""
     return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session has not chosen itself."""
+    added = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)

@@ -8,6 +8,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tilth.session import using_settings
+from tilth.sources.files import hadoop_path
+
+# Once a table is written nothing reads the shuffles that made it, so their disk can be freed at once.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without one."""
@@ -38,6 +44,32 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Scratch:
+    """Compressed tables that last as long as a ``with`` block, in a new folder that is then removed.
+
+    Unlike a checkpoint, such a table can be read by column and has a known size. Whatever outlives
+    the block must be materialised inside it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, location = hadoop_path(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` now and return them as read back."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        with using_settings(self._spark, FREE_SHUFFLES):
+            rows.write.parquet(path, compression="zstd")
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side; wait for all, then raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
