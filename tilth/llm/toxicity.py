@@ -3,7 +3,7 @@
 Moderation confirms some toxic texts and says nothing about the rest. Taking the rest for clean would
 teach the model that most toxic text is clean. Instead, the loss on clean text is estimated as the loss
 on unlabelled text less the toxic share's part in it. That estimate can fall below zero only by
-overfitting, so whenever it does, the step is taken back uphill.
+overfitting, so it is kept non-negative: below zero it counts as its absolute value (Lu and others, 2020).
 """
 
 from collections.abc import Iterator
@@ -58,7 +58,7 @@ def fit_toxicity(
     max_confirmed: int = 5_000,
     max_unlabelled: int = 20_000,
     max_words: int = 2_048,
-    steps: int = 600,
+    steps: int = 400,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train from the doc_ids in ``confirmed`` and from ``docs``, of which the share ``prior`` is toxic.
@@ -79,7 +79,7 @@ def fit_toxicity(
     drawn = positive.union(draw_ids(docs.select("doc_id"), max_unlabelled, seed + 1).withColumn("confirmed", F.lit(False)))
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     examples = materialise(examples.select("confirmed", map_texts("text", lambda: distinct_words, "array<long>").alias("words")).distinct())
-    hashes = _telling_words(examples, max_words)
+    hashes, evidence = _telling_words(examples, max_words)
 
     @F.arrow_udf("array<int>")
     def features_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -88,40 +88,45 @@ def fit_toxicity(
 
     table = examples.select("confirmed", F.xxhash64("words").alias("key"), features_of("words").alias("features"))
     table = table.limit(max_confirmed + max_unlabelled).toArrow().sort_by([("confirmed", "ascending"), ("key", "ascending")])
-    weights, bias = train_positive_unlabelled(*_flat(table["features"]), table["confirmed"].to_numpy(), len(hashes), prior, steps)
+    weights, bias = train_positive_unlabelled(*_flat(table["features"]), table["confirmed"].to_numpy(), evidence, prior, steps)
     return ToxicityModel(hashes[weights > 0], weights[weights > 0], bias)
 
 
 def train_positive_unlabelled(
-    features: np.ndarray, offsets: np.ndarray, confirmed: np.ndarray, width: int, prior: float, steps: int
+    features: np.ndarray, offsets: np.ndarray, confirmed: np.ndarray, evidence: np.ndarray, prior: float, steps: int
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise the non-negative risk under the logistic loss, with a lasso penalty."""
+    """The weights and bias that minimise the non-negative risk under the logistic loss.
+
+    A lasso penalty falls with each word's ``evidence``, so that words which may be chance give way to clear ones.
+    """
+    width = len(evidence)
     model = {"weights": np.zeros(width), "bias": np.log([prior / (1 - prior)])}
     if confirmed.all() or not confirmed.any():
         return model["weights"], float(model["bias"][0])
     rows, optimiser = owners_of(offsets), Adam(model, 0.2, steps)
     as_toxic = prior * confirmed / confirmed.sum()
     as_clean = ~confirmed / (~confirmed).sum() - as_toxic
-    penalty = 0.1 * prior / confirmed.sum()
+    penalty = 0.1 * prior / confirmed.sum() * np.exp(MIN_EVIDENCE - evidence)
     for _ in range(steps):
         logits = np.bincount(rows, model["weights"][features], len(confirmed)) + model["bias"]
         scores = sigmoid(logits)
-        overfitted = as_clean @ np.logaddexp(0, logits) < 0
-        slopes = -as_clean * scores if overfitted else as_toxic * (scores - 1) + as_clean * scores
+        clean_risk = as_clean @ np.logaddexp(0, logits)
+        slopes = as_toxic * (scores - 1) + np.sign(clean_risk) * as_clean * scores
         optimiser.step({"weights": np.bincount(features, slopes[rows], width) + penalty, "bias": slopes.sum(keepdims=True)})
         np.maximum(model["weights"], 0, out=model["weights"])
     return model["weights"], float(model["bias"][0])
 
 
-def _telling_words(examples: DataFrame, limit: int) -> np.ndarray:
-    """The ascending hashes of the words whose excess in confirmed examples is the most standard deviations above chance."""
+def _telling_words(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending hashes of the clearest words, and their excess in confirmed examples in standard deviations."""
     share = examples.agg(F.avg(F.col("confirmed").cast("int"))).first()[0]
     if not share or share == 1:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0)
     words = examples.select("confirmed", F.explode("words").alias("word")).groupBy("word")
     evidence = (F.count_if("confirmed") - share * F.count("*")) / F.sqrt(F.count("*") * share * (1 - share))
     telling = words.agg(evidence.alias("evidence")).where(F.col("evidence") >= MIN_EVIDENCE)
-    return np.sort(telling.orderBy(F.desc("evidence"), "word").limit(limit).toArrow()["word"].to_numpy())
+    chosen = telling.orderBy(F.desc("evidence"), "word").limit(limit).toArrow().sort_by("word")
+    return chosen["word"].to_numpy(), chosen["evidence"].to_numpy()
 
 
 def _features(words: np.ndarray, offsets: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
