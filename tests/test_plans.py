@@ -1,18 +1,21 @@
 """The shapes of plan that the jobs rely on at scale."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import hour, land
+from tests.building import dates, days_of, frame, hour, land, site
 from tests.plans import physical_plan, shuffled_rows
 from tilth.climate.temperature import heat_waves
 from tilth.crops.seasons import dry_spells
 from tilth.operators.readings import read_days
+from tilth.operators.sequences import join_periods, with_period_days
 from tilth.plans.staging import latest_copies
 from tilth.quality.repairs import unit_harmonised_readings
 from tilth.sources.tables import read_hourly
-from tilth.spatial.neighbourhood import field_rainfall_interpolation
+from tilth.spatial.neighbourhood import check_against_neighbours, field_rainfall_interpolation
 
 
 def test_a_job_scans_staging_once_and_only_for_its_own_variables(spark, sample_dir):
@@ -47,3 +50,22 @@ def test_the_copies_of_an_hour_collapse_before_any_shuffle(spark, tmp_path, sett
     data_dir = land(tmp_path, hourly_data=[hour(1, "1969-07-01T12:00", rain=1.0)] * 5000)
     result = latest_copies(read_hourly(spark, data_dir)) if whole_rows else read_days(spark, data_dir, "rain")
     assert set(shuffled_rows(result)) == {1}
+
+
+def test_the_plantings_of_one_site_and_week_are_spread_over_all_tasks(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plantings = spark.range(40_000).selectExpr("id", "1L AS site_id", "DATE'1969-07-01' AS sown", "DATE'1969-07-02' AS cut")
+    days, period = days_of(spark, [hour(1, date(1969, 7, 1))]).select("site_id", "date"), (["site_id"], "sown", "cut")
+    for joined in (
+        join_periods(plantings, days, *period).where("date = sown"),
+        with_period_days(plantings, days, *period, spread_by="id").where("size(days) = 1"),
+    ):
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 40_000 and max(sizes) < 10_000 and "SortMergeJoin" in physical_plan(joined)
+
+
+def test_records_reach_their_neighbourhoods_packed(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    sites = frame(spark, "sites", [site(site_id, 10 + site_id / 20, 20.0) for site_id in range(30)])
+    rows = [hour(site_id, day, temperature_2m=20.0) for site_id in range(30) for day in dates(date(1970, 1, 1), 64)]
+    assert max(shuffled_rows(check_against_neighbours(days_of(spark, rows), sites))) <= len(rows)

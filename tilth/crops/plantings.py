@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tilth.crops.seasons import EXPOSURE_VARIABLES, exposure_totals
 from tilth.functions.agronomy import mid_temperature
-from tilth.functions.clock import day_block
 from tilth.functions.numbers import settled
 from tilth.operators.lookups import join_lookup
 from tilth.operators.projection import evaluate_once
 from tilth.operators.readings import read_days
-from tilth.operators.sequences import join_periods
+from tilth.operators.sequences import join_periods, with_period_days
 from tilth.sources.tables import read_crops, read_plantings
 
 
@@ -31,20 +30,9 @@ def sum_exposure(plantings: DataFrame, crops: DataFrame, days: DataFrame) -> Dat
 
 
 def date_maturity(plantings: DataFrame, crops: DataFrame, days: DataFrame, horizon_days: int = 180) -> DataFrame:
-    """The day within ``horizon_days`` of sowing on which each planting has its degree days.
-
-    A site's days are packed into overlapping stretches of twice the horizon, so one of them holds
-    any planting's whole period. A planting then needs one match, and no row per day is shuffled.
-    """
-    block = day_block("date", horizon_days)
-    stretches = (
-        days.select("site_id", "date", mid_temperature().alias("temperature"))
-        .dropna()
-        .withColumn("stretch", F.explode(F.array(block - 1, block)))
-        .groupBy("site_id", "stretch")
-        .agg(F.sort_array(F.collect_list(F.struct("date", "temperature"))).alias("days"))
-    )
-    sown = plantings.dropna(subset="sown_on").withColumn("stretch", day_block("sown_on", horizon_days))
+    """The day within ``horizon_days`` of sowing on which each planting has its degree days."""
+    warmth = days.select("site_id", "date", mid_temperature().alias("temperature")).dropna()
+    sown = with_crop(plantings.dropna(subset="sown_on"), crops).withColumn("last_day", F.date_add("sown_on", horizon_days - 1))
 
     def progress(total: Column, counted: Column) -> Column:
         return F.struct(total.alias("accumulated_gdd"), counted.alias("counted_days"))
@@ -62,8 +50,7 @@ def date_maturity(plantings: DataFrame, crops: DataFrame, days: DataFrame, horiz
 
     at_sowing, outcome = progress(F.lit(0.0), F.lit(0).cast("bigint")), F.col("outcome")
     followed = evaluate_once(
-        with_crop(sown, crops).join(stretches.hint("merge"), ["site_id", "stretch"], "left"),
-        days=F.filter("days", lambda day: F.datediff(day["date"], "sown_on").between(0, horizon_days - 1)),
+        with_period_days(sown, warmth, ["site_id"], "sown_on", "last_day", spread_by="planting_id"),
         outcome=F.coalesce(F.aggregate("days.temperature", at_sowing, grow), at_sowing),
     )
     last_counted = F.get("days.date", (outcome["counted_days"] - 1).cast("int"))

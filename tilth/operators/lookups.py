@@ -1,4 +1,4 @@
-"""Joins and group totals on keys of which a single value may hold a large share of all rows."""
+"""Joins and filters on keys of which a single value may hold a large share of all rows."""
 
 from collections.abc import Callable, Sequence
 
@@ -8,34 +8,69 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 SALTS = 256
 SHARES = 1024
+ROWS_PER_SHARE = 256
+MAX_LISTED_VALUES = 10_000
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join on ``key``. The lookup, of fixed-width columns, is counted and broadcast if small.
+    """An inner or left join on ``key``. The lookup, of fixed-width columns, is counted and broadcast if small.
 
     Otherwise a shuffle on so few key values would leave the work to a handful of tasks, so the
     rows are salted by ``spread_by`` and the lookup is repeated for every salt.
     """
     if lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        return rows.join(F.broadcast(lookup), key)
+        return rows.join(F.broadcast(lookup), key, how)
     salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [key, "salt"]).drop("salt")
+    return salted.join(repeated, [key, "salt"], how).drop("salt")
 
 
-def join_spread(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Inner or left join of two large tables that cuts every key of ``rows`` into up to ``SHARES`` shares.
+def share_out(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a further key, ``key_share``, that cuts the busy keys of ``rows`` into even shares.
 
-    A row of ``table`` is repeated only for the shares that occur, so a rare key costs no copies.
-    ``rows`` is read twice, the first time for its keys alone.
+    Keys are counted first, and only the rows of ``table`` with a busy key are repeated. A share is at least
+    the ``MAX_BROADCAST_ROWS``-th part of all rows, so there cannot be more busy keys than may be broadcast.
     """
-    shared = _with_share(rows, spread_by)
-    wanted = shared.select(*keys, "key_share").distinct().join(table, list(keys))
-    return shared.join(wanted, [*keys, "key_share"], how).drop("key_share")
+    counts = rows.groupBy(F.xxhash64(*keys).alias("busy_key")).count()
+    size = F.greatest(counts.agg(F.sum("count")).scalar() / MAX_BROADCAST_ROWS, F.lit(ROWS_PER_SHARE))
+    busy = counts.select("busy_key", F.ceil(F.col("count") / size).alias("key_shares")).where("key_shares > 1")
+    shares = F.coalesce("key_shares", F.lit(1))
+
+    def with_share(side: DataFrame, share: Column) -> DataFrame:
+        counted = side.withColumn("busy_key", F.xxhash64(*keys)).join(F.broadcast(busy), "busy_key", "left")
+        return counted.withColumn("key_share", share).drop("busy_key", "key_shares")
+
+    # Equal keys hash alike only if their types are equal.
+    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    return with_share(rows, F.pmod(F.xxhash64(spread_by), shares)), with_share(table, F.explode(F.sequence(F.lit(0), shares - 1)))
+
+
+def join_spread(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner") -> DataFrame:
+    """An inner or left join in which no task gets all ``rows`` of a busy key. Their keys are read once more for that."""
+    rows, table = share_out(rows, table, keys, spread_by)
+    return rows.join(table.hint("merge"), [*keys, "key_share"], how).drop("key_share")
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the ``rows`` that agree with a row of ``wanted``, by a filter that can skip files and pages.
+
+    The columns of ``wanted`` are whole numbers, never null, from the coarsest to the finest. The filter lists
+    the values of as many of them as have at most ``MAX_LISTED_VALUES`` combinations.
+    """
+    while wanted.columns:
+        found = wanted.distinct().limit(MAX_LISTED_VALUES + 1).collect()
+        if len(found) <= MAX_LISTED_VALUES:
+            listed = [f"{name} IN ({', '.join(map(str, set(values)))})" for name, values in zip(wanted.columns, zip(*found))]
+            return rows.where(" AND ".join(listed) or "false")
+        wanted = wanted.drop(wanted.columns[-1])
+    return rows
 
 
 def with_group_totals(

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.clock import DAY_SECONDS, HOUR_SECONDS, day_block, second_number, time_at
+from tilth.operators.lookups import join_spread, share_out
+from tilth.operators.projection import evaluate_once
 
 BLOCK_DAYS = 64
 
@@ -96,17 +98,46 @@ def join_periods(
 ) -> DataFrame:
     """Left join each period to its key's ``days`` whose ``date`` lies from ``first`` to ``last``.
 
-    The join runs on key and block of days: a busy key spreads over its blocks, and a period meets
-    only the days near its own. A block without days gives one row with a null ``date``. The join
+    The join runs on key and block of days, so a period meets only the days near its own, and a busy
+    block is shared out further. A block without days gives one row with a null ``date``. The join
     multiplies rows, so it is always shuffled: a broadcast would leave that to the periods' few splits.
     """
     blocks = F.sequence(day_block(first, block_days), day_block(last, block_days))
-    pieces = periods.withColumn("block", F.explode(blocks))
-    day_keys = {name: f"day_{name}" for name in (*keys, "block")}
-    days = days.withColumn("block", day_block("date", block_days)).withColumnsRenamed(day_keys)
+    pieces, days = share_out(
+        periods.withColumn("block", F.explode(blocks)),
+        days.withColumn("block", day_block("date", block_days)),
+        [*keys, "block"],
+        spread_by=F.xxhash64(*periods.columns),
+    )
+    day_keys = {name: f"day_{name}" for name in (*keys, "block", "key_share")}
     same_place = [F.col(name) == F.col(day_name) for name, day_name in day_keys.items()]
     within = F.col("date").between(F.col(first), F.col(last))
-    return pieces.join(days.hint("merge"), [*same_place, within], "left").drop("block", *day_keys.values())
+    joined = pieces.join(days.withColumnsRenamed(day_keys).hint("merge"), [*same_place, within], "left")
+    return joined.drop("block", "key_share", *day_keys.values())
+
+
+def with_period_days(
+    periods: DataFrame, days: DataFrame, keys: Sequence[str], first: str, last: str, spread_by: str, block_days: int = 128
+) -> DataFrame:
+    """Add ``days``: the key's rows of ``days`` from ``first`` to ``last``, as an array in order of ``date``.
+
+    Periods that begin and end in the same blocks of days take their part of one packed row, so no
+    row per period and day is ever shuffled. The array is null or empty where there are no days.
+    """
+    span = [*keys, "first_block", "last_block"]
+    placed = periods.withColumns({"first_block": day_block(first, block_days), "last_block": day_block(last, block_days)})
+    day = F.struct("date", *[name for name in days.columns if name not in (*keys, "date")])
+    blocks = days.groupBy(*keys, day_block("date", block_days).alias("block")).agg(F.collect_list(day).alias("days"))
+    packed = (
+        placed.select(span)
+        .distinct()
+        .withColumn("block", F.explode(F.sequence("first_block", "last_block")))
+        .join(blocks, [*keys, "block"])
+        .groupBy(span)
+        .agg(F.sort_array(F.flatten(F.collect_list("days"))).alias("days"))
+    )
+    own = F.filter("days", lambda day: day["date"].between(F.col(first), F.col(last)))
+    return evaluate_once(join_spread(placed, packed, span, spread_by, "left"), days=own).drop("first_block", "last_block")
 
 
 def with_next_event(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

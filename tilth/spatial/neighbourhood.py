@@ -16,8 +16,8 @@ from tilth.operators.sites import located, with_known
 from tilth.sources.tables import read_plantings, read_sites
 from tilth.workspace import materialise
 
-# A gauge travels to the fields around it as one row for each stretch of this many days.
-GAUGE_BLOCK_DAYS = 32
+# A site's record travels to the fields and sites around it as one row for each stretch of this many days.
+RECORD_BLOCK_DAYS = 32
 
 _COORDINATES = ["latitude", "longitude"]
 
@@ -41,11 +41,12 @@ def check_against_neighbours(
 ) -> DataFrame:
     """Each site's daily temperature beside the median of all other sites within the radius.
 
-    A neighbourhood, with the sites at its centre included, is sorted once per date. A site's median
-    without itself then follows from its own rank and the three values around the middle.
+    Records reach their neighbourhoods packed by block of days, and are unpacked only in the task that
+    sorts them. A neighbourhood, with the sites at its centre included, is sorted once per date. A site's
+    median without itself then follows from its own rank and the three values around the middle.
     """
     members = sites.join(_neighbourhoods(sites, radius_km), _COORDINATES).select("site_id", "centre_id", "at_centre")
-    coldest_first = Window.partitionBy("centre_id", "date").orderBy("temperature", "site_id")
+    coldest_first = Window.partitionBy("centre_id", "block", "date").orderBy("temperature", "site_id")
     everyone = coldest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rank, neighbours = F.col("rank"), F.col("neighbours")
     lower_middle = F.floor((neighbours + 1) / 2)
@@ -60,7 +61,12 @@ def check_against_neighbours(
     suspect = settled(F.abs(F.col("temperature") - F.col("neighbour_median"))) > max_difference
     return (
         day_temperatures(days)
+        .groupBy("site_id", day_block("date", RECORD_BLOCK_DAYS).alias("block"))
+        .agg(F.collect_list(F.struct("date", "temperature")).alias("record"))
+        .select("site_id", "block", "record.date", "record.temperature")
         .join(members.hint("merge"), "site_id")
+        .repartition("centre_id", "block")
+        .select("centre_id", "block", "site_id", "at_centre", F.inline(F.arrays_zip("date", "temperature")))
         .withColumns({"rank": F.row_number().over(coldest_first), "neighbours": F.count("*").over(everyone) - 1})
         .withColumn("neighbour_median", median)
         .where(F.col("at_centre") & (neighbours >= min_neighbours))
@@ -78,12 +84,12 @@ def interpolate_field_rain(
     """
     reach = chord_km(radius_km)
     fields = located(plantings.where("sown_on <= harvested_on")).select("planting_id", "sown_on", "harvested_on", *AXES)
-    blocks = F.sequence(day_block("sown_on", GAUGE_BLOCK_DAYS), day_block("harvested_on", GAUGE_BLOCK_DAYS))
+    blocks = F.sequence(day_block("sown_on", RECORD_BLOCK_DAYS), day_block("harvested_on", RECORD_BLOCK_DAYS))
     records = located(
         with_known(day_totals(days), sites, *_COORDINATES)
         .groupBy(*_COORDINATES, "date")
         .agg(F.sum("total_mm").alias("summed_mm"), F.count("*").alias("reporting"))
-        .groupBy(*_COORDINATES, day_block("date", GAUGE_BLOCK_DAYS).alias("block"))
+        .groupBy(*_COORDINATES, day_block("date", RECORD_BLOCK_DAYS).alias("block"))
         .agg(F.collect_list(F.struct("date", "summed_mm", "reporting")).alias("record"))
     )
     estimates = (
