@@ -7,12 +7,11 @@ import pytest
 
 from tests.building import document, frame, hour, land, response
 from tests.comparing import assert_same_rows, rows_of
-from tests.plans import scanned_files
 from tilth.plans.archive import YearArchive
 from tilth.plans.extract import WRITES, Extract, Ledger
 from tilth.plans.scheduled import adopt_staging, run_daily
 from tilth.sources.responses import validate
-from tilth.sources.schemas import DAILY, HOURLY
+from tilth.sources.schemas import DAILY, HOURLY, SchemaError
 from tilth.sources.staging import ParquetStaging
 from tilth.sources.tables import read_hourly
 from tilth.sources.warehouse import Warehouse
@@ -89,7 +88,7 @@ def test_a_failed_append_fails_the_run_and_the_transform_never_starts(spark, tmp
     extract = Extract(spark, str(tmp_path), FullDisk(spark, f"{tmp_path}/staging"))
     with pytest.raises(OSError):
         run_daily(landed(spark, answer(1)), extract, Warehouse(spark, f"{tmp_path}/warehouse"))
-    assert extract.ledger.writes_due(extract.ledger.batches()[-1]) == ["daily"]
+    assert extract.ledger.writes_due(extract.ledger.latest()) == ["daily"]
     assert not (tmp_path / "warehouse").exists()
 
 
@@ -106,18 +105,20 @@ def test_appends_take_the_types_of_adopted_staging(spark, tmp_path):
 def test_a_refetched_year_replaces_only_itself_even_with_fewer_rows(spark, tmp_path):
     archive = YearArchive(spark, str(tmp_path))
     archive.store(validate(landed(spark, answer(1, hours=5), answer(2, "1971"), answer(3, site_id=2))))
-    other_year = sorted((tmp_path / "hourly" / "archive_year=1971").rglob("*.parquet"))
+    other_year = sorted((tmp_path / "hourly").rglob("archive_year=1971/*.parquet"))
     outdated = answer(5, site_id=2, fetched_at=datetime(2020, 1, 1))
     archive.store(validate(landed(spark, answer(4, hours=1), outdated)))
     assert archived(archive, HOURLY) == [(1, "1970", 4, 1), (1, "1971", 2, 2), (2, "1970", 3, 2)]
-    assert sorted((tmp_path / "hourly" / "archive_year=1971").rglob("*.parquet")) == other_year
-    assert scanned_files(archive.read(HOURLY, 1971)) == len(other_year) == 1
+    assert sorted((tmp_path / "hourly").rglob("archive_year=1971/*.parquet")) == other_year
+    for path in tmp_path.rglob("archive_year=1970/*.parquet"):
+        path.write_bytes(b"damaged on purpose, to show that it is not opened")
+    assert archive.read(HOURLY, 1971).count() == 2
 
 
 def test_an_archive_run_that_wrote_one_section_is_completed_and_then_not_repeated(spark, tmp_path, monkeypatch):
     archive, offered = YearArchive(spark, str(tmp_path)), validate(landed(spark, answer(1)))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setitem(archive.tables, DAILY, Mock(**{"merge.side_effect": OSError("power cut")}))
+        patch.setitem(archive.tables, DAILY, Mock(**{"upsert.side_effect": OSError("power cut")}))
         archive.store(offered)
     archive.store(offered)
     assert [archived(archive, section) for section in (HOURLY, DAILY)] == [[(1, "1970", 1, 2)], [(1, "1970", 1, 1)]]
@@ -139,4 +140,29 @@ def test_a_body_cannot_choose_a_folder(spark, tmp_path):
     archive = YearArchive(spark, str(tmp_path))
     archive.store(validate(landed(spark, answer(1, "../../elsewhere"))))
     assert archived(archive, HOURLY) == [(1, "../../elsewhere", 1, 2)]
-    assert [path.name for path in (tmp_path / "hourly").iterdir() if path.is_dir()] == ["archive_year=-1"]
+    assert [path.name for path in (tmp_path / "hourly").rglob("archive_year=*")] == ["archive_year=-1"]
+
+
+def test_the_ledger_finds_its_latest_batch_among_any_number(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+    assert ledger.latest() is None
+    for number in range(1, 20):
+        ledger.note(f"{number:09d}-suffix", "claimed")
+        assert ledger.latest() == f"{number:09d}-suffix"
+
+
+def test_a_table_of_one_site_refuses_rows_of_several(spark, tmp_path):
+    staging, rows = ParquetStaging(spark, str(tmp_path)), frame(spark, "hourly_data", [hour(1, None), hour(2, None)])
+    staging.append(HOURLY.table, rows.drop("site_id", "ingested_at"), "first")
+    staging.append(HOURLY.table, rows.where("site_id = 1"), "second")
+    with pytest.raises(SchemaError, match="site_id"):
+        staging.append(HOURLY.table, rows, "third")
+
+
+def test_the_daily_run_works_on_a_file_system_that_only_spark_reaches(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.bucket.link./data", tmp_path.as_uri())
+    extract, warehouse = Extract(spark, "viewfs://bucket/data/work"), Warehouse(spark, "viewfs://bucket/data/tables")
+    for count in (1, 2):
+        run_daily(landed(spark, *map(answer, range(count))), extract, warehouse)
+    assert archived(extract.archive, HOURLY) == [(1, "1970", 1, 2)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/tables/seasonal").select("precipitation"), [(0.4,)])

@@ -1,18 +1,19 @@
-"""Tables that are merged into: partitions, current readings and the incremental daily table."""
+"""Tables that are merged into: keyed tables, current readings and the incremental daily table."""
 
-import shutil
+import random
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import LOADED, document, frame, hour, response
 from tests.comparing import assert_same_rows, rows_of
-from tests.plans import scanned_files
+from tilth.operators import lookups
 from tilth.plans.current import CurrentReadings, response_readings, staged_readings
 from tilth.plans.refresh import IncrementalDailyTable
 from tilth.plans.staging import archive_typed, latest_copies
-from tilth.sources import files
-from tilth.sources.partitioned import PartitionedTable
+from tilth.sources import files, keyed
+from tilth.sources.keyed import KeyedTable
 from tilth.sources.tables import read_hourly
 
 LATER = LOADED + timedelta(days=1)
@@ -21,34 +22,63 @@ LATER = LOADED + timedelta(days=1)
 @pytest.fixture
 def table(spark, tmp_path):
     schema = {"id": "bigint", "text": "string"}
-    stored = PartitionedTable(spark, f"{tmp_path}/table", schema, {"tens": "floor(id / 10)"})
-    stored.upsert(entries(spark, (1, "a"), (2, "b"), (11, "c"), (-5, "d")), ["id"])
+    stored = KeyedTable(spark, f"{tmp_path}/table", schema, ["id"], {"tens": "floor(id / 10)"})
+    stored.upsert(entries(spark, (1, "a"), (2, "b"), (11, "c"), (-5, "d")))
     return stored
 
 
 def entries(spark, *rows):
-    return spark.createDataFrame(list(rows), "id bigint, text string")
+    return spark.createDataFrame(list(rows), "id bigint, text string").coalesce(1)
 
 
-def test_a_merge_reads_and_rewrites_only_the_partitions_it_touches(spark, tmp_path, table):
-    untouched = list((tmp_path / "table" / "tens=1").iterdir())
-    changes = entries(spark, (2, "new"), (21, "e"))
-    assert scanned_files(table.read_around(changes)) == 1
-    table.upsert(changes, ["id"])
-    assert_same_rows(table.read(), [(1, "a"), (2, "new"), (11, "c"), (-5, "d"), (21, "e")])
-    assert list((tmp_path / "table" / "tens=1").iterdir()) == untouched
+def rows_written(folder, action) -> int:
+    before = set(folder.rglob("*.parquet"))
+    action()
+    after = set(folder.rglob("*.parquet"))
+    assert before <= after
+    return sum(pq.read_metadata(path).num_rows for path in after - before)
 
 
-def test_a_merge_that_dies_while_swapping_a_partition_loses_nothing(spark, tmp_path, table, monkeypatch):
-    def die_halfway(*_):
-        shutil.rmtree(tmp_path / "table" / "tens=0")
+@pytest.mark.parametrize("rewrite_share", [0, 100])
+def test_writes_and_removals_survive_both_kinds_of_compaction(spark, tmp_path, table, monkeypatch, rewrite_share):
+    monkeypatch.setattr(keyed, "MAX_DELTAS", 2)
+    monkeypatch.setattr(keyed, "REWRITE_SHARE", rewrite_share)
+    table.upsert(entries(spark, (2, "x"), (2, "y")), cleared=entries(spark, (11, None), (2, None)))
+    for number in range(4):
+        table.upsert(entries(spark, (21, str(number))))
+    assert_same_rows(table.read(), [(1, "a"), (2, "x"), (2, "y"), (-5, "d"), (21, "3")])
+    assert table.writes() == 6 and not list(tmp_path.rglob("delta=3"))
+
+
+def test_a_search_lists_keys_only_while_they_are_few(spark, table, monkeypatch):
+    wanted = entries(spark, (2, None), (3, None))
+    for limit, expected in ((2, [2]), (1, [1, 2]), (0, [1, 2, 11, -5])):
+        monkeypatch.setattr(lookups, "MAX_LISTED_VALUES", limit)
+        assert_same_rows(table.read_around(wanted, "tens", "id").select("id"), [(key,) for key in expected])
+
+
+def test_a_write_that_dies_while_noting_its_state_never_happened(spark, table, monkeypatch):
+    write_text = files.write_text
+
+    def die_halfway(session, path, text):
+        write_text(session, path, text[:9])
         raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(PartitionedTable, "_write", die_halfway)
-        table.upsert(entries(spark, (2, "new")), ["id"])
-    table.upsert(entries(spark, (3, "later")), ["id"])
-    assert_same_rows(table.read(), [(1, "a"), (2, "new"), (3, "later"), (11, "c"), (-5, "d")])
+        patch.setattr(files, "write_text", die_halfway)
+        table.upsert(entries(spark, (2, "lost")))
+    table.upsert(entries(spark, (3, "later")))
+    assert_same_rows(table.read(), [(1, "a"), (2, "b"), (3, "later"), (11, "c"), (-5, "d")])
+
+
+def test_one_late_row_writes_one_row_and_sparse_sites_add_no_folders(spark, tmp_path):
+    sites = random.Random(0).sample(range(2**62), 200)
+    current = CurrentReadings(spark, str(tmp_path), ["rain"])
+    current.merge(rain_readings(spark, [hour(site_id, date(year, 1, 1)) for site_id in sites for year in (1969, 1970)]), 0)
+    assert len({path.parent for path in tmp_path.rglob("*.parquet")}) == 2
+    late = rain_readings(spark, [hour(sites[0], date(1969, 1, 1), LATER, rain=1.0)])
+    assert rows_written(tmp_path, lambda: current.merge(late, 1)) == 1
+    assert rows_of(current.read().selectExpr("count(*)", "sum(rain)")) == [(400, 1.0)]
 
 
 def rain_readings(spark, rows: list[dict]):
@@ -93,7 +123,13 @@ def test_a_refresh_restates_old_days_and_one_without_new_rows_writes_nothing(spa
     stored = sorted(tmp_path.rglob("*"))
     assert daily.refresh(staging).where("refresh != 'kept' OR drought_index != previous_drought_index").isEmpty()
     assert sorted(tmp_path.rglob("*")) == stored
-    assert daily.marks() == [LOADED, LATER]
+
+
+def test_a_refresh_takes_in_backdated_loads_and_the_rest_of_a_load_that_stopped(spark, tmp_path):
+    daily = IncrementalDailyTable(spark, str(tmp_path))
+    daily.refresh(frame(spark, "hourly_data", FIRST_LOAD[:1] + SECOND_LOAD))
+    refreshed = daily.refresh(frame(spark, "hourly_data", FIRST_LOAD + FAR_SITE + SECOND_LOAD))
+    assert_same_rows(refreshed.select("site_id", "precipitation", "drought_index"), [row[:3] for row in REFRESHED])
 
 
 def test_a_refresh_that_dies_before_noting_its_progress_can_be_retried(spark, tmp_path, monkeypatch):
@@ -102,7 +138,7 @@ def test_a_refresh_that_dies_before_noting_its_progress_can_be_retried(spark, tm
     staging = frame(spark, "hourly_data", FIRST_LOAD + FAR_SITE + SECOND_LOAD)
 
     def failing_write(session, path, text=""):
-        if "read_through" in path:
+        if "/loads/" in path:
             raise OSError("power cut")
         write_text(session, path, text)
 

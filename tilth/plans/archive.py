@@ -7,8 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.sources import files
-from tilth.sources.partitioned import BY_SITE_BLOCK, PartitionedTable
+from tilth.sources.keyed import KeyedTable
 from tilth.sources.responses import ROW_ORIGIN, unpack, usable_responses, validate
 from tilth.sources.schemas import SECTIONS, Section
 from tilth.sources.tables import earlier_than, read_responses
@@ -16,11 +15,13 @@ from tilth.workspace import materialise, new_folder, run_together
 
 # A response's year is text from its body. Anything but four digits is filed under year -1, so no
 # body can choose a folder's name.
-_PARTITIONS = {"archive_year": r"IF(year RLIKE '\\A[0-9]{4}\\z', CAST(year AS int), -1)", **BY_SITE_BLOCK}
+_PARTITIONS = {"archive_year": r"IF(year RLIKE '\\A[0-9]{4}\\z', CAST(year AS int), -1)"}
+_KEYS = ("site_id", "year")
+_INDEX = {"site_id": "bigint", "year": "string", "fetched_at": "timestamp_ntz", "response_id": "bigint"}
 
 
 class YearArchive:
-    """A Parquet table for each of ``sections`` under ``folder``, partitioned by year and block of sites.
+    """A Parquet table for each of ``sections`` under ``folder``, partitioned by year.
 
     Beside the tables lies an index of the responses that were archived. It is added to only when
     all sections are written, so a run that stopped halfway is done again and a complete one is not.
@@ -31,8 +32,8 @@ class YearArchive:
         self.tables = {}
         for section in sections:
             schema = {**section.staging_schema, **ROW_ORIGIN, "year": "string"}
-            self.tables[section] = PartitionedTable(spark, f"{folder}/{section.name}", schema, _PARTITIONS)
-        self._index = f"{folder}/index"
+            self.tables[section] = KeyedTable(spark, f"{folder}/{section.name}", schema, _KEYS, _PARTITIONS)
+        self._index = KeyedTable(spark, f"{folder}/index", _INDEX, _KEYS)
 
     def read(self, section: Section, year: int | None = None) -> DataFrame:
         """A section's rows: all of them, or one year's without opening the other years' files."""
@@ -49,8 +50,9 @@ class YearArchive:
         if winners.isEmpty():
             return
         winning = usable.join(winners, "response_id", "left_semi")
-        run_together(self.spark, *[partial(self._replace, section, winners, winning) for section in self.tables])
-        winners.write.mode("append").parquet(self._index)
+        writes = [partial(table.upsert, unpack(winning, section, "year"), winners) for section, table in self.tables.items()]
+        run_together(self.spark, *writes)
+        self._index.upsert(winners)
 
     def contents(self) -> DataFrame:
         """What is stored for each site, year and section: its response, rows and range of times."""
@@ -64,11 +66,9 @@ class YearArchive:
 
     def _winners(self, usable: DataFrame) -> DataFrame:
         """The offered responses that are not archived yet and that nothing, offered or archived, outdates."""
-        offered = usable.select("site_id", "year", "fetched_at", "response_id")
-        rivals = offered.withColumn("archived", F.lit(False))
-        if files.exists(self.spark, self._index):
-            archived = self.spark.read.schema(offered.schema).parquet(self._index)
-            rivals = rivals.union(archived.withColumn("archived", F.lit(True)))
+        offered = usable.select(*_INDEX)
+        archived = self._index.read_around(offered, "site_id")
+        rivals = offered.withColumn("archived", F.lit(False)).union(archived.withColumn("archived", F.lit(True)))
         return (
             rivals.groupBy("site_id", "year")
             .agg(F.max(F.struct("fetched_at", "response_id", "archived")).alias("latest"))
@@ -76,13 +76,6 @@ class YearArchive:
             .select("site_id", "year", "latest.fetched_at", "latest.response_id")
         )
 
-    def _replace(self, section: Section, winners: DataFrame, winning: DataFrame) -> None:
-        def with_new_years(stored: DataFrame, replaced: DataFrame) -> DataFrame:
-            same = [stored["site_id"] == replaced["site_id"], stored["year"].eqNullSafe(replaced["year"])]
-            return stored.join(replaced, same, "left_anti").unionByName(unpack(winning, section, "year"))
-
-        self.tables[section].merge(winners, with_new_years)
-
 
 def year_archive_replace(
     spark: SparkSession, data_dir: str, folder: str | None = None, first_run_at: datetime = datetime(2025, 7, 4)

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tilth.functions.clock import time_at
 from tilth.operators.readings import READING_KEY, aggregate_copies, latest, timed_rows
-from tilth.sources.partitioned import BY_SITE_BLOCK, PartitionedTable
+from tilth.sources.keyed import KeyedTable
 from tilth.sources.responses import unpack, validate
 from tilth.sources.schemas import HOURLY, HOURLY_VARIABLES
 from tilth.sources.tables import read_hourly, read_responses
-from tilth.workspace import new_folder
+from tilth.workspace import materialise, new_folder
 
 
 class CurrentReadings:
-    """One row per site and time, with the chosen variables, by year and block of sites.
+    """One row per site and time, with the chosen variables, partitioned by year.
 
     Besides its reading, a row counts the ``copies`` it has seen and notes the ``last_batch`` that
     offered one, with what came of it. That note is what makes a replayed batch harmless.
@@ -25,48 +25,46 @@ class CurrentReadings:
         self.values = {**{name: HOURLY_VARIABLES[name] for name in variables}, "ingested_at": "timestamp_ntz"}
         notes = {"copies": "bigint", "last_batch": "bigint", "last_action": "string"}
         schema = {"site_id": "bigint", "time": "timestamp_ntz", **self.values, **notes}
-        self.table = PartitionedTable(spark, path, schema, {"year": "year(time)", **BY_SITE_BLOCK})
+        self.table = KeyedTable(spark, path, schema, READING_KEY, {"year": "year(time)"})
 
     def merge(self, readings: DataFrame, batch: int) -> None:
         """Offer at most one reading per site and time; it wins whole if it was ingested later.
 
-        Batch numbers must rise, except that a batch may be offered again.
+        Only the offered hours are written. Batch numbers must rise, except that a batch may be offered again.
         """
-        combine = self._combine if self.table.exists() else self._first_rows
         offered = readings.select(*READING_KEY, *self.values, "copies", F.lit(batch).alias("last_batch"))
-        self.table.merge(offered, combine)
+        if self.table.writes():
+            offered = materialise(offered)
+            self.table.upsert(self._changes(self.table.read_around(offered, "year", "site_id"), offered))
+        else:
+            self.table.upsert(offered.withColumn("last_action", F.lit("inserted")))
 
     def read(self) -> DataFrame:
         """The readings, as the analyses take them."""
         return _dated(self.table.read())
 
     def read_around(self, readings: DataFrame) -> DataFrame:
-        """The stored readings of the years and blocks of sites into which ``readings`` fall."""
-        return _dated(self.table.read_around(readings))
+        """At least the stored readings of the years and sites into which ``readings`` fall."""
+        return _dated(self.table.read_around(readings, "year", "site_id"))
 
     def actions(self, batch: int) -> DataFrame:
         """The readings with what the latest batch did: inserted, updated, stale or untouched."""
         action = F.when(F.col("last_batch") == batch, F.col("last_action")).otherwise("untouched")
         return self.table.read().select(*READING_KEY, *self.values, action.alias("action"))
 
-    @staticmethod
-    def _first_rows(_: DataFrame, offered: DataFrame) -> DataFrame:
-        return offered.withColumn("last_action", F.lit("inserted"))
-
-    def _combine(self, stored: DataFrame, offered: DataFrame) -> DataFrame:
+    def _changes(self, stored: DataFrame, offered: DataFrame) -> DataFrame:
         action = (
             F.when(F.col("old.last_batch").isNull(), "inserted")
-            .when(F.col("new.last_batch").isNull() | (F.col("new.last_batch") <= F.col("old.last_batch")), None)
             .when(F.col("new.ingested_at") > F.col("old.ingested_at"), "updated")
-            .otherwise("stale")
+            .when(F.col("new.last_batch") > F.col("old.last_batch"), "stale")
         )
-        both = stored.alias("old").join(offered.alias("new"), list(READING_KEY), "full").withColumn("action", action)
-        return both.selectExpr(
+        both = offered.alias("new").join(stored.alias("old"), list(READING_KEY), "left").withColumn("action", action)
+        return both.where("action IS NOT NULL").selectExpr(
             *READING_KEY,
-            *[f"IF(action IN ('inserted', 'updated'), new.{name}, old.{name}) AS {name}" for name in self.values],
-            "coalesce(old.copies, 0) + IF(action IS NULL, 0, new.copies) AS copies",
-            "greatest(old.last_batch, new.last_batch) AS last_batch",
-            "coalesce(action, old.last_action) AS last_action",
+            *[f"IF(action = 'stale', old.{name}, new.{name}) AS {name}" for name in self.values],
+            "coalesce(old.copies, 0) + new.copies AS copies",
+            "new.last_batch",
+            "action AS last_action",
         )
 
 

@@ -2,11 +2,12 @@
 
 import logging
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.plans.archive import YearArchive
@@ -33,21 +34,28 @@ class Ledger:
         self.spark = spark
         self.folder = folder
 
-    def batches(self) -> list[str]:
-        """All batches so far, oldest first."""
-        return files.list_names(self.spark, f"{self.folder}/progress")
+    def latest(self) -> str | None:
+        """The batch that was opened last. Numbers have no gaps, so a bisection finds it without listing them all."""
+
+        def name_of(number: int) -> str:
+            return files.read_text(self.spark, f"{self._progress_path(f'{number:09d}')}/claimed")
+
+        beyond = 1
+        while name_of(beyond):
+            beyond *= 2
+        return name_of(bisect_left(range(beyond), True, 1, key=lambda number: not name_of(number)) - 1) or None
 
     def claim(self, responses: DataFrame) -> str | None:
         """Open a batch for the responses that none has claimed yet, if there are any. Reads no bodies.
 
         The first batch is opened even without responses, because it creates the tables.
         """
-        number = len(self.batches()) + 1
+        number = int(_number_of(self.latest() or "0")) + 1
         batch, new = f"{number:09d}-{uuid.uuid4().hex}", responses.select("response_id")
         if number > 1:
             # A claim with this number is left from a run that stopped before it could open its batch.
             earlier = self._read(f"{self.folder}/claims").where(F.col("number") < number)
-            new = new.join(earlier, "response_id", "left_anti")
+            new = new.join(earlier.where(_in_range_of(new)), "response_id", "left_anti")
         new.write.mode("overwrite").parquet(self._claim_path(batch))
         if number > 1 and self.claimed_by(batch).isEmpty():
             return None
@@ -60,15 +68,18 @@ class Ledger:
 
     def note(self, batch: str, event: str) -> None:
         """Record that a step of a batch is complete."""
-        files.write_text(self.spark, f"{self.folder}/progress/{batch}/{event}")
+        files.write_text(self.spark, f"{self._progress_path(batch)}/{event}", batch)
 
     def writes_due(self, batch: str) -> list[str]:
         """The writes of a batch that are not known to be complete."""
-        done = files.list_names(self.spark, f"{self.folder}/progress/{batch}")
+        done = set(files.visible_names(self.spark, self._progress_path(batch)))
         return [name for name in WRITES if name not in done]
 
+    def _progress_path(self, batch: str) -> str:
+        return f"{self.folder}/progress/{_number_of(batch)}"
+
     def _claim_path(self, batch: str) -> str:
-        return f"{self.folder}/claims/number={batch.partition('-')[0]}"
+        return f"{self.folder}/claims/number={_number_of(batch)}"
 
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema("response_id bigint").parquet(path)
@@ -98,11 +109,11 @@ class Extract:
         Raises if a write fails. Any of ``WRITES`` that is left out stays due, as it would after a
         failure, and the next run begins with it.
         """
-        outcomes, earlier = Counter(), self.ledger.batches()
-        if earlier and (due := self.ledger.writes_due(earlier[-1])):
-            if not self.ledger.claimed_by(earlier[-1]).join(responses, "response_id", "left_anti").isEmpty():
-                raise ValueError(f"batch {earlier[-1]} is unfinished, and some of its responses are no longer offered")
-            outcomes += self._load(earlier[-1], self._of_batch(responses, earlier[-1]), due)
+        outcomes, earlier = Counter(), self.ledger.latest()
+        if earlier and (due := self.ledger.writes_due(earlier)):
+            if not self.ledger.claimed_by(earlier).join(responses, "response_id", "left_anti").isEmpty():
+                raise ValueError(f"batch {earlier} is unfinished, and some of its responses are no longer offered")
+            outcomes += self._load(earlier, self._of_batch(responses, earlier), due)
         if batch := self.ledger.claim(responses):
             # The first batch claims everything, and is the largest: spare its bodies the join.
             outcomes += self._load(batch, self._of_batch(responses, batch) if earlier else responses, writes)
@@ -118,8 +129,7 @@ class Extract:
     def _of_batch(self, responses: DataFrame, batch: str) -> DataFrame:
         """The responses of a batch. Their range of ids reaches the scan, which then skips old bodies."""
         claimed = self.ledger.claimed_by(batch)
-        lowest, highest = claimed.agg(F.min("response_id"), F.max("response_id")).first()
-        return responses.where(F.col("response_id").between(lowest, highest)).join(claimed, "response_id", "left_semi")
+        return responses.where(_in_range_of(claimed)).join(claimed, "response_id", "left_semi")
 
     def _load(self, batch: str, responses: DataFrame, writes: Sequence[str]) -> Counter:
         validated = materialise(validate(responses))
@@ -176,6 +186,14 @@ def scheduled_run_resume(spark: SparkSession, data_dir: str, folder: str | None
     return staged_totals(extract.staging.read(HOURLY.table), extract.staging.read(DAILY.table))
 
 
+def _number_of(batch: str) -> str:
+    return batch.partition("-")[0]
+
+
+def _in_range_of(responses: DataFrame) -> Column:
+    return F.col("response_id").between(*responses.agg(F.min("response_id"), F.max("response_id")).first())
+
+
 def _extract_and_read(spark: SparkSession, data_dir: str, folder: str | None, section: Section) -> DataFrame:
     extract = Extract(spark, f"{folder or new_folder(spark, 'extract')}/{section.name}", sections=[section])
     extract.run(read_responses(spark, data_dir))

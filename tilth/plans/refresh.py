@@ -1,18 +1,17 @@
 """A daily table that takes in late and revised loads without being rebuilt."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.operators.features import DEFAULT_SETTINGS, FeatureSettings, crop_features, with_indices
+from tilth.operators.lookups import narrowed_to
 from tilth.operators.readings import BY_SITE, summarise_days
 from tilth.plans.current import CurrentReadings, staged_readings
-from tilth.sources import files
-from tilth.sources.partitioned import BY_SITE_BLOCK, PartitionedTable
-from tilth.sources.tables import earlier_than, later_than, read_hourly
-from tilth.workspace import materialise, new_folder, run_together
+from tilth.sources.keyed import KeyedTable
+from tilth.sources.tables import earlier_than, read_hourly
+from tilth.workspace import materialise, new_folder
 
 _VARIABLES = ("temperature_2m", "precipitation")
 _DAY = ["site_id", "date"]
@@ -26,50 +25,45 @@ _SCHEMA = {
     "refresh": "string",
     "written_by": "bigint",
 }
-_MARK_FORMAT = "%Y%m%dT%H%M%S.%f"
+_LOAD = ["site_id", "ingested_at"]
+_LOAD_SCHEMA = {"site_id": "bigint", "ingested_at": "timestamp_ntz", "row_count": "bigint"}
 
 
 class IncrementalDailyTable:
     """Degree days, precipitation and drought index per site and date, kept under ``folder``.
 
-    The current readings are stored beside the days, so a refresh reads only the new rows of
-    staging and the stored partitions that they touch. New rows are those with a later
-    ``ingested_at`` than any read before. Where loads can be backdated, use a stream instead, which
-    goes by files.
+    The current readings are stored beside the days, and so is the size of every load that was read. A
+    refresh takes in the loads that are new or have grown, however far back they are dated, and writes
+    only the readings and days that change.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: FeatureSettings = DEFAULT_SETTINGS):
         self.spark = spark
         self.settings = settings
         self.readings = CurrentReadings(spark, f"{folder}/readings", _VARIABLES)
-        self.days = PartitionedTable(spark, f"{folder}/daily", _SCHEMA, BY_SITE_BLOCK)
-        self._progress = f"{folder}/read_through"
-
-    def marks(self) -> list[datetime]:
-        """For each completed refresh, the latest ``ingested_at`` that it read."""
-        return [datetime.strptime(name, _MARK_FORMAT) for name in files.list_names(self.spark, self._progress)]
+        self.days = KeyedTable(spark, f"{folder}/daily", _SCHEMA, _DAY)
+        self.loads = KeyedTable(spark, f"{folder}/loads", _LOAD_SCHEMA, _LOAD)
 
     def refresh(self, hourly: DataFrame) -> DataFrame:
-        """Merge the rows ingested since the last refresh and return the table.
+        """Merge the rows that were staged since the last refresh and return the table.
 
         ``refresh`` says whether this call found a day ``new``, ``reloaded`` or ``kept`` it, and
         ``previous_drought_index`` what its index was before. A kept day's index moves too when
         its site gets a new driest or wettest day.
         """
-        marks = self.marks()
-        number = len(marks) + 1
-        unread = hourly.select("site_id", "time", *_VARIABLES, "ingested_at")
-        if marks:
-            unread = unread.where(later_than("ingested_at", marks[-1]))
-        read_latest = partial(materialise, staged_readings(unread, _VARIABLES))
-        (mark,), offered = run_together(self.spark, unread.agg(F.max("ingested_at")).first, read_latest)
-        if mark is not None:
+        number = self.loads.writes() + 1
+        staged = hourly.groupBy(_LOAD).agg(F.count("*").alias("row_count"))
+        loads = materialise(staged.join(self.loads.read(), list(_LOAD_SCHEMA), "left_anti"))
+        if earliest := loads.agg(F.min("ingested_at")).first()[0]:
+            recent = narrowed_to(hourly.where(~earlier_than("ingested_at", earliest)), loads.select("site_id"))
+            latest = staged_readings(recent.select(*_LOAD, "time", *_VARIABLES), _VARIABLES)
+            offered = materialise(latest.join(loads, _LOAD, "left_semi") if number > 1 else latest)
             self.readings.merge(offered, number)
             touched = offered.select(_DAY).distinct()
-            current = self.readings.read_around(offered).join(touched, _DAY, "left_semi") if marks else offered
+            current = self.readings.read_around(offered).join(touched, _DAY, "left_semi") if number > 1 else offered
             days = crop_features(summarise_days(current), self.settings).select(*_DAY, "GDD", "precipitation")
-            self.days.merge(days, partial(_restate, number=number))
-            files.write_text(self.spark, f"{self._progress}/{mark:{_MARK_FORMAT}}")
+            self.days.upsert(_restate(self.days.read_around(loads, "site_id"), days, number))
+            self.loads.upsert(loads)
         return _as_seen_by(self.days.read(), number).drop("written_by")
 
 
@@ -94,6 +88,7 @@ def _as_seen_by(stored: DataFrame, number: int) -> DataFrame:
 
 
 def _restate(stored: DataFrame, days: DataFrame, number: int) -> DataFrame:
+    """The new and reloaded days, and the other stored ones whose index has moved."""
     touched = F.col("touched").isNotNull()
     refresh = (
         F.when(F.col("refresh").isNull(), "new")
@@ -108,6 +103,8 @@ def _restate(stored: DataFrame, days: DataFrame, number: int) -> DataFrame:
         _as_seen_by(stored, number)
         .alias("old")
         .join(days.withColumn("touched", F.lit(True)).alias("new"), _DAY, "full")
-        .select(*_DAY, *values, "previous_drought_index", refresh.alias("refresh"), F.lit(number).alias("written_by"))
+        .select(*_DAY, *values, "previous_drought_index", refresh.alias("refresh"), "touched", "drought_index")
+        .withColumnRenamed("drought_index", "stored_index")
     )
-    return with_indices(merged, BY_SITE, drought_index="precipitation")
+    restated = with_indices(merged, BY_SITE, drought_index="precipitation")
+    return restated.where("touched OR NOT drought_index <=> stored_index").withColumn("written_by", F.lit(number))

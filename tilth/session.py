@@ -11,11 +11,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # One site can own a large share of a join's rows; split it even at the price of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # No load is ever too late, so stream state never expires and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -1,5 +1,7 @@
 """Small marker files, on whichever file system Spark itself uses for a path."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -21,12 +23,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, sorted; none if there is no such folder."""
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
     file_system, location = hadoop_path(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    return file_system.getContentSummary(location).getLength()
+
+
+def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder that Spark would read, fetched only as far as they are asked for."""
+    file_system, location = hadoop_path(spark, folder)
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                yield name
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:

@@ -60,7 +60,7 @@ def stream_table(
     """An input table as a stream, with its declared schema, that picks up every file added to it."""
     path = table_path(data_dir, table)
     schema = dict(INPUT_SCHEMAS[table])
-    if not all(name.startswith(("_", ".")) for name in files.list_names(spark, path)):
+    if any(files.visible_names(spark, path)):
         stored = dict(read_table(spark, data_dir, table).dtypes)
         schema.update({name: stored[name] for name in TEXT_VARIABLES if name in stored})
     reader = spark.readStream.schema(ddl(schema)).options(
@@ -76,8 +76,3 @@ def stream_table(
 def earlier_than(column: str, moment: datetime) -> Column:
     """Whether a zoneless timestamp column lies before ``moment``; reaches the scan as a filter."""
     return F.col(column) < F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
-def later_than(column: str, moment: datetime) -> Column:
-    """Whether a zoneless timestamp column lies after ``moment``; reaches the scan as a filter."""
-    return F.col(column) > F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -5,9 +5,18 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tilth.session import using_settings
 from tilth.sources.tables import STREAM_BATCH_BYTES, stream_table
 from tilth.workspace import new_folder
 
+# No load is ever too late, so stream state never expires and belongs on disk.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class LiveTable(ABC):
     """A table under ``folder`` that follows the input tables of ``data_dir``.
@@ -46,7 +55,8 @@ class LiveTable(ABC):
         """Resume from the checkpoint. Runs on at an interval such as ``"1 minute"``, if given one."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes().writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        with using_settings(self.spark, STATE_ON_DISK):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived, stop, and return the table."""

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.clock import DAY_HOURS, hour_at, time_at
-from tilth.operators.readings import dated_rows, timed_rows, typed_rows
+from tilth.operators.readings import DAY_KEY, dated_rows, timed_rows, typed_rows
 from tilth.operators.sites import with_district
-from tilth.sources.partitioned import BY_SITE_BLOCK, PartitionedTable
+from tilth.sources.keyed import KeyedTable
 from tilth.sources.schemas import DAILY, HOURLY
 from tilth.sources.tables import read_sites
 from tilth.streaming.base import LiveTable
@@ -32,10 +32,9 @@ class DayReadiness(LiveTable):
     }
 
     @cached_property
-    def days(self) -> PartitionedTable:
+    def days(self) -> KeyedTable:
         """The stored readiness table."""
-        partitions = {"year": "year(date)", **BY_SITE_BLOCK}
-        return PartitionedTable(self.spark, f"{self.folder}/readiness", self.schema, partitions)
+        return KeyedTable(self.spark, f"{self.folder}/readiness", self.schema, DAY_KEY, {"year": "year(date)"})
 
     def changes(self) -> DataFrame:
         # Parts 0 to 23 of a day are its hours, and part 24 is its daily row.
@@ -58,7 +57,7 @@ class DayReadiness(LiveTable):
         )
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        self.days.upsert(changes, ["site_id", "date"])
+        self.days.upsert(changes)
 
     def read(self) -> DataFrame:
         return self.days.read()
@@ -77,16 +76,16 @@ class LoadMonitor(LiveTable):
     by_week = {"load_week": "floor(unix_date(load_date) / 7)"}
 
     @cached_property
-    def loads(self) -> PartitionedTable:
+    def loads(self) -> KeyedTable:
         """The figures of each single load."""
         schema = {"site_id": "bigint", "ingested_at": "timestamp_ntz", "load_date": "date", **self.figures}
-        return PartitionedTable(self.spark, f"{self.folder}/loads", schema, {**self.by_week, **BY_SITE_BLOCK})
+        return KeyedTable(self.spark, f"{self.folder}/loads", schema, ["site_id", "ingested_at"], self.by_week)
 
     @cached_property
-    def totals(self) -> PartitionedTable:
+    def totals(self) -> KeyedTable:
         """The figures of each day and district."""
         schema = {"load_date": "date", "district_id": "bigint", **self.figures}
-        return PartitionedTable(self.spark, f"{self.folder}/totals", schema, self.by_week)
+        return KeyedTable(self.spark, f"{self.folder}/totals", schema, ["load_date"], self.by_week)
 
     def changes(self) -> DataFrame:
         return (
@@ -104,9 +103,11 @@ class LoadMonitor(LiveTable):
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         changes = materialise(changes)
-        self.loads.upsert(changes, ["site_id", "ingested_at"])
-        loads = with_district(self.loads.read_around(changes, *self.by_week), read_sites(self.spark, self.data_dir))
-        self.totals.replace_partitions(
+        self.loads.upsert(changes)
+        touched = changes.select("load_date").distinct()
+        loads = self.loads.read_around(touched, *self.by_week).join(touched, "load_date", "left_semi")
+        loads = with_district(loads, read_sites(self.spark, self.data_dir))
+        self.totals.upsert(
             loads.groupBy("load_date", "district_id").agg(
                 *[F.sum(name).alias(name) for name in self.counts],
                 F.min("oldest_time").alias("oldest_time"),
