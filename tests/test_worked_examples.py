@@ -5,13 +5,13 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.building import LOADED, dates, days_of, frame, hour, readings_of, site
+from tests.building import LOADED, dates, frame, hour, land, readings_of, site
 from tests.comparing import assert_same_rows, rows_of
-from tilth.crops.disease import find_wet_leaf_periods
-from tilth.crops.irrigation import Pump, size_solar_pumps
-from tilth.quality.clocks import check_clocks
+from tilth.crops.disease import find_wet_leaf_periods, leaf_wetness_periods
+from tilth.crops.irrigation import Pump, size_solar_pumps, solar_irrigation_sizing
+from tilth.quality.clocks import check_clocks, load_clock_check
 from tilth.quality.repairs import measure_unit_mixups
-from tilth.solar.storage import size_storage
+from tilth.solar.storage import size_storage, solar_storage_sizing
 
 NEW_YEAR = date(1970, 1, 1)
 
@@ -39,21 +39,54 @@ def test_a_load_on_a_clock_ninety_minutes_ahead_is_suspect(spark):
 def test_a_battery_must_bridge_two_dark_spells_that_one_bright_day_parts(spark):
     calendar = dates(NEW_YEAR, 7)
     rows = [row for day, kwh in zip(calendar, [9, 1, 2, 5, 1, 8, 9]) for row in even_day(day, kwh)]
-    assert_same_rows(size_storage(days_of(spark, rows)), [(1, 7, 4.0, 3.0 + 2.0 - 1.0 + 3.0, calendar[4], 1.75)])
+    assert_same_rows(size_storage(readings_of(spark, rows)), [(1, 7, 1.0, 4.0, 3.0 + 2.0 - 1.0 + 3.0, calendar[4], 1.75)])
 
 
-def test_rain_spares_the_pump_only_within_its_own_week(spark):
-    rain_by_day = {date(1970, 1, 1): 0.0, date(1970, 1, 2): 100.0, date(1970, 1, 8): 0.0}
+def test_a_battery_keeps_its_deficit_across_a_short_hole_but_not_a_long_one(spark):
+    kwh_by_day = {date(1970, 1, 1): 1, date(1970, 1, 9): 1, date(1970, 1, 18): 1, date(1970, 1, 19): 17}
+    readings = readings_of(spark, [row for day, kwh in kwh_by_day.items() for row in even_day(day, kwh)])
+    assert_same_rows(size_storage(readings), [(1, 4, 4 / 11, 4.0, 6.0, date(1970, 1, 9), 1.5)])
+
+
+def test_rain_spares_the_pump_afterwards_but_never_cancels_earlier_need(spark):
     rows = [
-        row for day, mm in rain_by_day.items() for row in even_day(day, 4.9, temperature_2m=22.2, precipitation=mm / 24)
+        row
+        for day, mm in zip(dates(NEW_YEAR, 4), [0, 0, 100, 0])
+        for row in even_day(day, 4.9, temperature_2m=22.2, precipitation=mm / 24)
     ]
-    field = {"site_id": 1, "sown_on": NEW_YEAR, "harvested_on": date(1970, 3, 1), "area_ha": 2.0}
-    plantings = frame(spark, "plantings", [{"planting_id": 1, **field}, {"planting_id": 2, **field, "site_id": None}])
-    water = 0.0135 * 40 * 7.2 * 2 * 10
-    assert_same_rows(
-        size_solar_pumps(plantings, days_of(spark, rows), Pump(head_m=36.0, efficiency=0.5)),
-        [(1, 3, water, water * 0.1962 / 4.9), (2, 0, None, None)],
+    field = {"site_id": 1, "crop_id": 1, "sown_on": NEW_YEAR, "harvested_on": date(1970, 1, 8), "area_ha": 2.0}
+    sized = size_solar_pumps(
+        readings_of(spark, rows),
+        frame(spark, "plantings", [{"planting_id": 1, **field}, {"planting_id": 2, **field, "site_id": None}]),
+        frame(spark, "site_soils", [{"site_id": 1, "water_capacity_mm": 10.0}]),
+        frame(spark, "crop_water", [{"crop_id": 1, "water_coefficient": 1.25}]),
+        Pump(head_m=36.0, efficiency=0.5),
     )
+    # The crop draws 4.86 mm a day and the soil gives 5, so only the second day needs water: 4.72 mm.
+    assert_same_rows(sized, [(1, 8, 4, 0.5, 94.4, 188.8, 94.4 * 0.1962 / 4.9), (2, 8, 0, 0.0, None, None, None)])
+
+
+@pytest.mark.parametrize("job", [solar_storage_sizing, solar_irrigation_sizing, load_clock_check, leaf_wetness_periods])
+def test_other_units_repeated_rows_and_a_missing_night_hour_change_no_answer(spark, tmp_path, job):
+    def weather(time: datetime, metric: bool) -> dict:
+        celsius, mm = 10.0 + time.hour / 2, 0.1 * (9 <= time.hour <= 16)
+        sun = max(math.cos((time.hour - 12) * math.pi / 12), 0.0) * (200 if 3 <= time.day <= 7 else 900)
+        stated = (celsius, "°C", mm, "mm") if metric else (celsius * 1.8 + 32, "°F", mm / 25.4, "inch")
+        names = "temperature_2m", "temperature_2m_unit", "precipitation", "precipitation_unit"
+        return hour(1, time, direct_radiation=sun, diffuse_radiation=0.0, **dict(zip(names, stated)))
+
+    times = [time for day in dates(NEW_YEAR, 9) for time in hours_of(day)]
+    flawed = [time for time in times if time != datetime(1970, 1, 5, 2)] + [datetime(1970, 1, 2, 9)] * 4
+    others = {
+        "sites": [site(1, 20.0, 0.0)],
+        "plantings": [{"planting_id": 1, "site_id": 1, "sown_on": NEW_YEAR, "harvested_on": date(1970, 1, 9), "area_ha": 1.0}],
+        "site_soils": [{"site_id": 1, "water_capacity_mm": 4.0}],
+        "crop_water": [],
+    }
+    expected = job(spark, land(tmp_path / "sound", hourly_data=[weather(time, True) for time in times], **others))
+    found = job(spark, land(tmp_path / "flawed", hourly_data=[weather(time, False) for time in flawed], **others))
+    assert not expected.isEmpty()
+    assert_same_rows(found.drop("coverage"), expected.drop("coverage"))
 
 
 def test_wet_leaves_are_a_risk_only_when_warm_for_long_enough(spark):

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.numbers import floor_at_zero, settled
-from tilth.operators.readings import BY_SITE, read_readings
+from tilth.operators.readings import BY_SITE, in_usual_units, latest_readings
 from tilth.operators.sequences import find_runs
+from tilth.sources.tables import read_hourly
 
 
 def find_wet_leaf_periods(
@@ -36,5 +37,5 @@ def find_wet_leaf_periods(
 
 def leaf_wetness_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of six or more hours with wet leaves, and whether they were warm enough for infection."""
-    readings = read_readings(spark, data_dir, "relative_humidity_2m", "precipitation", "temperature_2m")
-    return find_wet_leaf_periods(readings)
+    hourly = in_usual_units(read_hourly(spark, data_dir))
+    return find_wet_leaf_periods(latest_readings(hourly, "relative_humidity_2m", "precipitation", "temperature_2m"))

@@ -2,16 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.agronomy import radiation_demand
-from tilth.functions.clock import day_block
+from tilth.functions.clock import DAY_HOURS
 from tilth.functions.numbers import floor_at_zero, ratio_if_positive
 from tilth.functions.units import MJ_PER_WATT_HOUR, WATT_HOURS_PER_KWH
-from tilth.operators.readings import DAY_KEY, complete_solar_days, read_days
-from tilth.operators.sequences import join_periods
-from tilth.sources.tables import read_plantings
+from tilth.operators.lookups import join_lookup
+from tilth.operators.projection import evaluate_once
+from tilth.operators.readings import DAY_KEY, complete_days, in_usual_units, latest_readings
+from tilth.operators.sequences import with_period_days
+from tilth.operators.sites import with_water_capacity
+from tilth.sources.tables import read_hourly, read_table
 
 CUBIC_METRES_PER_MM_AND_HECTARE = 10
 # Lifting a cubic metre of water by one metre.
@@ -26,36 +29,63 @@ class Pump:
     efficiency: float = 0.4
 
 
-def size_solar_pumps(plantings: DataFrame, days: DataFrame, pump: Pump = Pump(), carry_days: int = 7) -> DataFrame:
+def size_solar_pumps(
+    readings: DataFrame,
+    plantings: DataFrame,
+    soils: DataFrame,
+    crop_water: DataFrame,
+    pump: Pump = Pump(),
+    allowed_depletion: float = 0.5,
+) -> DataFrame:
     """For each planting with an area and a growing period: its ``water_m3`` and the ``array_kw`` for it.
 
-    The soil carries rain within each stretch of ``carry_days`` calendar days, and the array must
-    meet the rest of that stretch's demand from its sunlight. Only ``observed_days``, those with
-    temperature, precipitation and all hours of radiation, count.
+    The soil is full at sowing. Each day the crop draws its demand and rain refills the soil; whatever
+    would use more than ``allowed_depletion`` of its capacity is pumped that day, from that day's sunlight.
+    A crop without a coefficient needs as much as grass.
+
+    Only ``observed_days`` count, those with temperature, precipitation and radiation. ``coverage`` is their
+    share of the ``period_days``, and ``season_water_m3`` scales the water up to the whole period.
     """
-    demand = radiation_demand("temperature_2m", F.col("radiation") * MJ_PER_WATT_HOUR)
-    weather = complete_solar_days(days).select(
+    days = complete_days(readings, "temperature_2m", "radiation", rain=F.sum("precipitation"))
+    weather = with_water_capacity(days, soils).select(
         *DAY_KEY,
-        (demand - F.col("precipitation")).alias("shortfall_mm"),
+        radiation_demand(F.col("temperature_2m") / DAY_HOURS, F.col("radiation") * MJ_PER_WATT_HOUR).alias("demand"),
+        floor_at_zero(F.col("rain")).alias("rain"),
         (F.col("radiation") / WATT_HOURS_PER_KWH).alias("kwh_per_kw"),
+        (allowed_depletion * F.col("water_capacity_mm")).alias("allowed"),
     )
-    fields = plantings.where("sown_on <= harvested_on AND area_ha > 0")
-    water = floor_at_zero(F.sum(F.col("shortfall_mm") * F.col("area_ha")) * CUBIC_METRES_PER_MM_AND_HECTARE)
-    pumping_kwh = F.col("water_m3") * (LIFT_KWH * pump.head_m / pump.efficiency)
-    return (
-        join_periods(fields, weather.dropna(), ["site_id"], "sown_on", "harvested_on", block_days=4 * carry_days)
-        .groupBy("planting_id", day_block("date", carry_days))
-        .agg(F.count("date").alias("days"), water.alias("water_m3"), F.sum("kwh_per_kw").alias("kwh_per_kw"))
-        .groupBy("planting_id")
-        .agg(
-            F.sum("days").alias("observed_days"),
-            F.sum("water_m3").alias("water_m3"),
-            F.max(ratio_if_positive(pumping_kwh, "kwh_per_kw")).alias("array_kw"),
+
+    def next_day(soil: Column, day: Column) -> Column:
+        deficit = soil["deficit"] + (F.coalesce("water_coefficient", F.lit(1.0)) * day["demand"] - day["rain"])
+        pumped = floor_at_zero(deficit - day["allowed"])
+        return F.struct(
+            F.least(floor_at_zero(deficit), day["allowed"]).alias("deficit"),
+            (soil["pumped_mm"] + pumped).alias("pumped_mm"),
+            F.greatest(soil["peak"], ratio_if_positive(pumped, day["kwh_per_kw"])).alias("peak"),
         )
+
+    fields = plantings.where("sown_on <= harvested_on AND area_ha > 0")
+    fields = join_lookup(fields, crop_water, "crop_id", spread_by="planting_id", how="left")
+    full = F.struct(*[F.lit(0.0).alias(name) for name in ("deficit", "pumped_mm", "peak")])
+    followed = evaluate_once(
+        with_period_days(fields, weather.dropna(), ["site_id"], "sown_on", "harvested_on", spread_by="planting_id"),
+        soil=F.when(F.size("days") > 0, F.aggregate("days", full, next_day)),
+    )
+    period_days, observed_days = F.datediff("harvested_on", "sown_on") + 1, F.zeroifnull(F.array_size("days"))
+    per_mm = CUBIC_METRES_PER_MM_AND_HECTARE * F.col("area_ha")
+    return followed.select(
+        "planting_id",
+        period_days.cast("bigint").alias("period_days"),
+        observed_days.cast("bigint").alias("observed_days"),
+        (observed_days / period_days).alias("coverage"),
+        (per_mm * F.col("soil.pumped_mm")).alias("water_m3"),
+        ratio_if_positive(per_mm * F.col("soil.pumped_mm") * period_days, observed_days).alias("season_water_m3"),
+        (per_mm * F.col("soil.peak") * (LIFT_KWH * pump.head_m / pump.efficiency)).alias("array_kw"),
     )
 
 
 def solar_irrigation_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The irrigation water that each planting needed, and the solar array that would have pumped it."""
-    days = read_days(spark, data_dir, "temperature_2m", "precipitation", "radiation")
-    return size_solar_pumps(read_plantings(spark, data_dir), days)
+    hourly = in_usual_units(read_hourly(spark, data_dir))
+    tables = [read_table(spark, data_dir, table) for table in ("plantings", "site_soils", "crop_water")]
+    return size_solar_pumps(latest_readings(hourly, "temperature_2m", "precipitation", "radiation"), *tables)

@@ -1,6 +1,6 @@
 WITH wet AS (
     SELECT site_id, time, precipitation, temperature_2m, lag(time) OVER (PARTITION BY site_id ORDER BY time) AS previous
-    FROM $readings
+    FROM $usual_readings
     WHERE relative_humidity_2m >= 90 OR precipitation > 0
 ), numbered AS (
     SELECT *, count(*) FILTER (time > previous + INTERVAL 1 HOUR) OVER (PARTITION BY site_id ORDER BY time) AS period

@@ -11,11 +11,20 @@ those that a job uses.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.clock import DAY_HOURS, HOUR_SECONDS, date_at, parse_day, parse_time, second_number, time_at
-from tilth.functions.numbers import parse_number, settled
+from tilth.functions.clock import (
+    DAY_HOURS,
+    HOUR_SECONDS,
+    date_at,
+    hour_at,
+    parse_day,
+    parse_time,
+    second_number,
+    time_at,
+)
+from tilth.functions.numbers import add_up, parse_number, settled
 from tilth.functions.units import CONVERSIONS, in_usual_unit
 from tilth.operators.projection import evaluate_once
 from tilth.sources.schemas import HOURLY_VARIABLES
@@ -143,6 +152,24 @@ def summarise_days(rows: DataFrame, keys: Sequence[str] = BY_SITE, **further: Co
     return rows.groupBy(*keys, "date").agg(F.expr("count(*) AS row_count"), *usual, *extra)
 
 
+def complete_days(readings: DataFrame, *variables: str, **further: Column) -> DataFrame:
+    """Each site-day's sum of a variable over all 24 hours, its measured ``VARIABLE_hours``, and any ``further`` aggregates.
+
+    A missing hour gets the mean of that hour over the site's days of the same calendar month, so one in
+    the dark adds no radiation. The sum is null for a day without any value, or with an hour that none has.
+    """
+    hours = range(DAY_HOURS)
+    slots = [F.expr(f"avg({name}) FILTER (WHERE hour = {hour}) AS {name}_{hour}") for name in variables for hour in hours]
+    days = readings.withColumn("hour", hour_at()).groupBy(DAY_KEY).agg(*slots, *[value.alias(name) for name, value in further.items()])
+    alike, totals = Window.partitionBy("site_id", "month"), []
+    for name in variables:
+        measured = [F.col(f"{name}_{hour}") for hour in hours]
+        count = F.size(F.array_compact(F.array(*measured)))
+        total = add_up(F.coalesce(value, F.avg(value).over(alike)) for value in measured)
+        totals += [F.when(count > 0, total).alias(name), count.alias(f"{name}_hours")]
+    return days.withColumn("month", F.month("date")).select(*DAY_KEY, *totals, *further)
+
+
 def day_temperatures(days: DataFrame) -> DataFrame:
     """The site-days that have a mean ``temperature``."""
     return days.where("temperature_2m IS NOT NULL").selectExpr(*DAY_KEY, "temperature_2m AS temperature")

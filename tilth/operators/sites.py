@@ -5,9 +5,12 @@ only while the register's measured size allows it.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tilth.functions.geo import cartesian
 
+USUAL_WATER_CAPACITY_MM = 150.0
+
 
 def with_district(rows: DataFrame, sites: DataFrame) -> DataFrame:
     """Add ``district_id``, which is null for sites that are unlisted or in no district."""
@@ -19,6 +22,13 @@ def with_known(rows: DataFrame, sites: DataFrame, *facts: str) -> DataFrame:
     return rows.join(sites.select("site_id", *facts).dropna(), "site_id")
 
 
+def with_water_capacity(rows: DataFrame, soils: DataFrame | None) -> DataFrame:
+    """Add the ``water_capacity_mm`` of the site's soil, or the usual one where it is not known."""
+    if soils is None:
+        return rows.withColumn("water_capacity_mm", F.lit(USUAL_WATER_CAPACITY_MM))
+    return rows.join(soils, "site_id", "left").fillna(USUAL_WATER_CAPACITY_MM, "water_capacity_mm")
+
+
 def located(places: DataFrame) -> DataFrame:
     """The sites or fields that have both coordinates, with their position as ``x``, ``y`` and ``z``."""
     return places.dropna(subset=["latitude", "longitude"]).withColumns(cartesian())

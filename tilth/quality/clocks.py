@@ -9,33 +9,40 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.functions.clock import DAY_HOURS, DAY_SECONDS, hour_bits
+from tilth.functions.clock import DAY_HOURS, DAY_SECONDS, hour_at, hour_bits
 from tilth.operators.readings import timed_rows, with_radiation
 from tilth.operators.sites import with_known
 from tilth.sources.tables import read_hourly, read_sites
 
 _RADIANS_PER_SECOND = 2 * math.pi / DAY_SECONDS
+# The bits of the hours whose neighbours on the 24-hour dial are both dark.
+_BETWEEN_DARK_HOURS = "((dark << 1 | dark >> 23) & (dark >> 1 | dark << 23))"
 _LOAD = ["site_id", "ingested_at"]
 
 
 def check_clocks(hourly: DataFrame, sites: DataFrame, tolerance_minutes: float = 45.0) -> DataFrame:
     """For each load, how many minutes after the site's solar noon its radiation is centred.
 
-    Only a load's ``days`` with all 24 hours and some light count. The tolerance leaves room for an
-    archive that labels an hour's mean by the end of the hour.
+    A repeated row counts once. Only a load's ``days`` with some light count, and only if no daylight can be
+    missing: on both sides of every hole the hours must be dark, and no hole be longer than an hour. The
+    tolerance leaves room for an archive that labels an hour's mean by the end of the hour.
     """
     angle, light = F.pmod("second", F.lit(DAY_SECONDS)) * _RADIANS_PER_SECOND, F.col("radiation")
     days = (
         with_radiation(timed_rows(hourly))
         .where(light >= 0)
+        .groupBy(*_LOAD, "date", "second")
+        .agg(F.max(light).alias("radiation"))
+        .withColumn("hour", hour_at())
         .groupBy(*_LOAD, "date")
         .agg(
-            F.bit_count(hour_bits()).alias("hours"),
+            hour_bits().alias("hours"),
+            F.bit_or(F.when(light == 0, F.expr("shiftleft(1, hour)")).otherwise(0)).alias("dark"),
             F.max(light).alias("brightest"),
             F.sum(light * F.sin(angle)).alias("sine"),
             F.sum(light * F.cos(angle)).alias("cosine"),
         )
-        .where(f"hours = {DAY_HOURS} AND brightest > 0")
+        .where(f"bit_count((hours | {_BETWEEN_DARK_HOURS}) & {2**DAY_HOURS - 1}) = {DAY_HOURS} AND brightest > 0")
     )
     noon, sine, cosine = _solar_noon() * _RADIANS_PER_SECOND, F.col("sine"), F.col("cosine")
     lag = F.atan2(F.sum(sine * F.cos(noon) - cosine * F.sin(noon)), F.sum(cosine * F.cos(noon) + sine * F.sin(noon)))

@@ -3,33 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tilth.functions.clock import DAY_HOURS
 from tilth.functions.numbers import floor_at_zero, ratio_if_positive, settled
 from tilth.functions.units import WATT_HOURS_PER_KWH
-from tilth.operators.readings import DAY_KEY, complete_solar_days, read_days
-from tilth.operators.sequences import consecutive_days
+from tilth.operators.readings import complete_days, read_readings
 
 
-def size_storage(days: DataFrame, load_share: float = 0.8) -> DataFrame:
+def size_storage(readings: DataFrame, load_share: float = 0.8, max_hole_days: int = 7) -> DataFrame:
     """The least storage with which a level 1 kW array never fails a load, by the sequent-peak method.
 
-    The daily load is ``load_share`` of the array's mean energy. The battery is full at the start of
-    every unbroken stretch of complete days. ``emptiest_on`` is the first day on which all of it is
-    needed, and null if none is.
+    The daily load is ``load_share`` of the array's mean energy. Missing hours are estimated as in
+    ``complete_days``. The battery keeps its charge across up to ``max_hole_days`` missing days, and starts a
+    new stretch full after more. ``coverage`` is the measured share of the stretches' hours.
+    ``emptiest_on`` is the first day on which all storage is needed, and null if none is.
     """
+    in_order = Window.partitionBy("site_id").orderBy("date")
+    elapsed = F.datediff("date", F.lag("date").over(in_order))
     energy, load, balance = F.col("energy"), F.col("load_kwh"), F.col("balance")
     so_far = Window.partitionBy("site_id", "stretch").orderBy("date")
     drawn = F.col("drawn")
     deepest = F.min(F.when(settled(drawn) > 0, F.struct(-settled(drawn), "date")))
     return (
-        complete_solar_days(days)
-        .select(*DAY_KEY, floor_at_zero(F.col("radiation") / WATT_HOURS_PER_KWH).alias("energy"))
-        .withColumn("stretch", consecutive_days("site_id"))
+        complete_days(readings, "radiation")
+        .dropna(subset="radiation")
+        .withColumn("energy", floor_at_zero(F.col("radiation") / WATT_HOURS_PER_KWH))
+        .withColumn("elapsed", F.when(elapsed <= max_hole_days + 1, elapsed))
+        .withColumn("stretch", F.count_if(F.col("elapsed").isNull()).over(in_order))
         .withColumn("load_kwh", load_share * F.avg(energy).over(Window.partitionBy("site_id")))
         .withColumn("balance", F.sum(energy - load).over(so_far))
         .withColumn("drawn", floor_at_zero(F.max(balance).over(so_far)) - balance)
         .groupBy("site_id")
         .agg(
             F.count("*").alias("days"),
+            (F.sum("radiation_hours") / F.sum(DAY_HOURS * F.coalesce("elapsed", F.lit(1)))).alias("coverage"),
             F.max(load).alias("load_kwh"),
             F.max(drawn).alias("storage_kwh"),
             deepest["date"].alias("emptiest_on"),
@@ -40,4 +46,4 @@ def size_storage(days: DataFrame, load_share: float = 0.8) -> DataFrame:
 
 def solar_storage_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The battery that an off-grid array needs at each site to outlast its darkest stretch."""
-    return size_storage(read_days(spark, data_dir, "radiation"))
+    return size_storage(read_readings(spark, data_dir, "radiation"))

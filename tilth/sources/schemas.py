@@ -121,6 +121,8 @@ INPUT_SCHEMAS: dict[str, Schema] = {
         "season_end_month": "int",
         "maturity_gdd": "double",
     },
+    "site_soils": {"site_id": "bigint", "water_capacity_mm": "double"},
+    "crop_water": {"crop_id": "bigint", "water_coefficient": "double"},
 }
 
 
