@@ -18,7 +18,7 @@ from tilth.operators.components import connected_components
 from tilth.operators.levels import fit_levels
 from tilth.operators.lookups import join_lookup
 from tilth.operators.neighbours import join_within, nearest_neighbours
-from tilth.operators.recurrence import carry_state
+from tilth.operators.recurrence import map_series
 from tilth.operators.sequences import find_runs, join_periods, with_next_event
 
 START = datetime(1969, 12, 20)
@@ -69,14 +69,15 @@ def test_next_event_is_found_within_the_day_and_beyond(spark):
     assert_same_rows(found, expected)
 
 
-def test_state_carries_across_batches_but_not_across_keys_or_holes(spark, settings):
+def test_state_carries_across_batches_but_not_across_keys(spark, settings, monkeypatch):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
-    rows = [(1, position, 1.0) for position in (5, 1, 2, 3, 6)] + [(2, 7, 1.0)]
-    totals = carry_state(
+    monkeypatch.setattr("tilth.operators.recurrence.ROWS_AT_ONCE", 3)
+    rows = [(1, position, 1.0) for position in (3, 1, 2)] + [(2, 7, 1.0), (2, 8, 1.0), (3, 0, 1.0)]
+    totals = map_series(
         table(spark, "key position value", rows),
         "key",
         "position",
-        lambda last, value: (value + (last[0] if last else 0),),
+        lambda series, values: series.scan(lambda last, value: (last[0] + value,), [0.0], values),
         ["value"],
         ["total"],
     )

@@ -2,30 +2,27 @@
 
 A month's rain is compared with the rain that would have kept a two-layer soil at its usual state.
 The departures are weighted into the Z index and accumulated into wet and dry spells. The weights
-and the memory of the spells are taken from the record itself, so that about 2% of months lie
-beyond -4 and 2% beyond +4 in any climate.
-
-Calibration is aggregates and windows over a *pool* of months: the site's own if it has enough,
-otherwise those of all such short records in its district.
+and the memory of the spells are taken from each site's own record, however long it is, so that about
+2% of its months lie beyond -4 and 2% beyond +4.
 """
 
-from functools import partial
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tilth.crops.water import with_water_demand
+from tilth.functions.agronomy import extraterrestrial_radiation, hargreaves_demand
 from tilth.functions.clock import DAY_HOURS, days_in_month, month_number
 from tilth.functions.numbers import floor_at_zero, ratio_if_positive
+from tilth.operators.lookups import join_spread
 from tilth.operators.readings import in_usual_units, latest_readings, summarise_days
-from tilth.operators.recurrence import carry_state
-from tilth.operators.sites import with_district
+from tilth.operators.recurrence import Series, map_series
+from tilth.operators.sites import with_water_capacity
 from tilth.sources.tables import read_hourly, read_sites
 from tilth.workspace import materialise
 
 MM_PER_INCH = 25.4
 TOPSOIL_MM = 25.4
-# Palmer's own duration factors, for pools whose records are too short to fit theirs.
+# Palmer's own duration factors, for a record whose spells fit no rising line.
 PALMER_SLOPE, PALMER_INTERCEPT = 0.309, 2.691
 # The spell lengths, in months, to which the duration factors are fitted.
 SPELL_MONTHS = (3, 6, 9, 12, 18, 24, 30, 36, 42, 48)
@@ -33,10 +30,10 @@ EXTREME, EXTREME_SHARE = 4.0, 0.02
 ESTABLISHED = 0.5
 # A month whose rain hardly varies in the record must not blow a trace of rain up into a spell.
 LEAST_USUAL_DEPARTURE_MM = 5.0
+CALIBRATION_PASSES, EVEN_PASSES = 20, 4
 
-_POOL = ["calibrated_on", "pool_id"]
+FACTORS = ["wet_slope", "wet_intercept", "dry_slope", "dry_intercept"]
 _FLOWS = ["topsoil", "subsoil", "evaporation", "recharge", "runoff", "loss", "room", "stored", "possible_loss"]
-_SPELLS = ["wet", "dry", "spell", "relief", "provisional", "verdict"]
 # Each flow of the water balance, the most it could have been, and its sign in the rain that is needed.
 _BALANCE = (
     ("evaporation", "demand_mm", 1),
@@ -46,34 +43,40 @@ _BALANCE = (
 )
 
 
-def palmer_index(
-    days: DataFrame, sites: DataFrame, capacity_mm: float = 150.0, min_days: int = 10, min_own_months: int = 24
-) -> DataFrame:
-    """The index for each site with a latitude and each month with ``min_days`` of temperature and rain.
+def palmer_index(days: DataFrame, sites: DataFrame, soils: DataFrame | None = None, pool_districts: bool = False) -> DataFrame:
+    """One row for every site and month with readings.
+
+    ``coverage`` is the share of the month's hours with a rain value; the others are given the site's
+    usual rain for that calendar month. The soil is carried through thin months and across holes, and
+    a spell ends at a hole. The index is null for a site without latitude, temperatures or rain values.
 
-    Such a month is scaled up to its full length; any other month ends a spell and refills the soil.
-    ``calibration_years`` says how many years stand behind the month's norm. Decades are advisable.
+    ``calibration_years`` says how many years stand behind the month's norm. Decades are advisable; with
+    one, the month is its own norm and departs by nothing. ``pool_districts`` takes the norms from the
+    site's whole district instead. ``pdsi`` follows from ``z_index`` and the four ``FACTORS``, which are
+    Palmer's own on a side that is not ``wet_fitted`` or ``dry_fitted``. ``calibration_miss`` is how far
+    the worse of the site's outer percentiles still lies from -4 or +4.
     """
-    months = _summarise_months(days, sites, min_days, min_own_months)
-    step = partial(_water_step, capacity=capacity_mm)
-    flows = materialise(carry_state(months, "site_id", "position", step, ["precipitation_mm", "demand_mm"], _FLOWS))
-    anomalies = materialise(_with_z_index(flows).drop(*_FLOWS))
-    trial = _severity(anomalies.join(_duration_factors(anomalies), _POOL))
-    index = _severity(_stretched(trial, "z_index").drop("pdsi"))
-    # Stretched Z can end a spell months sooner or later, so the percentiles jump, and stretching it
-    # again need not settle. What is left is taken out of the index itself.
-    return _stretched(index, "pdsi").select(
+    months = materialise(_summarise_months(days, with_water_capacity(sites, soils)))
+    weather = ["precipitation_mm", "demand_mm", "water_capacity_mm"]
+    flows = materialise(map_series(months.dropna(subset=weather), "site_id", "position", _balance_water, weather, _FLOWS))
+    anomalies = materialise(_with_z_index(flows, pool_districts))
+    spells = anomalies.join(_duration_factors(anomalies), "site_id")
+    results = ["z_index", "pdsi", "calibration_miss"]
+    index = map_series(spells, "site_id", "position", _calibrate, ["position", "first_z_index", *FACTORS], results)
+    return months.join(index, ["site_id", "position"], "left").select(
         "site_id",
         "year",
         "month",
         "days",
+        "coverage",
         "precipitation_mm",
         "demand_mm",
         "departure_mm",
-        "z_index",
-        "pdsi",
-        "calibrated_on",
+        *results,
         "calibration_years",
+        *FACTORS,
+        "wet_fitted",
+        "dry_fitted",
     )
 
 
@@ -83,159 +86,173 @@ def palmer_drought_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return palmer_index(summarise_days(readings), read_sites(spark, data_dir))
 
 
-def _summarise_months(days: DataFrame, sites: DataFrame, min_days: int, min_own_months: int) -> DataFrame:
-    length = F.max(days_in_month("date"))
-    rain_per_day = DAY_HOURS * F.sum("precipitation") / F.sum("precipitation_hours")
-    months = (
-        with_water_demand(days.dropna(subset="precipitation"), sites)
-        .groupBy("site_id", F.year("date").alias("year"), F.month("date").alias("month"))
+def _summarise_months(days: DataFrame, sites: DataFrame) -> DataFrame:
+    def usual(total: str, count: str) -> Column:
+        scopes = Window.partitionBy("site_id", "month"), Window.partitionBy("site_id")
+        return F.coalesce(*[ratio_if_positive(F.sum(total).over(scope), F.sum(count).over(scope)) for scope in scopes])
+
+    known = F.col("latitude").isNotNull() & F.col("max_temperature").isNotNull()
+    demand = F.when(known, hargreaves_demand(extraterrestrial_radiation("latitude", "date")))
+    hours = DAY_HOURS * F.col("length")
+    coverage = F.least(F.col("rain_hours") / hours, F.lit(1.0))
+    rain = F.zeroifnull("rain") + (1 - coverage) * hours * usual("rain", "rain_hours")
+    return (
+        days.join(sites.select("site_id", "district_id", "latitude", "water_capacity_mm"), "site_id", "left")
+        .withColumn("demand", demand)
+        .groupBy("site_id", "district_id", "water_capacity_mm", F.year("date").alias("year"), F.month("date").alias("month"))
         .agg(
             F.max(month_number("date")).alias("position"),
+            F.max(days_in_month("date")).alias("length"),
             F.count("*").alias("days"),
-            floor_at_zero(length * rain_per_day).alias("precipitation_mm"),
-            (length * F.avg("et0_mm")).alias("demand_mm"),
+            floor_at_zero(F.sum("precipitation")).alias("rain"),
+            F.sum("precipitation_hours").alias("rain_hours"),
+            F.sum("demand").alias("demand"),
+            F.count("demand").alias("demand_days"),
+        )
+        .repartition("site_id")
+        .withColumns(
+            {
+                "coverage": coverage,
+                "precipitation_mm": rain,
+                "demand_mm": F.col("length") * F.coalesce(ratio_if_positive("demand", "demand_days"), usual("demand", "demand_days")),
+            }
         )
-        .where(F.col("days") >= min_days)
-    )
-    alone = (F.count("*").over(Window.partitionBy("site_id")) >= min_own_months) | F.col("district_id").isNull()
-    return with_district(months, sites).withColumns(
-        {
-            "calibrated_on": F.when(alone, "site").otherwise("district"),
-            "pool_id": F.when(alone, F.col("site_id")).otherwise(F.col("district_id")),
-        }
     )
 
 
-def _with_z_index(flows: DataFrame) -> DataFrame:
-    """Add the departure from the rain that the month needed, and its first weighting."""
-    calendar_month = [*_POOL, "month"]
-    norms = flows.groupBy(calendar_month).agg(
-        *[
-            F.coalesce(ratio_if_positive(F.sum(flow), F.sum(most)), F.lit(0.0)).alias(f"usual_{flow}")
-            for flow, most, _ in _BALANCE
-        ],
+def _with_z_index(flows: DataFrame, pool_districts: bool) -> DataFrame:
+    """Each month's departure from the rain that it needed, and the first weighting of that."""
+    district = F.when(F.lit(pool_districts), F.col("district_id"))
+    pooled = flows.withColumn("pool", F.struct(district, F.when(district.isNull(), F.col("site_id"))))
+    calendar_month = ["pool", "month"]
+    norms = pooled.groupBy(calendar_month).agg(
+        *[F.zeroifnull(ratio_if_positive(F.sum(flow), F.sum(most))).alias(f"usual_{flow}") for flow, most, _ in _BALANCE],
         F.expr("sum(demand_mm + recharge + runoff) / greatest(sum(precipitation_mm + loss), count(*)) AS aridity"),
-        F.count_distinct("year").alias("calibration_years"),
+        F.size(F.collect_set("year")).alias("calibration_years"),
     )
     needed = sum(sign * F.col(f"usual_{flow}") * F.col(most) for flow, most, sign in _BALANCE)
-    departures = flows.join(norms, calendar_month).withColumn("departure_mm", F.col("precipitation_mm") - needed)
+    departure = F.round(F.col("precipitation_mm") - needed, 9)
+    departures = materialise(join_spread(pooled, norms, calendar_month, "site_id").withColumn("departure_mm", departure))
     usual_departure = F.greatest(F.avg(F.abs("departure_mm")), F.lit(LEAST_USUAL_DEPARTURE_MM)) / MM_PER_INCH
     # Palmer's weight turns negative for departures far beyond the climates he fitted it to.
     weight = F.greatest(1.5 * F.log10((F.max("aridity") + 2.8) / usual_departure) + 0.5, F.lit(0.1))
     weights = departures.groupBy(calendar_month).agg(weight.alias("weight"))
     z_index = F.col("weight") * F.col("departure_mm") / MM_PER_INCH
-    return departures.join(weights, calendar_month).select(
-        *flows.columns, "calibration_years", "departure_mm", z_index.alias("z_index")
+    return join_spread(departures, weights, calendar_month, "site_id").select(
+        "site_id", "position", "calibration_years", "departure_mm", z_index.alias("first_z_index")
     )
 
 
 def _duration_factors(anomalies: DataFrame) -> DataFrame:
-    """Per pool, for wet and for dry spells: the line of the most extreme summed Z on spell length."""
+    """Per site, for wet and for dry spells: the line of the most extreme summed Z on spell length."""
 
     def spell(length: int) -> Column:
         window = Window.partitionBy("site_id").orderBy("position").rangeBetween(1 - length, 0)
-        total = F.when(F.count("*").over(window) == length, F.sum("z_index").over(window))
+        total = F.when(F.count("*").over(window) == length, F.sum("first_z_index").over(window))
         return F.struct(F.lit(length).alias("length"), total.alias("total"))
 
     extremes = (
-        anomalies.select(*_POOL, F.array(*map(spell, SPELL_MONTHS)).alias("spells"))
-        .select(*_POOL, F.inline("spells"))
-        .groupBy(*_POOL, "length")
+        anomalies.select("site_id", F.array(*map(spell, SPELL_MONTHS)).alias("spells"))
+        .select("site_id", F.inline("spells"))
+        .groupBy("site_id", "length")
         .agg((F.max("total") / EXTREME).alias("wet"), (-F.min("total") / EXTREME).alias("dry"))
     )
-    pool, factors = Window.partitionBy(_POOL), []
+    site, factors = Window.partitionBy("site_id"), []
     for side in ("wet", "dry"):
         # Z sums to about zero over a whole record, so only the lengths up to the deepest spell count.
-        deepest = F.max(F.struct(side, "length")).over(pool)["length"]
+        deepest = F.max(F.struct(side, "length")).over(site)["length"]
         extremes = extremes.withColumn(side, F.when(F.col("length") <= deepest, F.col(side)))
-        extremes = extremes.withColumn(f"{side}_fit", F.regr_slope(side, "length").over(pool))
+        extremes = extremes.withColumn(f"{side}_fit", F.regr_slope(side, "length").over(site))
         # The fitted line is raised until it touches the most extreme spell.
         slope, intercept = F.max(f"{side}_fit"), F.max(F.col(side) - F.col(f"{side}_fit") * F.col("length"))
-        sound = (F.count(side) >= 3) & (slope > 0) & (intercept > 0)
+        sound = ((F.round(slope, 9) > 0) & (F.round(intercept, 9) > 0)).eqNullSafe(True)
+        factors.append(sound.alias(f"{side}_fitted"))
         factors.append(F.when(sound, slope).otherwise(PALMER_SLOPE).alias(f"{side}_slope"))
         factors.append(F.when(sound, intercept).otherwise(PALMER_INTERCEPT).alias(f"{side}_intercept"))
-    return extremes.groupBy(_POOL).agg(*factors)
-
-
-def _severity(anomalies: DataFrame) -> DataFrame:
-    """Add ``pdsi``: spells are tracked forwards in time, and undecided months then settled backwards."""
-    inputs = ["z_index", "wet_slope", "wet_intercept", "dry_slope", "dry_intercept"]
-    tracked = carry_state(anomalies, "site_id", "position", _spell_step, inputs, _SPELLS)
-    settled = carry_state(
-        tracked.withColumn("countdown", -F.col("position")),
-        "site_id",
-        "countdown",
-        _settle_step,
-        ["wet", "dry", "provisional", "verdict"],
-        ["pdsi", "side"],
-    )
-    return materialise(settled.select(*anomalies.columns, "pdsi"))
+    return extremes.groupBy("site_id").agg(*factors)
 
 
-def _stretched(index: DataFrame, column: str) -> DataFrame:
-    """Stretch a column's wet and dry side by what would put the pool's outer percentiles of ``pdsi`` at ±4.
-
-    A pool that never had a spell of a kind has nothing to stretch on that side.
-    """
-    # Spark keeps a count for each distinct value, so rounding bounds that list in a pool of any size.
-    tails = F.percentile(F.round("pdsi", 2), [EXTREME_SHARE, 1 - EXTREME_SHARE])
-    reach = F.when(F.col(column) < 0, -F.col("tails")[0]).otherwise(F.col("tails")[1])
-    stretch = F.when(reach >= ESTABLISHED, EXTREME / reach).otherwise(1.0)
-    scaled = index.join(index.groupBy(_POOL).agg(tails.alias("tails")), _POOL)
-    return scaled.withColumn(column, stretch * F.col(column)).drop("tails")
+def _balance_water(series: Series, rain: np.ndarray, demand: np.ndarray, capacity: np.ndarray) -> np.ndarray:
+    top_capacity = np.minimum(TOPSOIL_MM, capacity)
+    full = [top_capacity, capacity - top_capacity, *[0.0] * (len(_FLOWS) - 2)]
+    return series.scan(_water_step, full, rain, demand, capacity, top_capacity)
 
 
-def _water_step(last: tuple | None, rain: float, demand: float, capacity: float) -> tuple:
+def _water_step(last, rain, demand, capacity, top_capacity) -> tuple:
     """One month of ``_FLOWS``. The topsoil fills and empties first; the subsoil yields ever less."""
-    topsoil, subsoil = last[:2] if last else (TOPSOIL_MM, capacity - TOPSOIL_MM)
+    topsoil, subsoil = last[:2]
     stored = topsoil + subsoil
 
-    def drawn(need: float) -> tuple[float, float]:
-        from_top = min(topsoil, need)
-        return from_top, min(subsoil, (need - from_top) * subsoil / capacity)
+    def drawn(need: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        from_top = np.minimum(topsoil, need)
+        return from_top, np.minimum(subsoil, (need - from_top) * subsoil / capacity)
 
-    surplus = max(rain - demand, 0.0)
-    from_top, from_below = drawn(max(demand - rain, 0.0))
-    recharge, to_top = min(surplus, capacity - stored), min(surplus, TOPSOIL_MM - topsoil)
+    surplus = np.maximum(rain - demand, 0.0)
+    from_top, from_below = drawn(np.maximum(demand - rain, 0.0))
+    recharge, to_top = np.minimum(surplus, capacity - stored), np.minimum(surplus, top_capacity - topsoil)
     loss = from_top + from_below
     layers = topsoil + to_top - from_top, subsoil + recharge - to_top - from_below
-    flows = min(demand, rain + loss), recharge, surplus - recharge, loss
+    flows = np.minimum(demand, rain + loss), recharge, surplus - recharge, loss
     return *layers, *flows, capacity - stored, stored, sum(drawn(demand))
 
 
-def _spell_step(last: tuple | None, z: float, *factors: float) -> tuple:
-    """One month of ``_SPELLS``: a budding wet spell, a budding drought and the established spell.
+def _calibrate(series: Series, position: np.ndarray, z_index: np.ndarray, *factors: np.ndarray) -> np.ndarray:
+    """Stretch the dry and the wet side of Z until the outer percentiles of the index lie at -4 and +4.
 
-    ``relief`` adds up the Z that has worked against the established spell since it last deepened.
-    ``verdict`` tells undecided earlier months what they were: 1 wet, -1 dry, 0 part of the spell.
-    It is ``None`` while this month is undecided itself.
+    Stretching one side against the other can end a spell months sooner or later, so the percentiles
+    jump. The steps therefore shrink, each site keeps its best pass, and the last passes share out what is
+    left by stretching both sides alike. A side that never had a spell asks for no stretch.
+    """
+    follows = np.diff(position, prepend=position[:1]) == 1
+    best, least = np.zeros((3, len(z_index))), np.inf
+    for done in range(CALIBRATION_PASSES + EVEN_PASSES):
+        z_index = best[0] if done == CALIBRATION_PASSES else z_index
+        index = _severity(series, follows, z_index, *factors)
+        reach = np.array([-series.quantile(index, EXTREME_SHARE), series.quantile(index, 1 - EXTREME_SHARE)])
+        misses = np.abs(reach - EXTREME)
+        best = np.where(np.hypot(*misses) < least, [z_index, index, misses.max(axis=0)], best)
+        least = np.minimum(least, np.hypot(*misses))
+        wanted = EXTREME / np.where(reach >= ESTABLISHED, reach, EXTREME)
+        if done < CALIBRATION_PASSES:
+            z_index = z_index * np.where(z_index < 0, *wanted) ** (1 / (1 + done / 4))
+        else:
+            z_index = z_index * np.sqrt(wanted.prod(axis=0))
+    return best
+
+
+def _severity(series: Series, follows: np.ndarray, z_index: np.ndarray, *factors: np.ndarray) -> np.ndarray:
+    """The index: spells are tracked forwards in time, and undecided months then settled backwards."""
+    wet, dry, _, _, provisional, verdict = series.scan(_spell_step, [0.0] * 6, follows, z_index, *factors)
+    return series.scan(_settle_step, [0.0] * 2, follows, wet, dry, provisional, verdict, backwards=True)[0]
+
+
+def _spell_step(last, follows, z, wet_slope, wet_intercept, dry_slope, dry_intercept) -> tuple:
+    """One month of a budding wet spell, a budding drought, the established spell, its relief, the index and a verdict.
+
+    Relief adds up the Z that has worked against the established spell since it last deepened. The
+    verdict tells undecided earlier months what they were: 1 wet, -1 dry, 0 part of the spell. It is NaN
+    while this month is undecided itself.
     """
-    wet, dry, spell, relief = last[:4] if last else (0.0, 0.0, 0.0, 0.0)
-
-    def carried(index: float, slope: float, intercept: float) -> float:
-        return (intercept * index + z) / (slope + intercept)
-
-    wet, dry = max(carried(wet, *factors[:2]), 0.0), min(carried(dry, *factors[2:]), 0.0)
-    if spell:
-        sign, (slope, intercept) = (1.0, factors[:2]) if spell > 0 else (-1.0, factors[2:])
-        spell, relief = carried(spell, slope, intercept), relief + ESTABLISHED * slope - sign * z
-        if relief <= 0:
-            return 0.0, 0.0, spell, 0.0, spell, 0.0
-        if sign * spell > ESTABLISHED:
-            return wet, dry, spell, relief, spell, None
-    if wet >= ESTABLISHED:
-        return 0.0, dry, wet, 0.0, wet, 1.0
-    if dry <= -ESTABLISHED:
-        return wet, 0.0, dry, 0.0, dry, -1.0
-    if wet and dry:
-        return wet, dry, 0.0, 0.0, max(wet, dry, key=abs), None
-    return wet, dry, 0.0, 0.0, wet + dry, 1.0 if wet else -1.0
-
-
-def _settle_step(later: tuple | None, wet: float, dry: float, provisional: float, verdict: float | None) -> tuple:
+    wet, dry, spell, relief = np.where(follows, last[:4], 0.0)
+    sign, zero = np.sign(spell), np.zeros(len(z))
+    slope, intercept = np.where(spell > 0, [wet_slope, wet_intercept], [dry_slope, dry_intercept])
+    wet = np.maximum((wet_intercept * wet + z) / (wet_slope + wet_intercept), 0.0)
+    dry = np.minimum((dry_intercept * dry + z) / (dry_slope + dry_intercept), 0.0)
+    spell, relief = (intercept * spell + z) / (slope + intercept), relief + ESTABLISHED * slope - sign * z
+    outcomes = {
+        "deepens": ((sign != 0) & (relief <= 0), (zero, zero, spell, zero, spell, zero)),
+        "abates": (sign * spell > ESTABLISHED, (wet, dry, spell, relief, spell, zero + np.nan)),
+        "turns wet": (wet >= ESTABLISHED, (zero, dry, wet, zero, wet, zero + 1)),
+        "turns dry": (dry <= -ESTABLISHED, (wet, zero, dry, zero, dry, zero - 1)),
+        "wavers": ((wet > 0) & (dry < 0), (wet, dry, zero, zero, np.where(wet >= -dry, wet, dry), zero + np.nan)),
+    }
+    conditions, states = zip(*outcomes.values())
+    return np.select(conditions, list(map(np.array, states)), np.array([wet, dry, zero, zero, wet + dry, np.where(wet > 0, 1, -1)]))
+
+
+def _settle_step(later, follows, wet, dry, provisional, verdict) -> tuple:
     """Going back in time, give an undecided month the value of the spell that it turned out to begin."""
-    if verdict is not None:
-        return provisional, verdict
-    if not (later and later[1]):
-        return provisional, 0.0
-    return (wet, 1.0) if (wet and later[1] > 0) or not dry else (dry, -1.0)
+    settled = np.isnan(verdict) & (later[1] != 0)
+    as_wet = ((wet > 0) & (later[1] > 0)) | (dry == 0)
+    side = np.where(settled, np.where(as_wet, 1.0, -1.0), np.nan_to_num(verdict))
+    return np.where(settled, np.where(as_wet, wet, dry), provisional), side * follows

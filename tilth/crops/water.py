@@ -1,14 +1,13 @@
 """How much water the air asks for, and how much the soil has left."""
 
-from functools import partial
-
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.agronomy import extraterrestrial_radiation, hargreaves_demand, radiation_demand
 from tilth.functions.units import MJ_PER_WATT_HOUR
 from tilth.operators.readings import RADIATION_PARTS, read_days
-from tilth.operators.recurrence import carry_state
+from tilth.operators.recurrence import Series, map_series
 from tilth.operators.sites import with_known
 from tilth.sources.tables import read_sites
 
@@ -36,9 +35,18 @@ def balance_soil_water(days: DataFrame, capacity_mm: float = 100.0, ample_mm: fl
         "precipitation",
         radiation_demand("temperature_2m", solar_mj).alias("demand_mm"),
     ).dropna()
-    step = partial(_next_day, capacity=capacity_mm, ample=ample_mm)
+
+    def next_day(yesterday, follows: np.ndarray, rain: np.ndarray, demand: np.ndarray) -> tuple:
+        water = np.where(follows, yesterday[1], ample_mm)
+        used = demand * np.minimum(1.0, water / ample_mm)
+        left = water + rain - used
+        return used, np.clip(left, 0.0, capacity_mm), np.maximum(left - capacity_mm, 0.0)
+
+    def balance(series: Series, day: np.ndarray, *weather: np.ndarray) -> np.ndarray:
+        return series.scan(next_day, (0.0, ample_mm, 0.0), np.diff(day, prepend=day[:1]) == 1, *weather)
+
     outputs = ["used_mm", "water_mm", "runoff_mm"]
-    balanced = carry_state(forcing, "site_id", "day", step, ["precipitation", "demand_mm"], outputs)
+    balanced = map_series(forcing, "site_id", "day", balance, ["day", "precipitation", "demand_mm"], outputs)
     return balanced.select("site_id", "date", "demand_mm", *outputs)
 
 
@@ -52,10 +60,3 @@ def reference_evapotranspiration(spark: SparkSession, data_dir: str) -> DataFram
 def soil_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily store of soil water, a drought measure that rests on rain and evaporation."""
     return balance_soil_water(read_days(spark, data_dir, "temperature_2m", "precipitation", *RADIATION_PARTS))
-
-
-def _next_day(yesterday: tuple | None, rain: float, demand: float, capacity: float, ample: float) -> tuple:
-    _, water, _ = yesterday or (None, ample, None)
-    used = demand * min(1.0, water / ample)
-    balance = water + rain - used
-    return used, min(max(balance, 0.0), capacity), max(balance - capacity, 0.0)

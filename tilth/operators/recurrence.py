@@ -1,39 +1,70 @@
 """Series in which each step depends on the result of the step before."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+ROWS_AT_ONCE = 2**19
 
-def carry_state(
-    rows: DataFrame,
-    key: str,
-    position: str,
-    step: Callable[..., tuple],
-    inputs: Sequence[str],
-    outputs: Sequence[str],
+
+@dataclass(frozen=True)
+class Series:
+    """Whole series laid end to end: series ``i`` has ``lengths[i]`` rows from row ``starts[i]``."""
+
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    def scan(self, step: Callable[..., tuple], initial: Sequence, *inputs: np.ndarray, backwards: bool = False) -> np.ndarray:
+        """Every row's ``state = step(state of the row before, *inputs)``, as one array for each part of the state.
+
+        All series take their n-th step in one call, so Python runs once per position, not once per row.
+        """
+        states = np.empty((len(initial), self.lengths.sum()))
+        first, stride = (self.starts + self.lengths - 1, -1) if backwards else (self.starts, 1)
+        for taken in range(self.lengths.max()):
+            rows = first[self.lengths > taken] + stride * taken
+            before = states[:, rows - stride] if taken else [np.broadcast_to(part, states.shape[1])[rows] for part in initial]
+            states[:, rows] = step(before, *(values[rows] for values in inputs))
+        return states
+
+    def quantile(self, values: np.ndarray, share: float) -> np.ndarray:
+        """The interpolated quantile of each series, on all its rows."""
+        ordered = values[np.lexsort((values, np.repeat(self.starts, self.lengths)))]
+        places = self.starts + share * (self.lengths - 1)
+        return np.repeat(np.interp(places, np.arange(len(values)), ordered), self.lengths)
+
+
+def map_series(
+    rows: DataFrame, key: str, order: str, compute: Callable[..., Iterable], inputs: Sequence[str], outputs: Sequence[str]
 ) -> DataFrame:
-    """Add the double columns ``outputs = step(previous outputs, *inputs)`` along each key's rows.
+    """Add the double columns ``outputs = compute(series, *inputs)``, for many whole series at a time.
 
-    ``position`` is a whole number. The previous outputs are those of the key's row one position
-    earlier, or ``None`` without such a row. Spark sorts the rows and they stream past in batches,
-    so a task holds one batch and one state whatever the length of a series.
+    A series is the rows of one whole-number ``key`` in their ``order``. It must be bounded, as a site's
+    days are by the calendar: a task holds ``ROWS_AT_ONCE`` rows and the rest of the last series.
     """
-    needed = [key, position, *inputs]
 
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = expected = None
+    def finish(table: pa.Table) -> list[pa.RecordBatch]:
+        _, starts, lengths = np.unique(table[key].to_numpy(), return_index=True, return_counts=True)
+        results = compute(Series(starts, lengths), *(table[name].to_numpy() for name in inputs))
+        for name, values in zip(outputs, results, strict=True):
+            table = table.append_column(name, pa.array(values, pa.float64()))
+        return table.to_batches()
+
+    def advance(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            states = []
-            for series, at, *values in zip(*(batch.column(name).to_pylist() for name in needed)):
-                state = step(state if (series, at) == expected else None, *values)
-                expected = (series, at + 1)
-                states.append(state)
-            for index, name in enumerate(outputs):
-                batch = batch.append_column(name, pa.array([entry[index] for entry in states], pa.float64()))
-            yield batch
+            held.append(batch)
+            if sum(map(len, held)) >= ROWS_AT_ONCE:
+                table = pa.Table.from_batches(held)
+                if whole := int(np.searchsorted(table[key].to_numpy(), table[key][-1].as_py())):
+                    yield from finish(table[:whole])
+                    held = table[whole:].to_batches()
+        if held:
+            yield from finish(pa.Table.from_batches(held))
 
     schema = StructType([*rows.schema.fields, *[StructField(name, DoubleType()) for name in outputs]])
-    return rows.repartition(key).sortWithinPartitions(key, position).mapInArrow(advance, schema)
+    return rows.repartition(key).sortWithinPartitions(key, order).mapInArrow(advance, schema)
