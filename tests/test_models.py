@@ -1,5 +1,6 @@
 """Models must beat their baselines on held-out years and must not look at what they predict."""
 
+import re
 from datetime import date
 
 import numpy as np
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.building import hour, readings_of
 from tests.comparing import assert_same_rows, rows_of, select
+from tilth.catalogue import find_jobs
+from tilth.climate import wind
+from tilth.models import similarity
 from tilth.models.forecasts import forecast_rain, forecast_solar
 from tilth.models.similarity import climate_analogue_sites, climate_zones, group_into_zones
 from tilth.models.soil import impute_soil_temperature
@@ -176,3 +180,20 @@ def test_a_crowd_of_copies_and_an_outlier_leave_no_zone_unused(spark):
     temperatures = np.array([0] * 40 + [1, 3, 6, 6.1, 900])
     scores = (temperatures - temperatures.mean()) / temperatures.std()
     assert_sound_zones(scores[:, None], zones_by_temperature(spark, temperatures.tolist()))
+
+
+def test_fits_that_run_out_of_steps_raise(readings, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_STARTS", 1)
+    monkeypatch.setattr(wind, "MAX_NEWTON_STEPS", 1)
+    with pytest.raises(RuntimeError, match="no 5 zones"):
+        group_into_zones(readings, max_unexplained=0.001)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        wind._shape_and_scale(np.array([1.0, 5.0, 9.0]), np.array([3, 9, 2]))
+
+
+@pytest.mark.parametrize("name", ["next_day_solar_forecast", "next_day_rain_forecast", "soil_temperature_imputation", "crop_yield_model"])
+def test_a_model_job_reports_both_errors_at_a_level_that_is_shown_by_default(spark, sample_dir, caplog, name):
+    caplog.set_level("WARNING", "tilth")
+    find_jobs()[name].run(spark, sample_dir)
+    error, baseline = map(float, re.search(r"is (\S+) on held-out rows, against the baseline's (\S+)", caplog.text).groups())
+    assert 0 < error < baseline

@@ -86,7 +86,7 @@ def _shape_and_scale(speeds: np.ndarray, counts: np.ndarray) -> tuple[float, flo
         excess = tilted_mean - 1 / shape - mean_log
         newton = shape - excess / (np.average((logs - tilted_mean) ** 2, weights=weights) + shape**-2)
         if abs(newton - shape) <= 1e-13 * shape:
-            break
+            return shape, speeds.max() * (shares @ np.exp(shape * logs)) ** (1 / shape)
         low, high = (shape, high) if excess < 0 else (low, shape)
         shape = newton if low <= newton <= high else (low + high) / 2
-    return shape, speeds.max() * (shares @ np.exp(shape * logs)) ** (1 / shape)
+    raise RuntimeError(f"a Weibull shape did not settle in {MAX_NEWTON_STEPS} steps")

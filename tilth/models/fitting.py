@@ -75,5 +75,6 @@ def score(
     error, baseline_error = held_out.agg(
         measure(F.col(predicted) - F.col(actual)), measure(baseline - F.col(actual))
     ).first()
-    log.info("%s: %s is %s on held-out rows, against the baseline's %s", predicted, metric, error, baseline_error)
+    # A warning is shown even where nobody has set up logging, and predictions should not be used without it.
+    log.warning("%s: %s is %s on held-out rows, against the baseline's %s", predicted, metric, error, baseline_error)
     return Scored(predictions, metric, error, baseline_error)

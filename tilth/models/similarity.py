@@ -14,8 +14,6 @@ from tilth.workspace import materialise
 PROFILE = ("temperature_2m", "relative_humidity_2m", "precipitation", "direct_radiation")
 SCORES = tuple(f"{name}_score" for name in PROFILE)
 MAX_STARTS = 8
-# A grouping that leaves more than this share of the variance within zones is worth another start.
-GOOD_ENOUGH = 0.5
 
 
 def climate_profiles(readings: DataFrame) -> DataFrame:
@@ -39,12 +37,15 @@ def find_analogues(readings: DataFrame, count: int = 5) -> DataFrame:
     return nearest.withColumnRenamed("neighbour_id", "analogue_id")
 
 
-def group_into_zones(readings: DataFrame, zones: int = 5) -> DataFrame:
-    """Each site's profile and its k-means ``zone``, numbered from the coolest to the warmest."""
+def group_into_zones(readings: DataFrame, zones: int = 5, max_unexplained: float = 0.5) -> DataFrame:
+    """Each site's profile and its k-means ``zone``, numbered from the coolest to the warmest.
+
+    Raises if no grouping is found that leaves at most ``max_unexplained`` of the variance within zones.
+    """
     profiles = climate_profiles(readings)
     centres = [list(row) for row in profiles.select(*SCORES).distinct().limit(zones + 1).collect()]
     if len(centres) > zones:
-        centres = _find_centres(profiles, zones)
+        centres = _find_centres(profiles, zones, max_unexplained)
     clustered = profiles.withColumn("cluster", _nearest_centre(sorted(centres)))
     warmth = clustered.groupBy("cluster").agg(F.avg("temperature_2m").alias("warmth"))
     coolest_first = warmth.agg(F.sort_array(F.collect_list(F.struct("warmth", "cluster")))["cluster"]).scalar()
@@ -62,18 +63,16 @@ def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_into_zones(read_readings(spark, data_dir, *PROFILE))
 
 
-def _find_centres(profiles: DataFrame, zones: int) -> list[list[float]]:
-    """Run k-means from new starts until one uses every zone and is good enough; else take the best."""
+def _find_centres(profiles: DataFrame, zones: int, max_unexplained: float) -> list[list[float]]:
+    """Run k-means from new starts until one uses every zone and is good enough."""
     vectors = VectorAssembler(inputCols=list(SCORES), outputCol="features").transform(profiles)
     spread = profiles.agg(F.sum(add_up(F.col(score) ** 2 for score in SCORES))).first()[0]
-    attempts = []
     for start in range(MAX_STARTS):
         model = KMeans(k=zones, seed=start, initSteps=2 + start, maxIter=300, tol=1e-3).fit(vectors)
-        unused = zones - sum(size > 0 for size in model.summary.clusterSizes)
-        attempts.append((unused, model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]))
-        if not unused and model.summary.trainingCost <= GOOD_ENOUGH * spread:
-            break
-    return min(attempts)[-1]
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        if used == zones and model.summary.trainingCost <= max_unexplained * spread:
+            return [centre.tolist() for centre in model.clusterCenters()]
+    raise RuntimeError(f"{MAX_STARTS} starts found no {zones} zones that leave at most {max_unexplained:.0%} of the variance")
 
 
 def _nearest_centre(centres: list[list[float]]) -> Column:
