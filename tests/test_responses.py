@@ -27,6 +27,7 @@ BODIES = {
         TEXT + "]",
         TEXT + "]}",
         TEXT + " x",
+        TEXT + ',{"end_of_body":true}]} <html>',
         TEXT + TEXT,
         f"{TEXT},{TEXT}",
         TEXT + ',"more":1',
@@ -54,6 +55,8 @@ BODIES = {
         {**SOUND, "daily": {}, "daily_units": {}, "hourly_units": {}},
         {**SOUND, "end_of_body": "x", "values": 1, "misfit": "x"},
         document([None], gusts=[1, 2, 3]),
+        '{"note": 1, "note": 2, ' + json.dumps(document(["a"], cloud_cover=[80.0]))[1:],
+        '{"note": ' + "[" * 50_000 + "]" * 50_000 + ", " + TEXT[1:],
     ],
 }
 
