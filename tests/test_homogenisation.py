@@ -63,3 +63,11 @@ def test_awkward_tables_come_back_with_every_day_once(spark, awkward_dir):
     rows = rows_of(record_homogenisation(spark, awkward_dir))
     assert len({row[:2] for row in rows}) == len(rows) > 1000
     assert np.isfinite([row[-1] for row in rows]).all()
+
+
+def test_sites_without_a_district_are_checked_against_those_nearby(spark):
+    rows = record(1) + record(2) + record(3) + record(4, {90: 2.0}) + record(5, {120: -2.0}) + record(6) + record(7)
+    sites = [site(site_id, 10 + site_id / 100, 20.0, district_id=1 if site_id < 4 else None) for site_id in range(1, 5)]
+    sites += [site(site_id, 40 + site_id / 100, 20.0) for site_id in range(5, 8)]
+    adjusted = homogenise(days_of(spark, rows), frame(spark, "sites", sites), ONE_READING_A_DAY)
+    assert found_shifts(adjusted) == pytest.approx({(4, 90): 2.0, (5, 120): -2.0}, abs=0.2)

@@ -1,9 +1,10 @@
-"""Lasting shifts in a site's temperature record, found against the other sites of its district.
+"""Lasting shifts in a site's temperature record, found against the sites around it.
 
-A district's temperatures are modelled as one level per day plus one offset per *segment*, a stretch
+Neighbours form a *group*: a district, joined by the nearby sites that have no district or too small a
+one. A group's temperatures are modelled as one level per day plus one offset per *segment*, a stretch
 of a site's record without a shift (Caussinus and Mestre, 2004). What the model leaves unexplained
 is searched for a step (Alexandersson, 1986), the segment is cut there, and the model is fitted
-again until no step is left. Sites are never compared in pairs, so a large district costs no more
+again until no step is left. Sites are never compared in pairs, so a large group costs no more
 per site than a small one.
 """
 
@@ -13,10 +14,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tilth.operators.components import connected_components
 from tilth.operators.levels import fit_levels
+from tilth.operators.lookups import join_spread
 from tilth.operators.readings import in_usual_units, latest_readings, summarise_days
-from tilth.operators.sites import with_district
 from tilth.sources.tables import read_hourly, read_sites
+from tilth.spatial.neighbourhood import find_nearest_sites
 from tilth.workspace import materialise
 
 # Only pins down the constant that levels and offsets share; too small to shrink a step noticeably.
@@ -30,7 +33,8 @@ class ShiftTest:
     A day is evidence if it has ``min_hours`` temperatures and so do ``min_neighbours`` other sites:
     against a single neighbour there is no telling which of the two moved. A shift needs ``min_days``
     of evidence on either side, ``min_degrees`` in size and ``min_score`` standard errors. The score
-    is set well above the textbook level because consecutive days are not independent.
+    is set well above the textbook level because consecutive days are not independent. A site whose
+    district has too few others looks for neighbours within ``radius_km``.
     """
 
     min_hours: int = 22
@@ -38,6 +42,7 @@ class ShiftTest:
     min_days: int = 7
     min_degrees: float = 0.5
     min_score: float = 6.5
+    radius_km: float = 50.0
 
 
 def homogenise(days: DataFrame, sites: DataFrame, test: ShiftTest = ShiftTest()) -> DataFrame:
@@ -47,12 +52,14 @@ def homogenise(days: DataFrame, sites: DataFrame, test: ShiftTest = ShiftTest())
     against; records without neighbours come back unchanged.
     """
     record = materialise(
-        with_district(days.dropna(subset="temperature_2m"), sites).select(
+        days.dropna(subset="temperature_2m")
+        .join(group_neighbours(sites, test.min_neighbours, test.radius_km), "site_id", "left")
+        .select(
             "site_id",
-            "district_id",
+            "area_id",
             "date",
             F.col("temperature_2m").alias("value"),
-            F.when(F.col("temperature_hours") >= test.min_hours, F.col("district_id")).alias("group_id"),
+            F.when(F.col("temperature_hours") >= test.min_hours, F.col("area_id")).alias("group_id"),
             F.xxhash64("site_id").alias("member_id"),
         )
     )
@@ -63,23 +70,42 @@ def homogenise(days: DataFrame, sites: DataFrame, test: ShiftTest = ShiftTest())
         reporting = fitted.groupBy("group_id", "date").agg((F.count("*") - 1).alias("neighbours"))
         shifts = materialise(_find_shifts(fitted.join(reporting, ["group_id", "date"]), test))
         offsets = fitted.groupBy("member_id").agg(F.max("offset").alias("offset"))
-        # A district without a shift is done, and takes no part in later passes.
-        unsettled = shifts.selectExpr("group_id AS district_id")
-        settled = record.join(unsettled, "district_id", "left_anti")
+        # A group without a shift is done, and takes no part in later passes.
+        unsettled = shifts.selectExpr("group_id AS area_id")
+        settled = record.join(unsettled, "area_id", "left_anti")
         finished.append(settled.join(reporting, ["group_id", "date"], "left").join(offsets, "member_id", "left"))
         if shifts.isEmpty():
             return _adjust(reduce(DataFrame.unionByName, finished))
         after = F.when(F.col("date") >= F.col("shift_date"), F.xxhash64("site_id", "shift_date"))
         record = materialise(
-            record.join(unsettled, "district_id", "left_semi")
+            record.join(unsettled, "area_id", "left_semi")
             .join(_clearest(shifts), "member_id", "left")
             .withColumn("member_id", F.coalesce(after, "member_id"))
             .drop("shift_date")
         )
 
 
+def group_neighbours(sites: DataFrame, min_neighbours: int, radius_km: float) -> DataFrame:
+    """Each site's group, named ``area_id`` after its lowest site.
+
+    A site whose district has fewer than ``min_neighbours`` others joins that district to those of so many
+    nearest sites. Large districts seek no link themselves, so groups do not chain across a continent.
+    """
+    home = F.struct("district_id", F.when(F.col("district_id").isNull(), F.col("site_id")))
+    homes = sites.select("site_id", home.alias("home"))
+    districts = homes.groupBy("home").agg(F.min("site_id").alias("node"), F.count("*").alias("size"))
+    homes = materialise(join_spread(homes, districts, ["home"], "site_id"))
+    links = (
+        find_nearest_sites(sites, min_neighbours, radius_km)
+        .join(homes.where(F.col("size") <= min_neighbours), "site_id")
+        .join(homes.selectExpr("site_id AS neighbour_id", "node AS other"), "neighbour_id")
+    )
+    joined = join_spread(homes, connected_components(links, "node", "other"), ["node"], "site_id", "left")
+    return joined.select("site_id", F.coalesce("root", "node").alias("area_id"))
+
+
 def record_homogenisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's daily temperature in °C, with lasting shifts against its district taken out."""
+    """Each site's daily temperature in °C, with lasting shifts against its neighbours taken out."""
     days = summarise_days(latest_readings(in_usual_units(read_hourly(spark, data_dir)), "temperature_2m"))
     return homogenise(days, read_sites(spark, data_dir))
 
@@ -125,7 +151,7 @@ def _find_shifts(fitted: DataFrame, test: ShiftTest) -> DataFrame:
 def _clearest(shifts: DataFrame) -> DataFrame:
     """The shifts to act on in this pass.
 
-    A shift drags the district's level along and so shows, at a quarter of its gain at most, in
+    A shift drags the group's level along and so shows, at a quarter of its gain at most, in
     innocent neighbours. Weaker findings therefore wait until the stronger ones are modelled.
     """
     strongest = shifts.groupBy("group_id").agg(F.max("gain").alias("strongest"))
