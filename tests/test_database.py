@@ -22,7 +22,7 @@ ROWS = [
 
 @pytest.fixture
 def database(spark):
-    return DatabaseStaging(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
+    return DatabaseStaging(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", connections=4)
 
 
 def test_rows_come_back_whole_from_several_slices_and_a_batch_counts_once(spark, database):
@@ -86,3 +86,9 @@ def test_the_daily_run_works_from_database_to_database(spark, tmp_path, database
         run_daily(landed, Extract(spark, str(tmp_path), database), warehouse)
     seasons = warehouse.read("seasonal").select("site_id", "year", "GDD", "precipitation")
     assert_same_rows(seasons, [(1, "1970", 10.0, 0.5)])
+
+
+def test_by_default_a_scan_has_a_slice_for_every_core(spark, database):
+    database.append("hourly_data", frame(spark, "hourly_data", ROWS), "one")
+    stored = DatabaseStaging(spark, database.url).read("hourly_data")
+    assert stored.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism and stored.count() == len(ROWS)

@@ -1,6 +1,7 @@
 """Staging in a relational database, over JDBC."""
 
 import itertools
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -21,14 +22,15 @@ MAX_WRITES = 3
 class DatabaseStaging:
     """Keyless, append-only tables. ``properties`` hold credentials and other connection settings.
 
-    A write uses at most ``connections`` at a time. A scan is cut into about as many slices by site
-    and time of ingestion, or, for the table of a single site, by the ``years`` of its time text.
+    A write uses at most ``connections`` at a time, by default as many as the cluster has cores; set it
+    to what the database allows. A scan is cut into at least as many slices by site and time of
+    ingestion, or, for the table of a single site, by the ``years`` of its time text.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 4
+    connections: int | None = None
     years: Sequence[int] = ()
 
     @classmethod
@@ -82,8 +84,12 @@ class DatabaseStaging:
             cuts += [_ranges(name, self._boundaries(found[f"MIN_{name}"], found[f"MAX_{name}"])) for name in columns]
         return self._scan(_quoted(table), [" AND ".join(parts) for parts in itertools.product(*cuts)])
 
+    @property
+    def _tasks(self) -> int:
+        return self.connections or self.spark.sparkContext.defaultParallelism
+
     def _boundaries(self, low: int | datetime | None, high: int | datetime | None) -> list[str]:
-        parts = 1 if low is None else round(self.connections**0.5)
+        parts = 1 if low is None else math.ceil(self._tasks**0.5)
         return [_literal(low + (high - low) * part // parts) for part in range(1, parts)]
 
     def _fill(self, table: str, rows: DataFrame) -> None:
@@ -95,7 +101,7 @@ class DatabaseStaging:
         raise RuntimeError(f"{MAX_WRITES} writes in a row left another number of rows than {expected}")
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        rows.write.option("numPartitions", self.connections).jdbc(self.url, _quoted(table), mode, dict(self.properties))
+        rows.write.option("numPartitions", self._tasks).jdbc(self.url, _quoted(table), mode, dict(self.properties))
 
     def _scan(self, source: str, slices: list[str] | None = None) -> DataFrame:
         reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=10_000)
