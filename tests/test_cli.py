@@ -4,6 +4,7 @@ import json
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from tests.building import document, hour, land, response
 from tests.comparing import assert_same_rows
@@ -50,3 +51,22 @@ def test_daily_run_from_json_files_and_a_job_on_its_staging(spark, tmp_path):
         tilth(job)
     tilth(f"{job} --overwrite")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out").select("site_id", "row_count"), [(4, 2)])
+
+
+def test_a_warehouse_connector_gets_its_dataset_tables_and_options(spark, tmp_path, settings):
+    class Discarding(DataSourceWriter):
+        def write(self, rows):
+            list(rows)
+            return WriterCommitMessage()
+
+    class Recording(DataSource):
+        def writer(self, schema, overwrite):
+            (tmp_path / self.options["path"]).write_text(f"{self.options['temporaryGcsBucket']} {overwrite}")
+            return Discarding()
+
+    spark.dataSource.register(Recording)
+    settings({"spark.tilth.warehouse.temporaryGcsBucket": "bucket"})
+    data = land(tmp_path / "data", hourly_data=[hour(1, "1970-07-01T00:00")])
+    tilth(f"transform --staging {data} --format Recording --warehouse project.weather --table-name daily Days")
+    written = {path.name: path.read_text() for path in tmp_path.glob("project.*")}
+    assert written == {f"project.weather.{table}": "bucket True" for table in ("Days", "monthly", "seasonal")}

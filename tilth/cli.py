@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from tilth.functions.agronomy import Season
 from tilth.operators.features import DEFAULT_SETTINGS, FeatureSettings
 from tilth.operators.readings import BY_SITE
 from tilth.plans.extract import Extract
+from tilth.plans.migration import migrate_single_site, restore_archive
 from tilth.plans.scheduled import adopt_staging, run_daily
 from tilth.plans.transform import run_transform
 from tilth.session import build_session, settings_under
@@ -52,6 +54,17 @@ def _adopt(options: argparse.Namespace) -> None:
     adopt_staging(spark, options.data, _staging(spark, options))
 
 
+def _migrate(options: argparse.Namespace) -> None:
+    spark = build_session("migrate")
+    source = spark.read.parquet(options.files) if options.files else _database(spark, options).read(options.table)
+    migrate_single_site(source, options.folder, options.site_id, options.loaded_at).orderBy("year", "month").show()
+
+
+def _restore(options: argparse.Namespace) -> None:
+    totals = restore_archive(build_session("restore"), options.archive, options.folder, options.loaded_at, options.site_id)
+    totals.orderBy("year", "variable").show()
+
+
 def _extract(options: argparse.Namespace) -> None:
     spark = build_session("extract")
     Extract(spark, options.folder, _staging(spark, options)).run(_responses(spark, options))
@@ -77,6 +90,10 @@ def _responses(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _staging(spark: SparkSession, options: argparse.Namespace) -> Staging:
     if options.staging:
         return ParquetStaging(spark, options.staging)
+    return _database(spark, options)
+
+
+def _database(spark: SparkSession, options: argparse.Namespace) -> DatabaseStaging:
     return DatabaseStaging.from_session(spark, connections=options.connections, years=options.scan_years)
 
 
@@ -111,6 +128,8 @@ def _parser() -> argparse.ArgumentParser:
     command("transform", _transform, "replace the warehouse tables from staging", _staging_options, _transform_options)
     command("daily", _daily, "extract, then transform", _extract_options, _staging_options, _transform_options)
     command("adopt", _adopt, "start staging as a copy of existing tables", _data_option, _staging_options)
+    command("migrate", _migrate, "take over a keyless table of one site", _migrate_options, _takeover_options)
+    command("restore", _restore, "rebuild staging from yearly archive files", _restore_options, _takeover_options)
     command("list", _list, "list the jobs that 'run' knows")
     command("run", _run, "run one job on a data folder", _data_option, _run_options)
     return parser
@@ -138,10 +157,32 @@ def _staging_options(parser: argparse.ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--staging", help="the folder of Parquet staging")
     place.add_argument("--database", action="store_true", help="stage in the database set by spark.tilth.jdbc.*")
-    parser.add_argument("--connections", type=int, default=DatabaseStaging.connections, help="per database table")
+    _database_options(parser)
+
+
+def _database_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--connections", type=int, help="per database table; default one for each core")
     parser.add_argument("--scan-years", type=int, nargs="+", default=(), help="also cut database scans at these years")
 
 
+def _migrate_options(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", help="the table as Parquet")
+    source.add_argument("--table", help="its name in the database set by spark.tilth.jdbc.*")
+    parser.add_argument("--site-id", type=int, required=True, help="the site that its rows belong to")
+    _database_options(parser)
+
+
+def _restore_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--archive", required=True, help="a folder with one Parquet file or folder of hours per year")
+    parser.add_argument("--site-id", type=int, help="the site of files that name none")
+
+
+def _takeover_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--loaded-at", type=datetime.fromisoformat, required=True, help="the ingested_at to give the rows")
+    parser.add_argument("--folder", required=True, help="where staging, quarantine and warehouse are written")
+
+
 def _transform_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="the folder, schema or dataset of the published tables")
     parser.add_argument("--format", default="parquet", help=f"a Spark data source, set up by {WAREHOUSE_PREFIX}*")

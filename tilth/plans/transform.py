@@ -46,6 +46,17 @@ def run_transform(
     hourly = in_usual_units(hourly) if settings.usual_units else hourly
     variables = FEATURE_VARIABLES if "daily" in tables else TOTALLED_VARIABLES
     rows = latest_readings(hourly, *variables) if latest_only else typed_rows(hourly.select(*keys, "time", *variables))
+    publish_tables(rows, warehouse, keys, settings, tables)
+
+
+def publish_tables(
+    rows: DataFrame,
+    warehouse: Warehouse,
+    keys: Sequence[str],
+    settings: FeatureSettings = DEFAULT_SETTINGS,
+    tables: Sequence[str] = TABLES,
+) -> None:
+    """The transform from typed rows or readings onwards."""
     features = materialise(day_features(summarise_days(rows, keys), settings))
     builders = {
         "daily": daily_table,
@@ -53,7 +64,7 @@ def run_transform(
         "seasonal": partial(seasonal_table, season=settings.season),
     }
     writes = [partial(warehouse.overwrite, table, builders[table](features, keys)) for table in tables]
-    run_together(hourly.sparkSession, *writes)
+    run_together(rows.sparkSession, *writes)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

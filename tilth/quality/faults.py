@@ -1,6 +1,6 @@
 """Readings that cannot be right."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.clock import time_at
@@ -9,6 +9,7 @@ from tilth.operators.readings import aggregate_copies, read_readings, timed_rows
 from tilth.operators.sequences import find_runs, with_adjacent_hours
 from tilth.sources.tables import read_hourly
 
+SPIKE_DEGREES = 8.0
 # For each rule: the variable that is reported, and the condition that breaks the rule.
 PLAUSIBILITY_RULES = {
     "humidity_range": ("relative_humidity_2m", "NOT BETWEEN 0 AND 100"),
@@ -46,12 +47,16 @@ def find_implausible(hourly: DataFrame) -> DataFrame:
     )
 
 
-def find_temperature_faults(readings: DataFrame, spike_degrees: float = 8.0, stuck_hours: int = 6) -> DataFrame:
+def is_spike(value: str, degrees: float = SPIKE_DEGREES) -> Column:
+    """Whether a value lies more than ``degrees`` above both, or below both, of its ``before`` and ``after``."""
+    up, down = F.col(value) - F.col("before"), F.col(value) - F.col("after")
+    return (up * down > 0) & exceeds(F.least(F.abs(up), F.abs(down)), degrees)
+
+
+def find_temperature_faults(readings: DataFrame, spike_degrees: float = SPIKE_DEGREES, stuck_hours: int = 6) -> DataFrame:
     """Single hours that jump away from both neighbours, and long runs of one unchanging value."""
     value = "temperature_2m"
-    up, down = F.col(value) - F.col("before"), F.col(value) - F.col("after")
-    spike = (up * down > 0) & exceeds(F.least(F.abs(up), F.abs(down)), spike_degrees)
-    kind = F.when(spike, "spike").when((up == 0) | (down == 0), "stuck")
+    kind = F.when(is_spike(value, spike_degrees), "spike").when(F.expr(f"{value} IN (before, after)"), "stuck")
     suspects = (
         with_adjacent_hours(readings.select("site_id", "second", value).dropna(), value)
         .select("site_id", "past_hour", "second", value, kind.alias("kind"))

@@ -72,6 +72,12 @@ class Scratch:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side; wait for all, then raise the first failure."""
+
+    def run(action: Callable[[], object]) -> object:
+        # A new thread has no active session, without which Spark would not find the session's own data sources.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
     return [action.result() for action in started]
