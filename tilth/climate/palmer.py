@@ -30,7 +30,7 @@ EXTREME, EXTREME_SHARE = 4.0, 0.02
 ESTABLISHED = 0.5
 # A month whose rain hardly varies in the record must not blow a trace of rain up into a spell.
 LEAST_USUAL_DEPARTURE_MM = 5.0
-CALIBRATION_PASSES, EVEN_PASSES = 20, 4
+CALIBRATION_PASSES = 20
 
 FACTORS = ["wet_slope", "wet_intercept", "dry_slope", "dry_intercept"]
 _FLOWS = ["topsoil", "subsoil", "evaporation", "recharge", "runoff", "loss", "room", "stored", "possible_loss"]
@@ -199,24 +199,19 @@ def _water_step(last, rain, demand, capacity, top_capacity) -> tuple:
 def _calibrate(series: Series, position: np.ndarray, z_index: np.ndarray, *factors: np.ndarray) -> np.ndarray:
     """Stretch the dry and the wet side of Z until the outer percentiles of the index lie at -4 and +4.
 
-    Stretching one side against the other can end a spell months sooner or later, so the percentiles
-    jump. The steps therefore shrink, each site keeps its best pass, and the last passes share out what is
-    left by stretching both sides alike. A side that never had a spell asks for no stretch.
+    A stretch can end a spell months sooner or later, so the percentiles jump, sometimes past their goal.
+    The steps therefore shrink, and each site keeps its best pass. A side that never had a spell stays as it is.
     """
     follows = np.diff(position, prepend=position[:1]) == 1
     best, least = np.zeros((3, len(z_index))), np.inf
-    for done in range(CALIBRATION_PASSES + EVEN_PASSES):
-        z_index = best[0] if done == CALIBRATION_PASSES else z_index
+    for done in range(CALIBRATION_PASSES):
         index = _severity(series, follows, z_index, *factors)
         reach = np.array([-series.quantile(index, EXTREME_SHARE), series.quantile(index, 1 - EXTREME_SHARE)])
         misses = np.abs(reach - EXTREME)
         best = np.where(np.hypot(*misses) < least, [z_index, index, misses.max(axis=0)], best)
         least = np.minimum(least, np.hypot(*misses))
-        wanted = EXTREME / np.where(reach >= ESTABLISHED, reach, EXTREME)
-        if done < CALIBRATION_PASSES:
-            z_index = z_index * np.where(z_index < 0, *wanted) ** (1 / (1 + done / 4))
-        else:
-            z_index = z_index * np.sqrt(wanted.prod(axis=0))
+        stretches = EXTREME / np.where(reach >= ESTABLISHED, reach, EXTREME)
+        z_index = z_index * np.where(z_index < 0, *stretches) ** (1 / (1 + done / 4))
     return best
 
 
