@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.operators.lookups import with_group_totals
+from tilth.operators.lookups import join_spread
 from tilth.workspace import Scratch, materialise
 
 BLOCK_BYTES = 4096
@@ -43,13 +43,9 @@ def find_copies(
     about = F.struct("doc_id", *(column.alias(name) for name, column in carry.items()))
     texts = squeezed.select(about.alias("about"), F.col("squeezed").cast("binary").alias("content"))
     with Scratch(docs.sparkSession) as scratch:
-        groups = with_group_totals(
-            identify(texts, scratch, block_bytes),
-            ["level", "name"],
-            "row",
-            first=(F.min, F.struct("about.doc_id", "row")),
-            group_size=(F.sum, F.lit(1)),
-        )
+        identities, identity = identify(texts, scratch, block_bytes), ["level", "name"]
+        totals = F.min(F.struct("about.doc_id", "row")).alias("first"), F.count("*").alias("group_size")
+        groups = join_spread(identities, identities.groupBy(identity).agg(*totals), identity, "row")
         keep_id, kept = F.col("first.doc_id").alias("keep_id"), (F.col("first.row") == F.col("row")).alias("kept")
         return materialise(groups.select("about.doc_id", keep_id, "group_size", kept, *(f"about.{name}" for name in carry)))
 
