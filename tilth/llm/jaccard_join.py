@@ -29,7 +29,7 @@ from tilth.llm.packed_totals import PackedTotals
 from tilth.llm.pigeonhole import Similarity, overlaps, signatures
 from tilth.llm.words import Words
 from tilth.operators.components import connected_components
-from tilth.operators.lookups import join_spread, with_group_totals
+from tilth.operators.lookups import join_spread
 from tilth.workspace import Scratch, materialise
 
 NOBODY = np.iinfo(np.int64).max
@@ -194,14 +194,15 @@ def _meet_unconnected(suspects: DataFrame, components: DataFrame, sizes: TaskSiz
     Two parties meet, tile by tile, if they have different components in one circle and one is indexed.
     """
     known = scratch.store(_with_component(suspects.drop("text"), components))
-    known = with_group_totals(known, ["home", "component"], "doc_id", together=(F.sum, "bytes"))
+    weights = known.groupBy("home", "component").agg(F.sum("bytes").alias("together"))
+    known = join_spread(known, weights, ["home", "component"], "doc_id")
     large = F.when(F.col("together") >= sizes.tile_bytes // 2, F.col("component"))
     known = scratch.store(known.withColumn("party", F.xxhash64("home", "indexed", large)))
     seats = known.withColumn("circle", F.explode("circles")).groupBy("circle", "party", "indexed")
-    seats = seats.agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    seats = with_group_totals(seats, ["circle"], "party", lowest=(F.min, "low"), highest=(F.max, "high"))
-    seats = scratch.store(seats.where("lowest < highest"))
-    hosts = seats.where("indexed").select("circle", F.struct("party", "low", "high").alias("host"))
+    seats = scratch.store(seats.agg(F.min("component").alias("low"), F.max("component").alias("high")))
+    divided = seats.groupBy("circle").agg((F.min("low") < F.max("high")).alias("divided")).where("divided")
+    hosts = join_spread(seats.where("indexed"), divided, ["circle"], "party")
+    hosts = hosts.select("circle", F.struct("party", "low", "high").alias("host"))
     apart = join_spread(seats, hosts, ["circle"], "party").where("least(low, host.low) < greatest(high, host.high)")
     visits = apart.selectExpr("stack(2, party, host.party, host.party, party) AS (party, other)").distinct()
     parties = known.groupBy("party").agg(_tiles(sizes))
