@@ -62,6 +62,9 @@ def top_inner_products(
     search = BlockSearch(_leading_directions(candidates, width), k, skip_own)
     block_rows = max(1, block_values // width)
     query_blocks = math.ceil(asked.rows / min(block_rows, 4 * CHUNK_ROWS))
+    # Blocks are smaller where there would otherwise be fewer of them than cores.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    block_rows = min(block_rows, math.ceil(sum(row.rows for row in bands) * query_blocks / cores))
 
     parts = F.create_map(*(F.lit(value).cast("long") for row in bands for value in (row.band, math.ceil(row.rows / block_rows))))
     dealt = candidates.select(
