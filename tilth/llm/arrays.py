@@ -1,4 +1,4 @@
-"""Moving between Arrow columns and flat NumPy arrays inside a task."""
+"""Moving between Spark columns, Arrow columns and the flat NumPy arrays that tasks compute on."""
 
 from collections.abc import Callable, Iterator
 
@@ -25,6 +25,17 @@ def map_texts(
     return F.arrow_udf(run, returns).asNondeterministic()(text)
 
 
+def cut_bytes(content: Column | str, size: int) -> Column:
+    """A binary value as an array of parts of ``size`` bytes. The last may be shorter, and an empty value is one part."""
+
+    def parts(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(whole), F.lit(1)), F.lit(size))
+        return F.transform(starts, lambda start: whole.substr(start, F.lit(size)))
+
+    # Spark copies a binary column whenever it is read, so it is bound to a variable once, not read for each part.
+    return F.transform(F.array(content), parts)[0]
+
+
 def slices(offsets: np.ndarray, max_size: int) -> Iterator[tuple[int, int]]:
     """The first row and number of rows of runs that hold at most ``max_size``, or else a single row."""
     first = 0

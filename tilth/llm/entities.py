@@ -109,7 +109,7 @@ NAME = r"\p{Lu}(?:\p{Ll}+|['’](?=\p{Lu}))(?:-?\p{Lu}\p{Ll}+)?\b"
 TITLE = "|".join(GENDER_OF_TITLE)
 GIVEN = "|".join(map(str.title, GENDER_OF_NAME))
 PERSON_HINT = rf"(?:(?:{TITLE})\.?|{GIVEN}) \p{{Lu}}"
-PERSON = rf"\b(?:(?:(?<title>{TITLE})\.? )++(?<part>{NAME})(?: (?<part>{NAME}))?|(?:(?<part>{GIVEN}) ){{1,2}}(?<part>{NAME}))"
+PERSON = rf"\b(?:(?:(?<title>{TITLE})\.? ){{1,3}}+(?<part>{NAME})(?: (?<part>{NAME}))?|(?:(?<part>{GIVEN}) ){{1,2}}(?<part>{NAME}))"
 
 
 def mentions(text: Column | str) -> Column:

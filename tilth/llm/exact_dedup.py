@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilth.llm.arrays import cut_bytes
 from tilth.operators.lookups import join_spread
 from tilth.workspace import Scratch, materialise
 
@@ -52,10 +53,9 @@ def find_copies(
 
 def identify(texts: DataFrame, scratch: Scratch, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The identity (``level``, ``name``) of each binary ``content``, beside its ``about`` and a unique ``row``."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length("content"), F.lit(1)), F.lit(block_bytes))
-    blocks = F.transform(starts, lambda start: F.col("content").substr(start, F.lit(block_bytes)))
-    parts = texts.withColumns({"row": F.monotonically_increasing_id(), "parts": F.size(starts)})
-    parts = parts.select("row", "about", "parts", F.posexplode(blocks).alias("place", "key"))
+    count = F.greatest(F.ceil(F.length("content") / block_bytes), F.lit(1)).cast("int")
+    parts = texts.withColumns({"row": F.monotonically_increasing_id(), "parts": count})
+    parts = parts.select("row", "about", "parts", F.posexplode(cut_bytes("content", block_bytes)).alias("place", "key"))
     parts = parts.withColumn("about", F.when(F.col("place") == 0, F.col("about")))
     finished = []
     while True:

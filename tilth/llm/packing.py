@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilth.llm.arrays import cut_bytes
 from tilth.llm.tokenising import TOKEN_ID, Vocabulary
 from tilth.workspace import materialise
 
@@ -70,8 +71,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE
     """
     width = TOKEN_ID.itemsize
     tokens = docs.where(F.col("doc_id").isNotNull()).select("doc_id", vocabulary.ids("text").alias("whole"))
-    starts = F.sequence(F.lit(1), F.length("whole"), F.lit(capacity * width))
-    parts = F.transform(starts, lambda start: F.col("whole").substr(start, F.lit(capacity * width)))
+    parts = cut_bytes("whole", capacity * width)
     return tokens.select("doc_id", F.posexplode(parts).alias("piece", "ids")).select(
         "doc_id",
         "piece",
@@ -87,9 +87,9 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     Other columns travel along. Pieces of equal length are taken in an order fixed by their ids.
     Raises if a length is null or not between 1 and ``capacity``.
     """
-    carried = F.struct(*(pieces[index] for index, name in enumerate(pieces.columns) if name not in ("sequence_id", "offset")))
-    share = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANKING_SHARES))
-    rows = materialise(pieces.select(F.col("length").cast("long"), share.alias("share"), carried.alias("row")))
+    share = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANKING_SHARES)).alias("share")
+    unplaced = pieces.drop("sequence_id", "offset")
+    rows = materialise(unplaced.select(F.col("length").cast("long"), share, F.struct("*").alias("row")))
     counts = rows.groupBy("length", "share").count()
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(counts.groupBy(fitting).agg(F.sum("count")).collect())

@@ -31,8 +31,7 @@ def pseudonymise(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     collides there. Without one the key is a digest of all entities found, which is repeatable, and secret
     only if these are too many to guess.
     """
-    columns = [name for name in docs.columns if name not in ("n_entities", "entities")]
-    rows = docs.select(F.struct(*(docs[docs.columns.index(name)] for name in columns)).alias("row"), mentions("text").alias("mentions"))
+    rows = docs.drop("n_entities", "entities").select(F.struct("*").alias("row"), mentions("text").alias("mentions"))
     clean = rows.where(F.size("mentions") == 0).select("row", F.array().cast(SPANS).alias("entities"))
     affected = materialise(rows.where(F.size("mentions") > 0).withColumn("place", F.monotonically_increasing_id()))
     found = affected.select("place", F.inline("mentions"))

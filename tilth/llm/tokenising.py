@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from tilth.llm.arrays import binary_column, flat_bytes, map_texts, offsets_of, ranges
+from tilth.llm.arrays import binary_column, flat_bytes, map_texts, offsets_of, ranges, slices
 
 TOKEN_ID = np.dtype("<u4")
 SLICE_BYTES = 2**22
@@ -69,8 +69,6 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets of the texts among them."""
-        if self.words.nbytes > MAX_REMEMBERED_BYTES:
-            self._forget()
         data, offsets = flat_bytes(texts)
         cuts = word_cuts(data) if self.spelling else np.zeros(len(data) + 1, bool)
         for special in self.specials:
@@ -78,17 +76,19 @@ class WordEncoder:
                 cuts[offsets[row] : offsets[row + 1]] = False
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
-        words = self._look_up(binary_column(data, cuts))
-        counts = self.counts[words]
-        ids = self.ids[ranges(offsets_of(self.counts)[words], counts)]
+        words, found = binary_column(data, cuts), [(self.ids[:0], self.counts[:0])]
+        found += [self._encode_words(words.slice(first, count)) for first, count in slices(cuts, SLICE_BYTES)]
+        ids, counts = map(np.concatenate, zip(*found))
         ends = offsets_of(counts)[np.searchsorted(cuts, offsets)]
         return np.insert(ids, ends[1:], self.end_id), ends + np.arange(len(ends))
 
     def _forget(self) -> None:
         self.words, self.ids, self.counts = pa.array([], pa.binary()), np.empty(0, TOKEN_ID), np.empty(0, np.int32)
 
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        """The place of each word in the memory, after adding the new ones."""
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words and how many each has, from the memory after adding the new ones to it."""
+        if self.words.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget()
         known = len(self.words)
         numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
         self.words = numbered.dictionary
@@ -98,7 +98,8 @@ class WordEncoder:
             ends.append(len(ids))
         self.ids = np.concatenate([self.ids, np.array(ids, TOKEN_ID)])
         self.counts = np.concatenate([self.counts, np.diff(ends).astype(np.int32)])
-        return numbered.indices.to_numpy()[known:]
+        places = numbered.indices.to_numpy()[known:]
+        return self.ids[ranges(offsets_of(self.counts)[places], self.counts[places])], self.counts[places]
 
     def _encode_word(self, word: str) -> list[int]:
         letters = word.removeprefix(" ")
