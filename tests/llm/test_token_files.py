@@ -5,7 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import PythonException
 
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -60,10 +60,10 @@ def test_files_of_failed_attempts_are_ignored_and_damage_is_noticed(spark, tmp_p
     (shard,) = (tmp_path / "shards").iterdir()
     (tmp_path / "shards" / "000000-lost.tok").write_bytes(shard.read_bytes()[:-2])
     assert read_token_files(spark, str(tmp_path)).count() == 2
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError):
         write_token_files(docs, str(tmp_path), vocabulary)
-    shard.write_bytes(shard.read_bytes()[:-2])
-    with pytest.raises(PythonException):
+    shard.write_bytes(shard.read_bytes()[:-2] + b"\x01\x01")
+    with pytest.raises(PythonException, match="damaged"):
         read_token_files(spark, str(tmp_path)).collect()
 
 

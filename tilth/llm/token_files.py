@@ -6,7 +6,7 @@ A control byte holds the byte lengths of four ranks, and is stored apart from th
 A folder holds ``shards/*.tok`` and a Parquet ``manifest`` that lists them. All numbers are little-endian::
 
     shard    = "TILTHTOK", uint32 n, n x uint32 (the id of each rank), block ...
-    block    = uint64 documents, uint64 control bytes, uint64 data bytes,
+    block    = uint64 documents, uint64 control bytes, uint64 data bytes, uint32 CRC-32 of the rest,
                int64 doc_id ..., int64 n_tokens ..., control bytes, data bytes
 
 Every document starts on a new control byte; the places left in its last one are filled with rank 0.
@@ -16,6 +16,7 @@ import itertools
 import math
 import struct
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
@@ -27,12 +28,12 @@ from pyspark.sql import functions as F
 
 from tilth.llm.arrays import binary_column, flat_bytes, flat_numbers, offsets_of, ranges, slices
 from tilth.llm.tokenising import SLICE_BYTES, TOKEN_ID, Vocabulary, WordEncoder
-from tilth.sources.files import hadoop_path
+from tilth.sources.files import exists, hadoop_path
 from tilth.workspace import Scratch
 
 MAGIC = b"TILTHTOK"
 SHARD_HEADER = "<8sI"
-BLOCK_HEADER = "<QQQ"
+BLOCK_HEADER = "<QQQI"
 BLOCK_TOKENS = 2**20
 MAX_SHARDS = 100_000
 SAMPLED_IDS_PER_SHARD = 32
@@ -48,6 +49,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, shar
     attempt of a task writes under a new name and the manifest lists the one that succeeded, so a
     lost executor cannot leave a torn shard in use. A folder that already has a manifest is refused.
     """
+    if exists(docs.sparkSession, f"{folder}/manifest"):
+        raise FileExistsError(f"{folder} already holds token files")
     narrow, uri = np.min_scalar_type(vocabulary.size - 1), _shards_uri(docs.sparkSession, folder)
     with Scratch(docs.sparkSession) as scratch:
         tokenised = scratch.store(_tokenise(docs, vocabulary, narrow))
@@ -95,9 +98,12 @@ def read_shard(stream: BinaryIO) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
 
     ranking = take(ranks, TOKEN_ID)
     while header := stream.read(struct.calcsize(BLOCK_HEADER)):
-        documents, control_bytes, data_bytes = struct.unpack(BLOCK_HEADER, header)
-        doc_ids, counts = take(documents, "<i8"), take(documents, "<i8")
-        ranks = decode_ranks(take(control_bytes, np.uint8), take(data_bytes, np.uint8))
+        documents, control_bytes, data_bytes, checksum = struct.unpack(BLOCK_HEADER, header)
+        body = take(16 * documents + control_bytes + data_bytes, np.uint8)
+        if zlib.crc32(body) != checksum:
+            raise ValueError("a block of the token shard is damaged")
+        index, control, data = np.split(body, np.cumsum([16 * documents, control_bytes]))
+        (doc_ids, counts), ranks = index.view("<i8").reshape(2, -1), decode_ranks(control, data)
         filling = ranges(offsets_of(counts + -counts % 4)[:-1] + counts, -counts % 4)
         yield doc_ids, ranking.take(np.delete(ranks, filling)), offsets_of(counts)
 
@@ -185,8 +191,8 @@ def _write_shard(batches: Iterator[pa.RecordBatch], uri: str, ranking: np.ndarra
                 block = batch.slice(first, count)
                 doc_ids, counts = (block[column].to_numpy().astype("<i8") for column in ("doc_id", "n_tokens"))
                 control, data = (flat_bytes(block[column])[0] for column in ("control", "data"))
-                for part in (struct.pack(BLOCK_HEADER, count, len(control), len(data)), doc_ids, counts, control, data):
-                    stream.write(part)
+                body = b"".join([doc_ids, counts, control, data])
+                stream.write(struct.pack(BLOCK_HEADER, count, len(control), len(data), zlib.crc32(body)) + body)
                 tokens += int(counts.sum())
         size = stream.tell()
     row = [head["shard"][:1], [name], head["doc_id"][:1], doc_ids[-1:], [tokens], [size]]
