@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents
-from tilth.llm.jobs import mixture_draws
+from tilth.llm.jobs import PACKING_VOCABULARY, mixture_draws
 from tilth.llm.mixing import OTHER, Tempered, describe_texts, fit_mixture, rake
+from tilth.llm.tokenising import Vocabulary
 
 SCHEMA = "doc_id long, source string, lang string, topic string, n_tokens long"
 TARGETS = {
@@ -78,6 +79,8 @@ def test_a_topic_comes_from_anywhere_in_the_text(spark):
     texts = [None, "", "Court; vaccine!", "A vaccine, the court, a patient.", "word " * 500_000 + "THEOREM"]
     described = describe_texts(documents(spark, texts)).orderBy("doc_id").select("n_tokens", "topic")
     assert rows_of(described) == [(0, "general"), (0, "general"), (2, "legal"), (6, "health"), (500_001, "science")]
+    counted = describe_texts(documents(spark, texts[:3]), Vocabulary.named(PACKING_VOCABULARY))
+    assert rows_of(counted.orderBy("doc_id").select("n_tokens")) == [(1,), (1,), (5,)]
 
 
 def test_the_sample_corpus_is_halved_and_flattened(spark, sample_dir):

@@ -65,7 +65,12 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's sampling rate and draw, for half of the tokens with flatter shares of source, language and topic."""
-    described = describe_texts(read_corpus_table(spark, data_dir))
+    return draw_mixture(read_corpus_table(spark, data_dir))
+
+
+def draw_mixture(docs: DataFrame) -> DataFrame:
+    """``mixture_draws`` for any documents. Only a few narrow columns are kept between the fit and the draw."""
+    described = describe_texts(docs, Vocabulary.named(PACKING_VOCABULARY))
     docs = materialise(described.select("doc_id", *MIXTURE_TARGETS, "n_tokens"))
     mixture = fit_mixture(docs, MIXTURE_TARGETS)
     return mixture.draw(docs).withColumns({"kept": F.col("copies") > 0, "misfit": F.lit(round(mixture.misfit, 6))})

@@ -10,6 +10,7 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.llm.arrays import map_texts, owners_of
+from tilth.llm.tokenising import SLICE_BYTES, Vocabulary, WordEncoder
 from tilth.llm.words import WHITE_SPACE_AND_PUNCTUATION, Words
 from tilth.workspace import materialise
 
@@ -142,25 +144,32 @@ def rake(
     return np.minimum(factors, max_rate), float(miss)
 
 
-def describe_texts(docs: DataFrame, keywords: Mapping[str, str] = TOPIC_KEYWORDS) -> DataFrame:
-    """Add ``n_tokens``, counted as words, and the ``topic`` with the most keywords in the text.
+def describe_texts(
+    docs: DataFrame, vocabulary: Vocabulary | None = None, keywords: Mapping[str, str] = TOPIC_KEYWORDS
+) -> DataFrame:
+    """Add ``n_tokens`` and the ``topic`` with the most keywords in the text.
 
-    Ties go to the topic that is listed first, and a text without keywords is ``GENERAL_TOPIC``.
+    Tokens are counted as they would be packed, end id included; without a vocabulary, words stand in
+    for them. Ties go to the topic that is listed first, and a text without keywords is ``GENERAL_TOPIC``.
     """
     topics = [GENERAL_TOPIC, *keywords]
     listed = Words.of(pa.array(["", *keywords.values()]))
     order = np.argsort(listed.hashes(), kind="stable")
     marks, marked = listed.hashes()[order], owners_of(listed.offsets)[order]
 
-    def describe(texts: pa.Array) -> pa.Array:
+    def describe(encoder: WordEncoder | None, texts: pa.Array) -> pa.Array:
         words = Words.of(texts, WHITE_SPACE_AND_PUNCTUATION)
         hashes = words.hashes()
-        hits = np.flatnonzero(np.isin(hashes, marks))
+        hits = np.isin(hashes, marks)
         votes = np.zeros((len(texts), len(topics)), np.int64)
-        np.add.at(votes, (np.searchsorted(words.offsets, hits, "right") - 1, marked[np.searchsorted(marks, hashes[hits])]), 1)
-        return pa.StructArray.from_arrays([np.diff(words.offsets), pa.array(topics).take(votes.argmax(axis=1))], ["n_tokens", "topic"])
+        np.add.at(votes, (owners_of(words.offsets)[hits], marked[np.searchsorted(marks, hashes[hits])]), 1)
+        counts = np.diff(encoder.encode(texts)[1] if encoder else words.offsets)
+        return pa.StructArray.from_arrays([counts, pa.array(topics).take(votes.argmax(axis=1))], ["n_tokens", "topic"])
 
-    described = docs.withColumn("topic", map_texts("text", lambda: describe, "struct<n_tokens: long, topic: string>"))
+    def prepare():
+        return partial(describe, vocabulary and WordEncoder(vocabulary))
+
+    described = docs.withColumn("topic", map_texts("text", prepare, "struct<n_tokens: long, topic: string>", SLICE_BYTES))
     return described.withColumns({"n_tokens": F.col("topic.n_tokens"), "topic": F.col("topic.topic")})
 
 
