@@ -6,15 +6,17 @@ and extra columns pass through whatever their names. Rows without an id, and all
 that share an id, leave with the exact copies.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilth.llm.exact_dedup import find_copies
 from tilth.llm.jaccard_join import group_similar
-from tilth.llm.jobs import MIXTURE_TARGETS, PACKING_VOCABULARY, QUALITY_THRESHOLD, quality_model, read_corpus_table
-from tilth.llm.mixing import describe_texts, fit_mixture
+from tilth.llm.jobs import PACKING_VOCABULARY, QUALITY_THRESHOLD, draw_mixture, quality_model, read_corpus_table
 from tilth.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from tilth.llm.tokenising import Vocabulary
+from tilth.session import build_session
 from tilth.workspace import new_folder
 
 
@@ -34,14 +36,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of texts that share three quarters of their shingles, keep the one with the smallest id."""
-    kept = group_similar(docs).where("doc_id = component_id")
-    return _wrapped(docs).join(kept, "doc_id", "left_semi").select("row.*")
+    return _only(docs, group_similar(docs).where("doc_id = component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half of the tokens, with flatter shares of source, language and topic than the corpus has."""
-    described = describe_texts(_wrapped(docs, "text", "source", "lang"))
-    return fit_mixture(described, MIXTURE_TARGETS).sample(described).select("row.*")
+    return _only(docs, draw_mixture(docs).where("kept"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,6 +71,18 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     return docs
 
 
-def _wrapped(docs: DataFrame, *columns: str) -> DataFrame:
-    """The id and these columns beside the whole ``row``, in which no working column can clash with it."""
-    return docs.select("doc_id", *columns, F.struct("*").alias("row"))
+def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    return _wrapped(docs).join(kept.select("doc_id"), "doc_id", "left_semi").select("row.*")
+
+
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """The id beside the whole ``row``, in which no working column can clash with it."""
+    return docs.select("doc_id", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder that holds documents and labels")
+    parser.add_argument("--folder", required=True, help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus"), options.data, options.folder)
