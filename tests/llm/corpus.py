@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 SYLLABLES = "ba be bi do du fa ge ki lo ma mé ne ña or pu ra si tö un ve".split()
 # Names that the operators use for their own working columns.
 CLASHING = "row key name place share block cell rate fingerprint length score label words mentions bytes norm".split()
-ODD_TEXTS = [None, "", " ", " \t\n", "one", "Ünï çödé\u00a0текст 文字 🙂", "nul\x00byte", "x" * 9000, "it's\n\n  done.\r\n"]
+ODD_TEXTS = [
+    None, "", " ", " \t\n", "one", "Ünï çödé\u00a0текст 文字 🙂", "nul\x00byte", "x" * 9000, "it's\n\n  done.\r\n"
+]
 
 
 def prose(chance: random.Random, words: int) -> str:

@@ -22,7 +22,9 @@ LABELLED_JOBS = [
 
 
 def scores_of(spark, model, texts: list) -> np.ndarray:
-    return np.array([score for _, score in sorted(rows_of(documents(spark, texts).select("doc_id", model.score("text"))))])
+    return np.array(
+        [score for _, score in sorted(rows_of(documents(spark, texts).select("doc_id", model.score("text"))))]
+    )
 
 
 def labels_of(spark, rows: list[tuple]):
@@ -32,7 +34,9 @@ def labels_of(spark, rows: list[tuple]):
 def test_the_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     chunks, labels = random.integers(97, 123, (4, 1, CHUNK_BYTES)).astype(np.uint8), np.array([0, 1, 1, 0])
-    model = QualityModel({name: values.astype(float) for name, values in train_network(chunks, labels, 3).weights.items()})
+    model = QualityModel(
+        {name: values.astype(float) for name, values in train_network(chunks, labels, 3).weights.items()}
+    )
     texts = pa.array([chunk.tobytes().decode() for chunk in chunks])
 
     def loss(name: str, shift: np.ndarray) -> float:
@@ -52,7 +56,9 @@ def test_quality_is_learnt_and_read_from_the_whole_text(spark):
 
     rows = [(doc_id, text(doc_id % 2)) for doc_id in range(200)]
     labels = labels_of(spark, [*((doc_id, doc_id % 2) for doc_id in range(201)), (0, 0), (1, None), (None, 1)])
-    model = fit_quality(documents(spark, [*rows, rows[0], (200, None), (None, "")]), labels, max_examples=150, steps=100)
+    model = fit_quality(
+        documents(spark, [*rows, rows[0], (200, None), (None, "")]), labels, max_examples=150, steps=100
+    )
     opening = text(1, 1000)
     good, junk, spoilt, *odd = scores_of(spark, model, [opening, text(0), opening + text(0, 100_000), *ODD_TEXTS])
     assert good > 0.9 and junk < 0.1 and spoilt < 0.1
@@ -97,6 +103,10 @@ def test_both_classes_are_recognised_among_held_out_documents(spark, data_root,
 def test_held_out_labels_sources_and_languages_change_no_score(spark, tmp_path, data_root, job, label, fold):
     data_dir = f"{data_root}/sf0.001"
     flipped = F.when(in_fold(**fold), 1 - F.col(label)).otherwise(F.col(label))
-    jobs.read_corpus_table(spark, data_dir, "labels").withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    jobs.read_corpus_table(spark, data_dir).select("doc_id", "text").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    jobs.read_corpus_table(spark, data_dir, "labels").withColumn(label, flipped).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
+    jobs.read_corpus_table(spark, data_dir).select("doc_id", "text").repartition(3).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     assert_same_rows(job(spark, str(tmp_path)), job(spark, data_dir), tolerance=1e-5)

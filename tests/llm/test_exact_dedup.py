@@ -18,7 +18,9 @@ def plain_copies(rows: list[tuple]) -> list[tuple]:
     groups = defaultdict(list)
     for doc_id, text in rows:
         groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
-    return [(doc_id, min(ids), len(ids), not place) for ids in groups.values() for place, doc_id in enumerate(sorted(ids))]
+    return [
+        (doc_id, min(ids), len(ids), not place) for ids in groups.values() for place, doc_id in enumerate(sorted(ids))
+    ]
 
 
 def test_every_short_text_has_its_own_identity_even_if_all_hashes_collide(spark, monkeypatch, settings):

@@ -62,7 +62,9 @@ def test_similar_sets_always_share_a_signature(percent):
     shared = [[x for x in members if counts[x] > 1] for members in sets]
     flat = np.array([x for members in shared for x in members])
     sizes, frequencies = np.array(list(map(len, sets))), np.array([counts[x] for x in flat])
-    keys, owners, probes = signatures(Similarity(percent), sizes, scramble(flat), frequencies, offsets_of(list(map(len, shared))))
+    keys, owners, probes = signatures(
+        Similarity(percent), sizes, scramble(flat), frequencies, offsets_of(list(map(len, shared)))
+    )
     links = plain_links(sets, percent)
     assert len(links) > 100
     for pair in links:

@@ -62,7 +62,12 @@ def test_the_draw_depends_on_the_seed_and_not_on_the_partitioning(corpus):
 
 
 def test_targets_that_cannot_be_met_are_reported(spark, caplog):
-    rows = [(1, "web", "en", None, 90), (2, "books", "en", None, 10), (3, "spam", None, None, 50), (None, None, None, None, None)]
+    rows = [
+        (1, "web", "en", None, 90),
+        (2, "books", "en", None, 10),
+        (3, "spam", None, None, 50),
+        (None, None, None, None, None),
+    ]
     docs = spark.createDataFrame(rows, SCHEMA)
     mixture = fit_mixture(docs, {"source": {"web": 1, "books": 1, "absent": 5}}, budget=0.4)
     assert mixture.misfit == pytest.approx(20 / 60) and "cannot all be met" in caplog.text
@@ -85,5 +90,7 @@ def test_a_topic_comes_from_anywhere_in_the_text(spark):
 
 def test_the_sample_corpus_is_halved_and_flattened(spark, sample_dir):
     drawn = mixture_draws(spark, sample_dir)
-    assert tuple(drawn.selectExpr("sum(rate * n_tokens) / sum(n_tokens)", "max(misfit)").first()) == pytest.approx((0.5, 0))
+    assert tuple(
+        drawn.selectExpr("sum(rate * n_tokens) / sum(n_tokens)", "max(misfit)").first()
+    ) == pytest.approx((0.5, 0))
     assert shares_of(drawn, "lang", "rate * n_tokens")["en"] < shares_of(drawn, "lang", "n_tokens")["en"] - 0.05

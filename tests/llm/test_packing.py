@@ -58,7 +58,9 @@ def test_odd_documents_can_be_put_together_again_from_their_sequences(spark):
     pieces = defaultdict(dict)
     for row in assemble_sequences(place_pieces(cut_pieces(documents(spark, texts), vocabulary, 64), 64)).collect():
         assert row.n_tokens == sum(row.lengths) <= 64
-        for doc_id, piece, ids in zip(row.doc_ids, row.pieces, np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths))):
+        for doc_id, piece, ids in zip(
+            row.doc_ids, row.pieces, np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths))
+        ):
             pieces[doc_id][piece] = ids.tolist()
     tokenizer = vocabulary.load()
     for doc_id, text in enumerate(texts):

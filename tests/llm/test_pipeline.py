@@ -17,7 +17,10 @@ def ids_of(rows) -> set[int]:
 
 def test_every_stage_takes_effect_and_all_that_is_left_is_packed(spark, sample_dir, tmp_path):
     sequences = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
-    tables = [read_corpus_table(spark, sample_dir), *(spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1])]
+    tables = [
+        read_corpus_table(spark, sample_dir),
+        *(spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]),
+    ]
     for before, after in zip(tables, tables[1:]):
         assert after.schema == before.schema and after.exceptAll(before).isEmpty() and after.count() < before.count()
     assert ids_of(sequences.select(F.explode("doc_ids").alias("doc_id"))) == ids_of(tables[-1])
@@ -28,8 +31,12 @@ def test_every_stage_takes_effect_and_all_that_is_left_is_packed(spark, sample_d
 @pytest.mark.parametrize("empty", [False, True])
 def test_odd_rows_and_empty_tables_pass_through_all_stages(spark, tmp_path, empty):
     text = prose(random.Random(0), 3000)
-    rows = [*enumerate(ODD_TEXTS), (20, text), (20, text), (21, text + " more"), (22, "one"), (22, "two"), (None, "no id")]
-    docs = documents(spark, [] if empty else rows).withColumns(dict.fromkeys(["lang", "source", "topic"], F.lit(None).cast("string")))
+    rows = [
+        *enumerate(ODD_TEXTS), (20, text), (20, text), (21, text + " more"), (22, "one"), (22, "two"), (None, "no id")
+    ]
+    docs = documents(spark, [] if empty else rows).withColumns(
+        dict.fromkeys(["lang", "source", "topic"], F.lit(None).cast("string"))
+    )
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     sequences = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")

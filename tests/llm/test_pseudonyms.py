@@ -50,11 +50,17 @@ def test_look_alikes_are_left_alone():
 
 
 def test_names_keep_gender_script_and_coreference(spark):
-    texts = ["Mrs Maria Keller met Peter Keller. KELLER said that Maria left.", "Анна Петрова и Иван Петров", "Dr. Keller"]
-    first, second, third = (text for (text,) in rows_of(pseudonymise(documents(spark, texts), KEY).orderBy("doc_id").select("text")))
+    texts = [
+        "Mrs Maria Keller met Peter Keller. KELLER said that Maria left.", "Анна Петрова и Иван Петров", "Dr. Keller"
+    ]
+    first, second, third = (
+        text for (text,) in rows_of(pseudonymise(documents(spark, texts), KEY).orderBy("doc_id").select("text"))
+    )
     she, family, he, shouted = re.fullmatch(r"Mrs (\w+) (\w+) met (\w+) \2\. (\w+) said that \1 left\.", first).groups()
     assert (GENDER_OF_NAME[she.lower()], GENDER_OF_NAME[he.lower()]) == ("female", "male")
-    assert shouted == family.upper() and third == f"Dr. {family}" and not {she, family, he} & {"Maria", "Keller", "Peter"}
+    assert shouted == family.upper() and third == f"Dr. {family}" and not {she, family, he} & {
+        "Maria", "Keller", "Peter"
+    }
     she, he = re.fullmatch(r"([А-я]+) [А-я]+ова и ([А-я]+) [А-я]+ов", second).groups()
     assert (GENDER_OF_NAME[she.lower()], GENDER_OF_NAME[he.lower()]) == ("female", "male") and "Петров" not in second
 
@@ -69,7 +75,9 @@ def test_odd_rows_pass_and_every_layout_of_an_entity_gets_one_surrogate(spark):
     changed = result.where("n_entities > 0 AND mentions = 'extra'").collect()
     assert len(changed) == 3 and len({row.text for row in changed}) == 1
     upper, lower, other, local, abroad = (changed[0].text[span.start : span.end] for span in changed[0].entities)
-    assert upper == lower.capitalize() and lower != other and lower.split("@")[1] == other.split("@")[1] != "example.org"
+    assert upper == lower.capitalize() and lower != other and lower.split(
+        "@"
+    )[1] == other.split("@")[1] != "example.org"
     assert "1" + re.sub(r"\D", "", local) == re.sub(r"\D", "", abroad) != "12025550143"
 
 
@@ -98,5 +106,8 @@ def test_the_sample_corpus_loses_its_identifiers_and_nothing_else(spark, sample_
     after = dict(rows_of(pseudonymised_documents(spark, sample_dir).select("doc_id", "text")))
     assert after.keys() == before.keys() and after != before
     for doc_id, text in before.items():
-        assert not any(value in after[doc_id] for value in re.findall(r"\d+@[\w.]+|555-\d{4}|\d+\.\d+\.\d+\.\d+|[0-9a-f]{40}", text))
+        assert not any(
+            value in after[doc_id]
+            for value in re.findall(r"\d+@[\w.]+|555-\d{4}|\d+\.\d+\.\d+\.\d+|[0-9a-f]{40}", text)
+        )
         assert re.search(r"\d", text) or after[doc_id] == text

@@ -14,13 +14,17 @@ from tilth.llm.top_k import NO_SCORE, BlockSearch, quantise, top_inner_products
 
 
 def vectors(spark, rows: list[tuple]):
-    return spark.createDataFrame(rows, "vec_id long, vector array<long>").withColumns({"norm": F.lit("x"), "band": F.lit("x")})
+    return spark.createDataFrame(rows, "vec_id long, vector array<long>").withColumns(
+        {"norm": F.lit("x"), "band": F.lit("x")}
+    )
 
 
 def plain_best(queries: list[tuple], candidates: list[tuple], k: int) -> list[tuple]:
     best = []
     for query_id, query in queries:
-        scores = sorted((-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in candidates if vec_id != query_id)
+        scores = sorted(
+            (-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in candidates if vec_id != query_id
+        )
         best += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scores[:k], 1)]
     return best
 
@@ -43,7 +47,9 @@ def test_few_candidates_negative_scores_and_unusable_rows(spark):
 
 def test_most_pairs_are_never_scored(monkeypatch):
     random, products, scored = np.random.default_rng(1), top_k._products, []
-    values = (random.normal(size=(20_000, 16)) * random.lognormal(4, 0.5, (20_000, 1)) * 0.7 ** np.arange(16)).astype(int)
+    values = (
+        random.normal(size=(20_000, 16)) * random.lognormal(4, 0.5, (20_000, 1)) * 0.7 ** np.arange(16)
+    ).astype(int)
     table = pa.table({"vec_id": np.arange(len(values)), "vector": values.tolist()})
     monkeypatch.setattr(top_k, "_products", lambda *pairs: scored.append(len(pairs[1])) or products(*pairs))
     scores, _ = BlockSearch(np.eye(16)[:, :3], 5, False).best(table[:50], table, np.full(50, NO_SCORE))

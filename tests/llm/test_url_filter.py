@@ -42,17 +42,31 @@ def test_only_anchors_that_name_a_host_are_links(spark):
 
 
 def test_distrust_runs_against_links_and_trust_along_them(spark):
-    linked = {"good": ["cited"], "cited": ["spam", "far"], "farm": ["spam"], "feeder": ["farm"], "spam": ["victim"], "alone": []}
+    linked = {
+        "good": ["cited"],
+        "cited": ["spam", "far"],
+        "farm": ["spam"],
+        "feeder": ["farm"],
+        "spam": ["victim"],
+        "alone": [],
+    }
     linked |= {"far": [], "victim": []}
-    rows = [(f"http://{host}.test/", "".join(f'<a href="http://{to}.test/">' for to in targets)) for host, targets in linked.items()]
+    rows = [
+        (f"http://{host}.test/", "".join(f'<a href="http://{to}.test/">' for to in targets))
+        for host, targets in linked.items()
+    ]
     pages = pages_of(spark, rows)
     judged = judge_urls(pages, host_links(pages), [Rule("allow", "good.test"), Rule("block", "spam.test")])
-    assert {row.host for row in judged.where("verdict = 'block'").collect()} == {"spam.test", "farm.test", "feeder.test"}
+    assert {
+        row.host for row in judged.where("verdict = 'block'").collect()
+    } == {"spam.test", "farm.test", "feeder.test"}
 
 
 def test_scores_equal_the_power_series_when_a_busy_host_is_shared_out(spark):
     chance, hosts, hops = random.Random(0), 30, 4
-    edges = [(chance.choice([0, chance.randrange(hosts)]), chance.choice([0, chance.randrange(hosts)])) for _ in range(150)]
+    edges = [
+        (chance.choice([0, chance.randrange(hosts)]), chance.choice([0, chance.randrange(hosts)])) for _ in range(150)
+    ]
     seeds = np.zeros((hosts, 2))
     seeds[[0, 1], 0], seeds[[2, 3], 1] = (1.0, 0.5), (1.0, 0.25)
     matrix, expected = np.zeros((hosts, hosts)), []
@@ -62,8 +76,12 @@ def test_scores_equal_the_power_series_when_a_busy_host_is_shared_out(spark):
         step = 0.85 * links / np.maximum(links.sum(axis=1, keepdims=True), 1)
         total = sum(start @ np.linalg.matrix_power(step, hop) for hop in range(hops + 1))
         expected.append(total / total.mean())
-    links = spark.createDataFrame([*((str(a), str(b)) for a, b in edges), (None, "1"), ("1", "")], "source string, target string")
-    starts = spark.createDataFrame([(str(host), *row) for host, row in enumerate(seeds.tolist())], ["host", "trust", "distrust"])
+    links = spark.createDataFrame(
+        [*((str(a), str(b)) for a, b in edges), (None, "1"), ("1", "")], "source string, target string"
+    )
+    starts = spark.createDataFrame(
+        [(str(host), *row) for host, row in enumerate(seeds.tolist())], ["host", "trust", "distrust"]
+    )
     scores = score_hosts(links, starts, Propagation(hops=hops, links_per_share=4)).orderBy(F.col("host").cast("int"))
     assert np.array(rows_of(scores.select("trust", "distrust"))).T == pytest.approx(np.array(expected), abs=1e-8)
 
@@ -75,4 +93,6 @@ def test_no_pages_and_no_rules(spark):
 
 def test_every_sample_page_gets_a_verdict(spark, sample_dir):
     verdicts = dict(url_verdicts(spark, sample_dir).groupBy("verdict").count().collect())
-    assert set(verdicts) == {"allow", "block"} and sum(verdicts.values()) == read_corpus_table(spark, sample_dir, "pages").count()
+    assert set(verdicts) == {"allow", "block"} and sum(verdicts.values()) == read_corpus_table(
+        spark, sample_dir, "pages"
+    ).count()

@@ -28,7 +28,9 @@ def shingles_of(text: str | None, width: int = 5) -> set[tuple]:
 @given(TEXTS, st.integers(1, 3))
 @settings(deadline=None, database=None)
 def test_shingles_overlap_as_their_words_do(texts, width):
-    words, expected = Words.of(pa.array(["cut off", *texts], pa.string())[1:]), [shingles_of(text, width) for text in texts]
+    words, expected = Words.of(pa.array(["cut off", *texts], pa.string())[1:]), [
+        shingles_of(text, width) for text in texts
+    ]
     for values, offsets in (words.shingle_hashes(width), words.shingle_numbers(width)):
         found = [set(part) for part in np.split(values, offsets[1:-1])]
         assert np.diff(offsets).tolist() == [len(shingles) for shingles in expected]

@@ -11,7 +11,10 @@ SLICE_BYTES = 2**21
 
 
 def map_texts(
-    text: Column | str, prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: str, max_bytes: int = SLICE_BYTES
+    text: Column | str,
+    prepare: Callable[[], Callable[[pa.Array], pa.Array]],
+    returns: str,
+    max_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column computed from slices of about ``max_bytes`` by the function that ``prepare`` makes once per task."""
 
@@ -26,7 +29,7 @@ def map_texts(
 
 
 def cut_bytes(content: Column | str, size: int) -> Column:
-    """A binary value as an array of parts of ``size`` bytes. The last may be shorter, and an empty value is one part."""
+    """A binary value as an array of parts of ``size`` bytes, the last perhaps shorter or, if alone, empty."""
 
     def parts(whole: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.length(whole), F.lit(1)), F.lit(size))

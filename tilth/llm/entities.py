@@ -15,7 +15,7 @@ from tilth.llm.names import GENDER_OF_NAME, GENDER_OF_TITLE
 
 
 class Mention(NamedTuple):
-    """The characters from ``start`` up to ``end`` refer to the entity (``kind``, ``value``), however they are laid out."""
+    """The characters from ``start`` up to ``end`` refer to the entity (``kind``, ``value``) in some layout."""
 
     start: int
     end: int
@@ -87,29 +87,42 @@ IDENTIFIERS = (
         rf"""|\b{SECRET_PREFIX}\K\w{{16,}}|["']\K[0-9a-fA-F]{{32,}}+(?=["'])""",
         str,
     ),
-    Identifier("iban", r"[A-Z]{2}\d\d ?[A-Z\d]{4}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
+    Identifier(
+        "iban", r"[A-Z]{2}\d\d ?[A-Z\d]{4}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban
+    ),
     Identifier(
         "card",
         r"\d{4}[ -]?\d{4}",
         r"(?<![\w+]|[0-9][.,-])(?:[0-9]{13,19}|[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5}))\b",
         _card,
     ),
-    Identifier("ssn", r"\d{3}-\d\d-\d{4}", r"(?<![\w-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w-])", str),
+    Identifier(
+        "ssn", r"\d{3}-\d\d-\d{4}", r"(?<![\w-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w-])", str
+    ),
     Identifier(
         "phone",
         r"\+\d|\d{3}[ .-]\d{4}",
-        r"(?<![\w+])(?:(?:\+[0-9]{1,3} ?)?\([0-9]{3}\)[^\w\n]{0,4}[0-9]{3}[ .-][0-9]{4}|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}"
+        r"(?<![\w+])(?:(?:\+[0-9]{1,3} ?)?\([0-9]{3}\)[^\w\n]{0,4}[0-9]{3}[ .-][0-9]{4}"
+        r"|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}"
         r"|\+1[ .-]?[0-9]{3}[ .-]?[0-9]{3}[ .-]?[0-9]{4}|\+[0-9](?:[ .-]?\(?[0-9]\)?){7,12})\b",
         _phone,
     ),
     Identifier("ipv4", r"\d\.\d+\.\d+\.\d", r"(?<!\w|[0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9])", _address),
-    Identifier("ipv6", r"(?i)[\da-f]{4}:[\da-f]*:", r"(?i)(?<![\w:])[0-9a-f]{4}(?::[0-9a-f]{0,4}){2,7}(?<!:)(?![\w:])", _address),
+    Identifier(
+        "ipv6",
+        r"(?i)[\da-f]{4}:[\da-f]*:",
+        r"(?i)(?<![\w:])[0-9a-f]{4}(?::[0-9a-f]{0,4}){2,7}(?<!:)(?![\w:])",
+        _address,
+    ),
 )
 NAME = r"\p{Lu}(?:\p{Ll}+|['’](?=\p{Lu}))(?:-?\p{Lu}\p{Ll}+)?\b"
 TITLE = "|".join(GENDER_OF_TITLE)
 GIVEN = "|".join(map(str.title, GENDER_OF_NAME))
 PERSON_HINT = rf"(?:(?:{TITLE})\.?|{GIVEN}) \p{{Lu}}"
-PERSON = rf"\b(?:(?:(?<title>{TITLE})\.? ){{1,3}}+(?<part>{NAME})(?: (?<part>{NAME}))?|(?:(?<part>{GIVEN}) ){{1,2}}(?<part>{NAME}))"
+PERSON = (
+    rf"\b(?:(?<title>{TITLE})\.? ){{1,3}}+(?<part>{NAME})(?: (?<part>{NAME}))?"
+    rf"|\b(?:(?<part>{GIVEN}) ){{1,2}}(?<part>{NAME})"
+)
 
 
 def mentions(text: Column | str) -> Column:
@@ -118,7 +131,7 @@ def mentions(text: Column | str) -> Column:
 
 
 def find_mentions(texts: pa.Array) -> pa.Array:
-    """``mentions`` for an Arrow column. Arrow tests the hints on all rows at once, so clean texts never reach Python."""
+    """``mentions`` for an Arrow column. Arrow tests the hints, so clean texts never reach a Python loop."""
     finders = [*((identifier.hint, identifier.find) for identifier in IDENTIFIERS), (PERSON_HINT, _find_people)]
     suspect = pc.indices_nonzero(pc.match_substring_regex(texts, "|".join(f"(?:{hint})" for hint, _ in finders)))
     suspects, rows, found = texts.take(suspect), suspect.to_pylist(), [[] for _ in range(len(texts))]
@@ -132,12 +145,12 @@ def find_mentions(texts: pa.Array) -> pa.Array:
 
 
 def _find_people(text: str) -> Iterator[Mention]:
-    """The parts of names that a title or known given name introduces, and every other use of those parts in the text."""
+    """The parts of names that a title or known given name introduces, and their other uses in the text."""
     kinds = {}
     for match in regex.finditer(PERSON, text):
         stated = next((GENDER_OF_TITLE[title] for title in match.captures("title")), "unknown")
         *given, family = match.captures("part")
-        for name in given:
+        for name in given or [family] * (family.lower() in GENDER_OF_NAME):
             kinds.setdefault(name, f"given_{GENDER_OF_NAME.get(name.lower(), stated)}")
         kinds.setdefault(family, "family")
     kinds |= {name.upper(): kind for name, kind in kinds.items()}

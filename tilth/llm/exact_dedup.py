@@ -38,6 +38,7 @@ def find_copies(
     Texts are compared after ``squeeze_white_space``, so null and empty ones form one group. The row
     with the smallest id is kept. Repeated rows each count and are each returned, and only one of
     them is kept. ``carry`` adds columns to the result; they may use ``squeezed``, the compared text.
+    Rows without an id and other columns are left out, and an empty table gives an empty result.
     """
     carry = dict(carry or {})
     squeezed = docs.where(F.col("doc_id").isNotNull()).withColumn("squeezed", squeeze_white_space("text"))
@@ -48,7 +49,9 @@ def find_copies(
         totals = F.min(F.struct("about.doc_id", "row")).alias("first"), F.count("*").alias("group_size")
         groups = join_spread(identities, identities.groupBy(identity).agg(*totals), identity, "row")
         keep_id, kept = F.col("first.doc_id").alias("keep_id"), (F.col("first.row") == F.col("row")).alias("kept")
-        return materialise(groups.select("about.doc_id", keep_id, "group_size", kept, *(f"about.{name}" for name in carry)))
+        return materialise(
+            groups.select("about.doc_id", keep_id, "group_size", kept, *(f"about.{name}" for name in carry))
+        )
 
 
 def identify(texts: DataFrame, scratch: Scratch, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -67,7 +70,7 @@ def identify(texts: DataFrame, scratch: Scratch, block_bytes: int = BLOCK_BYTES)
 
 
 def _pair(named: DataFrame) -> DataFrame:
-    """One row for each two neighbouring names of a text. The key of a last name without a partner is that name alone."""
+    """One row for each two neighbouring names of a text. An odd one out at the end makes a key by itself."""
     left, right = (F.max(F.when(F.col("place") % 2 == side, F.col("name"))) for side in (0, 1))
     return named.groupBy("row", F.shiftright("place", 1).alias("place")).agg(
         F.any_value("about", True).alias("about"),

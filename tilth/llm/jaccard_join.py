@@ -50,7 +50,8 @@ def group_similar(docs: DataFrame, similarity: Similarity = Similarity(), sizes:
 
     Words are split at ASCII white space, with A to Z in lower case. A text of fewer words than a
     shingle has one shingle. A null or empty text has none and is similar to nothing. Repeated rows
-    are each returned; different texts under one id may connect their groups.
+    are each returned; different texts under one id may connect their groups. Rows without an id and
+    other columns are left out, and an empty table gives an empty result.
     """
     with Scratch(docs.sparkSession) as scratch:
         members, sets, suspects = _find_circles(docs, similarity, sizes, scratch)
@@ -80,17 +81,20 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), sizes:
         links = _verify(meetings, similarity, _all_links, "doc_id long, other_id long, jaccard double")
         originals = sets.where("n_shingles > 0").select("fingerprint", "doc_id")
         copies = join_spread(members.withColumnRenamed("doc_id", "other_id"), originals, ["fingerprint"], "other_id")
-        return materialise(links.union(copies.where("doc_id < other_id").select("doc_id", "other_id", F.lit(1.0))).distinct())
+        return materialise(
+            links.union(copies.where("doc_id < other_id").select("doc_id", "other_id", F.lit(1.0))).distinct()
+        )
 
 
 def _find_circles(
     docs: DataFrame, similarity: Similarity, sizes: TaskSizes, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The fingerprint of each row, the set size of each distinct text, and the circles of those that may link."""
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
     texts = texts.withColumn("fingerprint", F.unhex(F.sha2("text", 256)))
-    members = scratch.store(texts.select("doc_id", "fingerprint", (F.octet_length("text") + MIN_ROW_BYTES).alias("bytes")))
-    distinct = scratch.store(members.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.max("bytes").alias("bytes")))
+    members = scratch.store(texts.withColumn("bytes", F.octet_length("text") + MIN_ROW_BYTES).drop("text"))
+    first_copy = F.min("doc_id").alias("doc_id"), F.max("bytes").alias("bytes")
+    distinct = scratch.store(members.groupBy("fingerprint").agg(*first_copy))
     sets = scratch.store(_count_shingles(texts, distinct, similarity, _blocks(distinct, sizes.block_bytes)))
     linkable = sets.where(similarity.may_link(F.col("n_shingles"), F.col("n_shared")))
     suspects = _join_signatures(linkable, similarity, _blocks(linkable, sizes.block_bytes // 2))
@@ -128,14 +132,18 @@ def _count_shingles(texts: DataFrame, distinct: DataFrame, similarity: Similarit
         )
 
     rows = texts.unionByName(distinct, allowMissingColumns=True).withColumn("block", _share(F.lit(blocks)))
-    schema = "doc_id long, fingerprint binary, bytes int, n_shingles long, n_shared long, text string, frequencies binary"
+    sizes = "bytes int, n_shingles long, n_shared long"
+    schema = f"doc_id long, fingerprint binary, {sizes}, text string, frequencies binary"
     # Merged keys can only overstate a frequency, which loses no link.
     counting = PackedTotals(np.add, np.dtype("<u4"), np.dtype("<f4"), math.ceil(blocks / 2))
     return counting.apply(rows, contribute, finish, schema)
 
 
 def _join_signatures(sets: DataFrame, similarity: Similarity, blocks: int) -> DataFrame:
-    """Each text's ``circles``: the least ``badge`` among the indexed texts of each probed list that it is on."""
+    """Each text's ``circles``: the least ``badge`` among the indexed texts of each probed list that it is on.
+
+    A badge tells texts apart and orders them from the most typical. A text's least circle is its ``home``.
+    """
 
     def contribute(block: pa.Table):
         hashes, offsets = Words.of(block["text"]).shingle_hashes(similarity.width)
@@ -152,7 +160,7 @@ def _join_signatures(sets: DataFrame, similarity: Similarity, blocks: int) -> Da
         met = np.flatnonzero((totals != NOBODY).all(axis=1))
         met = met[np.argsort(owners[met], kind="stable")]
         circles = distinct_by_row(totals[met, 0], offsets_of(np.bincount(owners[met], minlength=block.num_rows)))
-        return block.select(["doc_id", "badge", "indexed", "bytes", "text"]).append_column("circles", list_column(*circles))
+        return block.drop_columns(["frequencies", "block"]).append_column("circles", list_column(*circles))
 
     # The text with the fewest shingles of its own is likeliest to be similar to all others of its circle.
     own_share = F.floor(127 * F.sqrt(1 - F.col("n_shared") / F.col("n_shingles")))
@@ -167,7 +175,8 @@ def _join_signatures(sets: DataFrame, similarity: Similarity, blocks: int) -> Da
     )
     schema = "doc_id long, badge long, indexed boolean, bytes int, text string, circles array<long>"
     electing = PackedTotals(np.minimum, np.dtype("<u8"), np.dtype(("<i8", 2)), blocks)
-    return electing.apply(rows, contribute, finish, schema).where("size(circles) > 0").withColumn("home", F.array_min("circles"))
+    suspects = electing.apply(rows, contribute, finish, schema).where("size(circles) > 0")
+    return suspects.withColumn("home", F.array_min("circles"))
 
 
 def _tiles(sizes: TaskSizes) -> Column:
@@ -225,7 +234,8 @@ def _verify(meetings: DataFrame, similarity: Similarity, report: Callable[..., d
         elements, offsets = Words.of(meeting["text"]).shingle_numbers(similarity.width)
         shared = overlaps(elements, offsets)
         union = np.add.outer(np.diff(offsets), np.diff(offsets)) - shared
-        return pa.table(report(meeting["doc_id"].to_numpy(), 100 * shared >= similarity.percent * union, shared / union))
+        linked = 100 * shared >= similarity.percent * union
+        return pa.table(report(meeting["doc_id"].to_numpy(), linked, shared / union))
 
     return meetings.groupBy("meeting").applyInArrow(verify, schema)
 

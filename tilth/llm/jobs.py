@@ -64,7 +64,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's sampling rate and draw, for half of the tokens with flatter shares of source, language and topic."""
+    """Every document's sampling rate and draw, for half of the tokens in a flatter mix than the corpus has."""
     return draw_mixture(read_corpus_table(spark, data_dir))
 
 
@@ -102,7 +102,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     """The network trained on these documents' labels outside the held-out fold."""
-    return fit_quality(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~in_fold(**QUALITY_HELD_OUT)))
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return fit_quality(docs, labels.where(~in_fold(**QUALITY_HELD_OUT)))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

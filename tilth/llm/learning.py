@@ -15,7 +15,9 @@ def in_fold(fold: int, folds: int) -> Column:
 def binary_labels(labels: DataFrame, name: str) -> DataFrame:
     """One ``label`` per doc_id. Values other than 0 and 1 are ignored, and so are documents that have both."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col(name).cast("int").isin(0, 1))
-    spans = known.groupBy("doc_id").agg(F.min(name).cast("int").alias("label"), F.max(name).cast("int").alias("highest"))
+    spans = known.groupBy("doc_id").agg(
+        F.min(name).cast("int").alias("label"), F.max(name).cast("int").alias("highest")
+    )
     return spans.where("label = highest").select("doc_id", "label")
 
 
@@ -30,7 +32,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 class Adam:
-    """Gradient descent with Adam (Kingma and Ba, 2015), whose rate falls to zero over ``steps``. Changes the arrays in place."""
+    """Adam (Kingma and Ba, 2015) at a rate that falls to zero over ``steps``. It changes the arrays in place."""
 
     def __init__(self, weights: Mapping[str, np.ndarray], rate: float, steps: int):
         self.weights, self.rate, self.steps, self.taken = weights, rate, steps, 0

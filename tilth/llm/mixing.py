@@ -64,13 +64,14 @@ class Mixture:
         """Add each row's ``rate`` and the number of ``copies`` drawn, which averages that rate.
 
         The draw depends only on ``doc_id`` and ``seed``, so a retried task draws alike, and so do rows
-        that share an id. A row of a cell that was not seen in the fit has rate 0.
+        that share an id. A row of a cell that was not seen in the fit has rate 0. Other columns pass through.
         """
         rows, rates = docs.drop("rate", "copies"), F.broadcast(self.rates)
         joined = rows.join(rates, _cell(rows, self.shares) == rates["cell"], "left").drop(rates["cell"])
         rate = F.coalesce("rate", F.lit(0.0))
         chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
-        return joined.withColumns({"rate": rate, "copies": (F.floor(rate) + (chance < rate % 1).cast("int")).cast("int")})
+        copies = F.floor(rate) + (chance < rate % 1).cast("int")
+        return joined.withColumns({"rate": rate, "copies": copies.cast("int")})
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """The drawn rows themselves, each as often as it was drawn."""
@@ -91,7 +92,8 @@ def fit_mixture(
     weight count as ``OTHER``, which is left out unless it has one. The weight of a value that has no
     tokens is shared among the rest. Null and negative token counts are 0. No document is drawn more
     than ``max_rate`` times on average. Targets that cannot all be met give the last fit, with a
-    warning and its ``misfit``.
+    warning and its ``misfit``. Repeated rows each count. A table without tokens, or an empty one, is
+    sampled at the rate ``budget``.
     """
     weight = F.sum(F.greatest(F.col(tokens).cast("long"), F.lit(0)))
     values = F.struct(*(F.col(name).cast("string").alias(name) for name in targets))
@@ -136,8 +138,9 @@ def rake(
     for _ in range(sweeps):
         for index, wanted in margins:
             found = drawn(index)
+            corrections = np.divide(wanted, found, out=np.zeros(len(found)), where=found > 0)
             # The ceiling keeps the factor of a target that cannot be met from overflowing.
-            factors = np.minimum(factors * np.divide(wanted, found, out=np.zeros(len(found)), where=found > 0)[index], 1e30)
+            factors = np.minimum(factors * corrections[index], 1e30)
         miss = max(np.abs(drawn(index) - wanted).max() for index, wanted in margins)
         if miss <= 1e-10 * held.sum():
             break
@@ -169,7 +172,9 @@ def describe_texts(
     def prepare():
         return partial(describe, vocabulary and WordEncoder(vocabulary))
 
-    described = docs.withColumn("topic", map_texts("text", prepare, "struct<n_tokens: long, topic: string>", SLICE_BYTES))
+    described = docs.withColumn(
+        "topic", map_texts("text", prepare, "struct<n_tokens: long, topic: string>", SLICE_BYTES)
+    )
     return described.withColumns({"n_tokens": F.col("topic.n_tokens"), "topic": F.col("topic.topic")})
 
 

@@ -21,8 +21,9 @@ SCRIPTS = {
         "aeiou",
         {
             "female": """alice amélie anna barbara carmen catherine charlotte claire elena elizabeth emily emma fatima
-                hannah helen ingrid isabel jane jennifer jessica julia karen katrin laura linda lisa lucía margaret maria
-                marie mary maría monika nathalie olivia patricia priya sabine sarah sofia sophie susan ursula""".split(),
+                hannah helen ingrid isabel jane jennifer jessica julia karen katrin laura linda lisa lucía margaret
+                maria marie mary maría monika nathalie olivia patricia priya sabine sarah sofia sophie susan
+                ursula""".split(),
             "male": """ahmed alejandro andreas andrew antonio carlos charles christopher daniel david françois george
                 hans jacques james javier john jorge joseph josé juan jürgen klaus luis matthew michael miguel mohammed
                 nicolas pablo paul pedro peter pierre rahul richard robert stefan thomas william wolfgang""".split(),
@@ -58,7 +59,9 @@ TITLES = {
     "unknown": "Dr Prof Professor Mx доктор".split(),
 }
 GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title in titles}
-GENDER_OF_NAME = {name: gender for script in SCRIPTS.values() for gender, names in script.given.items() for name in names}
+GENDER_OF_NAME = {
+    name: gender for script in SCRIPTS.values() for gender, names in script.given.items() for name in names
+}
 
 
 def script_of(letter: str) -> Script:

@@ -23,7 +23,7 @@ RANKING_SHARES = 1024
 
 
 class Placement(NamedTuple):
-    """From ``first_rank`` on, the pieces of a length go ``each`` at a time into sequences that hold ``filled`` tokens."""
+    """From ``first_rank`` on, a length's pieces go ``each`` at a time into sequences of ``filled`` tokens."""
 
     first_rank: int
     first_sequence: int
@@ -67,7 +67,8 @@ class OpenSequences:
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenise, and cut only the documents that exceed ``capacity``: doc_id, piece, start, length and packed ids.
 
-    A null or empty text is one piece that holds the end id. Repeated rows give repeated pieces.
+    A null or empty text is one piece that holds the end id. Repeated rows give repeated pieces. Rows
+    without an id and other columns are left out, and an empty table gives an empty result.
     """
     width = TOKEN_ID.itemsize
     tokens = docs.where(F.col("doc_id").isNotNull()).select("doc_id", vocabulary.ids("text").alias("whole"))
@@ -112,7 +113,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``n_tokens``, the ``doc_ids``, ``pieces`` and ``lengths`` in it, and its packed ``ids``."""
+    """Each sequence's ``n_tokens``, the ``doc_ids``, ``pieces`` and ``lengths`` in it, and its packed ``ids``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
     sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
     return sequences.select(

@@ -80,7 +80,9 @@ def signatures(
         (~subsets, every_slot, depths == 2, True),
         (deletions, slots, depths == 2, True),
     ]
-    parts = [(keys[used[at]], sets[view[at[used[at]]]], np.full(used[at].sum(), probe)) for keys, at, used, probe in kinds]
+    parts = [
+        (keys[used[at]], sets[view[at[used[at]]]], np.full(used[at].sum(), probe)) for keys, at, used, probe in kinds
+    ]
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
@@ -105,7 +107,8 @@ def overlaps(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     rows, columns = owners_of(offsets)[common[elements]], (np.cumsum(common) - 1)[elements[common[elements]]]
     order = np.argsort(columns)
     shared = np.zeros((len(offsets) - 1,) * 2, np.int64)
-    for part in np.split(order, np.searchsorted(columns[order], np.arange(MATRIX_COLUMNS, common.sum(), MATRIX_COLUMNS))):
+    cuts = np.searchsorted(columns[order], np.arange(MATRIX_COLUMNS, common.sum(), MATRIX_COLUMNS))
+    for part in np.split(order, cuts):
         incidence = np.zeros((len(shared), MATRIX_COLUMNS), np.float32)
         incidence[rows[part], columns[part] % MATRIX_COLUMNS] = 1
         shared += (incidence @ incidence.T).astype(np.int64)

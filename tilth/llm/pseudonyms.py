@@ -22,10 +22,11 @@ SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
 def pseudonymise(docs: DataFrame, key: bytes | None = None) -> DataFrame:
-    """Every row with its ``text`` rewritten, ``n_entities``, and the kind and character span of each surrogate in ``entities``.
+    """Every row with its ``text`` rewritten, ``n_entities``, and each surrogate's kind and span in ``entities``.
 
     Texts without personal data, null and empty ones included, stay as they are. Rows are told apart by
-    position, so repeated rows and null ids all come back. ``docs`` is read twice.
+    position, so repeated rows and null ids all come back. Other columns pass through, and an empty table
+    stays empty. Spans count characters of the new text. ``docs`` is read twice.
 
     With the same secret ``key``, an entity keeps its surrogate from one corpus to the next unless it
     collides there. Without one the key is a digest of all entities found, which is repeatable, and secret
@@ -36,7 +37,9 @@ def pseudonymise(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     affected = materialise(rows.where(F.size("mentions") > 0).withColumn("place", F.monotonically_increasing_id()))
     found = affected.select("place", F.inline("mentions"))
     replaced = join_spread(found, assign_surrogates(found.select("kind", "value"), key), ["kind", "value"], "place")
-    edits = replaced.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate"))).alias("edits"))
+    edits = replaced.groupBy("place").agg(
+        F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate"))).alias("edits")
+    )
     rewrite = F.arrow_udf(_rewrite, f"struct<text: string, entities: {SPANS}>")
     rewritten = affected.join(edits.hint("merge"), "place").withColumn("new", rewrite("row.text", "edits"))
     changed = rewritten.select(F.col("row").withField("text", F.col("new.text")).alias("row"), "new.entities")
@@ -73,7 +76,9 @@ def _digest(entities: DataFrame) -> bytes:
 
 def _proposals(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
     def proposals(kinds: pa.Array, values: pa.Array) -> pa.Array:
-        return pa.array([propose(key, *entity, attempt) for entity in zip(kinds.to_pylist(), values.to_pylist())], pa.string())
+        return pa.array(
+            [propose(key, *entity, attempt) for entity in zip(kinds.to_pylist(), values.to_pylist())], pa.string()
+        )
 
     return entities.withColumn("surrogate", F.arrow_udf(proposals, "string").asNondeterministic()("kind", "value"))
 

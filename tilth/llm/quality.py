@@ -75,7 +75,8 @@ class QualityModel:
         """Every filter's response as (position, chunk, filter), from one matrix product."""
         embedded = self.weights["embedding"].take(chunks, 0).reshape(len(chunks), -1)
         windows = sliding_window_view(embedded, FILTER_BYTES * EMBEDDING, axis=1)[:, ::EMBEDDING].transpose(1, 0, 2)
-        return (windows.reshape(-1, FILTER_BYTES * EMBEDDING) @ self.weights["filters"]).reshape(-1, len(chunks), FILTERS)
+        responses = windows.reshape(-1, FILTER_BYTES * EMBEDDING) @ self.weights["filters"]
+        return responses.reshape(-1, len(chunks), FILTERS)
 
     def _judge(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(pooled.astype(np.float64) @ self.weights["hidden"] + self.weights["hidden_bias"], 0)
@@ -95,7 +96,7 @@ def fit_quality(
 
     These two bound the training set, by default to 16 MB. Null and contradictory labels are ignored.
     With fewer than two classes the model gives every text the smoothed share of label 1, which is
-    one half without any label.
+    one half without any label, as for an empty table. Repeated rows count once; other columns are ignored.
     """
 
     def spread_chunks(texts: pa.Array) -> pa.Array:
@@ -104,7 +105,8 @@ def fit_quality(
         picked = (offsets[:-1, None] + (np.diff(offsets)[:, None] * places).astype(np.int64)).ravel()
         return binary_column(_chunks(data, starts[picked], ends[picked]), np.arange(len(offsets)) * chunks_per_example)
 
-    drawn = docs.select("doc_id", "text").join(F.broadcast(draw_ids(binary_labels(labels, label), max_examples, seed)), "doc_id")
+    chosen = draw_ids(binary_labels(labels, label), max_examples, seed)
+    drawn = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = drawn.select("doc_id", "label", map_texts("text", lambda: spread_chunks, "binary").alias("chunks"))
     examples = examples.groupBy("doc_id", "label").agg(F.max("chunks").alias("chunks")).toArrow().sort_by("doc_id")
     chunks = flat_bytes(examples["chunks"])[0].reshape(-1, chunks_per_example, CHUNK_BYTES)
@@ -132,7 +134,7 @@ def train_network(chunks: np.ndarray, labels: np.ndarray, steps: int, seed: int
 
 
 def _chunk_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes, where each chunk starts and its text ends, and the chunks' offsets. A text's last chunk ends with it."""
+    """The bytes, where each chunk starts and its text ends, and the offsets of each text's chunks."""
     data, text_offsets = flat_bytes(texts)
     slack = np.maximum(np.diff(text_offsets) - CHUNK_BYTES, 0)
     offsets = offsets_of(1 + (slack + CHUNK_STRIDE - 1) // CHUNK_STRIDE)

@@ -31,7 +31,8 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
             # The domain is drawn on its own, so addresses that shared one still do.
             mailbox, domain = value.rsplit("@", 1)
             owner, ending = domain.rsplit(".", 1)
-            return f"{_reshape(random, mailbox + '0' * growth)}@{_reshape(_drawn(key, 'domain', domain, 0), owner)}.{ending}"
+            owner = _reshape(_drawn(key, "domain", domain, 0), owner)
+            return f"{_reshape(random, mailbox + '0' * growth)}@{owner}.{ending}"
         case ["card"]:
             body = value[:2] + _reshape(random, value[2:-1])
             return body + str(-luhn_remainder(body + "0") % 10)
@@ -64,7 +65,9 @@ def render(original: str, kind: str, surrogate: str) -> str:
         return surrogate.upper()
     if kind.startswith(("given", "family")):
         return surrogate.title()
-    return "".join(sign.upper() if original[place : place + 1].isupper() else sign for place, sign in enumerate(surrogate))
+    return "".join(
+        sign.upper() if original[place : place + 1].isupper() else sign for place, sign in enumerate(surrogate)
+    )
 
 
 def _drawn(key: bytes, kind: str, value: str, attempt: int) -> Random:

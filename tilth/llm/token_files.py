@@ -48,6 +48,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, shar
     code. Shards hold about ``shard_tokens``, or more where that would exceed ``MAX_SHARDS``. Each
     attempt of a task writes under a new name and the manifest lists the one that succeeded, so a
     lost executor cannot leave a torn shard in use. A folder that already has a manifest is refused.
+    Rows without an id and other columns are left out, and an empty table gives an empty manifest.
     """
     if exists(docs.sparkSession, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
@@ -58,8 +59,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, shar
         ranking = frequencies.sort_by([("n", "descending"), ("id", "ascending")])["id"].to_numpy().astype(TOKEN_ID)
         documents = tokenised.where(F.col("doc_id").isNotNull()).select("doc_id", "ids")
         bounds = _shard_bounds(documents, min(MAX_SHARDS, math.ceil(frequencies["n"].to_numpy().sum() / shard_tokens)))
-        coded = _encode(documents, narrow, ranking, bounds)
-        ordered = coded.repartitionById(len(bounds) + 1, F.col("shard")).sortWithinPartitions("doc_id", "data", "control")
+        coded = _encode(documents, narrow, ranking, bounds).repartitionById(len(bounds) + 1, F.col("shard"))
+        ordered = coded.sortWithinPartitions("doc_id", "data", "control")
         listed = "shard int, file string, first_doc_id long, last_doc_id long, n_tokens long, n_bytes long"
         shards = ordered.mapInArrow(lambda batches: _write_shard(batches, uri, ranking), listed)
         start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
@@ -133,7 +134,9 @@ def _tokenise(docs: DataFrame, vocabulary: Vocabulary, narrow: np.dtype) -> Data
                 ids, offsets = encoder.encode(batch["text"].slice(first, count))
                 seen += np.bincount(ids, minlength=vocabulary.size)
                 packed = binary_column(ids.astype(narrow), offsets)
-                yield pa.record_batch([batch["doc_id"].slice(first, count), packed, pa.nulls(count, tally)], names=names)
+                yield pa.record_batch(
+                    [batch["doc_id"].slice(first, count), packed, pa.nulls(count, tally)], names=names
+                )
         used = pa.StructArray.from_arrays([np.flatnonzero(seen), seen[seen > 0]], ["id", "n"])
         frequencies = pa.ListArray.from_arrays([0, len(used)], used)
         yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), frequencies], names=names)

@@ -43,7 +43,7 @@ def top_inner_products(
     Both tables have ``vec_id`` and an integer ``vector``. Rows with a null id, vector or component
     take no part, short vectors count as filled up with zeros, and of rows that share an id the
     greatest vector stands for all. ``skip_own`` passes over the candidate with the query's id.
-    Raises if a score could exceed 64 bits.
+    Other columns are ignored, and an empty table gives an empty result. Raises if a score could exceed 64 bits.
 
     Neither table has to be small. Candidates are cut into bands of length and those into blocks of
     about ``block_values`` components, and a block of queries visits only the bands that can still
@@ -66,7 +66,9 @@ def top_inner_products(
     cores = queries.sparkSession.sparkContext.defaultParallelism
     block_rows = min(block_rows, math.ceil(sum(row.rows for row in bands) * query_blocks / cores))
 
-    parts = F.create_map(*(F.lit(value).cast("long") for row in bands for value in (row.band, math.ceil(row.rows / block_rows))))
+    parts = F.create_map(
+        *(F.lit(value).cast("long") for row in bands for value in (row.band, math.ceil(row.rows / block_rows)))
+    )
     dealt = candidates.select(
         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1).cast("long"))).alias("query_block"),
         band.alias("band"),
@@ -74,7 +76,9 @@ def top_inner_products(
         "vec_id",
         "vector",
     )
-    limits = F.array(*(F.struct(F.lit(row.band).cast("long").alias("band"), F.lit(row.longest).alias("longest")) for row in bands))
+    limits = F.array(
+        *(F.struct(F.lit(row.band).cast("long").alias("band"), F.lit(row.longest).alias("longest")) for row in bands)
+    )
     visits = _with_floors(queries, candidates, search).select("*", F.inline(limits))
     visits = visits.where(F.col("norm") * F.col("longest") * (1 + MARGIN) >= F.col("floor")).select(
         F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).alias("query_block"),
@@ -88,10 +92,13 @@ def top_inner_products(
     def search_block(asking: pa.Table, offered: pa.Table) -> pa.Table:
         scores, ids = search.best(asking, offered, asking["floor"].to_numpy())
         rows, places = np.nonzero(scores != NO_SCORE)
-        return pa.table({"query_id": asking["vec_id"].take(rows), "vec_id": ids[rows, places], "score": scores[rows, places]})
+        return pa.table(
+            {"query_id": asking["vec_id"].take(rows), "vec_id": ids[rows, places], "score": scores[rows, places]}
+        )
 
     cell = ["query_block", "band", "part"]
-    found = visits.groupBy(cell).cogroup(dealt.groupBy(cell)).applyInArrow(search_block, "query_id long, vec_id long, score long")
+    blocks = visits.groupBy(cell).cogroup(dealt.groupBy(cell))
+    found = blocks.applyInArrow(search_block, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -130,7 +137,9 @@ class BlockSearch:
         norms, residuals = (np.linalg.norm(part, axis=1) for part in (vectors, vectors - head @ self.directions.T))
         return norms, np.column_stack([head, residuals, norms * math.sqrt(MARGIN)])
 
-    def _merge(self, best_scores: np.ndarray, best_ids: np.ndarray, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray):
+    def _merge(
+        self, best_scores: np.ndarray, best_ids: np.ndarray, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray
+    ) -> None:
         touched = np.unique(rows)
         rows = np.concatenate([rows, np.repeat(touched, self.k)])
         scores, ids = np.append(scores, best_scores[touched]), np.append(ids, best_ids[touched])
@@ -141,7 +150,9 @@ class BlockSearch:
 
 def _prepare(rows: DataFrame) -> DataFrame:
     sound = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    unique = sound.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("vector").cast("array<long>").alias("vector"))
+    unique = sound.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
+        F.max("vector").cast("array<long>").alias("vector")
+    )
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     return materialise(unique.withColumn("norm", F.sqrt(square)))
 
@@ -164,7 +175,7 @@ def _leading_directions(candidates: DataFrame, width: int) -> np.ndarray:
 
 def _with_floors(queries: DataFrame, candidates: DataFrame, search: BlockSearch) -> DataFrame:
     """Add each query's k-th best score among the longest candidates, which no part of its answer can fall below."""
-    longest = candidates.orderBy(F.desc("norm"), "vec_id").limit(CHUNK_ROWS + search.k).select("vec_id", "vector").toArrow()
+    longest = candidates.orderBy(F.desc("norm"), "vec_id").limit(CHUNK_ROWS + search.k).toArrow()
 
     def add_floors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

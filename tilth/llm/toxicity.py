@@ -66,7 +66,7 @@ def fit_toxicity(
     At most ``max_confirmed`` and ``max_unlabelled`` whole documents are drawn. Spark picks the
     ``max_words`` words that are most clearly commoner in the confirmed ones, and only which of these
     each document holds is collected. Repeated ids and texts count once. Without a confirmed example
-    every text gets the score ``prior``.
+    every text gets the score ``prior``, and so it does for an empty table. Other columns are ignored.
     """
     if not 0 < prior < 1:
         raise ValueError("the prior must lie strictly between 0 and 1")
@@ -76,9 +76,10 @@ def fit_toxicity(
         return list_column(*distinct_by_row(words.hashes().view(np.int64), words.offsets))
 
     positive = draw_ids(confirmed.select("doc_id").distinct(), max_confirmed, seed).withColumn("confirmed", F.lit(True))
-    drawn = positive.union(draw_ids(docs.select("doc_id"), max_unlabelled, seed + 1).withColumn("confirmed", F.lit(False)))
-    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    examples = materialise(examples.select("confirmed", map_texts("text", lambda: distinct_words, "array<long>").alias("words")).distinct())
+    unlabelled = draw_ids(docs.select("doc_id"), max_unlabelled, seed + 1).withColumn("confirmed", F.lit(False))
+    drawn = docs.select("doc_id", "text").join(F.broadcast(positive.union(unlabelled)), "doc_id")
+    words = map_texts("text", lambda: distinct_words, "array<long>")
+    examples = materialise(drawn.select("confirmed", words.alias("words")).distinct())
     hashes, evidence = _telling_words(examples, max_words)
 
     @F.arrow_udf("array<int>")
@@ -87,8 +88,10 @@ def fit_toxicity(
             yield list_column(*_features(*_flat(words), hashes))
 
     table = examples.select("confirmed", F.xxhash64("words").alias("key"), features_of("words").alias("features"))
-    table = table.limit(max_confirmed + max_unlabelled).toArrow().sort_by([("confirmed", "ascending"), ("key", "ascending")])
-    weights, bias = train_positive_unlabelled(*_flat(table["features"]), table["confirmed"].to_numpy(), evidence, prior, steps)
+    table = table.limit(max_confirmed + max_unlabelled).toArrow()
+    table = table.sort_by([("confirmed", "ascending"), ("key", "ascending")])
+    features, offsets = _flat(table["features"])
+    weights, bias = train_positive_unlabelled(features, offsets, table["confirmed"].to_numpy(), evidence, prior, steps)
     return ToxicityModel(hashes[weights > 0], weights[weights > 0], bias)
 
 
@@ -112,7 +115,9 @@ def train_positive_unlabelled(
         scores = sigmoid(logits)
         clean_risk = as_clean @ np.logaddexp(0, logits)
         slopes = as_toxic * (scores - 1) + np.sign(clean_risk) * as_clean * scores
-        optimiser.step({"weights": np.bincount(features, slopes[rows], width) + penalty, "bias": slopes.sum(keepdims=True)})
+        optimiser.step(
+            {"weights": np.bincount(features, slopes[rows], width) + penalty, "bias": slopes.sum(keepdims=True)}
+        )
         np.maximum(model["weights"], 0, out=model["weights"])
     return model["weights"], float(model["bias"][0])
 

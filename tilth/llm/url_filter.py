@@ -35,6 +35,11 @@ class Rule:
         if self.verdict not in ("allow", "block"):
             raise ValueError(f"a rule must allow or block, not {self.verdict!r}")
 
+    @property
+    def precedence(self) -> tuple:
+        """Greater for the rule that wins where two fit."""
+        return len(self.host + self.path), len(self.host), self.verdict == "block"
+
 
 @dataclass(frozen=True)
 class Propagation:
@@ -62,7 +67,8 @@ def judge_urls(
     Without a rule the host's scores decide, and a host that no score reaches is allowed. A host seeds
     trust or distrust by the share of its pages that the rules allow or block. ``links`` has
     ``source`` and ``target`` hosts, as from ``host_links``. A url that is null or lacks ``://`` has an
-    empty host and path. Every row is returned, also repeated ones.
+    empty host and path. Every row is returned, also repeated ones and those without an id. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     parsed = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     ruled = materialise(parsed.withColumn("fit", _longest_rule(rules)))
@@ -135,16 +141,19 @@ def _spread(edges: DataFrame, start: DataFrame, propagation: Propagation, scratc
     while len(waves) <= propagation.hops and not waves[-1].isEmpty():
         offered = waves[-1].select(*node, "mass", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
         arrived = offered.join(steps, [*node, "share"]).groupBy("trusting", F.col("next").alias("host"), "shares")
-        waves.append(scratch.store(arrived.agg(F.sum(F.col("mass") * propagation.damping / F.col("degree")).alias("mass"))))
+        passed_on = F.col("mass") * propagation.damping / F.col("degree")
+        waves.append(scratch.store(arrived.agg(F.sum(passed_on).alias("mass"))))
     return reduce(DataFrame.unionByName, waves)
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     host, path = F.col("host"), F.col("path")
     fit = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
-    for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True):
+    for rule in sorted(rules, key=lambda rule: rule.precedence, reverse=True):
         applies = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        fit = fit.when(applies, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")))
+        fit = fit.when(
+            applies, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))
+        )
     return fit
 
 
