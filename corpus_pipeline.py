@@ -29,7 +29,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Of texts that are equal up to white space, keep the one with the smallest id."""
     kept = find_copies(docs, carry={"version": F.xxhash64("text")}).where("kept")
     chosen = kept.groupBy("doc_id").agg(F.min("version").alias("version"))
-    chosen_first = Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text") != F.col("version"), "row.source", "row.lang")
+    other_text = F.xxhash64("row.text") != F.col("version")
+    chosen_first = Window.partitionBy("doc_id").orderBy(other_text, "row.source", "row.lang")
     rows = _wrapped(docs).join(chosen, "doc_id").withColumn("place", F.row_number().over(chosen_first))
     return rows.where("place = 1").select("row.*")
 
