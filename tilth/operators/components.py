@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.operators.lookups import join_spread
-from tilth.workspace import materialise
+from tilth.workspace import Scratch, materialise
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -14,10 +14,12 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     aggregates and joins, so neither a huge component nor a busy node has to fit in one task.
     """
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = materialise(edges.where("node != root").distinct())
-    while not _only_stars(edges):
-        edges = materialise(_gather_smaller(_gather_larger(edges)))
-    return edges
+    # A checkpoint would hand on Spark's size estimate, which squares with every pass; a table has a true size.
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.store(edges.where("node != root").distinct())
+        while not _only_stars(edges):
+            edges = scratch.store(_gather_smaller(_gather_larger(edges)))
+        return materialise(edges)
 
 
 def _gather_larger(edges: DataFrame) -> DataFrame:
