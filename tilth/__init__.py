@@ -4,8 +4,8 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
-# The few functions that run in Python workers travel with their task, so the package does not
+# The functions that run in Python workers travel with their task, so the package does not
 # have to be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
