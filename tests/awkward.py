@@ -73,7 +73,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "sites": SITES,
         "plantings": [_planting(chance, number) for number in range(150)],
         "crops": [{**crop, "crop_name": "made up", "heat_threshold": 30.0} for crop in CROPS],
-        "site_soils": [{"site_id": key, "water_capacity_mm": mm} for key, mm in ((1, 10.0), (2, None), (UNLISTED, 40.0))],
+        "site_soils": [
+            {"site_id": key, "water_capacity_mm": mm} for key, mm in ((1, 10.0), (2, None), (UNLISTED, 40.0))
+        ],
         "crop_water": [{"crop_id": 1, "water_coefficient": 1.2}, {"crop_id": 2}],
     }
 

@@ -20,7 +20,11 @@ def run(spark, tmp_path):
 
 def series(variable: str, first: date, values: list, site_id: int = 1) -> list[dict]:
     """One reading a day; None leaves the day out."""
-    return [hour(site_id, day, **{variable: value}) for day, value in zip(dates(first, len(values)), values) if value is not None]
+    return [
+        hour(site_id, day, **{variable: value})
+        for day, value in zip(dates(first, len(values)), values)
+        if value is not None
+    ]
 
 
 def thirsty_day(day: date, demand: float, rain: float) -> dict:
@@ -58,14 +62,18 @@ def test_seven_dry_days_make_a_false_start_but_a_missing_day_is_not_dry(run):
 def test_five_wet_days_belong_to_the_year_in_which_they_end(run):
     rows = series("precipitation", date(1969, 12, 28), [50, 4, 3, 2, *[1] * 16, None, 0.9])
     rows += series("precipitation", date(1969, 1, 1), [0.5], site_id=2)
-    expected = [(1, 1969, 4, 50.0, None, 4.0, 50.0), (1, 1970, 16, 1.0, 60.0, 4.0, 0.0), (2, 1969, 0, 0.5, None, None, 0.0)]
+    expected = [
+        (1, 1969, 4, 50.0, None, 4.0, 50.0), (1, 1970, 16, 1.0, 60.0, 4.0, 0.0), (2, 1969, 0, 0.5, None, None, 0.0)
+    ]
     assert_same_rows(run("rainfall_extremes", hourly_data=rows), expected)
 
 
 def test_a_crop_can_mature_on_its_180th_day_but_not_on_the_next(run):
     rows = series("temperature_2m", date(1969, 1, 2), [20.1, 5, *[None] * 177, 19.9])
     fields = [(1, date(1969, 1, 2)), (1, date(1969, 1, 1)), (None, date(1969, 1, 2)), (1, None)]
-    plantings = [{"planting_id": number, "crop_id": 1, "site_id": at, "sown_on": on} for number, (at, on) in enumerate(fields)]
+    plantings = [
+        {"planting_id": number, "crop_id": 1, "site_id": at, "sown_on": on} for number, (at, on) in enumerate(fields)
+    ]
     expected = [(0, date(1969, 6, 30), 20.0, 3), (1, None, 10.1, 2), (2, None, 0.0, 0)]
     assert_same_rows(run("crop_maturity_dates", hourly_data=rows, plantings=plantings, crops=[CROP]), expected)
 
@@ -74,7 +82,10 @@ def test_a_hazard_on_the_day_of_maturity_wins_and_the_horizon_ends_a_trial(run):
     rows = series("temperature_2m", date(1969, 1, 1), [20.1, 19.9, 31, 15, -0.1, 30, 15])
     rows += series("temperature_2m", date(1969, 1, 31), [10] * 180, site_id=2)
     calendar = run("sowing_calendar", hourly_data=rows, crops=[CROP]).where("month <= 2")
-    assert_same_rows(calendar, [(1, 1, 1, 7, 2, 2, 2, 0, 1, 1.5), (2, 1, 1, 1, 0, 0, 0, 1, 0, None), (2, 1, 2, 28, 0, 0, 0, 0, 28, None)])
+    assert_same_rows(
+        calendar,
+        [(1, 1, 1, 7, 2, 2, 2, 0, 1, 1.5), (2, 1, 1, 1, 0, 0, 0, 1, 0, None), (2, 1, 2, 28, 0, 0, 0, 0, 28, None)],
+    )
 
 
 def test_only_a_later_fetch_of_the_whole_range_makes_up_for_a_failed_one(run):
@@ -90,7 +101,10 @@ def test_only_a_later_fetch_of_the_whole_range_makes_up_for_a_failed_one(run):
         response(8, None, http_status=500),
     ]
     report = run("failed_fetch_report", archive_responses=landed).drop("site_id", "start_date", "end_date")
-    assert_same_rows(report, [(20, 2, 1, "gave_up", LOADED + timedelta(minutes=6)), (7, 1, 1, "pending", None), (8, 1, 0, "refused", None)])
+    assert_same_rows(
+        report,
+        [(20, 2, 1, "gave_up", LOADED + timedelta(minutes=6)), (7, 1, 1, "pending", None), (8, 1, 0, "refused", None)],
+    )
 
 
 def test_a_year_of_too_few_days_shapes_what_is_typical_but_is_no_candidate(run):
@@ -107,15 +121,29 @@ def test_a_year_of_too_few_days_shapes_what_is_typical_but_is_no_candidate(run):
 
 def test_at_noon_of_the_equinox_the_best_tilt_is_the_latitude_in_either_hemisphere(run):
     light = {1: (500, 0), 2: (500, 0), 3: (0, 1000), 4: (0, 0)}
-    rows = [hour(key, date(1969, 3, 22), direct_radiation=direct, diffuse_radiation=diffuse) for key, (direct, diffuse) in light.items()]
+    rows = [
+        hour(key, date(1969, 3, 22), direct_radiation=direct, diffuse_radiation=diffuse)
+        for key, (direct, diffuse) in light.items()
+    ]
     sites = [site(key, latitude, 0.0) for key, latitude in zip(light, (60.0, -60.0, 60.0, 60.0))]
     study = run("panel_tilt_study", hourly_data=rows, sites=sites).where("best OR site_id = 3 AND tilt = 60")
-    assert_same_rows(study, [(1, 60, 1.0, True), (2, 60, 1.0, True), (3, 0, 1.0, True), (3, 60, 0.75, False), (4, 0, 0.0, True)])
+    assert_same_rows(
+        study, [(1, 60, 1.0, True), (2, 60, 1.0, True), (3, 0, 1.0, True), (3, 60, 0.75, False), (4, 0, 0.0, True)]
+    )
 
 
 def test_gaps_cross_years_and_reach_both_ends_of_what_is_wanted(run):
-    times = ["1968-01-01T00:30", "1968-12-31T22:00", "1968-12-31T22:00", "1969-01-01T02:00", "1969-06-01 00:00", "1971-01-01T00:00"]
-    sites = [site(1, first_year=1968, last_year=1969), site(2, first_year=1968, last_year=1968), site(3, first_year=1971)]
+    times = [
+        "1968-01-01T00:30",
+        "1968-12-31T22:00",
+        "1968-12-31T22:00",
+        "1969-01-01T02:00",
+        "1969-06-01 00:00",
+        "1971-01-01T00:00",
+    ]
+    sites = [
+        site(1, first_year=1968, last_year=1969), site(2, first_year=1968, last_year=1968), site(3, first_year=1971)
+    ]
     assert_same_rows(
         run("coverage_gaps", hourly_data=[hour(1, time) for time in times], sites=sites),
         [

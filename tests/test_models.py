@@ -191,9 +191,13 @@ def test_fits_that_run_out_of_steps_raise(readings, monkeypatch):
         wind._shape_and_scale(np.array([1.0, 5.0, 9.0]), np.array([3, 9, 2]))
 
 
-@pytest.mark.parametrize("name", ["next_day_solar_forecast", "next_day_rain_forecast", "soil_temperature_imputation", "crop_yield_model"])
+@pytest.mark.parametrize(
+    "name", ["next_day_solar_forecast", "next_day_rain_forecast", "soil_temperature_imputation", "crop_yield_model"]
+)
 def test_a_model_job_reports_both_errors_at_a_level_that_is_shown_by_default(spark, sample_dir, caplog, name):
     caplog.set_level("WARNING", "tilth")
     find_jobs()[name].run(spark, sample_dir)
-    error, baseline = map(float, re.search(r"is (\S+) on held-out rows, against the baseline's (\S+)", caplog.text).groups())
+    error, baseline = map(
+        float, re.search(r"is (\S+) on held-out rows, against the baseline's (\S+)", caplog.text).groups()
+    )
     assert 0 < error < baseline

@@ -35,12 +35,17 @@ def index_of(spark, rows: list[dict], **options):
     sites = [site(site_id, 20.0, district_id=1) for site_id in (1, 2, 3, 4)] + [site(5)]
     days = days_of(spark, rows)
     days = days.withColumns({name: days[name] * 372 for name in ("precipitation", "precipitation_hours")})
-    return palmer.palmer_index(days, frame(spark, "sites", sites), **options).orderBy("site_id", "year", "month").toPandas()
+    return palmer.palmer_index(
+        days, frame(spark, "sites", sites), **options
+    ).orderBy("site_id", "year", "month").toPandas()
 
 
 @pytest.fixture(scope="module")
 def index(spark):
-    return index_of(spark, climate(1, 0.05) + climate(2, 0.3) + climate(3, 0.1, [1950]) + climate(4, 0.1, [1950, 1960]) + climate(5, 0.1))
+    return index_of(
+        spark,
+        climate(1, 0.05) + climate(2, 0.3) + climate(3, 0.1, [1950]) + climate(4, 0.1, [1950, 1960]) + climate(5, 0.1),
+    )
 
 
 @pytest.mark.parametrize("site_id", [1, 2])
@@ -49,7 +54,9 @@ def test_an_arid_and_a_humid_site_are_calibrated_to_the_same_scale(index, site_i
     assert len(own) == 480 and set(own.calibration_years) == {40}
     # At the arid site the wet percentile jumps from about 3.3 to 4.4 as Z is stretched, so it cannot come closer.
     assert np.percentile(own.pdsi, [2, 98]) == pytest.approx([-4, 4], abs=0.45 if site_id == 1 else 0.25)
-    assert np.abs(np.percentile(own.pdsi, [2, 98]) - [-4, 4]).max() == pytest.approx(own.calibration_miss.max(), abs=1e-9)
+    assert np.abs(np.percentile(own.pdsi, [2, 98]) - [-4, 4]).max() == pytest.approx(
+        own.calibration_miss.max(), abs=1e-9
+    )
     assert own.groupby("month").departure_mm.mean().abs().max() < 1e-9
     assert own.year[own.pdsi.idxmin()] in (1951, 1952) and own.year[own.pdsi.idxmax()] in (1961, 1962)
 
@@ -61,7 +68,9 @@ def plain_index(z_values, wet_slope, wet_intercept, dry_slope, dry_intercept) ->
     for z in z_values:
         wet = max((wet_intercept * wet + z) / (wet_slope + wet_intercept), 0)
         dry = min((dry_intercept * dry + z) / (dry_slope + dry_intercept), 0)
-        sign, (slope, intercept) = np.sign(spell), (wet_slope, wet_intercept) if spell > 0 else (dry_slope, dry_intercept)
+        sign, (slope, intercept) = np.sign(spell), (wet_slope, wet_intercept) if spell > 0 else (
+            dry_slope, dry_intercept
+        )
         spell, relief = (intercept * spell + z) / (slope + intercept), relief + slope / 2 - sign * z
         if sign and relief <= 0:
             wet, dry, relief, value, side = 0, 0, 0, spell, 0
@@ -83,7 +92,9 @@ def plain_index(z_values, wet_slope, wet_intercept, dry_slope, dry_intercept) ->
     return values
 
 
-@pytest.mark.parametrize(("site_id", "years"), [(1, range(1931, 1971)), (2, range(1931, 1971)), (4, [1950]), (4, [1960])])
+@pytest.mark.parametrize(
+    ("site_id", "years"), [(1, range(1931, 1971)), (2, range(1931, 1971)), (4, [1950]), (4, [1960])]
+)
 def test_the_index_follows_from_the_published_z_and_factors(index, site_id, years):
     own = index[(index.site_id == site_id) & index.year.isin(years)]
     assert own.pdsi.tolist() == pytest.approx(plain_index(own.z_index, *own[palmer.FACTORS].iloc[0]))
@@ -91,7 +102,9 @@ def test_the_index_follows_from_the_published_z_and_factors(index, site_id, year
 
 def test_short_records_use_the_same_method_and_say_how_little_stands_behind_it(index):
     one_year, two_years, unlocated = (index[index.site_id == site_id] for site_id in (3, 4, 5))
-    assert set(one_year.calibration_years) == {1} and set(one_year.pdsi) == {0} and set(one_year.calibration_miss) == {4}
+    assert set(
+        one_year.calibration_years
+    ) == {1} and set(one_year.pdsi) == {0} and set(one_year.calibration_miss) == {4}
     assert not one_year.wet_fitted.any() and tuple(one_year[palmer.FACTORS].iloc[0]) == PALMER_FACTORS
     assert ((two_years.pdsi < 0) == (two_years.year == 1950)).all()
     assert len(unlocated) == 480 and unlocated.pdsi.isna().all()
@@ -103,23 +116,34 @@ def test_districts_share_their_norms_only_on_request(spark):
 
 
 def test_a_thin_month_is_filled_up_with_the_usual_rain_of_its_calendar_month(spark):
-    rows = [hour(1, datetime(1950, 6, day, clock), precipitation=0.1, temperature_2m=20.0) for day in range(1, 31) for clock in range(24)]
+    rows = [
+        hour(1, datetime(1950, 6, day, clock), precipitation=0.1, temperature_2m=20.0)
+        for day in range(1, 31)
+        for clock in range(24)
+    ]
     rows += [hour(1, datetime(1951, 6, 1), precipitation=0.1), hour(1, datetime(1952, 6, 1))]
     found = palmer.palmer_index(days_of(spark, rows), frame(spark, "sites", [site(1, 20.0)]))
-    assert_same_rows(found.select("year", "coverage", "precipitation_mm"), [(1950, 1.0, 72.0), (1951, 1 / 720, 72.0), (1952, 0.0, 72.0)])
+    assert_same_rows(
+        found.select("year", "coverage", "precipitation_mm"),
+        [(1950, 1.0, 72.0), (1951, 1 / 720, 72.0), (1952, 0.0, 72.0)],
+    )
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_every_month_of_patchy_records_has_a_row_and_a_finite_index(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     found = rows_of(palmer.palmer_drought_severity(spark, data_dir).select("site_id", "year", "month", "pdsi"))
-    assert_same_rows([row[:3] for row in found], select("DISTINCT site_id, year(date), month(date) FROM $days", data_dir))
+    assert_same_rows(
+        [row[:3] for row in found], select("DISTINCT site_id, year(date), month(date) FROM $days", data_dir)
+    )
     assert 0 < max(abs(row[3]) for row in found if row[3] is not None) < 10
 
 
 def test_the_soil_neither_makes_nor_loses_water():
     chance = np.random.default_rng(0)
-    rain, demand, capacity = chance.exponential(70, 500), chance.uniform(0, 200, 500), np.repeat([150.0, 20.0], [300, 200])
+    rain, demand, capacity = chance.exponential(70, 500), chance.uniform(0, 200, 500), np.repeat(
+        [150.0, 20.0], [300, 200]
+    )
     flows = palmer._balance_water(Series(np.array([0, 300]), np.array([300, 200])), rain, demand, capacity)
     topsoil, subsoil, evaporation, recharge, runoff, loss, room, stored, possible_loss = flows
     assert rain + loss == pytest.approx(evaporation + recharge + runoff)
@@ -132,7 +156,9 @@ def test_the_soil_neither_makes_nor_loses_water():
 def settled_index(z_values: list[float]) -> np.ndarray:
     months = len(z_values)
     factors = [np.full(months, factor) for factor in PALMER_FACTORS]
-    return palmer._severity(Series(np.array([0]), np.array([months])), np.ones(months, bool), np.array(z_values), *factors)
+    return palmer._severity(
+        Series(np.array([0]), np.array([months])), np.ones(months, bool), np.array(z_values), *factors
+    )
 
 
 def test_a_wet_month_counts_as_the_end_of_a_drought_only_if_the_drought_does_end():

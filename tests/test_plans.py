@@ -54,7 +54,9 @@ def test_the_copies_of_an_hour_collapse_before_any_shuffle(spark, tmp_path, sett
 
 def test_the_plantings_of_one_site_and_week_are_spread_over_all_tasks(spark, settings):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plantings = spark.range(40_000).selectExpr("id", "1L AS site_id", "DATE'1969-07-01' AS sown", "DATE'1969-07-02' AS cut")
+    plantings = spark.range(40_000).selectExpr(
+        "id", "1L AS site_id", "DATE'1969-07-01' AS sown", "DATE'1969-07-02' AS cut"
+    )
     days, period = days_of(spark, [hour(1, date(1969, 7, 1))]).select("site_id", "date"), (["site_id"], "sown", "cut")
     for joined in (
         join_periods(plantings, days, *period).where("date = sown"),

@@ -22,7 +22,9 @@ TIMES = [datetime(1969, 7, 1, clock) for clock in range(5)]
 
 
 def keyless(spark, rows: list[dict]):
-    return frame(spark, "hourly_data", rows).drop("site_id", "ingested_at").withColumnRenamed("time_units", "Time_Units")
+    return frame(spark, "hourly_data", rows).drop("site_id", "ingested_at").withColumnRenamed(
+        "time_units", "Time_Units"
+    )
 
 
 def assert_same_tables(one: Warehouse, other: Warehouse) -> None:
@@ -62,7 +64,9 @@ def test_years_of_different_types_are_restored_once_and_a_damaged_one_stops_ever
     restore("new")
     kinds = restore("new").where("variable = 'cloud_cover'").select("year", "archived_type", "row_count")
     assert_same_rows(kinds, [(1967, "int", 1), (1968, "double", 1), (1969, "bigint", 1)])
-    assert_same_rows(read_hourly(spark, f"{tmp_path}/new/staging").select("cloud_cover"), [(None,), (80,), (2**60 + 1,)])
+    assert_same_rows(
+        read_hourly(spark, f"{tmp_path}/new/staging").select("cloud_cover"), [(None,), (80,), (2**60 + 1,)]
+    )
     archive(1970, "80.5D")
     with pytest.raises(PySparkException, match="whole number"):
         restore("never")
@@ -82,14 +86,22 @@ def test_cleaning_converts_rejects_and_fills_in_that_order(spark, tmp_path):
     assert_same_rows(days, [(1, date(1969, 7, 1), 4, 2, 12.0, 2.54, 3600.0, None, None)])
     rejected = [("negative_precipitation", -1.0), ("sunshine_range", 3601.0), ("spike", 140.0), ("unknown_unit", 23.0)]
     assert_same_rows(warehouse.read("rejected_values").select("reason", "value"), rejected)
-    assert_same_rows(warehouse.read("readings").where("filled").select("time", "temperature_2m"), [(TIMES[1], 21.0), (TIMES[3], 23.0)])
+    assert_same_rows(
+        warehouse.read("readings").where("filled").select("time", "temperature_2m"),
+        [(TIMES[1], 21.0), (TIMES[3], 23.0)],
+    )
     assert_same_rows(warehouse.read("invalid_times"), frame(spark, "hourly_data", [hour(1, "n/a")]))
 
 
 def test_a_rollback_leaves_the_tables_as_if_the_loads_had_never_come(spark, tmp_path):
     last_moment, period = datetime(2025, 6, 21, 23, 59, 59), (date(2025, 6, 1), date(2025, 6, 21))
-    sound = [hour(1, date(1969, 7, 1), precipitation=10.0), hour(1, date(1969, 7, 2), last_moment + timedelta(seconds=1), precipitation=20.0)]
-    faulty = [hour(1, day, last_moment, precipitation=90.0) for day in (date(1969, 7, 1), date(1969, 7, 2), date(1970, 7, 1))]
+    sound = [
+        hour(1, date(1969, 7, 1), precipitation=10.0),
+        hour(1, date(1969, 7, 2), last_moment + timedelta(seconds=1), precipitation=20.0),
+    ]
+    faulty = [
+        hour(1, day, last_moment, precipitation=90.0) for day in (date(1969, 7, 1), date(1969, 7, 2), date(1970, 7, 1))
+    ]
     staging, expected = ReversibleStaging(spark, f"{tmp_path}/own"), Warehouse(spark, f"{tmp_path}/expected")
     staging.add(frame(spark, "hourly_data", sound + faulty))
     outcomes = [("restated", 1, 1.0, 0.0), ("kept", 1, 2.0, 1.0), ("removed", 0, None, None)]

@@ -74,7 +74,9 @@ def test_a_write_that_dies_while_noting_its_state_never_happened(spark, table, m
 def test_one_late_row_writes_one_row_and_sparse_sites_add_no_folders(spark, tmp_path):
     sites = random.Random(0).sample(range(2**62), 200)
     current = CurrentReadings(spark, str(tmp_path), ["rain"])
-    current.merge(rain_readings(spark, [hour(site_id, date(year, 1, 1)) for site_id in sites for year in (1969, 1970)]), 0)
+    current.merge(
+        rain_readings(spark, [hour(site_id, date(year, 1, 1)) for site_id in sites for year in (1969, 1970)]), 0
+    )
     assert len({path.parent for path in tmp_path.rglob("*.parquet")}) == 2
     late = rain_readings(spark, [hour(sites[0], date(1969, 1, 1), LATER, rain=1.0)])
     assert rows_written(tmp_path, lambda: current.merge(late, 1)) == 1

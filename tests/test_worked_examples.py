@@ -39,7 +39,9 @@ def test_a_load_on_a_clock_ninety_minutes_ahead_is_suspect(spark):
 def test_a_battery_must_bridge_two_dark_spells_that_one_bright_day_parts(spark):
     calendar = dates(NEW_YEAR, 7)
     rows = [row for day, kwh in zip(calendar, [9, 1, 2, 5, 1, 8, 9]) for row in even_day(day, kwh)]
-    assert_same_rows(size_storage(readings_of(spark, rows)), [(1, 7, 1.0, 4.0, 3.0 + 2.0 - 1.0 + 3.0, calendar[4], 1.75)])
+    assert_same_rows(
+        size_storage(readings_of(spark, rows)), [(1, 7, 1.0, 4.0, 3.0 + 2.0 - 1.0 + 3.0, calendar[4], 1.75)]
+    )
 
 
 def test_a_battery_keeps_its_deficit_across_a_short_hole_but_not_a_long_one(spark):
@@ -79,7 +81,9 @@ def test_other_units_repeated_rows_and_a_missing_night_hour_change_no_answer(spa
     flawed = [time for time in times if time != datetime(1970, 1, 5, 2)] + [datetime(1970, 1, 2, 9)] * 4
     others = {
         "sites": [site(1, 20.0, 0.0)],
-        "plantings": [{"planting_id": 1, "site_id": 1, "sown_on": NEW_YEAR, "harvested_on": date(1970, 1, 9), "area_ha": 1.0}],
+        "plantings": [
+            {"planting_id": 1, "site_id": 1, "sown_on": NEW_YEAR, "harvested_on": date(1970, 1, 9), "area_ha": 1.0}
+        ],
         "site_soils": [{"site_id": 1, "water_capacity_mm": 4.0}],
         "crop_water": [],
     }

@@ -61,7 +61,9 @@ def _migrate(options: argparse.Namespace) -> None:
 
 
 def _restore(options: argparse.Namespace) -> None:
-    totals = restore_archive(build_session("restore"), options.archive, options.folder, options.loaded_at, options.site_id)
+    totals = restore_archive(
+        build_session("restore"), options.archive, options.folder, options.loaded_at, options.site_id
+    )
     totals.orderBy("year", "variable").show()
 
 
@@ -179,7 +181,9 @@ def _restore_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _takeover_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--loaded-at", type=datetime.fromisoformat, required=True, help="the ingested_at to give the rows")
+    parser.add_argument(
+        "--loaded-at", type=datetime.fromisoformat, required=True, help="the ingested_at to give the rows"
+    )
     parser.add_argument("--folder", required=True, help="where staging, quarantine and warehouse are written")
 
 

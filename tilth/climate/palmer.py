@@ -43,7 +43,9 @@ _BALANCE = (
 )
 
 
-def palmer_index(days: DataFrame, sites: DataFrame, soils: DataFrame | None = None, pool_districts: bool = False) -> DataFrame:
+def palmer_index(
+    days: DataFrame, sites: DataFrame, soils: DataFrame | None = None, pool_districts: bool = False
+) -> DataFrame:
     """One row for every site and month with readings.
 
     ``coverage`` is the share of the month's hours with a rain value; the others are given the site's
@@ -58,7 +60,9 @@ def palmer_index(days: DataFrame, sites: DataFrame, soils: DataFrame | None = No
     """
     months = materialise(_summarise_months(days, with_water_capacity(sites, soils)))
     weather = ["precipitation_mm", "demand_mm", "water_capacity_mm"]
-    flows = materialise(map_series(months.dropna(subset=weather), "site_id", "position", _balance_water, weather, _FLOWS))
+    flows = materialise(
+        map_series(months.dropna(subset=weather), "site_id", "position", _balance_water, weather, _FLOWS)
+    )
     anomalies = materialise(_with_z_index(flows, pool_districts))
     spells = anomalies.join(_duration_factors(anomalies), "site_id")
     results = ["z_index", "pdsi", "calibration_miss"]
@@ -96,10 +100,13 @@ def _summarise_months(days: DataFrame, sites: DataFrame) -> DataFrame:
     hours = DAY_HOURS * F.col("length")
     coverage = F.least(F.col("rain_hours") / hours, F.lit(1.0))
     rain = F.zeroifnull("rain") + (1 - coverage) * hours * usual("rain", "rain_hours")
+    daily_demand = F.coalesce(ratio_if_positive("demand", "demand_days"), usual("demand", "demand_days"))
     return (
         days.join(sites.select("site_id", "district_id", "latitude", "water_capacity_mm"), "site_id", "left")
         .withColumn("demand", demand)
-        .groupBy("site_id", "district_id", "water_capacity_mm", F.year("date").alias("year"), F.month("date").alias("month"))
+        .groupBy(
+            "site_id", "district_id", "water_capacity_mm", F.year("date").alias("year"), F.month("date").alias("month")
+        )
         .agg(
             F.max(month_number("date")).alias("position"),
             F.max(days_in_month("date")).alias("length"),
@@ -110,13 +117,7 @@ def _summarise_months(days: DataFrame, sites: DataFrame) -> DataFrame:
             F.count("demand").alias("demand_days"),
         )
         .repartition("site_id")
-        .withColumns(
-            {
-                "coverage": coverage,
-                "precipitation_mm": rain,
-                "demand_mm": F.col("length") * F.coalesce(ratio_if_positive("demand", "demand_days"), usual("demand", "demand_days")),
-            }
-        )
+        .withColumns({"coverage": coverage, "precipitation_mm": rain, "demand_mm": F.col("length") * daily_demand})
     )
 
 
@@ -126,13 +127,18 @@ def _with_z_index(flows: DataFrame, pool_districts: bool) -> DataFrame:
     pooled = flows.withColumn("pool", F.struct(district, F.when(district.isNull(), F.col("site_id"))))
     calendar_month = ["pool", "month"]
     norms = pooled.groupBy(calendar_month).agg(
-        *[F.zeroifnull(ratio_if_positive(F.sum(flow), F.sum(most))).alias(f"usual_{flow}") for flow, most, _ in _BALANCE],
+        *[
+            F.zeroifnull(ratio_if_positive(F.sum(flow), F.sum(most))).alias(f"usual_{flow}")
+            for flow, most, _ in _BALANCE
+        ],
         F.expr("sum(demand_mm + recharge + runoff) / greatest(sum(precipitation_mm + loss), count(*)) AS aridity"),
         F.size(F.collect_set("year")).alias("calibration_years"),
     )
     needed = sum(sign * F.col(f"usual_{flow}") * F.col(most) for flow, most, sign in _BALANCE)
     departure = F.round(F.col("precipitation_mm") - needed, 9)
-    departures = materialise(join_spread(pooled, norms, calendar_month, "site_id").withColumn("departure_mm", departure))
+    departures = materialise(
+        join_spread(pooled, norms, calendar_month, "site_id").withColumn("departure_mm", departure)
+    )
     usual_departure = F.greatest(F.avg(F.abs("departure_mm")), F.lit(LEAST_USUAL_DEPARTURE_MM)) / MM_PER_INCH
     # Palmer's weight turns negative for departures far beyond the climates he fitted it to.
     weight = F.greatest(1.5 * F.log10((F.max("aridity") + 2.8) / usual_departure) + 0.5, F.lit(0.1))
@@ -242,7 +248,9 @@ def _spell_step(last, follows, z, wet_slope, wet_intercept, dry_slope, dry_inter
         "wavers": ((wet > 0) & (dry < 0), (wet, dry, zero, zero, np.where(wet >= -dry, wet, dry), zero + np.nan)),
     }
     conditions, states = zip(*outcomes.values())
-    return np.select(conditions, list(map(np.array, states)), np.array([wet, dry, zero, zero, wet + dry, np.where(wet > 0, 1, -1)]))
+    return np.select(
+        conditions, list(map(np.array, states)), np.array([wet, dry, zero, zero, wet + dry, np.where(wet > 0, 1, -1)])
+    )
 
 
 def _settle_step(later, follows, wet, dry, provisional, verdict) -> tuple:

@@ -32,7 +32,8 @@ def sum_exposure(plantings: DataFrame, crops: DataFrame, days: DataFrame) -> Dat
 def date_maturity(plantings: DataFrame, crops: DataFrame, days: DataFrame, horizon_days: int = 180) -> DataFrame:
     """The day within ``horizon_days`` of sowing on which each planting has its degree days."""
     warmth = days.select("site_id", "date", mid_temperature().alias("temperature")).dropna()
-    sown = with_crop(plantings.dropna(subset="sown_on"), crops).withColumn("last_day", F.date_add("sown_on", horizon_days - 1))
+    last_day = F.date_add("sown_on", horizon_days - 1)
+    sown = with_crop(plantings.dropna(subset="sown_on"), crops).withColumn("last_day", last_day)
 
     def progress(total: Column, counted: Column) -> Column:
         return F.struct(total.alias("accumulated_gdd"), counted.alias("counted_days"))

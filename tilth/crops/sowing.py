@@ -34,16 +34,25 @@ def try_sowings(days: DataFrame, crops: DataFrame, horizon_days: int = 180) -> D
     # The sum that rounds up to what the crop needs.
     wanted = F.col("reached") - warmth + F.col("maturity_gdd") - 10.0**-DECIMALS / 2
     ripe_on = F.min(F.when(~F.col("sown"), day)).over(record.orderBy(F.desc("total")))
-    end = F.least("hazard", ending(F.when(ripe_on < day, day).otherwise(ripe_on), "matured"), ending(day + horizon_days - 1, "unripe"))
-    ended = {name: F.col("end.outcome") == OUTCOMES.index(name) for name in ("matured", "frost", "heat", "unripe", "unknown")}
+    end = F.least(
+        "hazard",
+        ending(F.when(ripe_on < day, day).otherwise(ripe_on), "matured"),
+        ending(day + horizon_days - 1, "unripe"),
+    )
+    ended = {
+        name: F.col("end.outcome") == OUTCOMES.index(name) for name in ("matured", "frost", "heat", "unripe", "unknown")
+    }
     crop_months = crops.drop("crop_name").withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
     # A site's days are brought together first, so that each is shuffled once and not once per crop.
     days = days.dropna(subset="temperature_2m").repartition("site_id")
+    days = days.withColumns({"day": F.unix_date("date"), "month": F.month("date")})
     return (
-        join_lookup(days.withColumns({"day": F.unix_date("date"), "month": F.month("date")}), crop_months, "month", "site_id")
+        join_lookup(days, crop_months, "month", spread_by="site_id")
         .withColumns({"hazard": hazard, "reached": F.sum(warmth).over(record.orderBy(day))})
         .withColumns({"hazard": F.min("hazard").over(record.orderBy(day.desc())), "wanted": wanted})
-        .selectExpr("site_id", "crop_id", "month", "day", "hazard", "stack(2, false, reached, true, wanted) AS (sown, total)")
+        .selectExpr(
+            "site_id", "crop_id", "month", "day", "hazard", "stack(2, false, reached, true, wanted) AS (sown, total)"
+        )
         .withColumn("end", end)
         .where("sown")
         .groupBy("site_id", "crop_id", "month")

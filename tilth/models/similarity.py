@@ -72,7 +72,9 @@ def _find_centres(profiles: DataFrame, zones: int, max_unexplained: float) -> li
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used == zones and model.summary.trainingCost <= max_unexplained * spread:
             return [centre.tolist() for centre in model.clusterCenters()]
-    raise RuntimeError(f"{MAX_STARTS} starts found no {zones} zones that leave at most {max_unexplained:.0%} of the variance")
+    raise RuntimeError(
+        f"{MAX_STARTS} starts found no {zones} zones that leave at most {max_unexplained:.0%} of the variance"
+    )
 
 
 def _nearest_centre(centres: list[list[float]]) -> Column:

@@ -153,14 +153,17 @@ def summarise_days(rows: DataFrame, keys: Sequence[str] = BY_SITE, **further: Co
 
 
 def complete_days(readings: DataFrame, *variables: str, **further: Column) -> DataFrame:
-    """Each site-day's sum of a variable over all 24 hours, its measured ``VARIABLE_hours``, and any ``further`` aggregates.
+    """Each site-day's sum of a variable over 24 hours, its measured ``VARIABLE_hours``, and ``further`` aggregates.
 
     A missing hour gets the mean of that hour over the site's days of the same calendar month, so one in
     the dark adds no radiation. The sum is null for a day without any value, or with an hour that none has.
     """
     hours = range(DAY_HOURS)
-    slots = [F.expr(f"avg({name}) FILTER (WHERE hour = {hour}) AS {name}_{hour}") for name in variables for hour in hours]
-    days = readings.withColumn("hour", hour_at()).groupBy(DAY_KEY).agg(*slots, *[value.alias(name) for name, value in further.items()])
+    slots = [
+        F.expr(f"avg({name}) FILTER (WHERE hour = {hour}) AS {name}_{hour}") for name in variables for hour in hours
+    ]
+    extra = [value.alias(name) for name, value in further.items()]
+    days = readings.withColumn("hour", hour_at()).groupBy(DAY_KEY).agg(*slots, *extra)
     alike, totals = Window.partitionBy("site_id", "month"), []
     for name in variables:
         measured = [F.col(f"{name}_{hour}") for hour in hours]

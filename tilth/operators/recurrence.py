@@ -18,16 +18,19 @@ class Series:
     starts: np.ndarray
     lengths: np.ndarray
 
-    def scan(self, step: Callable[..., tuple], initial: Sequence, *inputs: np.ndarray, backwards: bool = False) -> np.ndarray:
+    def scan(
+        self, step: Callable[..., tuple], initial: Sequence, *inputs: np.ndarray, backwards: bool = False
+    ) -> np.ndarray:
         """Every row's ``state = step(state of the row before, *inputs)``, as one array for each part of the state.
 
         All series take their n-th step in one call, so Python runs once per position, not once per row.
         """
         states = np.empty((len(initial), self.lengths.sum()))
         first, stride = (self.starts + self.lengths - 1, -1) if backwards else (self.starts, 1)
+        opening = [np.broadcast_to(part, states.shape[1])[first] for part in initial]
         for taken in range(self.lengths.max()):
             rows = first[self.lengths > taken] + stride * taken
-            before = states[:, rows - stride] if taken else [np.broadcast_to(part, states.shape[1])[rows] for part in initial]
+            before = states[:, rows - stride] if taken else opening
             states[:, rows] = step(before, *(values[rows] for values in inputs))
         return states
 
@@ -39,7 +42,12 @@ class Series:
 
 
 def map_series(
-    rows: DataFrame, key: str, order: str, compute: Callable[..., Iterable], inputs: Sequence[str], outputs: Sequence[str]
+    rows: DataFrame,
+    key: str,
+    order: str,
+    compute: Callable[..., Iterable],
+    inputs: Sequence[str],
+    outputs: Sequence[str],
 ) -> DataFrame:
     """Add the double columns ``outputs = compute(series, *inputs)``, for many whole series at a time.
 

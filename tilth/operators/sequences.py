@@ -117,7 +117,13 @@ def join_periods(
 
 
 def with_period_days(
-    periods: DataFrame, days: DataFrame, keys: Sequence[str], first: str, last: str, spread_by: str, block_days: int = 128
+    periods: DataFrame,
+    days: DataFrame,
+    keys: Sequence[str],
+    first: str,
+    last: str,
+    spread_by: str,
+    block_days: int = 128,
 ) -> DataFrame:
     """Add ``days``: the key's rows of ``days`` from ``first`` to ``last``, as an array in order of ``date``.
 
@@ -125,7 +131,9 @@ def with_period_days(
     row per period and day is ever shuffled. The array is null or empty where there are no days.
     """
     span = [*keys, "first_block", "last_block"]
-    placed = periods.withColumns({"first_block": day_block(first, block_days), "last_block": day_block(last, block_days)})
+    placed = periods.withColumns(
+        {"first_block": day_block(first, block_days), "last_block": day_block(last, block_days)}
+    )
     day = F.struct("date", *[name for name in days.columns if name not in (*keys, "date")])
     blocks = days.groupBy(*keys, day_block("date", block_days).alias("block")).agg(F.collect_list(day).alias("days"))
     packed = (
@@ -137,7 +145,8 @@ def with_period_days(
         .agg(F.sort_array(F.flatten(F.collect_list("days"))).alias("days"))
     )
     own = F.filter("days", lambda day: day["date"].between(F.col(first), F.col(last)))
-    return evaluate_once(join_spread(placed, packed, span, spread_by, "left"), days=own).drop("first_block", "last_block")
+    joined = join_spread(placed, packed, span, spread_by, "left")
+    return evaluate_once(joined, days=own).drop("first_block", "last_block")
 
 
 def with_next_event(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

@@ -50,7 +50,9 @@ class YearArchive:
         if winners.isEmpty():
             return
         winning = usable.join(winners, "response_id", "left_semi")
-        writes = [partial(table.upsert, unpack(winning, section, "year"), winners) for section, table in self.tables.items()]
+        writes = [
+            partial(table.upsert, unpack(winning, section, "year"), winners) for section, table in self.tables.items()
+        ]
         run_together(self.spark, *writes)
         self._index.upsert(winners)
 

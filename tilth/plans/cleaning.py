@@ -30,14 +30,23 @@ def reject_faults(hourly: DataFrame) -> DataFrame:
     rows = timed_rows(hourly).withColumns(stated | {name: in_usual_unit(name) for name in CONVERTED})
     readings = aggregate_copies(rows, latest(*HOURLY_VARIABLES, *stated))
     faults = [(name, "unknown_unit", F.col(name).isNull()) for name in CONVERTED]
-    faults += [(name, rule, F.expr(f"{name} {test}")) for rule, (name, test) in PLAUSIBILITY_RULES.items() if rule in RANGE_RULES]
+    faults += [
+        (name, rule, F.expr(f"{name} {test}"))
+        for rule, (name, test) in PLAUSIBILITY_RULES.items()
+        if rule in RANGE_RULES
+    ]
     faults.append(("temperature_2m", "spike", is_spike("temperature_2m")))
 
     def rejection(name: str, reason: str, faulty: Column) -> Column:
         value = F.col(f"stated_{name}" if name in CONVERTED else name)
-        return F.when(faulty & value.isNotNull(), F.struct(F.lit(name).alias("variable"), F.lit(reason).alias("reason"), value.alias("value")))
+        return F.when(
+            faulty & value.isNotNull(),
+            F.struct(F.lit(name).alias("variable"), F.lit(reason).alias("reason"), value.alias("value")),
+        )
 
-    sound = {name: F.when(faulty, None).otherwise(F.col(name)) for name, reason, faulty in faults if reason != "unknown_unit"}
+    sound = {
+        name: F.when(faulty, None).otherwise(F.col(name)) for name, reason, faulty in faults if reason != "unknown_unit"
+    }
     return (
         with_adjacent_hours(readings, "temperature_2m")
         .withColumns({"rejected": F.array_compact(F.array(*[rejection(*fault) for fault in faults])), **sound})
@@ -68,11 +77,15 @@ def run_quality_controlled(hourly: DataFrame, warehouse: Warehouse) -> DataFrame
         partial(warehouse.overwrite, "invalid_times", hourly.where(parse_time("time").isNull())),
     )
     publish_tables(readings, warehouse, BY_SITE)
-    repairs = readings.groupBy(DAY_KEY).agg(F.sum("rejected_values").alias("rejected_values"), F.count_if("filled").alias("filled_hours"))
+    repairs = readings.groupBy(DAY_KEY).agg(
+        F.sum("rejected_values").alias("rejected_values"), F.count_if("filled").alias("filled_hours")
+    )
     figures = ["GDD", "precipitation", "sunshine_duration", "direct_radiation", "diffuse_radiation"]
     return repairs.join(warehouse.read("daily").select(*DAY_KEY, *figures), DAY_KEY)
 
 
 def quality_controlled_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Drop repeats, convert units, reject faults and fill short holes, then publish; return the cleaned days."""
-    return run_quality_controlled(read_hourly(spark, data_dir), Warehouse(spark, folder or new_folder(spark, "cleaned")))
+    return run_quality_controlled(
+        read_hourly(spark, data_dir), Warehouse(spark, folder or new_folder(spark, "cleaned"))
+    )

@@ -34,7 +34,8 @@ def as_staging(rows: DataFrame, loaded_at: datetime, site_id: int | None = None)
     def column(name: str, kind: str) -> Column:
         value = F.col(name) if name in kinds else given[name]
         if kind == "bigint" and kinds.get(name) in ("float", "double"):
-            value = F.when(value != F.floor(value), F.raise_error(F.lit(f"{name} is not a whole number"))).otherwise(value)
+            refusal = F.raise_error(F.lit(f"{name} is not a whole number"))
+            value = F.when(value != F.floor(value), refusal).otherwise(value)
         return value.cast("string" if name in TEXT_VARIABLES and kinds[name] == "string" else kind).alias(name)
 
     return rows.select([column(name, kind) for name, kind in HOURLY.staging_schema.items()])
@@ -64,8 +65,8 @@ def migrate_single_site(source: DataFrame, folder: str, site_id: int, loaded_at:
         partial(run_transform, staging.read(HOURLY.table), warehouse),
     )
     month = F.substring("time", 1, 4).alias("year"), F.substring("time", 6, 2).cast("int").cast("string").alias("month")
-    counts = rows.where(valid).groupBy(*month).agg(F.count("*").alias("staged_rows"), F.count_distinct("time").alias("hours"))
-    return counts.join(warehouse.read("monthly"), ["year", "month"])
+    counts = F.count("*").alias("staged_rows"), F.count_distinct("time").alias("hours")
+    return rows.where(valid).groupBy(*month).agg(*counts).join(warehouse.read("monthly"), ["year", "month"])
 
 
 def restore_archive(
@@ -93,7 +94,9 @@ def restore_archive(
     def totals(name: str) -> Column:
         value = F.col(name).cast("double")
         figures = {"value_count": F.count, "min_value": F.min, "max_value": F.max, "total": F.sum}
-        return F.struct(F.lit(name).alias("variable"), *[figure(value).alias(label) for label, figure in figures.items()])
+        return F.struct(
+            F.lit(name).alias("variable"), *[figure(value).alias(label) for label, figure in figures.items()]
+        )
 
     year = F.year("date").alias("year")
     return (

@@ -47,10 +47,14 @@ class ReversibleStaging:
             run_transform(self.staging.read(f"NOT {faulty}"), self.warehouse, BY_SITE, latest_only=True)
             self.staging.upsert(withdrawn.limit(0), cleared=withdrawn.select(_LOAD).distinct())
         former = timed_rows(self.staging.read().unionByName(self.quarantine.read(faulty)))
-        hours = aggregate_copies(former, {"withdrawn": f"max_by({faulty}, ingested_at)", "remains": f"bool_or(NOT {faulty})"})
+        hours = aggregate_copies(
+            former, {"withdrawn": f"max_by({faulty}, ingested_at)", "remains": f"bool_or(NOT {faulty})"}
+        )
         outcome = F.when(~F.bool_or("remains"), "removed").when(F.bool_or("withdrawn"), "restated").otherwise("kept")
         days = hours.groupBy(DAY_KEY).agg(outcome.alias("outcome"), F.count_if("remains").alias("hours"))
-        return days.join(self.warehouse.read("daily").select(*DAY_KEY, "GDD", "precipitation", "drought_index"), DAY_KEY, "left")
+        return days.join(
+            self.warehouse.read("daily").select(*DAY_KEY, "GDD", "precipitation", "drought_index"), DAY_KEY, "left"
+        )
 
 
 def load_rollback(

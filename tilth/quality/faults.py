@@ -53,7 +53,9 @@ def is_spike(value: str, degrees: float = SPIKE_DEGREES) -> Column:
     return (up * down > 0) & exceeds(F.least(F.abs(up), F.abs(down)), degrees)
 
 
-def find_temperature_faults(readings: DataFrame, spike_degrees: float = SPIKE_DEGREES, stuck_hours: int = 6) -> DataFrame:
+def find_temperature_faults(
+    readings: DataFrame, spike_degrees: float = SPIKE_DEGREES, stuck_hours: int = 6
+) -> DataFrame:
     """Single hours that jump away from both neighbours, and long runs of one unchanging value."""
     value = "temperature_2m"
     kind = F.when(is_spike(value, spike_degrees), "spike").when(F.expr(f"{value} IN (before, after)"), "stuck")
