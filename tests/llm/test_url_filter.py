@@ -62,6 +62,12 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
     } == {"spam.test", "farm.test", "feeder.test"}
 
 
+def test_a_blocked_host_taints_those_that_link_to_it_without_being_crawled(spark):
+    pages = pages_of(spark, [("http://farm.test/", '<a href="http://www.spam.test/">'), ("http://other.test/", "")])
+    judged = judge_urls(pages, host_links(pages), [Rule("block", "spam.test")])
+    assert_same_rows(judged.select("host", "verdict"), [("farm.test", "block"), ("other.test", "allow")])
+
+
 def test_scores_equal_the_power_series_when_a_busy_host_is_shared_out(spark):
     chance, hosts, hops = random.Random(0), 30, 4
     edges = [

@@ -65,15 +65,20 @@ def judge_urls(
 
     The longest fitting rule decides; between equally long ones the longer host, and then a block.
     Without a rule the host's scores decide, and a host that no score reaches is allowed. A host seeds
-    trust or distrust by the share of its pages that the rules allow or block. ``links`` has
-    ``source`` and ``target`` hosts, as from ``host_links``. A url that is null or lacks ``://`` has an
-    empty host and path. Every row is returned, also repeated ones and those without an id. Other columns
-    are ignored, and an empty table gives an empty result.
+    trust or distrust by the share of its pages that the rules allow or block; one that is only linked
+    to counts as its front page. ``links`` has ``source`` and ``target`` hosts, as from ``host_links``.
+
+    A url that is null or lacks ``://`` has an empty host and path. Every row is returned, also repeated
+    ones and those without an id. Other columns are ignored, and an empty table gives an empty result.
     """
     parsed = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     ruled = materialise(parsed.withColumn("fit", _longest_rule(rules)))
-    shares = (F.avg(F.col("fit.verdict").eqNullSafe(verdict).cast("int")) for verdict in ("allow", "block"))
-    seeds = ruled.groupBy("host").agg(*shares).toDF("host", "trust", "distrust")
+    shares = [F.avg(F.col("fit.verdict").eqNullSafe(verdict).cast("int")) for verdict in ("allow", "block")]
+    links = materialise(links.select("source", "target").distinct())
+    crawled = ruled.groupBy("host").agg(*shares)
+    fronts = links.where("target != ''").select(F.col("target").alias("host"), F.lit("/").alias("path"))
+    linked = fronts.withColumn("fit", _longest_rule(rules)).groupBy("host").agg(*shares)
+    seeds = materialise(crawled.union(linked.join(crawled, "host", "left_anti")).toDF("host", "trust", "distrust"))
     judged = join_spread(ruled, score_hosts(links, seeds, propagation), ["host"], "page_id")
     return judged.select(
         "page_id",
