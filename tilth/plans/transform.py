@@ -57,7 +57,8 @@ def publish_tables(
     tables: Sequence[str] = TABLES,
 ) -> None:
     """The transform from typed rows or readings onwards."""
-    features = materialise(day_features(summarise_days(rows, keys), settings))
+    wanted = rows.where(settings.season.holds("date")) if set(tables) == {"seasonal"} else rows
+    features = materialise(day_features(summarise_days(wanted, keys), settings))
     builders = {
         "daily": daily_table,
         "monthly": monthly_table,
