@@ -1,13 +1,12 @@
 """Joins and filters on keys of which a single value may hold a large share of all rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
 SALTS = 256
-SHARES = 1024
 ROWS_PER_SHARE = 256
 MAX_LISTED_VALUES = 10_000
 
@@ -32,7 +31,9 @@ def join_lookup(
     return salted.join(repeated, [key, "salt"], how).drop("salt")
 
 
-def share_out(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str) -> tuple[DataFrame, DataFrame]:
+def share_out(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str
+) -> tuple[DataFrame, DataFrame]:
     """Both sides of a join with a further key, ``key_share``, that cuts the busy keys of ``rows`` into even shares.
 
     Keys are counted first, and only the rows of ``table`` with a busy key are repeated. A share is at least
@@ -49,11 +50,14 @@ def share_out(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by:
 
     # Equal keys hash alike only if their types are equal.
     table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    return with_share(rows, F.pmod(F.xxhash64(spread_by), shares)), with_share(table, F.explode(F.sequence(F.lit(0), shares - 1)))
+    own_share, every_share = F.pmod(F.xxhash64(spread_by), shares), F.explode(F.sequence(F.lit(0), shares - 1))
+    return with_share(rows, own_share), with_share(table, every_share)
 
 
-def join_spread(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner") -> DataFrame:
-    """An inner or left join in which no task gets all ``rows`` of a busy key. Their keys are read once more for that."""
+def join_spread(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which no task gets all ``rows`` of a busy key. It reads their keys twice."""
     rows, table = share_out(rows, table, keys, spread_by)
     return rows.join(table.hint("merge"), [*keys, "key_share"], how).drop("key_share")
 
@@ -67,26 +71,9 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     while wanted.columns:
         found = wanted.distinct().limit(MAX_LISTED_VALUES + 1).collect()
         if len(found) <= MAX_LISTED_VALUES:
-            listed = [f"{name} IN ({', '.join(map(str, set(values)))})" for name, values in zip(wanted.columns, zip(*found))]
+            listed = [
+                f"{name} IN ({', '.join(map(str, set(values)))})" for name, values in zip(wanted.columns, zip(*found))
+            ]
             return rows.where(" AND ".join(listed) or "false")
         wanted = wanted.drop(wanted.columns[-1])
     return rows
-
-
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[Callable[..., Column], Column | str]
-) -> DataFrame:
-    """Add totals of its group to each row, as a window would, without bringing a group into one task.
-
-    Each total is a pair such as ``(F.sum, "weight")`` whose function can be applied again to its own
-    partial results. Keys must not be null. ``rows`` is read twice.
-    """
-    shared = _with_share(rows, spread_by)
-    parts = shared.groupBy(*keys, "key_share").agg(*(total(of).alias(name) for name, (total, of) in totals.items()))
-    group = Window.partitionBy(*keys)
-    whole = parts.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})
-    return shared.join(whole, [*keys, "key_share"]).drop("key_share")
-
-
-def _with_share(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("key_share", F.pmod(F.xxhash64(spread_by), F.lit(SHARES)).cast("int"))
