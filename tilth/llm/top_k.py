@@ -8,13 +8,13 @@ exact; floating point only decides, with a margin, what need not be scored.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tilth.llm.arrays import list_column, ranges
@@ -50,9 +50,8 @@ def top_inner_products(
     beat what it found among the longest candidates.
     """
     queries, candidates = _prepare(queries), _prepare(candidates)
-    band = F.floor(F.log2(F.col("norm") + 1) * BANDS_PER_DOUBLING)
     extent = F.count("*").alias("rows"), F.max("norm").alias("longest"), F.max(F.size("vector")).alias("width")
-    bands = candidates.groupBy(band.alias("band")).agg(*extent).collect()
+    bands = candidates.groupBy("band").agg(*extent).collect()
     asked = queries.agg(*extent).first()
     if not bands or not asked.rows:
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
@@ -71,16 +70,18 @@ def top_inner_products(
     )
     dealt = candidates.select(
         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1).cast("long"))).alias("query_block"),
-        band.alias("band"),
-        F.pmod(F.xxhash64("vec_id"), parts[band]).alias("part"),
+        "band",
+        F.pmod(F.xxhash64("vec_id"), parts[F.col("band")]).alias("part"),
         "vec_id",
         "vector",
     )
     limits = F.array(
         *(F.struct(F.lit(row.band).cast("long").alias("band"), F.lit(row.longest).alias("longest")) for row in bands)
     )
-    visits = _with_floors(queries, candidates, search).select("*", F.inline(limits))
-    visits = visits.where(F.col("norm") * F.col("longest") * (1 + MARGIN) >= F.col("floor")).select(
+    visits = _with_floors(queries, _among_longest(candidates, bands, CHUNK_ROWS + k), search)
+    within_reach = F.col("norm") * F.col("longest") * (1 + MARGIN) >= F.col("floor")
+    visits = visits.select("*", F.inline(limits)).where(within_reach)
+    visits = visits.select(
         F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).alias("query_block"),
         "band",
         F.explode(F.sequence(F.lit(0), parts[F.col("band")] - 1)).alias("part"),
@@ -154,7 +155,8 @@ def _prepare(rows: DataFrame) -> DataFrame:
         F.max("vector").cast("array<long>").alias("vector")
     )
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return materialise(unique.withColumn("norm", F.sqrt(square)))
+    band = F.floor(F.log2(F.col("norm") + 1) * BANDS_PER_DOUBLING)
+    return materialise(unique.withColumn("norm", F.sqrt(square))).withColumn("band", band)
 
 
 def _leading_directions(candidates: DataFrame, width: int) -> np.ndarray:
@@ -173,9 +175,19 @@ def _leading_directions(candidates: DataFrame, width: int) -> np.ndarray:
     return directions[:, : np.searchsorted(np.cumsum(energies), HEAD_ENERGY * energies.sum()) + 1]
 
 
-def _with_floors(queries: DataFrame, candidates: DataFrame, search: BlockSearch) -> DataFrame:
-    """Add each query's k-th best score among the longest candidates, which no part of its answer can fall below."""
-    longest = candidates.orderBy(F.desc("norm"), "vec_id").limit(CHUNK_ROWS + search.k).toArrow()
+def _among_longest(candidates: DataFrame, bands: Sequence[Row], count: int) -> pa.Table:
+    """About ``count`` candidates from the highest bands. The last band needed is thinned before anything is sorted."""
+    above = 0
+    for last in sorted(bands, reverse=True):
+        above += last.rows
+        if above >= count:
+            break
+    thinned = (F.col("band") == last.band) & (F.pmod(F.xxhash64("vec_id"), F.lit(last.rows)) < 2 * count)
+    return candidates.where((F.col("band") > last.band) | thinned).orderBy(F.desc("norm")).limit(count).toArrow()
+
+
+def _with_floors(queries: DataFrame, longest: pa.Table, search: BlockSearch) -> DataFrame:
+    """Add each query's k-th best score among some long candidates, which no part of its answer can fall below."""
 
     def add_floors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,7 +196,7 @@ def _with_floors(queries: DataFrame, candidates: DataFrame, search: BlockSearch)
                 scores, _ = search.best(some, longest, np.full(some.num_rows, NO_SCORE))
                 yield some.append_column("floor", pa.array(scores[:, -1]))
 
-    return queries.mapInArrow(add_floors, "vec_id long, vector array<long>, norm double, floor long")
+    return queries.drop("band").mapInArrow(add_floors, "vec_id long, vector array<long>, norm double, floor long")
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
