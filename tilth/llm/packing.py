@@ -7,6 +7,7 @@ each length. The whole corpus is therefore packed as one, from that histogram, a
 same however the data is partitioned. Spark then ranks the pieces and looks up their places.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -19,7 +20,6 @@ from tilth.llm.tokenising import TOKEN_ID, Vocabulary
 from tilth.workspace import materialise
 
 SEQUENCE_TOKENS = 2048
-RANKING_SHARES = 1024
 
 
 class Placement(NamedTuple):
@@ -88,21 +88,22 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     Other columns travel along. Pieces of equal length are taken in an order fixed by their ids.
     Raises if a length is null or not between 1 and ``capacity``.
     """
-    share = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANKING_SHARES)).alias("share")
     unplaced = pieces.drop("sequence_id", "offset")
-    rows = materialise(unplaced.select(F.col("length").cast("long"), share, F.struct("*").alias("row")))
-    counts = rows.groupBy("length", "share").count()
-    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(counts.groupBy(fitting).agg(F.sum("count")).collect())
+    rows = materialise(unplaced.select(F.col("length").cast("long"), F.struct("*").alias("row")))
+    histogram = dict(rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
-    steps = "length long, steps array<struct<first_rank: long, first_sequence: long, each: long, filled: long>>"
-    plan = pieces.sparkSession.createDataFrame(list(plan_best_fit(histogram, capacity).items()), steps)
+    placement = ", ".join(f"{name}: long" for name in Placement._fields)
+    plan = [(size, math.isqrt(histogram[size]), steps) for size, steps in plan_best_fit(histogram, capacity).items()]
+    plan = pieces.sparkSession.createDataFrame(plan, f"length long, shares long, steps array<struct<{placement}>>")
 
-    # One length can hold a third of all pieces, so ranks are counted within shares and the shares added up.
+    # One length can hold a third of all pieces. Its n pieces are ranked within √n shares, which are then added up.
+    share = F.pmod(F.xxhash64("row.doc_id", "row.piece"), "shares")
+    rows = rows.join(F.broadcast(plan.drop("steps")), "length").select("length", share.alias("share"), "row")
     before = F.sum("count").over(Window.partitionBy("length").orderBy("share")) - F.col("count")
+    counts = rows.groupBy("length", "share").count().withColumn("before", before)
     within = F.row_number().over(Window.partitionBy("length", "share").orderBy("row.doc_id", "row.piece"))
-    ranked = rows.withColumn("within", within - 1).join(counts.withColumn("before", before), ["length", "share"])
+    ranked = rows.withColumn("within", within - 1).join(counts.hint("merge"), ["length", "share"])
     ranked = ranked.withColumn("rank", F.col("before") + F.col("within")).join(F.broadcast(plan), "length")
     step = F.element_at(F.filter("steps", lambda step: step["first_rank"] <= F.col("rank")), -1)
     return ranked.withColumn("step", step).selectExpr(
