@@ -95,7 +95,7 @@ def _find_circles(
     members = scratch.store(texts.withColumn("bytes", F.octet_length("text") + MIN_ROW_BYTES).drop("text"))
     first_copy = F.min("doc_id").alias("doc_id"), F.max("bytes").alias("bytes")
     distinct = scratch.store(members.groupBy("fingerprint").agg(*first_copy))
-    sets = scratch.store(_count_shingles(texts, distinct, similarity, _blocks(distinct, sizes.block_bytes)))
+    sets = scratch.store(_count_shingles(texts, distinct, similarity, _blocks(members, sizes.block_bytes)))
     linkable = sets.where(similarity.may_link(F.col("n_shingles"), F.col("n_shared")))
     suspects = _join_signatures(linkable, similarity, _blocks(linkable, sizes.block_bytes // 2))
     weight = F.greatest("bytes", F.lit(sizes.tile_bytes // TEXTS_PER_TILE))
