@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tilth.llm import jobs
-from tilth.llm.learning import binary_labels, in_fold
+from tilth.llm.learning import binary_labels, draw_ids, in_fold
 from tilth.llm.quality import CHUNK_BYTES, QualityModel, fit_quality, train_network
 from tilth.llm.toxicity import fit_toxicity
 
@@ -86,6 +86,12 @@ def test_without_labels_every_text_gets_the_prior(spark, texts):
     assert scores_of(spark, fit_toxicity(docs, labels, prior=0.1), texts) == pytest.approx([0.1] * len(texts))
 
 
+def test_a_sample_has_its_full_size_and_does_not_depend_on_the_partitioning(spark):
+    few, many = (draw_ids(spark.range(0, 50_000, 1, parts).toDF("doc_id"), 300) for parts in (1, 40))
+    assert few.count() == 300
+    assert_same_rows(few, many)
+
+
 def test_contradictory_and_unknown_labels_are_ignored(spark):
     labels = labels_of(spark, [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 7), (None, 0), (5, 0)])
     assert_same_rows(binary_labels(labels, "quality"), [(1, 1), (5, 0)])

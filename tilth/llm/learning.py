@@ -21,9 +21,15 @@ def binary_labels(labels: DataFrame, name: str) -> DataFrame:
     return spans.where("label = highest").select("doc_id", "label")
 
 
-def draw_ids(ids: DataFrame, limit: int, seed: int) -> DataFrame:
-    """At most ``limit`` rows, and so few enough to broadcast, picked by a hash of ``doc_id``."""
-    return ids.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(limit)
+def draw_ids(ids: DataFrame, limit: int, seed: int = 0) -> DataFrame:
+    """At most ``limit`` rows, and so few enough to broadcast: those whose ``doc_id`` has the smallest hash.
+
+    A plain top-k would send ``limit`` rows from every partition to one place. So the rows are counted
+    first, and only about twice as many as are wanted leave their partitions.
+    """
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
+    share = (2 * limit + 100) / max(ids.count(), 1)
+    return ids.where(chance <= share * 2.0**63).orderBy(chance, "doc_id").limit(limit)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

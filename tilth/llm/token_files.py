@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilth.llm.arrays import binary_column, flat_bytes, flat_numbers, offsets_of, ranges, slices
+from tilth.llm.learning import draw_ids
 from tilth.llm.tokenising import SLICE_BYTES, TOKEN_ID, Vocabulary, WordEncoder
 from tilth.sources.files import exists, hadoop_path
 from tilth.workspace import Scratch
@@ -149,9 +150,9 @@ def _shard_bounds(documents: DataFrame, shards: int) -> np.ndarray:
     """Ids that cut the documents into about equal ranges. A range shuffle would encode them all twice to find these."""
     if shards <= 1:
         return np.empty(0, np.int64)
-    drawn = documents.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(shards * SAMPLED_IDS_PER_SHARD)
+    drawn = draw_ids(documents.select("doc_id"), shards * SAMPLED_IDS_PER_SHARD)
     sample = np.sort(drawn.toArrow()["doc_id"].to_numpy())
-    return np.unique(sample[np.arange(1, shards) * len(sample) // shards])
+    return np.unique(sample[np.arange(1, shards) * len(sample) // shards]) if len(sample) else sample
 
 
 def _encode(documents: DataFrame, narrow: np.dtype, ranking: np.ndarray, bounds: np.ndarray) -> DataFrame:
