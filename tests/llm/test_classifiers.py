@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tilth.llm import jobs
 from tilth.llm.learning import binary_labels, draw_ids, in_fold
 from tilth.llm.quality import CHUNK_BYTES, QualityModel, fit_quality, train_network
-from tilth.llm.toxicity import fit_toxicity
+from tilth.llm.toxicity import fit_toxicity, toxic_share
 
 INSULTS = ["grubwort", "snarfle", "blightling", "muckwit"]
 LABELLED_JOBS = [
@@ -79,6 +79,18 @@ def test_toxicity_is_learnt_although_most_toxic_texts_are_unlabelled(spark):
     assert buried > 0.7 and max(odd) < 0.25
 
 
+def test_near_copies_of_one_toxic_text_in_a_third_of_the_rows_do_not_taint_its_other_words(spark):
+    chance = random.Random(1)
+    spam = f"{prose(chance, 200)} {INSULTS[0]} {INSULTS[1]}"
+    texts = [" ".join([prose(chance, 40), *chance.sample(INSULTS, 2 * (number < 200))]) for number in range(2000)]
+    docs = documents(spark, texts + [edited(chance, spam, 2) for _ in range(1000)])
+    labels = labels_of(spark, [(doc_id, int(not 200 <= doc_id < 2000)) for doc_id in range(3000)])
+    prior = toxic_share(docs, labels, "quality")
+    model = fit_toxicity(docs, labels.where("quality = 1 AND doc_id % 2 = 0"), prior)
+    insult, *clean = scores_of(spark, model, [" ".join(INSULTS[2:]), *(prose(chance, 200) for _ in range(100))])
+    assert prior == pytest.approx(0.1, abs=0.01) and insult > 0.7 and max(clean) < 0.7
+
+
 @pytest.mark.parametrize("texts", [[], ["some text"]])
 def test_without_labels_every_text_gets_the_prior(spark, texts):
     docs, labels = documents(spark, texts), labels_of(spark, [])

@@ -115,7 +115,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learnt without a held-out third. Labels of 0 only help to estimate the prior."""
     docs, held_out = read_corpus_table(spark, data_dir), in_fold(**TOXICITY_HELD_OUT)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    model = fit_toxicity(docs.where(~held_out), binary_labels(labels, "toxic").where("label = 1"), toxic_share(labels))
+    confirmed = binary_labels(labels, "toxic").where("label = 1")
+    model = fit_toxicity(docs.where(~held_out), confirmed, toxic_share(docs, labels))
     return _scored(docs, held_out, model.score("text"), TOXICITY_THRESHOLD)
 
 

@@ -3,9 +3,16 @@
 from collections.abc import Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilth.llm.arrays import list_column, map_texts, owners_of, scramble
+from tilth.llm.words import Words
+from tilth.workspace import materialise
+
+SKETCHES, MINIMA_PER_SKETCH = 6, 3
+
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves the remainder ``fold``."""
@@ -32,6 +39,30 @@ def draw_ids(ids: DataFrame, limit: int, seed: int = 0) -> DataFrame:
     return ids.where(chance <= share * 2.0**63).orderBy(chance, "doc_id").limit(limit)
 
 
+def varied_examples(docs: DataFrame, drawn: DataFrame, role: str) -> DataFrame:
+    """The ``text`` and ``role`` of rows from ``draw_ids``, with about one per role left of each group of near copies.
+
+    Otherwise a text that fills a third of the corpus would fill a third of the training set. A row
+    stays if it has the smallest id under each of a few min-hash sketches of its shingles.
+    """
+
+    def sketch(texts: pa.Array) -> pa.Array:
+        hashes, offsets = Words.of(texts).shingle_hashes(5)
+        minima, owners = np.full((SKETCHES * MINIMA_PER_SKETCH, len(texts)), 2**64 - 1, np.uint64), owners_of(offsets)
+        for least in minima:
+            hashes = scramble(hashes)
+            np.minimum.at(least, owners, hashes)
+        sketches = minima.T.reshape(-1, MINIMA_PER_SKETCH).sum(axis=1)
+        return list_column(sketches.view(np.int64), np.arange(len(offsets)) * SKETCHES)
+
+    examples = docs.select("doc_id", "text").join(F.broadcast(drawn.distinct()), "doc_id")
+    examples = examples.groupBy("doc_id", role).agg(F.max("text").alias("text"))
+    examples = materialise(examples.withColumn("sketches", map_texts("text", lambda: sketch, "array<long>")))
+    firsts = examples.select("doc_id", role, F.posexplode("sketches")).groupBy(role, "pos", "col")
+    kept = firsts.agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id", role).count().where(F.col("count") == SKETCHES)
+    return examples.join(F.broadcast(kept), ["doc_id", role]).select("doc_id", role, "text")
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.llm.arrays import distinct_by_row, list_column, map_texts, offsets_of, owners_of
-from tilth.llm.learning import Adam, binary_labels, draw_ids, sigmoid
+from tilth.llm.learning import Adam, binary_labels, draw_ids, sigmoid, varied_examples
 from tilth.llm.words import WHITE_SPACE_AND_PUNCTUATION, Words
 from tilth.workspace import materialise
 
@@ -45,9 +45,10 @@ class ToxicityModel:
         return pa.array(sigmoid(np.bincount(owners_of(offsets), self.weights[features], len(texts)) + self.bias))
 
 
-def toxic_share(labels: DataFrame, label: str = "toxic") -> float:
-    """The class prior, from labels of documents that were picked at random; smoothed, so never 0 or 1."""
-    toxic, labelled = binary_labels(labels, label).agg(F.sum("label"), F.count("*")).first()
+def toxic_share(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 10_000) -> float:
+    """The class prior, from at most ``max_examples`` documents that were labelled at random; never 0 or 1."""
+    examples = varied_examples(docs, draw_ids(binary_labels(labels, label), max_examples), "label")
+    toxic, labelled = examples.agg(F.sum("label"), F.count("*")).first()
     return ((toxic or 0) + 0.5) / (labelled + 1)
 
 
@@ -61,11 +62,11 @@ def fit_toxicity(
     steps: int = 400,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Train from the doc_ids in ``confirmed`` and from ``docs``, of which the share ``prior`` is toxic.
+    """Train from the doc_ids in ``confirmed`` and from ``docs``, of whose different texts the share ``prior`` is toxic.
 
     At most ``max_confirmed`` and ``max_unlabelled`` whole documents are drawn. Spark picks the
     ``max_words`` words that are most clearly commoner in the confirmed ones, and only which of these
-    each document holds is collected. Repeated ids and texts count once. Without a confirmed example
+    each document holds is collected. Copies and near copies count once. Without a confirmed example
     every text gets the score ``prior``, and so it does for an empty table. Other columns are ignored.
     """
     if not 0 < prior < 1:
@@ -77,9 +78,9 @@ def fit_toxicity(
 
     positive = draw_ids(confirmed.select("doc_id").distinct(), max_confirmed, seed).withColumn("confirmed", F.lit(True))
     unlabelled = draw_ids(docs.select("doc_id"), max_unlabelled, seed + 1).withColumn("confirmed", F.lit(False))
-    drawn = docs.select("doc_id", "text").join(F.broadcast(positive.union(unlabelled)), "doc_id")
+    drawn = varied_examples(docs, positive.union(unlabelled), "confirmed")
     words = map_texts("text", lambda: distinct_words, "array<long>")
-    examples = materialise(drawn.select("confirmed", words.alias("words")).distinct())
+    examples = materialise(drawn.select("doc_id", "confirmed", words.alias("words")))
     hashes, evidence = _telling_words(examples, max_words)
 
     @F.arrow_udf("array<int>")
@@ -87,9 +88,8 @@ def fit_toxicity(
         for words in batches:
             yield list_column(*_features(*_flat(words), hashes))
 
-    table = examples.select("confirmed", F.xxhash64("words").alias("key"), features_of("words").alias("features"))
-    table = table.limit(max_confirmed + max_unlabelled).toArrow()
-    table = table.sort_by([("confirmed", "ascending"), ("key", "ascending")])
+    table = examples.select("doc_id", "confirmed", features_of("words").alias("features")).toArrow()
+    table = table.sort_by([("confirmed", "ascending"), ("doc_id", "ascending")])
     features, offsets = _flat(table["features"])
     weights, bias = train_positive_unlabelled(features, offsets, table["confirmed"].to_numpy(), evidence, prior, steps)
     return ToxicityModel(hashes[weights > 0], weights[weights > 0], bias)
