@@ -8,12 +8,6 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def scanned_files(rows: DataFrame) -> int:
-    """How many files are opened for a plain scan."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
-
-
 def shuffled_rows(rows: DataFrame) -> list[int]:
     """How many rows each shuffle of a plan moves. Adaptive execution must be off."""
     rows.collect()
