@@ -1,6 +1,7 @@
 """URL rules, link extraction and the spread of trust, on hosts made up for the tests."""
 
 import random
+from dataclasses import astuple
 
 import numpy as np
 import pytest
@@ -34,6 +35,30 @@ def test_the_longest_fitting_rule_decides(spark):
     assert_same_rows(judged, [(number, *case[1:]) for number, case in enumerate(cases)] * 2)
 
 
+def test_a_table_of_rules_decides_like_a_search_through_all_of_them(spark):
+    chance = random.Random(0)
+
+    def place() -> tuple[str, str]:
+        host = ".".join(chance.choices(["a", "b", "ab", "c"], k=chance.randint(2, 5)))
+        return host, "/" + "".join(chance.choices("xy/", k=chance.randint(0, 5)))
+
+    def decided(host: str, path: str) -> tuple:
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        best = max(fitting, key=lambda rule: rule.precedence, default=None)
+        return (best.host + best.path, best.verdict) if best else (None, "allow")
+
+    rules = [Rule(chance.choice(["allow", "block"]), *place()) for _ in range(600)]
+    odd = [("block", None, "/"), ("block", "", ""), (None, "a", "/"), ("maybe", "b", "/"), ("block", "bare", None)]
+    table = spark.createDataFrame([*map(astuple, rules * 2), *odd], "verdict string, host string, path string")
+    rules.append(Rule("block", "bare"))
+    places = [place() for _ in range(800)] + [place()] * 400 + [("", ""), ("a.bare", "/x"), ("a." * 9000 + "b", "/")]
+    pages = pages_of(spark, [(f"http://{host}{path}", None) for host, path in places])
+    scores_never_block = Propagation(block_share=1.0)
+    judged = judge_urls(pages, host_links(pages), table.withColumn("domain", F.lit("extra")), scores_never_block)
+    expected = [(number, *url, *decided(*url)) for number, url in enumerate(places)]
+    assert_same_rows(judged.drop("trust", "distrust"), expected)
+
+
 def test_only_anchors_that_name_a_host_are_links(spark):
     html = """<A class=x HREF = 'HTTP://One.test/a'><a href=//two.test><a href="/local"><a data-href="//no.test">
         <!-- <a href="//no.test"> --><script>"<a href='//no.test'>"</script><link href="//no.test">""" + "<a " * 50_000

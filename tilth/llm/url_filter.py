@@ -59,7 +59,7 @@ class Propagation:
 
 
 def judge_urls(
-    pages: DataFrame, links: DataFrame, rules: Sequence[Rule], propagation: Propagation = Propagation()
+    pages: DataFrame, links: DataFrame, rules: Sequence[Rule] | DataFrame, propagation: Propagation = Propagation()
 ) -> DataFrame:
     """Each page's page_id, host, path, fitting ``rule``, ``verdict``, and its host's ``trust`` and ``distrust``.
 
@@ -68,16 +68,20 @@ def judge_urls(
     trust or distrust by the share of its pages that the rules allow or block; one that is only linked
     to counts as its front page. ``links`` has ``source`` and ``target`` hosts, as from ``host_links``.
 
+    A short list of rules is tested while the pages are scanned. Give a long one, such as a public block list,
+    as a table of ``verdict``, ``host`` and ``path``, which is joined and may have any size. There a null path
+    is ``/``, and rows without a host or with another verdict than allow or block are ignored.
+
     A url that is null or lacks ``://`` has an empty host and path. Every row is returned, also repeated
     ones and those without an id. Other columns are ignored, and an empty table gives an empty result.
     """
     parsed = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
-    ruled = materialise(parsed.withColumn("fit", _longest_rule(rules)))
+    ruled = materialise(_with_fit(parsed, rules, "page_id"))
     shares = [F.avg(F.col("fit.verdict").eqNullSafe(verdict).cast("int")) for verdict in ("allow", "block")]
     links = materialise(links.select("source", "target").distinct())
     crawled = ruled.groupBy("host").agg(*shares)
-    fronts = links.where("target != ''").select(F.col("target").alias("host"), F.lit("/").alias("path"))
-    linked = fronts.withColumn("fit", _longest_rule(rules)).groupBy("host").agg(*shares)
+    fronts = links.where("target != ''").select(F.col("target").alias("host"), F.lit("/").alias("path")).distinct()
+    linked = _with_fit(fronts, rules, "host").groupBy("host").agg(*shares)
     seeds = materialise(crawled.union(linked.join(crawled, "host", "left_anti")).toDF("host", "trust", "distrust"))
     judged = join_spread(ruled, score_hosts(links, seeds, propagation), ["host"], "page_id")
     return judged.select(
@@ -151,6 +155,38 @@ def _spread(edges: DataFrame, start: DataFrame, propagation: Propagation, scratc
     return reduce(DataFrame.unionByName, waves)
 
 
+def _with_fit(urls: DataFrame, rules: Sequence[Rule] | DataFrame, spread_by: str) -> DataFrame:
+    """Add the ``fit`` of each host and path: the rule that decides and its verdict, or null."""
+    if not isinstance(rules, DataFrame):
+        return urls.withColumn("fit", _longest_rule(rules))
+    urls = materialise(urls)
+    return join_spread(urls, _look_up_rules(urls, rules), ["host", "path"], spread_by, "left")
+
+
+def _look_up_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``fit`` of each distinct host and path that has one, by joins on equal keys.
+
+    A path is cut only to those lengths that the rules of its host's domains have. So a site with a million
+    pages and a million rules makes a few lookups for each page, and never pairs its pages with its rules.
+    """
+    sound = rules.where("host != '' AND verdict IN ('allow', 'block')")
+    keyed = sound.groupBy(F.col("host").alias("domain"), F.coalesce("path", F.lit("/")).alias("prefix"))
+    with Scratch(urls.sparkSession) as scratch:
+        rules = scratch.store(keyed.agg(F.max("verdict").alias("verdict")))
+        urls = scratch.store(urls.select("host", "path").distinct())
+        deepest = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+        domains = F.expr(f"transform(sequence(1, {deepest}), labels -> substring_index(host, '.', -labels))")
+        hosts = urls.select("host").distinct().withColumn("domain", F.explode(F.array_distinct(domains)))
+        lengths = rules.select("domain", F.length("prefix").alias("cut")).distinct()
+        cuts = join_spread(urls, join_spread(hosts, lengths, ["domain"], "host"), ["host"], "path")
+        tries = scratch.store(cuts.where("cut <= length(path)").withColumn("prefix", F.left("path", "cut")))
+        fitting = join_spread(tries, rules, ["domain", "prefix"], F.concat("host", "path"))
+        rule = F.concat("domain", "prefix")
+        precedence = F.struct(F.length(rule), F.length("domain"))
+        fit = F.max_by(F.struct(rule.alias("rule"), "verdict"), precedence)
+        return materialise(fitting.groupBy("host", "path").agg(fit.alias("fit")))
+
+
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     host, path = F.col("host"), F.col("path")
     fit = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
