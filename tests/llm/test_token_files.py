@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -45,7 +46,7 @@ def test_odd_and_repeated_rows_come_back_in_order_from_many_shards(spark, tmp_pa
     write_token_files(documents(spark, [*rows, (None, "no id")]), str(folder), vocabulary, shard_tokens=20_000)
     assert rows_of(read_token_files(spark, str(folder)).orderBy("start")) == expected_rows(vocabulary, rows)
 
-    shards, stored_ids = sorted((folder / "shards").iterdir()), []
+    shards, stored_ids = sorted((folder / "shards").glob("part-*")), []
     for shard in shards:
         with shard.open("rb") as stream:
             stored_ids += [doc_id for doc_ids, _, _ in read_shard(stream) for doc_id in doc_ids]
@@ -57,14 +58,31 @@ def test_odd_and_repeated_rows_come_back_in_order_from_many_shards(spark, tmp_pa
 def test_files_of_failed_attempts_are_ignored_and_damage_is_noticed(spark, tmp_path, vocabulary):
     docs = documents(spark, ["one text", "another"])
     write_token_files(docs, str(tmp_path), vocabulary)
-    (shard,) = (tmp_path / "shards").iterdir()
-    (tmp_path / "shards" / "000000-lost.tok").write_bytes(shard.read_bytes()[:-2])
+    (shard,) = (tmp_path / "shards").glob("part-*")
+    (tmp_path / "shards" / "part-00000-lost.txt").write_bytes(shard.read_bytes()[:-2])
     assert read_token_files(spark, str(tmp_path)).count() == 2
     with pytest.raises(FileExistsError):
         write_token_files(docs, str(tmp_path), vocabulary)
+    # Only the local file system keeps checksums of its own, which would notice the damage first.
+    shard.with_name(f".{shard.name}.crc").unlink()
     shard.write_bytes(shard.read_bytes()[:-2] + b"\x01\x01")
     with pytest.raises(PythonException, match="damaged"):
         read_token_files(spark, str(tmp_path)).collect()
+    shard.write_bytes(shard.read_bytes()[:-2])
+    with pytest.raises(ValueError, match="size that the manifest states"):
+        read_token_files(spark, str(tmp_path))
+
+
+def test_a_shard_is_split_among_tasks_on_a_file_system_that_only_spark_reaches(spark, settings, tmp_path, vocabulary):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tokens.link./data", tmp_path.as_uri())
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    chance = random.Random(1)
+    rows = list(enumerate(prose(chance, 20) for _ in range(150)))
+    write_token_files(documents(spark, rows), "viewfs://tokens/data/corpus", vocabulary)
+    settings({"spark.sql.files.maxPartitionBytes": "499"})
+    stored = read_token_files(spark, "viewfs://tokens/data/corpus").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:4] for row in stored) == expected_rows(vocabulary, rows)
+    assert len({row.task for row in stored}) > 20
 
 
 def test_an_empty_table_gives_an_empty_folder(spark, tmp_path, vocabulary):

@@ -3,27 +3,31 @@
 Each id is replaced by its rank in the whole corpus, so the 256 commonest tokens take one byte.
 A control byte holds the byte lengths of four ranks, and is stored apart from them.
 
-A folder holds ``shards/*.tok`` and a Parquet ``manifest`` that lists them. All numbers are little-endian::
+A folder holds binary ``shards`` and a Parquet ``manifest`` that lists them. All numbers are little-endian::
 
-    shard    = "TILTHTOK", uint32 n, n x uint32 (the id of each rank), block ...
-    block    = uint64 documents, uint64 control bytes, uint64 data bytes, uint32 CRC-32 of the rest,
-               int64 doc_id ..., int64 n_tokens ..., control bytes, data bytes
+    shard    = "TILTHTOK", uint32 n, n x uint32 (the id of each rank), mark, block, mark, block, mark ...
+    block    = uint32 CRC-32 of the rest, uint64 documents, uint64 control bytes, uint64 data bytes,
+               uint64 ids before the block, int64 doc_id ..., int64 n_tokens ..., control bytes, data bytes
 
 Every document starts on a new control byte; the places left in its last one are filled with rank 0.
+
+The mark is 33 bytes that are the same throughout a folder. With it as the separator, Spark's text source passes
+blocks through unchanged, and so names the shards ``*.txt``. They can thus lie on any file system that Spark
+reaches, are committed like any other output, and can be split among tasks when read.
 """
 
+import hashlib
 import itertools
 import math
 import struct
-import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.llm.arrays import binary_column, flat_bytes, flat_numbers, offsets_of, ranges, slices
@@ -34,10 +38,13 @@ from tilth.workspace import Scratch
 
 MAGIC = b"TILTHTOK"
 SHARD_HEADER = "<8sI"
-BLOCK_HEADER = "<QQQI"
+BLOCK_HEADER = "<IQQQQ"
+CHECKSUM_BYTES = 4
+MARK_BYTES = 33
 BLOCK_TOKENS = 2**20
 MAX_SHARDS = 100_000
 SAMPLED_IDS_PER_SHARD = 32
+STORED_DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 # For each control byte, which of the 16 bytes of its four 32-bit ranks are stored.
 STORED_BYTES = (np.arange(4) <= (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3)[:, :, None]).reshape(256, 16)
 
@@ -46,68 +53,63 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, shar
     """Tokenise the documents and write them to shards in ascending ``doc_id`` order.
 
     A null or empty text is just the end id. Rows that share an id are all written, ordered by their
-    code. Shards hold about ``shard_tokens``, or more where that would exceed ``MAX_SHARDS``. Each
-    attempt of a task writes under a new name and the manifest lists the one that succeeded, so a
-    lost executor cannot leave a torn shard in use. A folder that already has a manifest is refused.
+    code. Shards hold about ``shard_tokens``, or more where that would exceed ``MAX_SHARDS``. The
+    manifest is written last, so a folder that has one is whole. A folder that already has shards is refused.
     Rows without an id and other columns are left out, and an empty table gives an empty manifest.
     """
-    if exists(docs.sparkSession, f"{folder}/manifest"):
+    spark, narrow = docs.sparkSession, np.min_scalar_type(vocabulary.size - 1)
+    if exists(spark, f"{folder}/shards"):
         raise FileExistsError(f"{folder} already holds token files")
-    narrow, uri = np.min_scalar_type(vocabulary.size - 1), _shards_uri(docs.sparkSession, folder)
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(spark) as scratch:
         tokenised = scratch.store(_tokenise(docs, vocabulary, narrow))
         frequencies = tokenised.select(F.inline("frequencies")).groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-        ranking = frequencies.sort_by([("n", "descending"), ("id", "ascending")])["id"].to_numpy().astype(TOKEN_ID)
-        documents = tokenised.where(F.col("doc_id").isNotNull()).select("doc_id", "ids")
-        bounds = _shard_bounds(documents, min(MAX_SHARDS, math.ceil(frequencies["n"].to_numpy().sum() / shard_tokens)))
+        frequencies = frequencies.sort_by([("n", "descending"), ("id", "ascending")])
+        ranking, counts = frequencies["id"].to_numpy().astype(TOKEN_ID), frequencies["n"].to_numpy()
+        # A digest of the exact token counts is repeatable, and no document can be made to contain it.
+        mark = ("\n" + hashlib.sha256(ranking.tobytes() + counts.tobytes()).hexdigest())[:MARK_BYTES]
+        documents = tokenised.where(F.col("doc_id").isNotNull())
+        bounds = _shard_bounds(documents, min(MAX_SHARDS, math.ceil(counts.sum() / shard_tokens)))
+        extents = _shard_extents(documents, bounds)
+        starts = dict(zip(extents["shard"].to_pylist(), extents["start"].to_pylist()))
         coded = _encode(documents, narrow, ranking, bounds).repartitionById(len(bounds) + 1, F.col("shard"))
         ordered = coded.sortWithinPartitions("doc_id", "data", "control")
-        listed = "shard int, file string, first_doc_id long, last_doc_id long, n_tokens long, n_bytes long"
-        shards = ordered.mapInArrow(lambda batches: _write_shard(batches, uri, ranking), listed)
-        start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-        shards.withColumn("start", start).write.parquet(f"{folder}/manifest")
+        records = ordered.mapInArrow(lambda batches: _shard_records(batches, ranking, starts), "record binary")
+        records.select(F.col("record").cast("string")).write.text(f"{folder}/shards", "none", lineSep=mark)
+    spark.createDataFrame(extents).join(_listing(spark, folder), "shard").write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored document's ``doc_id``, ``start`` (the ids before it), ``n_tokens`` and packed 32-bit ``ids``."""
-    uri = _shards_uri(spark, folder)
-
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (shard for batch in batches for shard in batch.to_pylist()):
-            file_system, path = fs.FileSystem.from_uri(f"{uri}/{shard['file']}")
-            start = shard["start"]
-            with file_system.open_input_stream(path) as stream:
-                for doc_ids, ids, offsets in read_shard(stream):
-                    columns = [doc_ids, start + offsets[:-1], np.diff(offsets), binary_column(ids, offsets)]
-                    yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])
-                    start += len(ids)
-            if start != shard["start"] + shard["n_tokens"]:
-                raise ValueError(f"{path} does not hold the number of tokens that the manifest states")
+    """Each stored document's ``doc_id``, ``start`` (the ids before it), ``n_tokens`` and packed 32-bit ``ids``.
 
+    Files that the manifest does not list are ignored. Raises if a shard is missing, cut short or damaged.
+    """
     manifest = spark.read.parquet(f"{folder}/manifest")
-    dealt = manifest.repartitionById(max(1, manifest.count()), F.col("shard"))
-    return dealt.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    if lost := manifest.join(_listing(spark, folder), ["file", "n_bytes"], "left_anti").first():
+        raise ValueError(f"{lost.file} is missing or does not have the size that the manifest states")
+    paths = [f"{folder}/shards/{shard.file}" for shard in manifest.select("file").collect()]
+    if not paths:
+        return spark.createDataFrame([], STORED_DOCUMENTS)
+    file_system, location = hadoop_path(spark, paths[0])
+    with closing(file_system.open(location)) as stream:
+        ranking, mark = _read_header(stream.readNBytes)
 
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch["record"]):
+            start, doc_ids, ids, offsets = _decode_block(block.as_py(), ranking)
+            columns = [doc_ids, start + offsets[:-1], np.diff(offsets), binary_column(ids, offsets)]
+            yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])
 
-def read_shard(stream: BinaryIO) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The document ids, token ids and document offsets of each block. A training job can call this without Spark."""
-    magic, ranks = struct.unpack(SHARD_HEADER, stream.read(struct.calcsize(SHARD_HEADER)))
-    if magic != MAGIC:
-        raise ValueError("not a token shard")
+    records = spark.read.text(paths, lineSep=mark).select(F.col("value").cast("binary").alias("record"))
+    return records.where(F.col("record").substr(1, len(MAGIC)) != MAGIC).mapInArrow(decode, STORED_DOCUMENTS)
 
-    def take(count: int, dtype) -> np.ndarray:
-        return np.frombuffer(stream.read(count * np.dtype(dtype).itemsize), dtype, count)
 
-    ranking = take(ranks, TOKEN_ID)
+def read_shard(stream: BinaryIO) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The document ids, token ids and document offsets of each block. A training job can call this without Spark."""
+    ranking, _ = _read_header(stream.read)
     while header := stream.read(struct.calcsize(BLOCK_HEADER)):
-        documents, control_bytes, data_bytes, checksum = struct.unpack(BLOCK_HEADER, header)
-        body = take(16 * documents + control_bytes + data_bytes, np.uint8)
-        if zlib.crc32(body) != checksum:
-            raise ValueError("a block of the token shard is damaged")
-        index, control, data = np.split(body, np.cumsum([16 * documents, control_bytes]))
-        (doc_ids, counts), ranks = index.view("<i8").reshape(2, -1), decode_ranks(control, data)
-        filling = ranges(offsets_of(counts + -counts % 4)[:-1] + counts, -counts % 4)
-        yield doc_ids, ranking.take(np.delete(ranks, filling)), offsets_of(counts)
+        _, documents, control_bytes, data_bytes, _ = struct.unpack(BLOCK_HEADER, header)
+        yield _decode_block(header + stream.read(16 * documents + control_bytes + data_bytes), ranking)[1:]
+        stream.read(MARK_BYTES)
 
 
 def encode_ranks(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,21 +131,22 @@ def _tokenise(docs: DataFrame, vocabulary: Vocabulary, narrow: np.dtype) -> Data
 
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen = WordEncoder(vocabulary), np.zeros(vocabulary.size, np.int64)
-        names, tally = ["doc_id", "ids", "frequencies"], pa.list_(pa.struct({"id": pa.int64(), "n": pa.int64()}))
+        names = ["doc_id", "n_tokens", "ids", "frequencies"]
+        tally = pa.list_(pa.struct({"id": pa.int64(), "n": pa.int64()}))
         for batch in batches:
             for first, count in slices(flat_bytes(batch["text"])[1], SLICE_BYTES):
                 ids, offsets = encoder.encode(batch["text"].slice(first, count))
                 seen += np.bincount(ids, minlength=vocabulary.size)
-                packed = binary_column(ids.astype(narrow), offsets)
-                yield pa.record_batch(
-                    [batch["doc_id"].slice(first, count), packed, pa.nulls(count, tally)], names=names
-                )
+                doc_ids, packed = batch["doc_id"].slice(first, count), binary_column(ids.astype(narrow), offsets)
+                yield pa.record_batch([doc_ids, np.diff(offsets), packed, pa.nulls(count, tally)], names=names)
         used = pa.StructArray.from_arrays([np.flatnonzero(seen), seen[seen > 0]], ["id", "n"])
         frequencies = pa.ListArray.from_arrays([0, len(used)], used)
-        yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), frequencies], names=names)
+        no_document = [pa.nulls(1, kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
+        yield pa.record_batch([*no_document, frequencies], names=names)
 
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(tokenise, "doc_id long, ids binary, frequencies array<struct<id: long, n: long>>")
+    schema = "doc_id long, n_tokens long, ids binary, frequencies array<struct<id: long, n: long>>"
+    return texts.mapInArrow(tokenise, schema)
 
 
 def _shard_bounds(documents: DataFrame, shards: int) -> np.ndarray:
@@ -155,6 +158,24 @@ def _shard_bounds(documents: DataFrame, shards: int) -> np.ndarray:
     return np.unique(sample[np.arange(1, shards) * len(sample) // shards]) if len(sample) else sample
 
 
+def _shard_of(doc_ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.searchsorted(bounds, doc_ids, "right").astype(np.int32)
+
+
+def _shard_extents(documents: DataFrame, bounds: np.ndarray) -> pa.Table:
+    """The range of document ids, ``n_tokens`` and ``start`` of each of the at most ``MAX_SHARDS`` shards."""
+
+    @F.arrow_udf("int")
+    def shard(doc_ids: pa.Array) -> pa.Array:
+        return pa.array(_shard_of(doc_ids.to_numpy(), bounds))
+
+    extents = documents.groupBy(shard("doc_id").alias("shard")).agg(
+        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"), F.sum("n_tokens").alias("n_tokens")
+    )
+    extents = extents.toArrow().sort_by("shard")
+    return extents.append_column("start", pa.array(offsets_of(extents["n_tokens"].to_numpy())[:-1]))
+
+
 def _encode(documents: DataFrame, narrow: np.dtype, ranking: np.ndarray, bounds: np.ndarray) -> DataFrame:
     """Each document's code and shard. Coding comes before the shuffle, which then moves the fewest bytes."""
     rank_of = np.zeros(ranking.max(initial=0) + 1, TOKEN_ID)
@@ -169,7 +190,7 @@ def _encode(documents: DataFrame, narrow: np.dtype, ranking: np.ndarray, bounds:
                 quads = offsets_of((counts + 3) // 4)
                 yield pa.record_batch(
                     {
-                        "shard": np.searchsorted(bounds, doc_ids, "right").astype(np.int32),
+                        "shard": _shard_of(doc_ids, bounds),
                         "doc_id": doc_ids,
                         "n_tokens": counts,
                         "control": binary_column(control, quads),
@@ -177,33 +198,57 @@ def _encode(documents: DataFrame, narrow: np.dtype, ranking: np.ndarray, bounds:
                     }
                 )
 
-    return documents.mapInArrow(encode, "shard int, doc_id long, n_tokens long, control binary, data binary")
+    schema = "shard int, doc_id long, n_tokens long, control binary, data binary"
+    return documents.select("doc_id", "ids").mapInArrow(encode, schema)
 
 
-def _write_shard(batches: Iterator[pa.RecordBatch], uri: str, ranking: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Stream one sorted partition into a file, and yield its row of the manifest."""
+def _shard_records(
+    batches: Iterator[pa.RecordBatch], ranking: np.ndarray, starts: dict[int, int]
+) -> Iterator[pa.RecordBatch]:
+    """The header and the blocks of the shard that one sorted partition holds."""
     head = next(batches, None)
     if head is None:
         return
-    name, tokens = f"{head['shard'][0].as_py():06d}-{uuid.uuid4().hex}.tok", 0
-    file_system, path = fs.FileSystem.from_uri(uri)
-    file_system.create_dir(path)
-    with file_system.open_output_stream(f"{path}/{name}") as stream:
-        stream.write(struct.pack(SHARD_HEADER, MAGIC, len(ranking)) + ranking.tobytes())
-        for batch in itertools.chain([head], batches):
-            for first, count in slices(offsets_of(batch["n_tokens"].to_numpy()), BLOCK_TOKENS):
-                block = batch.slice(first, count)
-                doc_ids, counts = (block[column].to_numpy().astype("<i8") for column in ("doc_id", "n_tokens"))
-                control, data = (flat_bytes(block[column])[0] for column in ("control", "data"))
-                body = b"".join([doc_ids, counts, control, data])
-                stream.write(struct.pack(BLOCK_HEADER, count, len(control), len(data), zlib.crc32(body)) + body)
-                tokens += int(counts.sum())
-        size = stream.tell()
-    row = [head["shard"][:1], [name], head["doc_id"][:1], doc_ids[-1:], [tokens], [size]]
-    yield pa.record_batch(row, names=["shard", "file", "first_doc_id", "last_doc_id", "n_tokens", "n_bytes"])
-
-
-def _shards_uri(spark: SparkSession, folder: str) -> str:
-    """The full address of the shards, so that a path without a scheme means the same to Arrow as to Spark."""
-    file_system, location = hadoop_path(spark, f"{folder}/shards")
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    yield pa.record_batch({"record": [struct.pack(SHARD_HEADER, MAGIC, len(ranking)) + ranking.tobytes()]})
+    start = starts[head["shard"][0].as_py()]
+    for batch in itertools.chain([head], batches):
+        offsets = offsets_of(batch["n_tokens"].to_numpy())
+        for first, count in slices(offsets, BLOCK_TOKENS):
+            yield pa.record_batch({"record": [_encode_block(batch.slice(first, count), start + offsets[first])]})
+        start += offsets[-1]
+
+
+def _encode_block(documents: pa.RecordBatch, start: int) -> bytes:
+    doc_ids, counts = (documents[column].to_numpy().astype("<i8") for column in ("doc_id", "n_tokens"))
+    control, data = (flat_bytes(documents[column])[0] for column in ("control", "data"))
+    sizes = struct.pack(BLOCK_HEADER, 0, len(doc_ids), len(control), len(data), start)[CHECKSUM_BYTES:]
+    rest = b"".join([sizes, doc_ids, counts, control, data])
+    return zlib.crc32(rest).to_bytes(CHECKSUM_BYTES, "little") + rest
+
+
+def _decode_block(block: bytes, ranking: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """The ids before the block, its document ids, their token ids and the offsets of the documents among these."""
+    checksum, documents, control_bytes, _, start = struct.unpack_from(BLOCK_HEADER, block)
+    if zlib.crc32(memoryview(block)[CHECKSUM_BYTES:]) != checksum:
+        raise ValueError("a block of the token shard is damaged")
+    body = np.frombuffer(block[struct.calcsize(BLOCK_HEADER) :], np.uint8)
+    index, control, data = np.split(body, np.cumsum([16 * documents, control_bytes]))
+    (doc_ids, counts), ranks = index.view("<i8").reshape(2, -1), decode_ranks(control, data)
+    filling = ranges(offsets_of(counts + -counts % 4)[:-1] + counts, -counts % 4)
+    return start, doc_ids, ranking.take(np.delete(ranks, filling)), offsets_of(counts)
+
+
+def _read_header(read: Callable[[int], bytes]) -> tuple[np.ndarray, str]:
+    """The id of each rank, and the mark."""
+    magic, ranks = struct.unpack(SHARD_HEADER, read(struct.calcsize(SHARD_HEADER)))
+    if magic != MAGIC:
+        raise ValueError("not a token shard")
+    return np.frombuffer(read(ranks * TOKEN_ID.itemsize), TOKEN_ID, ranks), read(MARK_BYTES).decode()
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The name and size of each file among the shards, and the number of the partition that wrote it."""
+    name = F.col("_metadata.file_name")
+    shard = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("int")
+    files = spark.read.format("binaryFile").load(f"{folder}/shards")
+    return files.select(shard.alias("shard"), name.alias("file"), F.col("length").alias("n_bytes"))
