@@ -57,6 +57,14 @@ def test_most_pairs_are_never_scored(monkeypatch):
     assert sum(scored) < 0.05 * 50 * len(values)
 
 
+def test_a_block_of_more_queries_than_are_bounded_at_once():
+    values = np.random.default_rng(2).integers(-4, 5, (2 * top_k.QUERIES_AT_ONCE + 1, 6))
+    table, products = pa.table({"vec_id": np.arange(len(values)), "vector": values.tolist()}), values @ values.T
+    scores, ids = BlockSearch(np.eye(6)[:, :4], 5, False).best(table, table, np.full(len(values), NO_SCORE))
+    assert (ids == np.argsort(-products, kind="stable")[:, :5]).all()
+    assert (scores == np.take_along_axis(products, ids, 1)).all()
+
+
 def test_quantising_rounds_down_and_refuses_what_is_no_number(spark):
     rows = [([0.5, -0.001],), ([],), (None,), ([None],), ([math.nan],), ([1.0, -math.inf],)]
     table = spark.createDataFrame(rows, "embedding array<float>")

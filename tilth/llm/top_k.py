@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tilth.llm.arrays import list_column, ranges
 from tilth.workspace import materialise
 
-BLOCK_VALUES = 2**20
+BLOCK_VALUES = 2**22
 CHUNK_ROWS = 512
+QUERIES_AT_ONCE = 1024
 BANDS_PER_DOUBLING = 4
 HEAD_ENERGY = 0.8
 MARGIN = 1e-9
@@ -45,9 +46,9 @@ def top_inner_products(
     greatest vector stands for all. ``skip_own`` passes over the candidate with the query's id.
     Other columns are ignored, and an empty table gives an empty result. Raises if a score could exceed 64 bits.
 
-    Neither table has to be small. Candidates are cut into bands of length and those into blocks of
-    about ``block_values`` components, and a block of queries visits only the bands that can still
-    beat what it found among the longest candidates.
+    Neither table has to be small. Both are cut into blocks of about ``block_values`` components, the
+    candidates within bands of length, and a query visits only the bands that can still beat what it
+    found among the longest candidates. A vector is shuffled once for each block that it meets.
     """
     queries, candidates = _prepare(queries), _prepare(candidates)
     extent = F.count("*").alias("rows"), F.max("norm").alias("longest"), F.max(F.size("vector")).alias("width")
@@ -60,7 +61,7 @@ def top_inner_products(
     width = max(1, asked.width, *(row.width for row in bands))
     search = BlockSearch(_leading_directions(candidates, width), k, skip_own)
     block_rows = max(1, block_values // width)
-    query_blocks = math.ceil(asked.rows / min(block_rows, 4 * CHUNK_ROWS))
+    query_blocks = math.ceil(asked.rows / block_rows)
     # Blocks are smaller where there would otherwise be fewer of them than cores.
     cores = queries.sparkSession.sparkContext.defaultParallelism
     block_rows = min(block_rows, math.ceil(sum(row.rows for row in bands) * query_blocks / cores))
@@ -125,11 +126,12 @@ class BlockSearch:
             active = np.flatnonzero(query_norms * norms[chunk[0]] * (1 + MARGIN) >= needed)
             if not len(active):
                 break
-            rows, columns = np.nonzero(query_bounds[active] @ bounds[chunk].T >= needed[active, None])
-            rows, columns = active[rows], chunk[columns]
-            scores = _products(asking, rows, offered, columns)
-            counted = (scores >= needed[rows]) & ~(self.skip_own & (query_ids[rows] == ids[columns]))
-            self._merge(best_scores, best_ids, rows[counted], scores[counted], ids[columns[counted]])
+            for some in np.array_split(active, math.ceil(len(active) / QUERIES_AT_ONCE)):
+                hopeful = np.flatnonzero(query_bounds[some] @ bounds[chunk].T >= needed[some, None].astype(float))
+                rows, columns = some[hopeful // len(chunk)], chunk[hopeful % len(chunk)]
+                scores = _products(asking, rows, offered, columns)
+                counted = (scores >= needed[rows]) & ~(self.skip_own & (query_ids[rows] == ids[columns]))
+                self._merge(best_scores, best_ids, rows[counted], scores[counted], ids[columns[counted]])
         return best_scores, best_ids
 
     def _bounding(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
