@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tilth.functions.clock import parse_time
 from tilth.functions.numbers import add_up
-from tilth.operators.lookups import join_spread
+from tilth.operators.lookups import MAX_BROADCAST_ROWS, join_spread
 from tilth.operators.readings import BY_SITE, timed_rows
 from tilth.plans.transform import run_transform
+from tilth.sizing import input_bytes, small_tasks, spread
 from tilth.sources import files
 from tilth.sources.schemas import HOURLY, HOURLY_VARIABLES, TEXT_VARIABLES, SchemaError
 from tilth.sources.staging import ParquetStaging
@@ -53,17 +54,19 @@ def migrate_single_site(source: DataFrame, folder: str, site_id: int, loaded_at:
     valid, whole = parse_time("time").isNotNull(), F.struct(*rows.columns)
     nulls = add_up(F.col(name).isNull().cast("int") for name in HOURLY_VARIABLES)
     fullest_first = Window.partitionBy("time").orderBy(nulls, *map(F.desc_nulls_last, TIE_BREAKERS), *rows.columns)
-    kept = rows.where(valid).withColumn("place", F.row_number().over(fullest_first)).where("place = 1").drop("place")
-    kept = staging.replace(HOURLY.table, kept, "migrated")
-
-    compared = join_spread(rows.where(valid), kept.select("time", whole.alias("kept")), ["time"], whole)
-    differing = compared.where(whole != F.col("kept")).drop("kept").withColumn("reason", F.lit("differing_copy"))
-    quarantined = rows.where(~valid).withColumn("reason", F.lit("invalid_time")).unionByName(differing)
-    run_together(
-        spark,
-        partial(quarantined.write.mode("overwrite").parquet, f"{folder}/quarantine"),
-        partial(run_transform, staging.read(HOURLY.table), warehouse),
-    )
+    # Shuffled first: a scan would sort a whole row group, which can hold ten million rows.
+    by_hour = spread(rows.where(valid), "time")
+    kept = by_hour.withColumn("place", F.row_number().over(fullest_first)).where("place = 1").drop("place")
+    with small_tasks(spark, input_bytes(source)):
+        kept = staging.replace(HOURLY.table, kept, "migrated").select("time", whole.alias("kept"))
+        compared = join_spread(rows.where(valid), kept, ["time"], whole, max_broadcast_rows=MAX_BROADCAST_ROWS)
+        differing = compared.where(whole != F.col("kept")).drop("kept").withColumn("reason", F.lit("differing_copy"))
+        quarantined = rows.where(~valid).withColumn("reason", F.lit("invalid_time")).unionByName(differing)
+        run_together(
+            spark,
+            partial(quarantined.write.mode("overwrite").parquet, f"{folder}/quarantine"),
+            partial(run_transform, staging.read(HOURLY.table), warehouse),
+        )
     month = F.substring("time", 1, 4).alias("year"), F.substring("time", 6, 2).cast("int").cast("string").alias("month")
     counts = F.count("*").alias("staged_rows"), F.count_distinct("time").alias("hours")
     return rows.where(valid).groupBy(*month).agg(*counts).join(warehouse.read("monthly"), ["year", "month"])
