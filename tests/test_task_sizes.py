@@ -7,10 +7,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import LOADED, dates, hour, land
+from tests.building import LOADED, dates, frame, hour, land
 from tests.comparing import assert_same_rows
+from tests.plans import shuffled_rows
 from tilth import sizing
+from tilth.operators import lookups
 from tilth.plans import migration
+from tilth.plans.current import CurrentReadings, staged_readings
 from tilth.sources.tables import read_hourly
 
 DAYS = dates(date(1969, 12, 27), 10)
@@ -72,3 +75,17 @@ def test_a_migration_runs_in_small_tasks_whether_or_not_the_kept_rows_are_broadc
         quarantines.append(spark.read.parquet(f"{tmp_path}/{limit}/quarantine"))
     assert quarantines[0].count() == staged.count() - len(TIMES)
     assert_same_rows(*[rows.select("time", "temperature_2m", "rain") for rows in quarantines])
+
+
+@pytest.mark.parametrize("words, most_shuffled", [(lookups.SIEVE_WORDS, 24), (1, READINGS // 4)])
+def test_reading_after_a_merge_shuffles_only_the_touched_days(
+    spark, staged, tmp_path, settings, monkeypatch, words, most_shuffled
+):
+    monkeypatch.setattr(lookups, "SIEVE_WORDS", words)
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    current = CurrentReadings(spark, str(tmp_path), ["rain"])
+    for batch, rows in enumerate([staged, frame(spark, "hourly_data", [hour(3, TIMES[30], LATER, rain=7.0)])]):
+        current.merge(staged_readings(rows, ["rain"]), batch)
+    assert max(shuffled_rows(current.read())) <= most_shuffled
+    fates = current.actions(1).groupBy("action").count()
+    assert_same_rows(fates, [("updated", 1), ("untouched", READINGS - 1)])

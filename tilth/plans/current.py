@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.clock import time_at
-from tilth.operators.readings import READING_KEY, aggregate_copies, latest, timed_rows
+from tilth.operators.lookups import sieve
+from tilth.operators.readings import DAY_KEY, READING_KEY, aggregate_copies, latest, timed_rows
+from tilth.sizing import input_bytes, small_tasks, spread
 from tilth.sources.keyed import KeyedTable
 from tilth.sources.responses import unpack, validate
 from tilth.sources.schemas import HOURLY, HOURLY_VARIABLES
 from tilth.sources.tables import read_hourly, read_responses
 from tilth.workspace import materialise, new_folder
 
+_SITE_DAY = ("bigint(site_id)", "to_date(time)")
+
 
 class CurrentReadings:
     """One row per site and time, with the chosen variables, partitioned by year.
@@ -25,7 +29,7 @@ class CurrentReadings:
         self.values = {**{name: HOURLY_VARIABLES[name] for name in variables}, "ingested_at": "timestamp_ntz"}
         notes = {"copies": "bigint", "last_batch": "bigint", "last_action": "string"}
         schema = {"site_id": "bigint", "time": "timestamp_ntz", **self.values, **notes}
-        self.table = KeyedTable(spark, path, schema, READING_KEY, {"year": "year(time)"})
+        self.table = KeyedTable(spark, path, schema, READING_KEY, {"year": "year(time)"}, _SITE_DAY)
 
     def merge(self, readings: DataFrame, batch: int) -> None:
         """Offer at most one reading per site and time; it wins whole if it was ingested later.
@@ -35,7 +39,8 @@ class CurrentReadings:
         offered = readings.select(*READING_KEY, *self.values, "copies", F.lit(batch).alias("last_batch"))
         if self.table.writes():
             offered = materialise(offered)
-            self.table.upsert(self._changes(self.table.read_around(offered, "year", "site_id"), offered))
+            rivals, _ = sieve(self.table.read_around(offered, "year", "site_id"), offered, _SITE_DAY)
+            self.table.upsert(self._changes(rivals, offered))
         else:
             self.table.upsert(offered.withColumn("last_action", F.lit("inserted")))
 
@@ -77,8 +82,8 @@ def staged_readings(hourly: DataFrame, variables: Iterable[str] = HOURLY_VARIABL
 def response_readings(responses: DataFrame) -> DataFrame:
     """One reading per site and valid time in the usable responses: that of the one fetched last."""
     return (
-        timed_rows(unpack(validate(responses), HOURLY))
-        .groupBy("site_id", "second")
+        spread(timed_rows(unpack(validate(responses), HOURLY)), *DAY_KEY)
+        .groupBy(*DAY_KEY, "second")
         .agg(_last_fetched().alias("winner"), F.count("*").alias("copies"))
         .select("site_id", time_at().alias("time"), "winner.*", "copies")
     )
@@ -87,8 +92,10 @@ def response_readings(responses: DataFrame) -> DataFrame:
 def staging_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store staging without repeats and merge the responses in; return each reading and its fate."""
     current = CurrentReadings(spark, f"{folder or new_folder(spark, 'upsert')}/readings")
-    current.merge(staged_readings(read_hourly(spark, data_dir)), batch=0)
-    current.merge(response_readings(read_responses(spark, data_dir)), batch=1)
+    hourly, responses = read_hourly(spark, data_dir), read_responses(spark, data_dir)
+    with small_tasks(spark, input_bytes(hourly) + input_bytes(responses)):
+        current.merge(staged_readings(hourly), batch=0)
+        current.merge(response_readings(responses), batch=1)
     return current.actions(batch=1)
 
 
