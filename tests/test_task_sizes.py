@@ -14,6 +14,7 @@ from tilth import sizing
 from tilth.operators import lookups
 from tilth.plans import migration
 from tilth.plans.current import CurrentReadings, staged_readings
+from tilth.plans.staging import latest_copies
 from tilth.sources.tables import read_hourly
 
 DAYS = dates(date(1969, 12, 27), 10)
@@ -89,3 +90,13 @@ def test_reading_after_a_merge_shuffles_only_the_touched_days(
     assert max(shuffled_rows(current.read())) <= most_shuffled
     fates = current.actions(1).groupBy("action").count()
     assert_same_rows(fates, [("updated", 1), ("untouched", READINGS - 1)])
+
+
+def test_whole_days_are_archived_and_restored_in_small_tasks(spark, staged, tmp_path):
+    readings = latest_copies(staged, whole_days=True)
+    assert readings.count() == READINGS and readings.exceptAll(latest_copies(staged)).isEmpty()
+    placed = readings.selectExpr("site_id", "left(time, 10)", "spark_partition_id()").distinct()
+    assert placed.count() == len(SITES) * len(DAYS)
+    readings.where("time LIKE '1970%'").drop("ingested_at").write.parquet(f"{tmp_path}/archive/1970")
+    migration.restore_archive(spark, f"{tmp_path}/archive", str(tmp_path), LOADED)
+    assert most_rows_of_a_task(tmp_path / "staging") < READINGS / 4

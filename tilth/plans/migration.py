@@ -16,7 +16,7 @@ from tilth.sources import files
 from tilth.sources.schemas import HOURLY, HOURLY_VARIABLES, TEXT_VARIABLES, SchemaError
 from tilth.sources.staging import ParquetStaging
 from tilth.sources.warehouse import Warehouse
-from tilth.workspace import materialise, run_together
+from tilth.workspace import Scratch, materialise, run_together
 
 # Between copies of an hour with equally many values, the greatest of these decides, in this order.
 TIE_BREAKERS = ("temperature_2m", "precipitation", "sunshine_duration", "direct_radiation")
@@ -88,11 +88,14 @@ def restore_archive(
     for name in names:
         stored = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False).parquet(f"{archive}/{name}")
         rows, kinds = as_staging(stored, loaded_at, site_id), stored.select(*HOURLY_VARIABLES).dtypes
-        years.append(rows.withColumn("archived_types", F.lit([kind for _, kind in kinds])))
-    restored = materialise(reduce(DataFrame.unionByName, years))
-    staging = ParquetStaging(spark, f"{folder}/staging")
-    staged = staging.replace(HOURLY.table, restored.drop("archived_types"), "restored")
-    run_transform(staging.read(HOURLY.table), Warehouse(spark, f"{folder}/warehouse"), BY_SITE)
+        years.append(rows.withColumn("archived_types", F.lit(" ".join(kind for _, kind in kinds))))
+    archived, staging = reduce(DataFrame.unionByName, years), ParquetStaging(spark, f"{folder}/staging")
+    year = F.year("date").alias("year")
+    with small_tasks(spark, input_bytes(archived)), Scratch(spark) as scratch:
+        restored = scratch.store(archived)
+        archived_types = materialise(timed_rows(restored).select(year, "archived_types").distinct())
+        staged = staging.replace(HOURLY.table, restored.drop("archived_types"), "restored")
+        run_transform(staging.read(HOURLY.table), Warehouse(spark, f"{folder}/warehouse"), BY_SITE)
 
     def totals(name: str) -> Column:
         value = F.col(name).cast("double")
@@ -101,12 +104,11 @@ def restore_archive(
             F.lit(name).alias("variable"), *[figure(value).alias(label) for label, figure in figures.items()]
         )
 
-    year = F.year("date").alias("year")
     return (
         timed_rows(staged)
         .groupBy(year)
         .agg(F.count("*").alias("row_count"), F.array(*map(totals, HOURLY_VARIABLES)).alias("totals"))
-        .join(timed_rows(restored).select(year, "archived_types").distinct(), "year")
+        .join(archived_types.withColumn("archived_types", F.split("archived_types", " ")), "year")
         .select("year", "row_count", F.inline(F.arrays_zip("archived_types", "totals")))
         .selectExpr("year", "archived_types AS archived_type", "row_count", "totals.*")
         .select("year", "variable", "archived_type", "row_count", "value_count", "min_value", "max_value", "total")
