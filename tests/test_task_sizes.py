@@ -14,7 +14,7 @@ from tilth import sizing
 from tilth.operators import lookups
 from tilth.plans import migration
 from tilth.plans.current import CurrentReadings, staged_readings
-from tilth.plans.staging import latest_copies
+from tilth.plans.staging import dedupe_readings, latest_copies
 from tilth.sources.tables import read_hourly
 
 DAYS = dates(date(1969, 12, 27), 10)
@@ -100,3 +100,8 @@ def test_whole_days_are_archived_and_restored_in_small_tasks(spark, staged, tmp_
     readings.where("time LIKE '1970%'").drop("ingested_at").write.parquet(f"{tmp_path}/archive/1970")
     migration.restore_archive(spark, f"{tmp_path}/archive", str(tmp_path), LOADED)
     assert most_rows_of_a_task(tmp_path / "staging") < READINGS / 4
+
+
+def test_repeats_are_removed_in_small_tasks(spark, staged, network_dir, tmp_path):
+    assert dedupe_readings(spark, network_dir, str(tmp_path)).count() == READINGS
+    assert most_rows_of_a_task(tmp_path) < READINGS / 2
