@@ -9,10 +9,11 @@ import pytest
 
 from tests.building import LOADED, dates, frame, hour, land
 from tests.comparing import assert_same_rows
-from tests.plans import shuffled_rows
+from tests.plans import physical_plan, shuffled_rows
 from tilth import sizing
 from tilth.operators import lookups
 from tilth.plans import migration
+from tilth.plans.cleaning import reject_faults
 from tilth.plans.current import CurrentReadings, staged_readings
 from tilth.plans.staging import dedupe_readings, latest_copies
 from tilth.sources.tables import read_hourly
@@ -105,3 +106,13 @@ def test_whole_days_are_archived_and_restored_in_small_tasks(spark, staged, tmp_
 def test_repeats_are_removed_in_small_tasks(spark, staged, network_dir, tmp_path):
     assert dedupe_readings(spark, network_dir, str(tmp_path)).count() == READINGS
     assert most_rows_of_a_task(tmp_path) < READINGS / 2
+
+
+def test_cleaning_shuffles_whole_rows_once_and_fills_across_midnight(spark):
+    stated = {20: 10.0, 21: 11.0, 22: 40.0, 23: 13.0, 26: 16.0}
+    rows = [hour(1, TIMES[at], temperature_2m=value, temperature_2m_unit="°C") for at, value in stated.items()]
+    checked = reject_faults(frame(spark, "hourly_data", rows))
+    plan = physical_plan(checked)
+    assert "Join" not in plan and "Window" not in plan.partition("Exchange")[0]
+    filled = checked.where("estimate IS NOT NULL").selectExpr("time", "estimate", "size(rejected)")
+    assert_same_rows(filled, [(TIMES[22], 12.0, 1), (TIMES[24], 14.0, 0), (TIMES[25], 15.0, 0)])

@@ -5,37 +5,54 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.functions.clock import parse_time
+from tilth.functions.clock import parse_time, second_number
 from tilth.functions.units import in_usual_unit
 from tilth.operators.readings import BY_SITE, DAY_KEY, READING_KEY, aggregate_copies, latest, timed_rows
 from tilth.operators.sequences import with_adjacent_hours
 from tilth.plans.transform import publish_tables
 from tilth.quality.faults import PLAUSIBILITY_RULES, is_spike
 from tilth.quality.repairs import fill_gaps
+from tilth.sizing import input_bytes, small_tasks
 from tilth.sources.schemas import HOURLY_VARIABLES
 from tilth.sources.tables import read_hourly
 from tilth.sources.warehouse import Warehouse
-from tilth.workspace import materialise, new_folder, run_together
+from tilth.workspace import Scratch, materialise, new_folder, run_together
 
 CONVERTED = ("temperature_2m", "precipitation")
 RANGE_RULES = ("negative_precipitation", "negative_direct", "negative_diffuse", "sunshine_range")
 
 
+def temperature_repairs(rows: DataFrame) -> DataFrame:
+    """Of timed rows in °C, the hours whose reading is a ``spike`` and those that then get an ``estimate``."""
+    value = "temperature_2m"
+    known = aggregate_copies(rows, latest(value)).select("site_id", "second", value).where(f"{value} IS NOT NULL")
+    spike = F.coalesce(is_spike(value), F.lit(False))
+    judged = materialise(with_adjacent_hours(known, value).select(*known.columns, spike.alias("spike")))
+    filled = fill_gaps(judged.where("NOT spike")).where("filled")
+    estimates = filled.select("site_id", second_number("time").alias("second"), F.col(value).alias("estimate"))
+    return judged.where("spike").drop(value).unionByName(estimates, allowMissingColumns=True)
+
+
 def reject_faults(hourly: DataFrame) -> DataFrame:
     """The readings in °C and mm, with faulty values moved to ``rejected``, a list of variable, reason and value.
 
     A value is faulty if its unit is unknown, if it is out of range or, once those are gone, if it is a spike.
+    Each hour of a short hole in the remaining temperatures has a row with an ``estimate``. Spikes and holes are
+    found in the temperatures alone and travel with their hour's copies, so whole rows are shuffled only once.
     """
     stated = {f"stated_{name}": F.col(name) for name in CONVERTED}
     rows = timed_rows(hourly).withColumns(stated | {name: in_usual_unit(name) for name in CONVERTED})
-    readings = aggregate_copies(rows, latest(*HOURLY_VARIABLES, *stated))
+    readings = aggregate_copies(
+        rows.unionByName(temperature_repairs(rows), allowMissingColumns=True),
+        latest(*HOURLY_VARIABLES, *stated) | {"spike": "bool_or(spike)", "estimate": "max(estimate)"},
+    )
     faults = [(name, "unknown_unit", F.col(name).isNull()) for name in CONVERTED]
     faults += [
         (name, rule, F.expr(f"{name} {test}"))
         for rule, (name, test) in PLAUSIBILITY_RULES.items()
         if rule in RANGE_RULES
     ]
-    faults.append(("temperature_2m", "spike", is_spike("temperature_2m")))
+    faults.append(("temperature_2m", "spike", F.col("spike")))
 
     def rejection(name: str, reason: str, faulty: Column) -> Column:
         value = F.col(f"stated_{name}" if name in CONVERTED else name)
@@ -47,11 +64,9 @@ def reject_faults(hourly: DataFrame) -> DataFrame:
     sound = {
         name: F.when(faulty, None).otherwise(F.col(name)) for name, reason, faulty in faults if reason != "unknown_unit"
     }
-    return (
-        with_adjacent_hours(readings, "temperature_2m")
-        .withColumns({"rejected": F.array_compact(F.array(*[rejection(*fault) for fault in faults])), **sound})
-        .select(*READING_KEY, "second", *HOURLY_VARIABLES, "rejected")
-    )
+    rejected = F.array_compact(F.array(*[rejection(*fault) for fault in faults]))
+    checked = readings.withColumns({"rejected": rejected, **sound})
+    return checked.select(*READING_KEY, *HOURLY_VARIABLES, "rejected", "estimate")
 
 
 def run_quality_controlled(hourly: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -60,23 +75,24 @@ def run_quality_controlled(hourly: DataFrame, warehouse: Warehouse) -> DataFrame
     The warehouse also gets the cleaned ``readings``, in which interpolated temperatures are marked
     ``filled``, the ``rejected_values``, and the unchanged rows with ``invalid_times``.
     """
-    checked = materialise(reject_faults(hourly))
-    filled = fill_gaps(checked).where("filled").withColumnRenamed("temperature_2m", "estimate")
-    cleaned = checked.join(filled, list(READING_KEY), "full").withColumns(
-        {
-            "temperature_2m": F.coalesce("temperature_2m", "estimate"),
-            "filled": F.col("filled").isNotNull(),
-            "rejected_values": F.zeroifnull(F.array_size("rejected")),
-            "date": F.to_date("time"),
-        }
-    )
-    readings, *_ = run_together(
-        hourly.sparkSession,
-        partial(warehouse.publish, "readings", cleaned.drop("second", "rejected", "estimate")),
-        partial(warehouse.overwrite, "rejected_values", checked.select(*READING_KEY, F.inline("rejected"))),
-        partial(warehouse.overwrite, "invalid_times", hourly.where(parse_time("time").isNull())),
-    )
-    publish_tables(readings, warehouse, BY_SITE)
+    spark = hourly.sparkSession
+    with small_tasks(spark, input_bytes(hourly)), Scratch(spark) as scratch:
+        checked = scratch.store(reject_faults(hourly))
+        cleaned = checked.withColumns(
+            {
+                "temperature_2m": F.coalesce("temperature_2m", "estimate"),
+                "filled": F.col("estimate").isNotNull(),
+                "rejected_values": F.zeroifnull(F.array_size("rejected")),
+                "date": F.to_date("time"),
+            }
+        )
+        readings, *_ = run_together(
+            spark,
+            partial(warehouse.publish, "readings", cleaned.drop("rejected", "estimate")),
+            partial(warehouse.overwrite, "rejected_values", checked.select(*READING_KEY, F.inline("rejected"))),
+            partial(warehouse.overwrite, "invalid_times", hourly.where(parse_time("time").isNull())),
+        )
+        publish_tables(readings, warehouse, BY_SITE)
     repairs = readings.groupBy(DAY_KEY).agg(
         F.sum("rejected_values").alias("rejected_values"), F.count_if("filled").alias("filled_hours")
     )
