@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import LOADED, dates, frame, hour, land
+from tests.building import LOADED, dates, days_of, frame, hour, land, site
 from tests.comparing import assert_same_rows
 from tests.plans import physical_plan, shuffled_rows
 from tilth import sizing
@@ -17,6 +17,7 @@ from tilth.plans.cleaning import reject_faults
 from tilth.plans.current import CurrentReadings, staged_readings
 from tilth.plans.staging import dedupe_readings, latest_copies
 from tilth.sources.tables import read_hourly
+from tilth.spatial import neighbourhood
 
 DAYS = dates(date(1969, 12, 27), 10)
 TIMES = [datetime.combine(day, time(clock)) for day in DAYS for clock in range(24)]
@@ -116,3 +117,16 @@ def test_cleaning_shuffles_whole_rows_once_and_fills_across_midnight(spark):
     assert "Join" not in plan and "Window" not in plan.partition("Exchange")[0]
     filled = checked.where("estimate IS NOT NULL").selectExpr("time", "estimate", "size(rejected)")
     assert_same_rows(filled, [(TIMES[22], 12.0, 1), (TIMES[24], 14.0, 0), (TIMES[25], 15.0, 0)])
+
+
+def test_more_field_days_are_added_up_by_more_tasks(spark):
+    days, sites = days_of(spark, [hour(1, DAYS[0], precipitation=1.0)]), frame(spark, "sites", [site(1, 10.0, 20.0)])
+
+    def tasks(fields: int) -> int:
+        grown = ["DATE'1969-01-01' AS sown_on", "DATE'1969-12-31' AS harvested_on"]
+        plantings = spark.range(fields).selectExpr("id AS planting_id", "10D AS latitude", "20D AS longitude", *grown)
+        plan = physical_plan(neighbourhood.interpolate_field_rain(plantings, sites, days))
+        return max(map(int, re.findall(r"hashpartitioning\(bucket#\d+, (\d+)\)", plan)))
+
+    for fields in (100_000, 1_000_000):
+        assert fields * 365 / tasks(fields) <= 1_000_000

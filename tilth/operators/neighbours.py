@@ -18,13 +18,20 @@ _RIM = 1 + 1e-9
 
 
 def join_within(
-    probes: DataFrame, targets: DataFrame, axes: Sequence[str], radius: float, keys: Sequence[str] = ()
+    probes: DataFrame,
+    targets: DataFrame,
+    axes: Sequence[str],
+    radius: float,
+    keys: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Each probe with every target of equal ``keys`` at most ``radius`` away, and their ``distance``.
 
     The two sides may share no other column but the axes, which are dropped. Probes are copied to
     the cells that they reach. Targets stay in their own, and are read twice. So all matches of a
     target have the same ``bucket``, and an aggregate that groups by it too needs no shuffle.
+
+    Spark sizes tasks by what goes into a join. If that aggregate holds far more, name the number of ``tasks``.
     """
     side, cell = F.lit(2.0 * radius), [*_cell_columns(axes), *keys]
     targets = _in_own_cell(targets, axes, side)
@@ -34,7 +41,8 @@ def join_within(
 
     def in_buckets(rows: DataFrame, share: Column) -> DataFrame:
         shared = rows.join(shares, cell).withColumn("share", share)
-        return shared.withColumn("bucket", F.concat_ws(" ", *cell, "share")).drop("shares", "share")
+        placed = shared.withColumn("bucket", F.concat_ws(" ", *cell, "share")).drop("shares", "share")
+        return placed.repartition(tasks, "bucket") if tasks else placed
 
     probes = in_buckets(_in_cells_reached(probes, axes, side, F.lit(radius)), every_share).drop(*cell)
     return (

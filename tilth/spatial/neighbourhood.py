@@ -13,11 +13,14 @@ from tilth.functions.numbers import DECIMALS, settled
 from tilth.operators.neighbours import join_within, nearest_neighbours
 from tilth.operators.readings import day_temperatures, day_totals, read_days
 from tilth.operators.sites import located, with_known
+from tilth.sizing import MAX_TASKS
 from tilth.sources.tables import read_plantings, read_sites
 from tilth.workspace import materialise
 
 # A site's record travels to the fields and sites around it as one row for each stretch of this many days.
 RECORD_BLOCK_DAYS = 32
+# A task keeps two sums for each day of each of its fields.
+FIELD_DAYS_PER_TASK = 1_000_000
 
 _COORDINATES = ["latitude", "longitude"]
 
@@ -81,6 +84,7 @@ def interpolate_field_rain(
 
     Fields far outnumber gauges, so the gauges' records are brought to the fields. A row for each
     field, gauge and day then exists only inside the task that adds it up, and is never shuffled.
+    The fields' days are counted first, so that more of them mean more tasks and not larger ones.
     """
     reach = chord_km(radius_km)
     fields = located(plantings.where("sown_on <= harvested_on")).select("planting_id", "sown_on", "harvested_on", *AXES)
@@ -92,8 +96,11 @@ def interpolate_field_rain(
         .groupBy(*_COORDINATES, day_block("date", RECORD_BLOCK_DAYS).alias("block"))
         .agg(F.collect_list(F.struct("date", "summed_mm", "reporting")).alias("record"))
     )
+    pieces = fields.withColumn("block", F.explode(blocks))
+    needed = min(pieces.count() * RECORD_BLOCK_DAYS // FIELD_DAYS_PER_TASK + 1, MAX_TASKS)
+    tasks = max(needed, plantings.sparkSession.sparkContext.defaultParallelism)
     estimates = (
-        join_within(records, fields.withColumn("block", F.explode(blocks)), AXES, reach, keys=["block"])
+        join_within(records, pieces, AXES, reach, keys=["block"], tasks=tasks)
         .withColumn("weight", 1 / F.greatest(arc_km("distance"), F.lit(1.0)) ** 2)
         .select("bucket", "planting_id", "sown_on", "harvested_on", "weight", F.inline("record"))
         .where("date BETWEEN sown_on AND harvested_on")
