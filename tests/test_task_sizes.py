@@ -18,6 +18,7 @@ from tilth.plans.current import CurrentReadings, staged_readings
 from tilth.plans.staging import dedupe_readings, latest_copies
 from tilth.sources.tables import read_hourly
 from tilth.spatial import neighbourhood
+from tilth.streaming.ingest import stream_latest_readings
 
 DAYS = dates(date(1969, 12, 27), 10)
 TIMES = [datetime.combine(day, time(clock)) for day in DAYS for clock in range(24)]
@@ -130,3 +131,9 @@ def test_more_field_days_are_added_up_by_more_tasks(spark):
 
     for fields in (100_000, 1_000_000):
         assert fields * 365 / tasks(fields) <= 1_000_000
+
+
+def test_a_large_micro_batch_is_merged_in_small_tasks(spark, staged, network_dir, tmp_path):
+    current = stream_latest_readings(spark, network_dir, str(tmp_path))
+    assert_same_rows(current.selectExpr("count(*)", "sum(copies)"), [(READINGS, staged.count())])
+    assert most_rows_of_a_task(tmp_path / "readings") < READINGS / 2

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilth.plans.current import CurrentReadings, staged_readings
 from tilth.plans.extract import Extract
+from tilth.sizing import small_tasks
+from tilth.sources import files
 from tilth.sources.responses import ROW_ORIGIN
 from tilth.sources.schemas import HOURLY
+from tilth.sources.tables import table_path
 from tilth.streaming.base import LiveTable
 
 
@@ -41,7 +44,10 @@ class LatestReadings(LiveTable):
         return self.source(HOURLY.table).drop(*HOURLY.unit_columns.values())
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        self.current.merge(staged_readings(changes), batch)
+        # A micro-batch does not tell its files, but it cannot hold more than all of staging.
+        staged_bytes = files.total_bytes(self.spark, table_path(self.data_dir, HOURLY.table))
+        with small_tasks(changes.sparkSession, min(staged_bytes, self.batch_bytes)):
+            self.current.merge(staged_readings(changes), batch)
 
     def read(self) -> DataFrame:
         return self.current.read().drop("date")
