@@ -12,9 +12,12 @@ from tests.comparing import assert_same_rows
 from tests.plans import physical_plan, shuffled_rows
 from tilth import sizing
 from tilth.operators import lookups
+from tilth.operators.features import FEATURE_VARIABLES
+from tilth.operators.readings import read_days
 from tilth.plans import migration
 from tilth.plans.cleaning import reject_faults
 from tilth.plans.current import CurrentReadings, staged_readings
+from tilth.plans.rollback import load_rollback
 from tilth.plans.staging import dedupe_readings, latest_copies
 from tilth.sources.tables import read_hourly
 from tilth.spatial import neighbourhood
@@ -137,3 +140,11 @@ def test_a_large_micro_batch_is_merged_in_small_tasks(spark, staged, network_dir
     current = stream_latest_readings(spark, network_dir, str(tmp_path))
     assert_same_rows(current.selectExpr("count(*)", "sum(copies)"), [(READINGS, staged.count())])
     assert most_rows_of_a_task(tmp_path / "readings") < READINGS / 2
+
+
+def test_a_rollback_sorts_loads_in_small_tasks_and_shuffles_hours_once(spark, staged, network_dir, tmp_path):
+    outcomes = load_rollback(spark, network_dir, str(tmp_path)).groupBy("outcome").count()
+    assert_same_rows(outcomes, [("restated", len(SITES)), ("kept", len(SITES) * (len(DAYS) - 1))])
+    assert most_rows_of_a_task(tmp_path / "staging") < READINGS / 2
+    assert most_rows_of_a_task(tmp_path / "quarantine") < 24 * len(SITES) / 2
+    assert physical_plan(read_days(spark, network_dir, *FEATURE_VARIABLES)).count("Exchange") == 1

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tilth.operators.readings import BY_SITE, DAY_KEY, aggregate_copies, timed_rows
 from tilth.plans.transform import run_transform
+from tilth.sizing import input_bytes, small_tasks
 from tilth.sources.keyed import KeyedTable
 from tilth.sources.schemas import HOURLY, Schema
 from tilth.sources.tables import read_hourly
@@ -31,7 +32,8 @@ class ReversibleStaging:
         """Store whole loads, except any that were withdrawn before, and publish the tables."""
         if self.quarantine.writes():
             hourly = hourly.join(self.quarantine.read().select(_LOAD).distinct(), _LOAD, "left_anti")
-        self.staging.upsert(hourly)
+        with small_tasks(hourly.sparkSession, input_bytes(hourly)):
+            self.staging.upsert(hourly)
         run_transform(self.staging.read(), self.warehouse, BY_SITE, latest_only=True)
 
     def withdraw(self, first_day: date, last_day: date) -> DataFrame:
@@ -43,7 +45,8 @@ class ReversibleStaging:
         faulty = f"to_date(ingested_at) BETWEEN DATE'{first_day}' AND DATE'{last_day}'"
         withdrawn = self.staging.read(faulty)
         if not withdrawn.isEmpty():
-            self.quarantine.upsert(withdrawn)
+            with small_tasks(withdrawn.sparkSession, input_bytes(withdrawn)):
+                self.quarantine.upsert(withdrawn)
             run_transform(self.staging.read(f"NOT {faulty}"), self.warehouse, BY_SITE, latest_only=True)
             self.staging.upsert(withdrawn.limit(0), cleared=withdrawn.select(_LOAD).distinct())
         former = timed_rows(self.staging.read().unionByName(self.quarantine.read(faulty)))
