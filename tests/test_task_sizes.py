@@ -13,7 +13,7 @@ from tests.plans import physical_plan, shuffled_rows
 from tilth import sizing
 from tilth.operators import lookups
 from tilth.operators.features import FEATURE_VARIABLES
-from tilth.operators.readings import read_days
+from tilth.operators.readings import complete_days, latest_readings, read_days
 from tilth.plans import migration
 from tilth.plans.cleaning import reject_faults
 from tilth.plans.current import CurrentReadings, staged_readings
@@ -148,3 +148,10 @@ def test_a_rollback_sorts_loads_in_small_tasks_and_shuffles_hours_once(spark, st
     assert most_rows_of_a_task(tmp_path / "staging") < READINGS / 2
     assert most_rows_of_a_task(tmp_path / "quarantine") < 24 * len(SITES) / 2
     assert physical_plan(read_days(spark, network_dir, *FEATURE_VARIABLES)).count("Exchange") == 1
+
+
+def test_the_slots_of_a_day_are_kept_by_one_of_many_tasks(spark, staged):
+    days = complete_days(latest_readings(staged, "temperature_2m"), "temperature_2m")
+    shuffle = re.search(r"Exchange hashpartitioning\(site_id#\w+, date#\w+, (\d+)\)", plan := physical_plan(days))
+    assert int(shuffle.group(1)) >= len(SITES) and "partial_avg" not in plan[shuffle.end() :]
+    assert days.where("temperature_2m = 24 * site_id").count() == len(SITES) * len(DAYS)
