@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.building import LOADED, dates, days_of, frame, hour, land, site
 from tests.comparing import assert_same_rows
@@ -18,7 +19,7 @@ from tilth.plans import migration
 from tilth.plans.cleaning import reject_faults
 from tilth.plans.current import CurrentReadings, staged_readings
 from tilth.plans.rollback import load_rollback
-from tilth.plans.staging import dedupe_readings, latest_copies
+from tilth.plans.staging import archive_typed, dedupe_readings, latest_copies
 from tilth.sources.tables import read_hourly
 from tilth.spatial import neighbourhood
 from tilth.streaming.ingest import stream_latest_readings
@@ -155,3 +156,21 @@ def test_the_slots_of_a_day_are_kept_by_one_of_many_tasks(spark, staged):
     shuffle = re.search(r"Exchange hashpartitioning\(site_id#\w+, date#\w+, (\d+)\)", plan := physical_plan(days))
     assert int(shuffle.group(1)) >= len(SITES) and "partial_avg" not in plan[shuffle.end() :]
     assert days.where("temperature_2m = 24 * site_id").count() == len(SITES) * len(DAYS)
+
+
+def test_the_typed_archive_is_written_without_a_sort(spark, staged, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        if path.endswith("readings"):
+            statement = "EXPLAIN INSERT INTO by_year SELECT site_id, year FROM {typed}"
+            plans.append(spark.sql(statement, typed=writer._df).first()[0])
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    spark.sql("CREATE TABLE by_year (site_id bigint, year int) USING parquet PARTITIONED BY (year)")
+    try:
+        assert archive_typed(staged, str(tmp_path)).count() == staged.count()
+    finally:
+        spark.sql("DROP TABLE by_year")
+    assert "WriteFiles" in plans[0] and "Sort " not in plans[0]
