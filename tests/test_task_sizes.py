@@ -15,6 +15,7 @@ from tilth import sizing
 from tilth.operators import lookups
 from tilth.operators.features import FEATURE_VARIABLES
 from tilth.operators.readings import complete_days, latest_readings, read_days
+from tilth.operators.sequences import with_adjacent_hours
 from tilth.plans import migration
 from tilth.plans.cleaning import reject_faults
 from tilth.plans.current import CurrentReadings, staged_readings
@@ -174,3 +175,9 @@ def test_the_typed_archive_is_written_without_a_sort(spark, staged, tmp_path, mo
     finally:
         spark.sql("DROP TABLE by_year")
     assert "WriteFiles" in plans[0] and "Sort " not in plans[0]
+
+
+def test_adjacent_hours_are_found_in_small_tasks(spark, staged):
+    hours = with_adjacent_hours(latest_readings(staged, "temperature_2m"), "temperature_2m").where("before IS NOT NULL")
+    sizes = [size for _, size in hours.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == READINGS - len(SITES) and max(sizes) < READINGS / 2

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tilth.functions.clock import DAY_SECONDS, HOUR_SECONDS, day_block, second_number, time_at
 from tilth.operators.lookups import join_spread, share_out
 from tilth.operators.projection import evaluate_once
+from tilth.sizing import spread
 
 BLOCK_DAYS = 64
 
@@ -37,7 +38,7 @@ def with_adjacent_hours(readings: DataFrame, value: str) -> DataFrame:
         return F.expr(f"IF(abs({look}(second) {chain} - second) = {HOUR_SECONDS}, {look}({value}) {chain}, NULL)")
 
     return (
-        in_overlapping_blocks(readings, hours_back=1, hours_ahead=1)
+        spread(in_overlapping_blocks(readings, hours_back=1, hours_ahead=1), "site_id", "block")
         .selectExpr("*", f"pmod(second, {HOUR_SECONDS}) AS past_hour")
         .withColumns({"before": neighbour("lag"), "after": neighbour("lead")})
         .where("at_home")
