@@ -18,3 +18,14 @@ def shuffled_rows(rows: DataFrame) -> list[int]:
             counts.append(node.metrics().apply("shuffleRecordsWritten").value())
         pending += [node.children().apply(index) for index in range(node.children().size())]
     return counts
+
+
+def sorted_rows(rows: DataFrame) -> int:
+    """How many rows enter the last sort of a plan. Adaptive execution must be off."""
+    rows.collect()
+    node = rows._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Sort":
+        node = node.children().head()
+    while not node.metrics().contains("numOutputRows"):
+        node = node.children().head()
+    return node.metrics().apply("numOutputRows").value()

@@ -51,6 +51,24 @@ def test_the_fullest_copy_stays_and_only_differing_ones_are_quarantined(spark, t
     assert_same_rows(reasons, [("differing_copy", 2), ("invalid_time", 1)])
 
 
+def test_odd_copies_of_an_hour_are_ranked_by_all_tie_breakers_and_stored_unchanged(spark, tmp_path):
+    # For each hour, the copy that stays and one that loses to it.
+    contests = [
+        ({"temperature_2m": -5.0}, {"precipitation": 9.0}),
+        ({"precipitation": 2.0}, {"precipitation": 1.0}),
+        ({"temperature_2m": float("nan")}, {"temperature_2m": float("inf")}),
+        ({"temperature_2m": -0.0, "precipitation": 2.0}, {"temperature_2m": 0.0, "precipitation": 1.0}),
+        ({}, {"rain_unit": "mm"}),
+    ]
+    stay, lose = ([hour(7, time, **pair[side]) for time, pair in zip(TIMES, contests)] for side in (0, 1))
+    set_aside = [*lose, hour(7, None), hour(7, "")] * 2
+    totals = migrate_single_site(keyless(spark, set_aside + stay * 2), str(tmp_path), 7, LOADED)
+    assert_same_rows(totals.select("staged_rows", "hours"), [(20, 5)])
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine").drop("reason")
+    for stored, expected in ((read_hourly(spark, f"{tmp_path}/staging"), stay), (quarantine, set_aside)):
+        assert sorted(map(repr, rows_of(stored))) == sorted(map(repr, rows_of(frame(spark, "hourly_data", expected))))
+
+
 def test_years_of_different_types_are_restored_once_and_a_damaged_one_stops_everything(spark, tmp_path):
     def archive(year: int, cloud_cover: str) -> None:
         rows = keyless(spark, [hour(1, date(year, 7, 1))]).withColumn("cloud_cover", F.expr(cloud_cover))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.building import LOADED, dates, days_of, frame, hour, land, site
 from tests.comparing import assert_same_rows
-from tests.plans import physical_plan, shuffled_rows
+from tests.plans import physical_plan, shuffled_rows, sorted_rows
 from tilth import sizing
 from tilth.operators import lookups
 from tilth.operators.features import FEATURE_VARIABLES
@@ -21,6 +21,7 @@ from tilth.plans.cleaning import reject_faults
 from tilth.plans.current import CurrentReadings, staged_readings
 from tilth.plans.rollback import load_rollback
 from tilth.plans.staging import archive_typed, dedupe_readings, latest_copies
+from tilth.sources.staging import ParquetStaging
 from tilth.sources.tables import read_hourly
 from tilth.spatial import neighbourhood
 from tilth.streaming.ingest import stream_latest_readings
@@ -86,6 +87,25 @@ def test_a_migration_runs_in_small_tasks_whether_or_not_the_kept_rows_are_broadc
     assert_same_rows(*[rows.select("time", "temperature_2m", "rain") for rows in quarantines])
 
 
+@pytest.mark.parametrize("appends", [1, 3])
+def test_a_migration_shuffles_only_rival_copies_and_sorts_equal_ones_once(
+    spark, staged, tmp_path, settings, monkeypatch, appends
+):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    written, replace = [], ParquetStaging.replace
+
+    def note_and_replace(staging, table, rows, batch):
+        written.append(rows)
+        return replace(staging, table, rows, batch)
+
+    monkeypatch.setattr(ParquetStaging, "replace", note_and_replace)
+    for _ in range(appends):
+        staged.drop("site_id", "ingested_at").write.mode("append").parquet(f"{tmp_path}/old")
+    migration.migrate_single_site(spark.read.parquet(f"{tmp_path}/old"), str(tmp_path), 7, LOADED)
+    assert max(shuffled_rows(written[0])) < 2 * appends * len(TIMES)
+    assert sorted_rows(written[0].select("*")) < 2 * len(TIMES)
+
+
 @pytest.mark.parametrize("words, most_shuffled", [(lookups.SIEVE_WORDS, 24), (1, READINGS // 4)])
 def test_reading_after_a_merge_shuffles_only_the_touched_days(
     spark, staged, tmp_path, settings, monkeypatch, words, most_shuffled

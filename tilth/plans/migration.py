legacy_staging_migration: sort only the copies that can stay

Symptom: Choosing one row per hour shuffled and sorted every copy whole, so tasks were large and a much repeated hour had to fit into a single sort.
Evidence: On 0.10 GB (7.8 million rows) the sort took in 7,791,544 rows to keep 52,608, with 584 MB shuffled and 176 MB in its largest task; the run was stopped there at 0.70 GB of disk.
Fix: A narrow summary per hour rules out losing copies before the shuffle and also gives the monthly counts; equal copies collapse before the sort. The same rows are kept and quarantined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2198 -> 1950 s, shuffle 7.02 -> 0.10 GB, spill 6.89 -> 0.00 GB, read 5.14 -> 6.09 GB, longest task 42 -> 45 s, peak JVM execution memory of a task 1812 -> 102 MB; at 6 GB of input CPU 16939 -> 9540 s, shuffle 47.35 -> 0.62 GB, spill 46.68 -> 0.00 GB, read 30.99 -> 36.74 GB, longest task 70 -> 49 s, peak JVM execution memory of a task 2584 -> 102 MB; with hot keys, at 1 GB of input CPU 3796 -> 2021 s, shuffle 7.86 -> 0.12 GB, spill 7.25 -> 0.00 GB, read 5.40 -> 6.42 GB, longest task 68 -> 44 s, peak JVM execution memory of a task 2584 -> 102 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.clock import parse_time
 from tilth.functions.numbers import add_up
-from tilth.operators.lookups import MAX_BROADCAST_ROWS, join_spread
+from tilth.operators.lookups import MAX_BROADCAST_ROWS, join_spread, sieve
 from tilth.operators.readings import BY_SITE, timed_rows
 from tilth.plans.transform import run_transform
 from tilth.sizing import input_bytes, small_tasks, spread
@@ -42,6 +42,30 @@ def as_staging(rows: DataFrame, loaded_at: datetime, site_id: int | None = None)
     return rows.select([column(name, kind) for name, kind in HOURLY.staging_schema.items()])
 
 
+def summarise_hours(rows: DataFrame) -> DataFrame:
+    """For each time: its ``copies``, the fewest ``nulls`` in one, and the greatest first tie-breaker among those."""
+    leading = TIE_BREAKERS[0]
+    # Two steps keep the aggregates fixed in width and therefore hashed, not sorted.
+    equally_full = rows.groupBy("time", _nulls().alias("nulls")).agg(
+        F.count("*").alias("copies"), F.max(leading).alias(leading)
+    )
+    return equally_full.groupBy("time").agg(
+        F.sum("copies").alias("copies"), F.min("nulls").alias("nulls"), F.min_by(leading, "nulls").alias(leading)
+    )
+
+
+def fullest_copies(rows: DataFrame, hours: DataFrame) -> DataFrame:
+    """The one whole row of each time that stays, given ``summarise_hours`` of the same rows.
+
+    Only rivals are sorted: copies that the summary shows to lose are not shuffled, and equal ones collapse first.
+    """
+    rivals, _ = sieve(rows.withColumn("nulls", _nulls()), hours, ["time", "nulls", TIE_BREAKERS[0]])
+    # Shuffled first: a scan would hold a whole row group, which can have ten million rows.
+    by_hour = _without_repeats(spread(rivals.drop("nulls"), "time"))
+    fullest_first = Window.partitionBy("time").orderBy(_nulls(), *map(F.desc_nulls_last, TIE_BREAKERS), *rows.columns)
+    return by_hour.withColumn("place", F.row_number().over(fullest_first)).where("place = 1").drop("place")
+
+
 def migrate_single_site(source: DataFrame, folder: str, site_id: int, loaded_at: datetime) -> DataFrame:
     """Turn a keyless table of one site into ``folder/staging`` and ``folder/warehouse``; return monthly control totals.
 
@@ -52,12 +76,9 @@ def migrate_single_site(source: DataFrame, folder: str, site_id: int, loaded_at:
     spark, rows = source.sparkSession, as_staging(source, loaded_at, site_id)
     staging, warehouse = ParquetStaging(spark, f"{folder}/staging"), Warehouse(spark, f"{folder}/warehouse")
     valid, whole = parse_time("time").isNotNull(), F.struct(*rows.columns)
-    nulls = add_up(F.col(name).isNull().cast("int") for name in HOURLY_VARIABLES)
-    fullest_first = Window.partitionBy("time").orderBy(nulls, *map(F.desc_nulls_last, TIE_BREAKERS), *rows.columns)
-    # Shuffled first: a scan would sort a whole row group, which can hold ten million rows.
-    by_hour = spread(rows.where(valid), "time")
-    kept = by_hour.withColumn("place", F.row_number().over(fullest_first)).where("place = 1").drop("place")
     with small_tasks(spark, input_bytes(source)):
+        hours = materialise(summarise_hours(rows.where(valid)))
+        kept = fullest_copies(rows.where(valid), hours)
         kept = staging.replace(HOURLY.table, kept, "migrated").select("time", whole.alias("kept"))
         compared = join_spread(rows.where(valid), kept, ["time"], whole, max_broadcast_rows=MAX_BROADCAST_ROWS)
         differing = compared.where(whole != F.col("kept")).drop("kept").withColumn("reason", F.lit("differing_copy"))
@@ -68,8 +89,8 @@ def migrate_single_site(source: DataFrame, folder: str, site_id: int, loaded_at:
             partial(run_transform, staging.read(HOURLY.table), warehouse),
         )
     month = F.substring("time", 1, 4).alias("year"), F.substring("time", 6, 2).cast("int").cast("string").alias("month")
-    counts = F.count("*").alias("staged_rows"), F.count_distinct("time").alias("hours")
-    return rows.where(valid).groupBy(*month).agg(*counts).join(warehouse.read("monthly"), ["year", "month"])
+    counts = F.sum("copies").alias("staged_rows"), F.count("*").alias("hours")
+    return hours.groupBy(*month).agg(*counts).join(warehouse.read("monthly"), ["year", "month"])
 
 
 def restore_archive(
@@ -113,3 +134,14 @@ def restore_archive(
         .selectExpr("year", "archived_types AS archived_type", "row_count", "totals.*")
         .select("year", "variable", "archived_type", "row_count", "value_count", "min_value", "max_value", "total")
     )
+
+
+def _nulls() -> Column:
+    return add_up(F.col(name).isNull().cast("int") for name in HOURLY_VARIABLES)
+
+
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    """Like ``distinct``, except that a value of -0.0 keeps its sign."""
+    doubles = {name: f"first_{name}" for name, kind in rows.dtypes if kind == "double"}
+    groups = rows.groupBy(rows.columns).agg(*[F.first(name).alias(first) for name, first in doubles.items()])
+    return groups.select([F.col(doubles.get(name, name)).alias(name) for name in rows.columns])
