@@ -2,12 +2,13 @@
 
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.building import LOADED, frame, hour
+from tests.building import LOADED, arrow_table, frame, hour
 from tests.comparing import assert_same_rows, rows_of
 from tilth.cli import main
 from tilth.operators.readings import BY_SITE
@@ -94,6 +95,37 @@ def test_years_of_different_types_are_restored_once_and_a_damaged_one_stops_ever
     assert not (tmp_path / "never").exists()
 
 
+def test_partitioned_and_empty_years_are_restored_with_their_repeats_and_invalid_times(spark, tmp_path):
+    years = {
+        1968: [hour(1, date(1968, 7, 1), rain=1.0), hour(2, None)] * 2,
+        1969: [hour(2, date(1969, 7, 1), rain=4.0), hour(3, "n/a")],
+        1970: [hour(4, date(1970, 7, 1)), hour(None, date(1969, 12, 31), rain=8.0)],
+        1971: [],
+    }
+    for year, rows in years.items():
+        writer = frame(spark, "hourly_data", rows).drop("ingested_at").write
+        writer.parquet(f"{tmp_path}/archive/{year}", partitionBy="site_id" if year < 1970 else None)
+    totals = restore_archive(spark, f"{tmp_path}/archive", str(tmp_path), LOADED).where("variable = 'rain'")
+    assert_same_rows(totals.select("year", "row_count", "total"), [(1968, 2, 2.0), (1969, 2, 12.0), (1970, 1, None)])
+    assert_same_rows(read_hourly(spark, f"{tmp_path}/staging"), frame(spark, "hourly_data", sum(years.values(), [])))
+
+
+def test_damage_in_a_column_that_no_table_uses_leaves_an_earlier_restore_as_it_is(spark, tmp_path):
+    (tmp_path / "archive").mkdir()
+    year = tmp_path / "archive" / "1969.parquet"
+    pq.write_table(arrow_table("hourly_data", [hour(1, TIMES[0], rain_unit="mm")]), year)
+    restore_archive(spark, str(year.parent), f"{tmp_path}/new", LOADED)
+    stored = sorted(tmp_path.rglob("*"))
+    units = pq.read_metadata(year).row_group(0).column(pq.read_schema(year).get_field_index("rain_unit"))
+    # The damage is made up for the test: one column's page is overwritten, and the footer stays sound.
+    with year.open("r+b") as file:
+        file.seek(units.data_page_offset)
+        file.write(b"\xff" * 16)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        restore_archive(spark, str(year.parent), f"{tmp_path}/new", LOADED)
+    assert sorted(tmp_path.rglob("*")) == stored
+
+
 def test_cleaning_converts_rejects_and_fills_in_that_order(spark, tmp_path):
     stated = [(20.0, "°C"), (140.0, "°F"), (71.6, "°F"), (23.0, None), (24.0, "°C")]
     rows = [hour(1, time, temperature_2m=value, temperature_2m_unit=unit) for time, (value, unit) in zip(TIMES, stated)]

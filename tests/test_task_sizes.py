@@ -25,6 +25,7 @@ from tilth.sources.staging import ParquetStaging
 from tilth.sources.tables import read_hourly
 from tilth.spatial import neighbourhood
 from tilth.streaming.ingest import stream_latest_readings
+from tilth.workspace import Scratch
 
 DAYS = dates(date(1969, 12, 27), 10)
 TIMES = [datetime.combine(day, time(clock)) for day in DAYS for clock in range(24)]
@@ -130,6 +131,27 @@ def test_whole_days_are_archived_and_restored_in_small_tasks(spark, staged, tmp_
     assert most_rows_of_a_task(tmp_path / "staging") < READINGS / 4
 
 
+def test_a_restore_reads_its_copy_of_the_archive_once(spark, staged, tmp_path, monkeypatch):
+    rows_read, store = spark.sparkContext.accumulator(0), Scratch.store
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def store_and_count(scratch, rows):
+        stored = store(scratch, rows)
+        return stored.mapInArrow(count, stored.schema)
+
+    monkeypatch.setattr(Scratch, "store", store_and_count)
+    for year in (1969, 1970):
+        staged.where(f"time LIKE '{year}%'").drop("ingested_at").write.parquet(f"{tmp_path}/archive/{year}")
+    totals = migration.restore_archive(spark, f"{tmp_path}/archive", str(tmp_path), LOADED)
+    kinds = totals.where("variable = 'cloud_cover'").select("year", "archived_type")
+    assert_same_rows(kinds, [(1969, "bigint"), (1970, "bigint")])
+    assert rows_read.value == staged.count()
+
+
 def test_repeats_are_removed_in_small_tasks(spark, staged, network_dir, tmp_path):
     assert dedupe_readings(spark, network_dir, str(tmp_path)).count() == READINGS
     assert most_rows_of_a_task(tmp_path) < READINGS / 2

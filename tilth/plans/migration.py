@@ -3,7 +3,8 @@
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.clock import parse_time
@@ -111,12 +112,14 @@ def restore_archive(
         rows, kinds = as_staging(stored, loaded_at, site_id), stored.select(*HOURLY_VARIABLES).dtypes
         years.append(rows.withColumn("archived_types", F.lit(" ".join(kind for _, kind in kinds))))
     archived, staging = reduce(DataFrame.unionByName, years), ParquetStaging(spark, f"{folder}/staging")
-    year = F.year("date").alias("year")
+    # Noted while the archive is read: one entry for each calendar year and set of types, however many rows it has.
+    seen, year_and_types = Observation(), F.struct(F.year(parse_time("time")).alias("year"), "archived_types")
     with small_tasks(spark, input_bytes(archived)), Scratch(spark) as scratch:
-        restored = scratch.store(archived)
-        archived_types = materialise(timed_rows(restored).select(year, "archived_types").distinct())
+        restored = scratch.store(archived.observe(seen, F.collect_set(year_and_types).alias("years")))
         staged = staging.replace(HOURLY.table, restored.drop("archived_types"), "restored")
         run_transform(staging.read(HOURLY.table), Warehouse(spark, f"{folder}/warehouse"), BY_SITE)
+    noted = {name: [entry[name] for entry in seen.get["years"]] for name in ("year", "archived_types")}
+    archived_types = spark.createDataFrame(pa.table(noted), "year int, archived_types string")
 
     def totals(name: str) -> Column:
         value = F.col(name).cast("double")
@@ -127,7 +130,7 @@ def restore_archive(
 
     return (
         timed_rows(staged)
-        .groupBy(year)
+        .groupBy(F.year("date").alias("year"))
         .agg(F.count("*").alias("row_count"), F.array(*map(totals, HOURLY_VARIABLES)).alias("totals"))
         .join(archived_types.withColumn("archived_types", F.split("archived_types", " ")), "year")
         .select("year", "row_count", F.inline(F.arrays_zip("archived_types", "totals")))
