@@ -29,3 +29,10 @@ def sorted_rows(rows: DataFrame) -> int:
     while not node.metrics().contains("numOutputRows"):
         node = node.children().head()
     return node.metrics().apply("numOutputRows").value()
+
+
+def scanned_rows(rows: DataFrame) -> int:
+    """How many rows the scans of a plan read. Adaptive execution must be off."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))

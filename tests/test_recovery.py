@@ -16,6 +16,8 @@ from tilth.plans.cleaning import run_quality_controlled
 from tilth.plans.migration import migrate_single_site, restore_archive
 from tilth.plans.rollback import ReversibleStaging
 from tilth.plans.transform import TABLES, run_transform
+from tilth.sources.keyed import KeyedTable
+from tilth.sources.schemas import HOURLY
 from tilth.sources.tables import read_hourly
 from tilth.sources.warehouse import Warehouse
 
@@ -164,3 +166,23 @@ def test_a_rollback_leaves_the_tables_as_if_the_loads_had_never_come(spark, tmp_
     assert sorted(tmp_path.rglob("*")) == stored
     staging.add(frame(spark, "hourly_data", faulty))
     assert_same_rows(staging.staging.read(), frame(spark, "hourly_data", sound))
+
+
+@pytest.mark.parametrize("begun_flat", [False, True])
+def test_a_rollback_takes_odd_rows_in_staging_of_either_layout(spark, tmp_path, begun_flat):
+    first, within, last = (datetime(2025, 6, day) for day in (1, 10, 21))
+    days = [date(1969, 7, day) for day in range(1, 5)]
+    undated = [hour(1, days[0], None)]
+    sound = [hour(1, days[1], first - timedelta(seconds=1)), hour(None, days[2], last + timedelta(days=1))] * 2
+    faulty = [hour(1, days[1], first), hour(None, days[2], within), hour(1, days[3], last), hour(2, None, within)] * 2
+    rows = frame(spark, "hourly_data", undated + sound + faulty)
+    if begun_flat:
+        KeyedTable(spark, f"{tmp_path}/staging", HOURLY.staging_schema, ["site_id", "ingested_at"]).upsert(rows)
+    staging = ReversibleStaging(spark, str(tmp_path))
+    if not begun_flat:
+        staging.add(rows)
+    staging.add(frame(spark, "hourly_data", undated))
+    outcomes = staging.withdraw(first.date(), last.date()).select("date", "outcome", "hours")
+    assert_same_rows(outcomes, zip(days, ["kept", "restated", "kept", "removed"], [0, 1, 1, 0]))
+    assert_same_rows(staging.staging.read(), frame(spark, "hourly_data", undated + sound))
+    assert_same_rows(staging.quarantine.read(), frame(spark, "hourly_data", faulty))

@@ -10,17 +10,18 @@ from pyspark.sql import DataFrameWriter
 
 from tests.building import LOADED, dates, days_of, frame, hour, land, site
 from tests.comparing import assert_same_rows
-from tests.plans import physical_plan, shuffled_rows, sorted_rows
+from tests.plans import physical_plan, scanned_rows, shuffled_rows, sorted_rows
 from tilth import sizing
 from tilth.operators import lookups
 from tilth.operators.features import FEATURE_VARIABLES
 from tilth.operators.readings import complete_days, latest_readings, read_days
 from tilth.operators.sequences import with_adjacent_hours
-from tilth.plans import migration
+from tilth.plans import migration, rollback
 from tilth.plans.cleaning import reject_faults
 from tilth.plans.current import CurrentReadings, staged_readings
 from tilth.plans.rollback import load_rollback
 from tilth.plans.staging import archive_typed, dedupe_readings, latest_copies
+from tilth.sources.keyed import KeyedTable
 from tilth.sources.staging import ParquetStaging
 from tilth.sources.tables import read_hourly
 from tilth.spatial import neighbourhood
@@ -194,6 +195,24 @@ def test_a_rollback_sorts_loads_in_small_tasks_and_shuffles_hours_once(spark, st
     assert physical_plan(read_days(spark, network_dir, *FEATURE_VARIABLES)).count("Exchange") == 1
 
 
+def test_a_withdrawal_reads_only_the_weeks_that_each_step_needs(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    sound, faulty = [hour(1, moment) for moment in TIMES], [hour(1, moment, LATER) for moment in TIMES[:24]]
+    staging = rollback.ReversibleStaging(spark, str(tmp_path))
+    staging.add(frame(spark, "hourly_data", sound + faulty))
+    read, upsert = {}, KeyedTable.upsert
+
+    def note_and_upsert(table, rows, cleared=None):
+        read[table.path] = scanned_rows(rows)
+        upsert(table, rows, cleared)
+
+    monkeypatch.setattr(KeyedTable, "upsert", note_and_upsert)
+    monkeypatch.setattr(rollback, "run_transform", lambda rows, *_, **__: read.update(transform=scanned_rows(rows)))
+    outcomes = staging.withdraw(date(2025, 6, 1), date(2025, 6, 21))
+    assert (read[staging.quarantine.path], read["transform"]) == (len(faulty), len(sound))
+    assert scanned_rows(outcomes) < len(sound) + 2 * len(faulty)
+
+
 def test_the_slots_of_a_day_are_kept_by_one_of_many_tasks(spark, staged):
     days = complete_days(latest_readings(staged, "temperature_2m"), "temperature_2m")
     shuffle = re.search(r"Exchange hashpartitioning\(site_id#\w+, date#\w+, (\d+)\)", plan := physical_plan(days))

@@ -1,5 +1,6 @@
 """Withdrawing the loads of a faulty period, so that earlier copies of their hours count again."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +13,25 @@ from tilth.sources.keyed import KeyedTable
 from tilth.sources.schemas import HOURLY, Schema
 from tilth.sources.tables import read_hourly
 from tilth.sources.warehouse import Warehouse
-from tilth.workspace import new_folder
+from tilth.workspace import materialise, new_folder
 
 _LOAD = ["site_id", "ingested_at"]
+# The week of rows without a load time. It lies before every date, and so in no period.
+_NO_WEEK = -(2**31)
 
 
 class ReversibleStaging:
     """Hourly staging from which loads can be withdrawn, with its quarantine and per-site tables, under ``folder``.
 
-    Staging is keyed by load, so a withdrawal marks those loads as removed and rewrites no others.
+    Staging is keyed by load, so a withdrawal marks those loads as removed and rewrites no others. It has
+    a folder for each week of loading, so the loads of a period are found without reading the rest.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: Schema = HOURLY.staging_schema):
-        self.staging = KeyedTable(spark, f"{folder}/staging", schema, _LOAD)
+        flat = KeyedTable(spark, f"{folder}/staging", schema, _LOAD)
+        weekly = replace(flat, path=f"{flat.path}/weekly", partitions={"load_week": _week_of("ingested_at")})
+        # Staging that was begun without weekly folders keeps its layout, and is read whole.
+        self.staging = flat if flat.writes() else weekly
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", schema, _LOAD)
         self.warehouse = Warehouse(spark, f"{folder}/warehouse")
 
@@ -43,13 +50,19 @@ class ReversibleStaging:
         else ``kept``. The rows leave staging last, so a run that stops earlier is done again in full.
         """
         faulty = f"to_date(ingested_at) BETWEEN DATE'{first_day}' AND DATE'{last_day}'"
-        withdrawn = self.staging.read(faulty)
-        if not withdrawn.isEmpty():
+        week = "load_week" if self.staging.partitions else _week_of("ingested_at")
+        first_week, last_week = _week_of(f"DATE'{first_day}'"), _week_of(f"DATE'{last_day}'")
+        withdrawn = self.staging.read(f"{week} BETWEEN {first_week} AND {last_week} AND {faulty}")
+        # The weeks in between hold nothing but faulty loads.
+        outer_weeks = f"({week} <= {first_week} OR {week} >= {last_week})"
+        loads = materialise(withdrawn.select(_LOAD).distinct())
+        if not loads.isEmpty():
             with small_tasks(withdrawn.sparkSession, input_bytes(withdrawn)):
                 self.quarantine.upsert(withdrawn)
-            run_transform(self.staging.read(f"NOT {faulty}"), self.warehouse, BY_SITE, latest_only=True)
-            self.staging.upsert(withdrawn.limit(0), cleared=withdrawn.select(_LOAD).distinct())
-        former = timed_rows(self.staging.read().unionByName(self.quarantine.read(faulty)))
+            remaining = self.staging.read(f"{outer_weeks} AND NOT {faulty}")
+            run_transform(remaining, self.warehouse, BY_SITE, latest_only=True)
+            self.staging.upsert(withdrawn.limit(0), cleared=loads)
+        former = timed_rows(self.staging.read(outer_weeks).unionByName(self.quarantine.read(faulty)))
         hours = aggregate_copies(
             former, {"withdrawn": f"max_by({faulty}, ingested_at)", "remains": f"bool_or(NOT {faulty})"}
         )
@@ -72,3 +85,7 @@ def load_rollback(
     staging = ReversibleStaging(spark, folder or new_folder(spark, "rollback"), dict(hourly.dtypes))
     staging.add(hourly)
     return staging.withdraw(first_day, last_day)
+
+
+def _week_of(moment: str) -> str:
+    return f"coalesce(floor(unix_date(to_date({moment})) / 7), {_NO_WEEK})"
